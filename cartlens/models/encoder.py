@@ -52,9 +52,17 @@ class FeatureEncoder(FeatureTable):
     def fit(cls, examples: DataFrame, numbers: Sequence[str]) -> "FeatureEncoder":
         """Learn slots and deviations from tallied examples, in one pass."""
         copies, x = F.col("copies"), F.col("x")
+        entries = examples.select(
+            copies, F.posexplode(feature_entries(numbers)).alias("block", "entry")
+        ).select("copies", "block", "entry.*")
+        # The numbers have their slots even if there are no examples.
+        reserved = literal_rows(
+            examples.sparkSession,
+            [(block, name, "") for block, name in enumerate(numbers, start=len(INDICATORS))],
+            "block int, feature string, value string",
+        )
         moments = (
-            examples.select(copies, F.posexplode(feature_entries(numbers)).alias("block", "entry"))
-            .select("copies", "block", "entry.*")
+            entries.unionByName(reserved, allowMissingColumns=True)
             .groupBy("block", "feature", "value")
             .agg(
                 F.sum(copies).alias("frequency"),
@@ -80,28 +88,25 @@ class FeatureEncoder(FeatureTable):
     @cached_property
     def size(self) -> int:
         """The number of slots."""
-        return max((row.slot for row in self._number_rows), default=-1) + 1 or self.table.count()
+        return self.table.count()
 
-    def transform(self, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector and its parts, ``<name>_slot`` and ``<name>_value``.
 
         Both parts are null for an unseen brand or category, which leaves no mark in the vector.
         """
-        fitted = {row.feature: row for row in self._number_rows}
+        numbers = sorted(self._number_rows, key=lambda row: row.slot)
         parts = {}
         for name in INDICATORS:
             deviation = F.col(f"{name}_deviation")
             parts[f"{name}_value"] = F.when(deviation == 0, 0.0).otherwise(1 / deviation)
-        for name in numbers:
-            _, _, slot, deviation = fitted.get(name, (name, "", None, 0.0))
-            parts[f"{name}_slot"] = F.lit(slot).cast("int")
+        for name, _, slot, deviation in numbers:
+            parts[f"{name}_slot"] = F.lit(slot)
             parts[f"{name}_value"] = F.col(name) / deviation if deviation else F.lit(0.0)
 
-        present = [*INDICATORS, *sorted(fitted, key=lambda name: fitted[name].slot)]
-        slots, values = (
-            F.array_compact(F.array(*[f"{name}_{part}" for name in present]))
-            for part in ("slot", "value")
-        )
+        names = [*INDICATORS, *[row.feature for row in numbers]]
+        slots = F.array_compact(F.array(*[f"{name}_slot" for name in names]))
+        values = F.array_compact(F.array(*[f"{name}_value" for name in names]))
         return (
             self._look_up(rows, "slot", "deviation")
             .withColumns(parts)
@@ -109,11 +114,11 @@ class FeatureEncoder(FeatureTable):
             .drop(*[f"{name}_deviation" for name in INDICATORS])
         )
 
-    def solver_input(self, examples: DataFrame, numbers: Sequence[str], rows: int) -> DataFrame:
+    def solver_input(self, examples: DataFrame, rows: int) -> DataFrame:
         """Pinned ``label, copies, features`` of ``rows`` tallied examples, for an MLlib solver."""
         if self.size > MAX_SOLVER_SLOTS:
             raise ValueError(f"{self.size} features are more than the {MAX_SOLVER_SLOTS} allowed")
-        vectors = pin(self.transform(examples, numbers).select("label", "copies", "features"))
+        vectors = pin(self.transform(examples).select("label", "copies", "features"))
         return vectors.coalesce(math.ceil(rows / ROWS_PER_SOLVER_TASK))
 
     def model_from(self, coefficients: np.ndarray, intercepts: Sequence[float]) -> LinearModel:

@@ -186,7 +186,7 @@ def _fit_iteratively(
     copies = F.col("copies").cast("double")
     tallies, rows, squared = examples.agg(F.count("*"), F.sum(copies), F.sum(copies**2)).first()
     encoder = FeatureEncoder.fit(examples, numbers)
-    vectors = encoder.solver_input(examples, numbers, tallies)
+    vectors = encoder.solver_input(examples, tallies)
     # The objective uses population deviations. The encoder uses sample deviations, and MLlib
     # corrects the label's as if the copies were reliability weights.
     correction = (rows - 1) / rows * (rows / (rows - squared / rows)) ** 0.5

@@ -55,22 +55,22 @@ def _wide_candidates(
     items: DataFrame, wide: DataFrame, preference: Sequence[str], places: int
 ) -> DataFrame:
     seats = (
-        items.select("*", F.posexplode("wide").alias("index", "position"))
+        items.select("*", F.posexplode("wide").alias("index", "basket"))
         .where(F.col("index") > 0)
-        .select("item", "baskets", "position", F.slice("wide", 1, F.col("index")).alias("wider"))
-        .join(wide.select("position", "basket_size"), "position")
+        .select("item", "baskets", "basket", F.slice("wide", 1, F.col("index")).alias("wider"))
+        .join(wide.select("basket", "basket_size"), "basket")
         .withColumn("shards", F.ceil(F.col("basket_size") / _ITEMS_PER_SHARD))
     )
     # One more than the places, because an item may lead its own class.
-    leaders = top_per_group(seats, ["position", "wider"], preference, places + 1).select(
-        "position",
+    leaders = top_per_group(seats, ["basket", "wider"], preference, places + 1).select(
+        "basket",
         F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
         F.col("item").alias("leader"),
         F.col("wider").alias("leader_wider"),
     )
     return (
         seats.withColumn("shard", F.pmod(F.xxhash64("item"), F.col("shards")))
-        .join(leaders, ["position", "shard"])
+        .join(leaders, ["basket", "shard"])
         .where((F.col("item") != F.col("leader")) & F.arrays_overlap("wider", "leader_wider"))
         .select(
             F.least("item", "leader").alias("low"),
@@ -91,20 +91,16 @@ def _partner_candidates(
     sizes = pin(basket_sizes(entries, MIN_BASKET_SIZE))
     total, width = _count_and_split(sizes, narrow_width)
     widest_first = [F.desc("basket_size"), "user_session"]
-    wide = broadcast_if_small(
-        pin(top_rows(sizes.where(F.col("basket_size") > width), widest_first, width))
-    )
-    narrow = pin(
-        build_baskets(entries.join(wide, "user_session", "left_anti"), MIN_BASKET_SIZE).drop(
-            "user_session"
-        )
-    )
-    in_wide = entries.join(wide, "user_session").select("item", "position").distinct()
+    ranked = top_rows(sizes.where(F.col("basket_size") > width), widest_first, width)
+    wide = broadcast_if_small(pin(ranked.withColumnRenamed("position", "basket")))
+    of_narrow = entries.join(wide, "user_session", "left_anti")
+    narrow = pin(build_baskets(of_narrow, MIN_BASKET_SIZE).drop("user_session"))
+    in_wide = entries.join(wide, "user_session").select("item", "basket").distinct()
     in_narrow = narrow.select(F.explode("items").alias("item"))
     items = pin(
         in_wide.unionByName(in_narrow, allowMissingColumns=True)
         .groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.sort_array(F.collect_list("position")).alias("wide"))
+        .agg(F.count("*").alias("baskets"), F.sort_array(F.collect_list("basket")).alias("wide"))
     )
 
     lookup = broadcast_if_small(items)

@@ -59,7 +59,7 @@ def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     encoder = FeatureEncoder.load(spark, f"{folder}/encoder")
     batch = usable_events(EVENT_BATCH.read(spark, data_dir)).select(*inputs)
-    encoded = write_folder(encoder.transform(batch, PRICE_NUMBERS), f"{folder}/features")
+    encoded = write_folder(encoder.transform(batch), f"{folder}/features")
     return encoded.select(
         *inputs,
         F.lit(encoder.size).alias("vector_size"),

@@ -8,6 +8,7 @@ class Location:
     """A file or folder given as a path or URI (``file:``, ``hdfs:``, ``s3a:`` and so on)."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -14,7 +14,8 @@ ORC = "orc"
 CSV = "csv"
 FORMATS = (PARQUET, ORC, CSV)
 
-_RFC_4180 = {"header": "true", "quote": '"', "escape": '"'}
+# Left at its default, the last option makes the reader drop NUL characters from quoted fields.
+_RFC_4180 = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # CSV from other systems: one record per line, so that Spark can split large files.
 DELIVERED_CSV = {**_RFC_4180, "enforceSchema": "false"}

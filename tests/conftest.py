@@ -41,6 +41,11 @@ def awkward_dir(tmp_path_factory):
     return shop_data.write_tables(tmp_path_factory.mktemp("awkward"), **shop_data.awkward_tables())
 
 
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return shop_data.write_tables(tmp_path_factory.mktemp("empty"))
@@ -57,7 +62,7 @@ def settings(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
