@@ -4,8 +4,10 @@ _ERRORS = """
 errors as (select *, label - prediction as residual from price_scores
            where isfinite(label) and isfinite(prediction))"""
 
+# Parquet statistics leave NaN out, so DuckDB may skip the range test; NaN needs one of its own.
 _CHANCES = """
-chances as (select * from purchase_scores where label in (0, 1) and probability between 0 and 1)"""
+chances as (select * from purchase_scores
+            where label in (0, 1) and isfinite(probability) and probability between 0 and 1)"""
 
 REGRESSION_METRICS = f"""
 with {_ERRORS}
