@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ from cartlens.plans import (
     streams,
 )
 from cartlens.session import build_session
-from cartlens.sources.formats import CSV, FORMATS, PARQUET, write_folder
+from cartlens.sources.formats import CSV, FORMATS, PARQUET, save_rows
+from cartlens.sources.tables import register_views
 from cartlens.stages.workflow import Settings, Workflow
 
 JOB_MODULES = (
@@ -47,67 +49,94 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _option(text: str) -> tuple[str, object]:
-    name, _, value = text.partition("=")
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
         return name, value
 
 
+def _option_names(job: Callable[..., DataFrame]) -> list[str]:
+    return list(inspect.signature(job).parameters)[2:]
+
+
+def _session() -> SparkSession:
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cartlens").setLevel(logging.INFO)
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.save:
+        save_rows(result, arguments.save, arguments.format)
+    else:
+        result.show(truncate=40)
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(name, *[f"[{option}=]" for option in _option_names(job)])
+        print(f"    {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(arguments: argparse.Namespace) -> None:
+    job, options = all_jobs()[arguments.job], dict(arguments.options)
+    if unknown := options.keys() - _option_names(job):
+        raise SystemExit(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
+    _deliver(job(_session(), arguments.data_dir, **options), arguments)
+
+
+def _run_sql(arguments: argparse.Namespace) -> None:
+    spark = _session()
+    register_views(spark, arguments.data_dir)
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _run_workflow(arguments: argparse.Namespace) -> None:
+    given = {field.name for field in fields(Settings)} & vars(arguments).keys()
+    settings = Settings(**{name: getattr(arguments, name) for name in given})
+    stages = Workflow(_session(), arguments.input_path, arguments.output_dir, settings).run()
+    print(f"stages run: {', '.join(stages) or 'none'}; results in {arguments.output_dir}/results")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cartlens", description="Analytics for web-shop event logs.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
+
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--save", metavar="PATH", help="store the result in a new folder")
+    output.add_argument("--format", choices=FORMATS, default=PARQUET, help="the format of --save")
 
-    job = commands.add_parser("run", help="run one job")
+    job = commands.add_parser("run", parents=[output], help="run one job")
+    job.set_defaults(command=_run_job)
     job.add_argument("job", choices=all_jobs(), metavar="JOB")
     job.add_argument("data_dir", help="the folder that holds the tables")
     job.add_argument(
         "options", nargs="*", type=_option, metavar="NAME=VALUE", help="arguments of the job"
     )
-    job.add_argument("--save", metavar="PATH", help="store the result instead of showing it")
-    job.add_argument("--format", choices=FORMATS, default=PARQUET, help="the format of --save")
+
+    sql = commands.add_parser("sql", parents=[output], help="query the tables with Spark SQL")
+    sql.set_defaults(command=_run_sql)
+    sql.add_argument("data_dir", help="the folder that holds the tables")
+    sql.add_argument("statement")
 
     whole = commands.add_parser("workflow", help="go from a raw log to a results folder")
+    whole.set_defaults(command=_run_workflow)
     whole.add_argument("input_path", help="a file or folder of raw events")
     whole.add_argument("output_dir", help="give the same folder again to resume")
     whole.add_argument("--input-format", choices=FORMATS, default=CSV)
     whole.add_argument("--prepared-format", choices=FORMATS, default=PARQUET)
     whole.add_argument("--view-fraction", type=float, default=Settings.view_fraction)
+    whole.add_argument("--train-share", type=float, default=Settings.train_share)
+    whole.add_argument("--penalty", type=float, default=Settings.penalty)
     whole.add_argument("--seed", type=int, default=Settings.seed)
     return parser
 
 
-def _list_jobs() -> None:
-    for name, job in all_jobs().items():
-        options = " ".join(f"[{name}=]" for name in list(inspect.signature(job).parameters)[2:])
-        print(f"{name} {options}".rstrip())
-        print(f"    {inspect.getdoc(job).splitlines()[0]}")
-
-
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = all_jobs()[arguments.job](spark, arguments.data_dir, **dict(arguments.options))
-    if arguments.save:
-        write_folder(result, arguments.save, arguments.format)
-    else:
-        result.show(truncate=40)
-
-
-def _run_workflow(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    settings = Settings(
-        arguments.input_format, arguments.prepared_format, arguments.view_fraction, arguments.seed
-    )
-    stages = Workflow(spark, arguments.input_path, arguments.output_dir, settings).run()
-    print(f"stages run: {', '.join(stages) or 'none'}; results in {arguments.output_dir}/results")
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
-        _list_jobs()
-        return
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("cartlens").setLevel(logging.INFO)
-    run = _run_job if arguments.command == "run" else _run_workflow
-    run(SparkSession.getActiveSession() or build_session(), arguments)
+    arguments.command(arguments)

@@ -13,6 +13,8 @@ DEFAULT_SEED = 42
 PORTABLE_STEPS = 1_000
 
 _DOUBLE_BITS = 53
+# Among a trillion different rows, the chance that any two share a key is below one in 10**14.
+_KEY_BYTES = 16
 
 
 def uniform_draw(columns: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
@@ -32,5 +34,5 @@ def portable_draw(columns: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
 
 
 def content_key(columns: Sequence[str]) -> Column:
-    """A SHA-256 digest that identifies the values of text ``columns``; null is not empty text."""
-    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+    """A cryptographic digest of the whole values of text ``columns``; null is not empty text."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.array(*columns)), 256)), 1, _KEY_BYTES)

@@ -5,38 +5,37 @@ of a table and are attached by a join, so plans keep their size as the catalog g
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from cartlens.models.examples import INDICATORS
-from cartlens.models.linear import INTERCEPT, FeatureTable, LinearModel, feature_entries
+from cartlens.models.linear import (
+    INTERCEPT,
+    MOMENTS,
+    FeatureTable,
+    LinearModel,
+    Measure,
+    measure_features,
+)
 from cartlens.operators.ordering import running_totals
+from cartlens.operators.sampling import as_tallies
+from cartlens.sources.files import scratch_folder
 from cartlens.sources.literals import literal_rows
+from cartlens.sources.vectors import as_vector, sparse_record, stage_vectors
 from cartlens.workspace import pin
 
 # MLlib's solvers send a dense vector of weights to every executor on each iteration.
 MAX_SOLVER_SLOTS = 10_000_000
 # An iteration spends so little time on a row that smaller tasks would mostly wait to be scheduled.
-ROWS_PER_SOLVER_TASK = 500_000
+ROWS_PER_SOLVER_TASK = 100_000
 
-
-def _sparse_vector(size: int, slots: Column, values: Column) -> Column:
-    # Spark has no cast to a vector; its JSON reader builds one without leaving the JVM.
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        slots.alias("indices"),
-        values.alias("values"),
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), schema)["vector"]
+_RANGE = {"low": Measure(lambda x: x, F.min), "high": Measure(lambda x: x, F.max)}
 
 
 class FeatureEncoder(FeatureTable):
@@ -50,33 +49,23 @@ class FeatureEncoder(FeatureTable):
 
     @classmethod
     def fit(cls, examples: DataFrame, numbers: Sequence[str]) -> "FeatureEncoder":
-        """Learn slots and deviations from tallied examples, in one pass."""
-        copies, x = F.col("copies"), F.col("x")
-        entries = examples.select(
-            copies, F.posexplode(feature_entries(numbers)).alias("block", "entry")
-        ).select("copies", "block", "entry.*")
+        """Learn slots and deviations from examples, tallied or not, in one pass."""
+        blocks = [*INDICATORS, *numbers]
         # The numbers have their slots even if there are no examples.
         reserved = literal_rows(
-            examples.sparkSession,
-            [(block, name, "") for block, name in enumerate(numbers, start=len(INDICATORS))],
-            "block int, feature string, value string",
+            examples.sparkSession, [(name, "") for name in numbers], "feature string, value string"
         )
         moments = (
-            entries.unionByName(reserved, allowMissingColumns=True)
-            .groupBy("block", "feature", "value")
-            .agg(
-                F.sum(copies).alias("frequency"),
-                F.sum(copies * x).alias("total"),
-                F.sum(copies * x * x).alias("squares"),
-                (F.min(x) < F.max(x)).alias("varies"),
-                F.lit(1).alias("slots"),
-            )
+            measure_features(as_tallies(examples), numbers, MOMENTS | _RANGE)
+            .join(reserved, ["feature", "value"], "full")
+            .withColumn("block", F.array_position(F.lit(blocks), F.col("feature")))
+            .withColumn("slots", F.lit(1))
         )
         order = ["block", F.desc("frequency"), "value"]
         placed = running_totals(moments, [], order, ["slots", "frequency"])
-        rows = F.col("frequency_total") / (len(INDICATORS) + len(numbers))
+        rows = F.col("frequency_total") / len(blocks)
         spread = F.greatest(F.col("squares") - F.col("total") ** 2 / rows, F.lit(0.0))
-        varies = F.col("varies") | (F.col("frequency") < rows)
+        varies = (F.col("low") < F.col("high")) | (F.col("frequency") < rows)
         table = placed.select(
             "feature",
             "value",
@@ -90,11 +79,7 @@ class FeatureEncoder(FeatureTable):
         """The number of slots."""
         return self.table.count()
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector and its parts, ``<name>_slot`` and ``<name>_value``.
-
-        Both parts are null for an unseen brand or category, which leaves no mark in the vector.
-        """
+    def _encode(self, rows: DataFrame) -> DataFrame:
         numbers = sorted(self._number_rows, key=lambda row: row.slot)
         parts = {}
         for name in INDICATORS:
@@ -110,16 +95,26 @@ class FeatureEncoder(FeatureTable):
         return (
             self._look_up(rows, "slot", "deviation")
             .withColumns(parts)
-            .withColumn("features", _sparse_vector(self.size, slots, values))
+            .withColumn("features", sparse_record(self.size, slots, values))
             .drop(*[f"{name}_deviation" for name in INDICATORS])
         )
 
-    def solver_input(self, examples: DataFrame, rows: int) -> DataFrame:
-        """Pinned ``label, copies, features`` of ``rows`` tallied examples, for an MLlib solver."""
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` vector and its parts, ``<name>_slot`` and ``<name>_value``.
+
+        Both parts are null for an unseen brand or category, which leaves no mark in the vector.
+        """
+        return self._encode(rows).withColumn("features", as_vector(F.col("features")))
+
+    @contextmanager
+    def solver_input(self, examples: DataFrame, rows: int) -> Iterator[DataFrame]:
+        """``label, copies, features`` of ``rows`` tallied examples, stored while a solver runs."""
         if self.size > MAX_SOLVER_SLOTS:
             raise ValueError(f"{self.size} features are more than the {MAX_SOLVER_SLOTS} allowed")
-        vectors = pin(self.transform(examples).select("label", "copies", "features"))
-        return vectors.coalesce(math.ceil(rows / ROWS_PER_SOLVER_TASK))
+        encoded = self._encode(examples).select("label", "copies", "features")
+        with scratch_folder(examples.sparkSession) as folder:
+            vectors = stage_vectors(encoded, "features", f"{folder}/vectors")
+            yield vectors.coalesce(math.ceil(rows / ROWS_PER_SOLVER_TASK))
 
     def model_from(self, coefficients: np.ndarray, intercepts: Sequence[float]) -> LinearModel:
         """The model with a solver's ``coefficients``: one row per output, one column per slot."""

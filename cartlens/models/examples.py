@@ -4,12 +4,17 @@ Models train on tallies (see ``operators.sampling.tally``): equal examples are o
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.hashing import DEFAULT_SEED
 from cartlens.functions.numbers import is_finite
+from cartlens.operators.cleaning import is_complete
+from cartlens.operators.sampling import TRAIN_SHARE, split_tallies
 from cartlens.schemas import CART, PURCHASE
+from cartlens.workspace import pin
 
 # Each value of an indicator column is a 0/1 feature; numbers are features as they stand.
 INDICATORS = ("brand", "category")
@@ -23,12 +28,27 @@ PENALTY = 0.1
 PURCHASE_CLASSES = (CART, PURCHASE)
 
 
+@dataclass(frozen=True)
+class TrainingSpec:
+    """The penalty of a model that is put to the test, and how its examples are split."""
+
+    penalty: float = PENALTY
+    train_share: float = TRAIN_SHARE
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self):
+        if self.penalty < 0:
+            raise ValueError(f"a penalty cannot be negative, as {self.penalty} is")
+
+    def split(self, examples: DataFrame) -> DataFrame:
+        """Tallied examples with their ``split``, pinned."""
+        return pin(split_tallies(examples, self.train_share, self.seed))
+
+
 def usable_events(events: DataFrame) -> DataFrame:
     """The events that have a type, all model inputs and a finite price."""
-    usable = events.where(is_finite(F.col("price")))
-    for name in ("event_type", *INDICATORS, *PRICE_NUMBERS):
-        usable = usable.where(F.col(name).isNotNull())
-    return usable
+    required = ("event_type", *INDICATORS, *PRICE_NUMBERS)
+    return events.where(is_complete(required) & is_finite(F.col("price")))
 
 
 def labelled_events(events: DataFrame, classes: Sequence[str] = PURCHASE_CLASSES) -> DataFrame:

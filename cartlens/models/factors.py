@@ -10,7 +10,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from cartlens.functions.hashing import DEFAULT_SEED
 from cartlens.operators.joins import broadcast_if_small, union_all
 from cartlens.operators.ordering import number_rows
 from cartlens.schemas import CART, PURCHASE, VIEW
-from cartlens.workspace import pin
+from cartlens.workspace import pin, run_concurrently
 
 # How much interest in a product each kind of event shows.
 EVENT_INTEREST = {VIEW: 1.0, CART: 3.0, PURCHASE: 5.0}
@@ -99,23 +99,29 @@ def _length() -> Column:
 def _best_of_block(block: DataFrame, count: int) -> Column:
     """Each shopper's best products of a block, leaving out those at the ``owned`` offsets."""
     ordered = block.select("offset", "product_id", "features").toArrow().sort_by("offset")
+    matrix = np.array(ordered["features"].to_pylist(), "float32").T
     shared = block.sparkSession.sparkContext.broadcast(
-        (ordered["product_id"].to_pylist(), np.array(ordered["features"].to_pylist(), "float32"))
+        (ordered["product_id"].combine_chunks(), matrix)
     )
     step = max(1, _SCORES_AT_ONCE // len(ordered))
     taken = min(count, len(ordered))
 
-    @F.pandas_udf(_CHOICES)
-    def choose(features: pd.Series, owned: pd.Series) -> pd.Series:
+    def best_for(features: pa.Array, owned: pa.Array) -> pa.Array:
         names, products = shared.value
-        choices = []
-        for start in range(0, len(features), step):
-            scores = np.stack(features.iloc[start : start + step].tolist()) @ products.T
-            for row, offsets in zip(scores, owned.iloc[start : start + step]):
-                row[offsets] = -np.inf
-                best = np.argpartition(row, -taken)[-taken:]
-                choices.append([(float(row[i]), names[i]) for i in best if row[i] > -np.inf])
-        return pd.Series(choices)
+        scores = features.flatten().to_numpy().reshape(len(features), -1) @ products
+        scores[owned.value_parent_indices().to_numpy(), owned.flatten().to_numpy()] = -np.inf
+        best = np.argpartition(scores, -taken, axis=1)[:, -taken:]
+        scores = np.take_along_axis(scores, best, axis=1)
+        unbought = scores > -np.inf
+        choices = pa.StructArray.from_arrays(
+            [scores[unbought], names.take(best[unbought])], ["score", "product_id"]
+        )
+        return pa.ListArray.from_arrays(np.append(0, unbought.sum(axis=1).cumsum()), choices)
+
+    @F.arrow_udf(_CHOICES)
+    def choose(features: pa.Array, owned: pa.Array) -> pa.Array:
+        pieces = [slice(start, start + step) for start in range(0, len(features), step)]
+        return pa.concat_arrays([best_for(features[piece], owned[piece]) for piece in pieces])
 
     return choose("features", F.coalesce("owned", F.array()))
 
@@ -158,3 +164,48 @@ def recommend_unbought(
         "col.product_id",
         F.col("col.score").cast("double").alias("score"),
     )
+
+
+def popularity_factors(interactions: DataFrame) -> Factors:
+    """Factors by which every shopper ranks the products by their number of buyers."""
+    same_taste = F.array(F.lit(1).cast("float")).alias("features")
+    buyers = F.array(F.count_if("bought").cast("float")).alias("features")
+    return Factors(
+        interactions.select("user_id").distinct().select("user_id", same_taste),
+        interactions.groupBy("product_id").agg(buyers),
+    )
+
+
+def compare_with_best_sellers(interactions: DataFrame, later: DataFrame, count: int) -> DataFrame:
+    """``method, shoppers, purchases, hits, recall`` of the learnt factors and of best sellers.
+
+    The purchases to find are those of ``later`` in which a known shopper bought a product for the
+    first time. A hit is one that the shopper's ``count`` offers would have held.
+    """
+    pair = ["user_id", "product_id"]
+    wanted = pin(
+        later.where("bought")
+        .select(*pair)
+        .join(interactions.where("bought"), pair, "left_anti")
+        .join(interactions.select("user_id").distinct(), "user_id", "left_semi")
+    )
+
+    def outcome(method: str, factors: Factors) -> DataFrame:
+        buyers = factors.shoppers.join(wanted.select("user_id").distinct(), "user_id", "left_semi")
+        offers = recommend_unbought(Factors(buyers, factors.products), interactions, count)
+        return wanted.join(offers, pair, "left").agg(
+            F.lit(method).alias("method"),
+            F.count_distinct("user_id").alias("shoppers"),
+            F.count("*").alias("purchases"),
+            F.count("position").alias("hits"),
+            F.try_divide(F.count("position"), F.count("*")).alias("recall"),
+        )
+
+    methods = {"factors": learn_factors, "best_sellers": popularity_factors}
+    return union_all(
+        run_concurrently(
+            interactions.sparkSession,
+            lambda method: outcome(method, methods[method](interactions)),
+            methods,
+        )
+    )

@@ -4,8 +4,9 @@ Scoring is two joins and some arithmetic. It stays inside generated code, needs
 works on streams, and the stored table is all that a scoring job has to load.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,46 @@ from cartlens.sources.formats import read_folder, write_folder
 INTERCEPT = "intercept"
 
 
-def feature_entries(numbers: Sequence[str]) -> Column:
-    """A row's non-zero features as an array of ``feature, value, x``.
+class Measure(NamedTuple):
+    """What one example contributes, given a feature's value in it, and how contributions merge."""
 
-    ``value`` is the brand or category of an indicator, and empty text for a number.
+    term: Callable[[Column], Column]
+    merge: Callable[[Column], Column] = F.sum
+
+
+MOMENTS = {
+    "frequency": Measure(lambda x: F.col("copies")),
+    "total": Measure(lambda x: F.col("copies") * x),
+    "squares": Measure(lambda x: F.col("copies") * x * x),
+}
+
+
+def measure_features(
+    examples: DataFrame, numbers: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """The ``measures`` of each ``feature, value``, over the examples that have the feature.
+
+    ``value`` is the brand or category of an indicator, and empty text for a number. Examples are
+    merged by brand and category first; only those few rows are spread over the features.
     """
-    parts = [(name, F.col(name), F.lit(1)) for name in INDICATORS]
-    parts += [(name, F.lit(""), F.col(name)) for name in numbers]
-    entries = [
-        F.struct(F.lit(name).alias("feature"), value.alias("value"), x.cast("double").alias("x"))
-        for name, value, x in parts
-    ]
-    return F.array(*entries)
+
+    def measured(x: Column) -> Column:
+        return F.struct(*[merge(term(x)).alias(name) for name, (term, merge) in measures.items()])
+
+    def entry(feature: str, value: Column, of: str) -> Column:
+        return F.struct(F.lit(feature).alias("feature"), value.alias("value"), f"{of}.*")
+
+    cells = examples.groupBy(*INDICATORS).agg(
+        measured(F.lit(1.0)).alias("of_indicators"),
+        *[measured(F.col(name).cast("double")).alias(f"of_{name}") for name in numbers],
+    )
+    entries = [entry(name, F.col(name), "of_indicators") for name in INDICATORS]
+    entries += [entry(name, F.lit(""), f"of_{name}") for name in numbers]
+    return (
+        cells.select(F.inline(F.array(*entries)))
+        .groupBy("feature", "value")
+        .agg(*[measure.merge(F.col(name)).alias(name) for name, measure in measures.items()])
+    )
 
 
 class FeatureTable:
@@ -71,7 +100,7 @@ class LinearModel(FeatureTable):
     SCHEMA = "feature string, value string, deviation double, weights array<double>"
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``margins``, one per output, and ``unseen`` for a brand or category new to the model.
+        """Add ``margins``, one per output, and ``unseen`` for a new brand or category.
 
         ``brand_weights`` and ``category_weights`` hold what those two add to the margins.
         """

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.models.examples import EVENT_NUMBERS, INDICATORS, PENALTY
-from cartlens.models.linear import INTERCEPT, LinearModel, feature_entries
+from cartlens.models.linear import INTERCEPT, MOMENTS, LinearModel, Measure, measure_features
 from cartlens.models.purchase import predict_purchase
 from cartlens.operators.joins import with_group_values
+from cartlens.operators.sampling import as_tallies
 from cartlens.workspace import pin
 
 # The share of its evidence that a weight keeps from one batch to the next.
@@ -30,20 +31,11 @@ def state_schema() -> StructType:
     return StructType.fromDDL(f"{LinearModel.SCHEMA}, evidence double")
 
 
-def _loss_terms(model: LinearModel, examples: DataFrame) -> DataFrame:
-    """Per term, the slope of the examples' log loss and a bound on the curvature of the objective."""
-    copies, x = F.col("copies"), F.col("x")
-    sums = pin(
-        predict_purchase(model, examples)
-        .withColumn(INTERCEPT, F.lit(1))
-        .select("*", F.inline(feature_entries((*EVENT_NUMBERS, INTERCEPT))))
-        .groupBy(*_TERM)
-        .agg(
-            F.sum(copies * x * (F.col("probability") - F.col("label"))).alias("slope"),
-            F.sum(copies * x).alias("total"),
-            F.sum(copies * x * x).alias("squares"),
-        )
-    )
+def _loss_terms(scores: DataFrame) -> DataFrame:
+    """Per term, the slope of the scores' log loss and a bound on the curvature of the objective."""
+    slope = Measure(lambda x: F.col("copies") * x * (F.col("probability") - F.col("label")))
+    examples = as_tallies(scores).withColumn(INTERCEPT, F.lit(1))
+    sums = pin(measure_features(examples, (*EVENT_NUMBERS, INTERCEPT), MOMENTS | {"slope": slope}))
     count = sums.where(F.col("feature") == INTERCEPT).select(F.col("total").alias("rows"))
     spread = F.greatest(F.col("squares") - F.col("total") ** 2 / F.col("rows"), F.lit(0.0))
     return with_group_values(sums, count, []).select(
@@ -57,7 +49,8 @@ def _loss_terms(model: LinearModel, examples: DataFrame) -> DataFrame:
 
 def start_learning(model: LinearModel, examples: DataFrame) -> DataFrame:
     """The first state: a model's table with the evidence of the tallied examples behind it."""
-    evidence = _loss_terms(model, examples).select(*_TERM, F.col("curvature").alias("evidence"))
+    terms = _loss_terms(predict_purchase(model, examples))
+    evidence = terms.select(*_TERM, F.col("curvature").alias("evidence"))
     weight = F.get("weights", 0)
     finite = F.when(F.abs(weight) == float("inf"), F.signum(weight) * _MAX_START_LOG_ODDS)
     return (
@@ -67,13 +60,14 @@ def start_learning(model: LinearModel, examples: DataFrame) -> DataFrame:
     )
 
 
-def learn_from(state: DataFrame, examples: DataFrame, retention: float = RETENTION) -> DataFrame:
-    """The state after one step on a batch of tallied examples. New brands get new rows."""
+def learn_from(state: DataFrame, scores: DataFrame, retention: float = RETENTION) -> DataFrame:
+    """The state after one step on a batch that it has scored. New brands get new rows."""
     weight = F.zeroifnull(F.get("weights", 0))
     kept = retention * F.zeroifnull("evidence")
     curvature = F.zeroifnull("curvature")
-    step = F.try_divide(F.col("slope") + F.col("ridge") * weight, kept + _TERMS_PER_EXAMPLE * curvature)
-    return state.join(_loss_terms(LinearModel(state), examples), _TERM, "full").select(
+    gradient = F.col("slope") + F.col("ridge") * weight
+    step = F.try_divide(gradient, kept + _TERMS_PER_EXAMPLE * curvature)
+    return state.join(_loss_terms(scores), _TERM, "full").select(
         *_TERM,
         F.coalesce("deviation", "batch_deviation").alias("deviation"),
         F.array(weight - F.zeroifnull(step)).alias("weights"),

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.hashing import DEFAULT_SEED
 from cartlens.models.examples import INDICATORS, PENALTY, PRICE_NUMBERS, usable_events
 from cartlens.models.linear import LinearModel
 from cartlens.models.ridge import fit_ridge
 from cartlens.operators.joins import union_all
-from cartlens.operators.sampling import split_tallies, tally
+from cartlens.operators.sampling import as_tallies, tally
 from cartlens.workspace import pin, run_concurrently
 
 PRICE_COLUMNS = (*INDICATORS, *PRICE_NUMBERS, "price")
@@ -21,19 +20,16 @@ def price_examples(events: DataFrame) -> DataFrame:
     return tally(usable_events(events).select(*PRICE_COLUMNS))
 
 
-def split_price_examples(events: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Pinned ``price_examples`` with their ``split``."""
-    return pin(split_tallies(price_examples(events), seed=seed))
-
-
 def fit_price_model(examples: DataFrame, penalties: Sequence[float] = (PENALTY,)) -> LinearModel:
-    """Fit tallied examples; the model has one output per penalty."""
-    return fit_ridge(examples.withColumn("label", F.col("price")), PRICE_NUMBERS, penalties)
+    """Fit usable events or their tallies; the model has one output per penalty."""
+    labelled = as_tallies(examples).withColumn("label", F.col("price"))
+    return fit_ridge(labelled, PRICE_NUMBERS, penalties)
 
 
 def predict_price(model: LinearModel, rows: DataFrame) -> DataFrame:
     """Add ``prediction``, and ``unseen`` for a brand or category that training did not have."""
-    return model.score(rows).select(*rows.columns, "unseen", F.get("margins", 0).alias("prediction"))
+    prediction = F.get("margins", 0).alias("prediction")
+    return model.score(rows).select(*rows.columns, "unseen", prediction)
 
 
 def cross_validate(events: DataFrame, penalties: Sequence[float], folds: int) -> DataFrame:

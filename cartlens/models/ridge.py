@@ -186,13 +186,13 @@ def _fit_iteratively(
     copies = F.col("copies").cast("double")
     tallies, rows, squared = examples.agg(F.count("*"), F.sum(copies), F.sum(copies**2)).first()
     encoder = FeatureEncoder.fit(examples, numbers)
-    vectors = encoder.solver_input(examples, tallies)
     # The objective uses population deviations. The encoder uses sample deviations, and MLlib
     # corrects the label's as if the copies were reliability weights.
     correction = (rows - 1) / rows * (rows / (rows - squared / rows)) ** 0.5
     solver = LinearRegression(
         weightCol="copies", standardization=False, solver="l-bfgs", maxIter=500, tol=1e-10
     )
-    fits = [solver.fit(vectors, {solver.regParam: p * correction}) for p in penalties]
+    with encoder.solver_input(examples, tallies) as vectors:
+        fits = [solver.fit(vectors, {solver.regParam: p * correction}) for p in penalties]
     coefficients = np.array([fit.coefficients.toArray() for fit in fits])
     return encoder.model_from(coefficients, [fit.intercept for fit in fits])

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import ratio_at_least
+from cartlens.operators.cleaning import is_complete
 from cartlens.operators.joins import broadcast_if_small, with_group_values
 from cartlens.schemas import PURCHASE
 from cartlens.workspace import pin
@@ -38,7 +39,7 @@ class BasketSpec:
 
 @dataclass(frozen=True)
 class Support:
-    """A pattern is frequent if at least ``share`` of the baskets, and ``count`` of them, hold it."""
+    """A pattern is frequent in at least ``share`` of the baskets and at least ``count``."""
 
     share: float
     count: int = 1
@@ -63,9 +64,8 @@ def basket_entries(events: DataFrame, spec: BasketSpec, by: Sequence[str] = ())
 
     With ``by`` columns, a session has one basket for each of their non-null values.
     """
-    complete = selected_events(events, spec)
-    for name in (*by, "user_session", spec.item, *spec.also_required):
-        complete = complete.where(F.col(name).isNotNull())
+    required = (*by, "user_session", spec.item, *spec.also_required)
+    complete = selected_events(events, spec).where(is_complete(required))
     return complete.select(*by, "user_session", F.col(spec.item).alias("item"))
 
 
@@ -108,6 +108,13 @@ def size_statistics(sizes: DataFrame) -> DataFrame:
     )
 
 
+def _reaches_size(min_size: int) -> Column:
+    """Aggregate over a session's entries. The usual sizes are told without a second shuffle."""
+    if min_size > 2:
+        return F.count_distinct("item") >= min_size
+    return F.min("item") < F.max("item") if min_size == 2 else F.lit(True)
+
+
 def baskets_within(
     entries: DataFrame,
     wanted: DataFrame,
@@ -120,14 +127,14 @@ def baskets_within(
     No list is longer than ``wanted``, however wide the basket is; some lists are empty.
     """
     marks = pin(wanted.select(*by, "item", F.lit(True).alias("_wanted")))
-    baskets = entries.join(broadcast_if_small(marks), [*by, "item"], "left").groupBy(
-        *by, "user_session"
+    items = F.sort_array(F.collect_set(F.when(F.col("_wanted"), F.col(collect))))
+    return (
+        entries.join(broadcast_if_small(marks), [*by, "item"], "left")
+        .groupBy(*by, "user_session")
+        .agg(items.alias("items"), _reaches_size(min_size).alias("_counts"))
+        .where("_counts")
+        .drop("_counts")
     )
-    items = F.sort_array(F.collect_set(F.when(F.col("_wanted"), F.col(collect)))).alias("items")
-    if min_size <= 1:
-        return baskets.agg(items)
-    sized = baskets.agg(items, F.count_distinct("item").alias("_size"))
-    return sized.where(F.col("_size") >= min_size).drop("_size")
 
 
 def _has_small_vocabulary(entries: DataFrame) -> bool:
@@ -143,23 +150,20 @@ def mining_baskets(
     by: Sequence[str] = (),
     collect: str = "item",
 ) -> DataFrame:
-    """One row per basket, with an ``items`` list of proven length that has all its frequent items.
+    """One row per basket, with an ``items`` list of proven length that has its frequent items.
 
     If there are few different items, that bounds the lists and one shuffle builds them.
-    Otherwise the frequent items are found first and only they are listed; there are at most
-    (mean basket size / support) of them. ``collect`` names the column to list for each item.
+    Otherwise only items with enough entries to be frequent are listed; there are at most
+    (entries per basket / support) of them. ``collect`` names the column to list for each item.
     """
-    basket = [*by, "user_session"]
+    sessions = entries.groupBy(*by, "user_session")
     if _has_small_vocabulary(entries):
-        baskets = entries.groupBy(*basket).agg(F.sort_array(F.collect_set(collect)).alias("items"))
+        baskets = sessions.agg(F.sort_array(F.collect_set(collect)).alias("items"))
         return baskets.where(F.size("items") >= min_size).drop("user_session")
 
-    distinct = pin(entries.distinct())
-    sizes = pin(basket_sizes(distinct, min_size, by))
-    totals = pin(sizes.groupBy(*by).agg(F.count("*").alias("baskets")))
-    members = distinct.join(sizes, basket, "left_semi")
-    counts = members.groupBy(*by, "item").agg(F.count("*").alias("freq"))
-    frequent = with_group_values(counts, totals, by).where(
-        support.is_met(F.col("freq"), F.col("baskets"))
-    )
-    return baskets_within(distinct, frequent, min_size, by, collect).drop("user_session")
+    counted = sessions.agg(_reaches_size(min_size).alias("_counts")).where("_counts")
+    totals = pin(counted.groupBy(*by).agg(F.count("*").alias("baskets")))
+    mentions = with_group_values(entries.groupBy(*by, "item").count(), totals, by)
+    possible = (F.col("baskets") > 0) & support.is_met(F.col("count"), F.col("baskets"))
+    baskets = baskets_within(entries, mentions.where(possible), min_size, by, collect)
+    return baskets.drop("user_session")

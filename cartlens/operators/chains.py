@@ -1,13 +1,17 @@
-"""Frequent patterns that MLlib cannot mine in one run: ordered ones, and those of many groups.
+"""Frequent patterns beyond one run of FP-growth: ordered, in many groups or in huge data.
 
 A *chain* is a list of items that a basket holds at strictly rising places. With times as places
 chains are sequences; with the items themselves as places they are itemsets. Chains grow by one
-item per pass, and only frequent ones grow on (prefix projection, Pei et al. 2001).
+item per pass, and only frequent ones grow on (prefix projection, Pei et al. 2001). Every pass is
+an aggregation, so nothing has to fit in one task's memory.
+
+What is left of a basket after a chain is its ``rest``, a list of steps. A step is an ``item`` and
+its ``ties``, the number of following steps that share its place.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.baskets import Support, mining_baskets
@@ -16,58 +20,64 @@ from cartlens.operators.sampling import tally
 from cartlens.workspace import pin
 
 
-def _ranked_baskets(
-    entries: DataFrame, place: str, min_size: int, support: Support, by: Sequence[str]
-) -> DataFrame:
-    """Tallied baskets in ``rest``. Places become ranks, so that alike baskets fall together."""
-    stepped = entries.select(
-        *by, "user_session", "item", F.struct(F.col(place).alias("place"), "item").alias("step")
-    )
-    ranked = F.transform(
-        "items",
-        lambda step: step.withField("place", F.array_position(F.col("places"), step["place"])),
-    )
-    baskets = mining_baskets(stepped, min_size, support, by, "step")
-    return tally(baskets.withColumn("places", F.col("items.place")).select(*by, ranked.alias("rest")))
-
-
-def _extend(chains: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Lengthen each chain by each item of its ``rest``, keeping what lies after that item."""
-    return (
-        chains.withColumn("step", F.explode("rest"))
-        .withColumns(
-            {
-                "items": F.concat("items", F.array("step.item")),
-                "rest": F.filter("rest", lambda later: later["place"] > F.col("step.place")),
-            }
-        )
-        .groupBy(*by, "baskets", "items", "rest")
-        .agg(F.sum("copies").alias("copies"))
-    )
+def _step(item: Column, ties: Column) -> Column:
+    return F.struct(item.alias("item"), ties.cast("int").alias("ties"))
 
 
-def frequent_chains(
-    entries: DataFrame, place: str, support: Support, by: Sequence[str] = (), min_size: int = 2
-) -> DataFrame:
-    """``items, freq, baskets`` for the frequent chains, of any length, of every group.
+def _extend(chains: DataFrame) -> DataFrame:
+    """Lengthen each chain by each step of its ``rest``, keeping what lies after that step."""
+    after = F.slice("rest", F.col("index") + F.col("step.ties") + 2, F.size("rest"))
+    return chains.select("*", F.posexplode("rest").alias("index", "step")).withColumns(
+        {"items": F.concat("items", F.array("step.item")), "rest": after}
+    )
 
-    ``entries`` has ``user_session``, ``item``, the non-null ``by`` columns and the ``place``
-    column, which has one value per item of a basket. Each group has its own number of baskets
-    and so its own threshold; all groups share the same passes.
-    """
-    baskets = pin(_ranked_baskets(entries, place, min_size, support, by))
-    totals = pin(baskets.groupBy(*by).agg(F.sum("copies").alias("baskets")))
-    no_items = F.slice("rest.item", 1, 0)
-    chains = with_group_values(baskets, totals, by).withColumn("items", no_items)
+
+def _grow(tallies: DataFrame, support: Support, by: Sequence[str]) -> DataFrame:
+    tallies = pin(tallies)
+    totals = pin(tallies.groupBy(*by).agg(F.sum("copies").alias("baskets")))
+    chains = with_group_values(tallies, totals, by).withColumn("items", F.slice("rest.item", 1, 0))
     levels = []
     while True:
-        chains = pin(_extend(chains, by))
+        longer = _extend(chains)
         frequent = pin(
-            chains.groupBy(*by, "items", "baskets")
+            longer.groupBy(*by, "items", "baskets")
             .agg(F.sum("copies").alias("freq"))
             .where(support.is_met(F.col("freq"), F.col("baskets")))
         )
         levels.append(frequent)
         if frequent.isEmpty():
-            return union_all(levels)
-        chains = chains.join(broadcast_if_small(frequent), [*by, "items"], "left_semi")
+            return union_all(levels).select(*by, "items", "freq", "baskets")
+        chains = pin(
+            longer.where(F.size("rest") > 0)
+            .join(broadcast_if_small(frequent), [*by, "items"], "left_semi")
+            .groupBy(*by, "baskets", "items", "rest")
+            .agg(F.sum("copies").alias("copies"))
+        )
+
+
+def frequent_sets(baskets: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:
+    """``items, freq, baskets`` for the frequent itemsets of each group of ``mining_baskets``.
+
+    Each group has its own number of baskets and so its own threshold; all share the same passes.
+    """
+    steps = F.transform("items", lambda item: _step(item, F.lit(0)))
+    return _grow(tally(baskets).select(*by, steps.alias("rest"), "copies"), support, by)
+
+
+def frequent_sequences(entries: DataFrame, support: Support, min_size: int = 2) -> DataFrame:
+    """``items, freq, baskets`` for the frequent orders, of any length, of a session's items.
+
+    ``entries`` has one row of ``user_session, item, at`` for each item of a session.
+    """
+
+    def with_ties(seen: Column, index: Column) -> Column:
+        last_index = F.size("items") - F.array_position("backwards", seen["at"])
+        return _step(seen["item"], last_index - index)
+
+    timed = entries.withColumn("seen", F.struct("at", "item"))
+    steps = (
+        mining_baskets(timed, min_size, support, collect="seen")
+        .withColumn("backwards", F.reverse("items.at"))
+        .select(F.transform("items", with_ties).alias("rest"))
+    )
+    return _grow(tally(steps), support, ())

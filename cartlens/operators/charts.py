@@ -60,17 +60,15 @@ def price_model_charts(tallies: DataFrame, seed: int = DEFAULT_SEED) -> dict[str
     sample = expand_copies(sample_tallies(tallies, evaluation.SCATTER_FRACTION, seed))
     return {
         "actual_vs_predicted": evaluation.scatter_points(sample.select("label", "prediction")),
-        "residual_histogram": evaluation.residual_bins(expand_copies(tallies)),
+        "residual_histogram": evaluation.residual_bins(tallies),
     }
 
 
-def purchase_model_charts(tallies: DataFrame, results: DataFrame) -> dict[str, DataFrame]:
-    """Bars of a classifier's ``results`` row, and the confusion matrix and ROC curve of its scores."""
+def purchase_model_charts(scores: DataFrame, results: DataFrame) -> dict[str, DataFrame]:
+    """Bars of a classifier's ``results`` row, and the ROC curve of its scores."""
     model, *metrics = results.columns
-    scores = expand_copies(tallies)
     return {
         "metric_bars": results.unpivot(model, metrics, "metric", "score").drop(model),
-        "confusion_matrix": evaluation.confusion_cells(scores),
         "roc_curve": evaluation.roc_points(scores),
     }
 

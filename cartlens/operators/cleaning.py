@@ -1,5 +1,7 @@
 """From the raw event log to the typed hand-off table, with an account of what is lost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,17 @@ from cartlens.functions.parsing import (
     path_levels,
     path_product_name,
 )
-from cartlens.operators.sampling import sample_by_class, tally
+from cartlens.operators.sampling import count_copies, in_class_sample, tally
 from cartlens.schemas import EVENT_TYPES, PREPARED_COLUMNS, RAW_COLUMNS, VIEW
 
 # Views are most of the log and say the least, so later stages get a fifth of them.
 VIEW_FRACTION = 0.2
 
 
-def is_complete() -> Column:
-    """True for a raw event that has a value in each of its nine columns."""
+def is_complete(required: Sequence[str] = RAW_COLUMNS) -> Column:
+    """True for a row that has a value in each required column: all nine of a raw event's."""
     complete = F.lit(True)
-    for name in RAW_COLUMNS:
+    for name in required:
         complete &= F.col(name).isNotNull()
     return complete
 
@@ -46,17 +48,20 @@ def typed_columns() -> list[Column]:
     return [derived.get(name, F.col(name)).alias(name) for name in PREPARED_COLUMNS]
 
 
-def prepare(
-    raw: DataFrame, view_fraction: float = VIEW_FRACTION, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def is_kept(view_fraction: float = VIEW_FRACTION, seed: int = DEFAULT_SEED) -> Column:
+    """True for the complete raw events that thinning leaves. Repeats stay or go together."""
+    draw = uniform_draw(RAW_COLUMNS, seed)
+    return is_complete() & in_class_sample("event_type", {VIEW: view_fraction}, draw)
+
+
+def prepare(raw: DataFrame, kept: Column | None = None) -> DataFrame:
     """Remove repeats and incomplete rows, thin the views and type what is left.
 
-    Repeats share their draw, so thinning can come first and the shuffle that removes them
+    ``kept`` is an ``is_kept`` filter. It comes first, so the shuffle that removes the repeats
     carries only rows that stay.
     """
-    draw = uniform_draw(RAW_COLUMNS, seed)
-    kept = sample_by_class(raw.where(is_complete()), "event_type", {VIEW: view_fraction}, draw)
-    return kept.select(*RAW_COLUMNS).distinct().select(*typed_columns())
+    staying = raw.where(is_kept() if kept is None else kept)
+    return staying.select(*RAW_COLUMNS).distinct().select(*typed_columns())
 
 
 def with_faults(raw: DataFrame) -> DataFrame:
@@ -73,30 +78,36 @@ def with_faults(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reasons", F.concat_ws(",", *named))
 
 
-def cleaning_counts(raw: DataFrame) -> DataFrame:
+def cleaning_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per event type, the rows left after each cleaning step, all from one pass.
 
     The columns are ``raw``, ``distinct``, ``complete`` and ``readable``, and ``null_<column>``
     for the nulls among the raw rows.
     """
-    readable = parse_clock(F.col("event_time")).isNotNull() & parse_price(F.col("price")).isNotNull()
-    nulls = [
-        F.sum(F.when(F.col(name).isNull(), F.col("copies")).otherwise(0)).alias(f"null_{name}")
-        for name in RAW_COLUMNS
-    ]
+    time, price = parse_clock(F.col("event_time")), parse_price(F.col("price"))
     return (
-        tally(raw.select(*RAW_COLUMNS))
-        .groupBy("event_type")
+        tally(raw.select(*by, *RAW_COLUMNS))
+        .groupBy(*by, "event_type")
         .agg(
-            F.sum("copies").alias("raw"),
+            count_copies().alias("raw"),
             F.count("*").alias("distinct"),
             F.count_if(is_complete()).alias("complete"),
-            F.count_if(is_complete() & readable).alias("readable"),
-            *nulls,
+            F.count_if(is_complete() & time.isNotNull() & price.isNotNull()).alias("readable"),
+            *[count_copies(F.isnull(name)).alias(f"null_{name}") for name in RAW_COLUMNS],
         )
     )
 
 
+def discard_counts(raw: DataFrame, kept: Column) -> DataFrame:
+    """The ``cleaning_counts`` of the events that are not ``kept``, with a ``kept`` column.
+
+    Kept events are blanked, so each task sends just one row for them, whose ``raw`` counts them.
+    Between this and ``prepare``, every event is shuffled once.
+    """
+    blanked = {name: F.when(~F.col("kept"), F.col(name)) for name in RAW_COLUMNS}
+    return cleaning_counts(raw.withColumn("kept", kept).withColumns(blanked), ["kept"])
+
+
 def reconcile_steps(counts: DataFrame) -> DataFrame:
     """Turn ``cleaning_counts`` into one row of before, after and removed per step and type."""
     steps = (

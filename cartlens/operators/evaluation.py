@@ -2,10 +2,12 @@
 
 Price scores have ``label`` and ``prediction``. Purchase scores have ``label`` (1 purchase,
 0 cart), ``prediction`` and ``probability``. Rows that a measure cannot use are left out of it.
-``by`` names the columns that tell the models, or any other groups, apart.
+``by`` names the columns that tell the models, or any other groups, apart. Scores may be tallied:
+a row with a ``copies`` column counts that many times.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from cartlens.functions.numbers import is_finite
 from cartlens.operators.distributions import histogram
 from cartlens.operators.joins import with_group_values
 from cartlens.operators.ordering import running_totals
+from cartlens.operators.sampling import as_tallies, count_copies
 from cartlens.workspace import pin
 
 CLASSES = (0, 1)
@@ -31,17 +34,32 @@ def _with_residuals(scores: DataFrame) -> DataFrame:
     return scores.withColumn("residual", residual()).where(F.col("residual").isNotNull())
 
 
+def _mean(value: Column) -> Column:
+    return F.sum(F.col("copies") * value) / F.sum("copies")
+
+
+def _variance(value: Column) -> Column:
+    """Aggregate: the population variance, from moments about the mean of the tallies' values.
+
+    The mean square minus the squared mean would lose its digits on large, close values.
+    """
+    copies = F.col("copies")
+    first = F.covar_pop(copies, value) / F.avg(copies)
+    second = F.covar_pop(copies * value, value) / F.avg(copies) - F.avg(value) * first
+    return second - first * first
+
+
 def regression_quality(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n, rmse, mae, r2`` from one aggregation. ``r2`` is null if the labels are all equal."""
-    mean_square = F.avg(F.col("residual") * F.col("residual"))
-    explained = 1 - F.try_divide(mean_square, F.var_pop("label"))
+    mean_square = _mean(F.col("residual") * F.col("residual"))
+    explained = 1 - F.try_divide(mean_square, _variance(F.col("label")))
     return (
-        _with_residuals(scores)
+        as_tallies(_with_residuals(scores))
         .groupBy(*by)
         .agg(
-            F.count("*").alias("n"),
+            count_copies().alias("n"),
             F.sqrt(mean_square).alias("rmse"),
-            F.avg(F.abs("residual")).alias("mae"),
+            _mean(F.abs("residual")).alias("mae"),
             F.when(F.min("label") < F.max("label"), explained).alias("r2"),
         )
     )
@@ -51,7 +69,7 @@ def residual_bins(
     scores: DataFrame, by: Sequence[str] = (), bins: int = RESIDUAL_BINS
 ) -> DataFrame:
     """The histogram of each group's errors."""
-    errors = _with_residuals(scores).select(*by, "residual", F.lit(1).alias("copies"))
+    errors = as_tallies(_with_residuals(scores)).select(*by, "residual", "copies")
     return histogram(errors, "residual", bins, by)
 
 
@@ -63,16 +81,17 @@ def scatter_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _with_probability(scores: DataFrame) -> DataFrame:
-    return scores.where(F.col("label").isin(*CLASSES) & F.col("probability").between(0, 1))
+    usable = F.col("label").isin(*CLASSES) & F.col("probability").between(0, 1)
+    return as_tallies(scores).where(usable)
 
 
 def _class_counts() -> list[Column]:
-    label = F.col("label")
-    return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
+    labels = {"positives": 1, "negatives": 0}
+    return [count_copies(F.col("label") == label).alias(name) for name, label in labels.items()]
 
 
 def _cell_count(label: int, prediction: int) -> Column:
-    return F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
+    return count_copies((F.col("label") == label) & (F.col("prediction") == prediction))
 
 
 def _ranked_steps(scores: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -134,7 +153,8 @@ def confusion_cells(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         for prediction in CLASSES
     ]
     return (
-        scores.where(F.col("label").isin(*CLASSES) & F.col("prediction").isin(*CLASSES))
+        as_tallies(scores)
+        .where(F.col("label").isin(*CLASSES) & F.col("prediction").isin(*CLASSES))
         .groupBy(*by)
         .agg(F.array(*cells).alias("cells"))
         .select(*by, F.inline("cells"))
@@ -166,6 +186,62 @@ def roc_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def auc_intervals(scores: DataFrame, by: Sequence[str], level: float) -> DataFrame:
+    """``positives, negatives, auc, standard_error, auc_low, auc_high`` (DeLong et al. 1988).
+
+    A row's placement is the share of the other class that is ranked above it. The error follows
+    from how placements vary within each class, and needs two rows of each.
+    """
+
+    def placement_variance(own: str, other: str) -> Column:
+        placement = F.try_divide(F.col(f"{other}_running") - F.col(other) / 2, f"{other}_total")
+        mean, square = (F.try_divide(F.sum(F.col(own) * placement**n), F.sum(own)) for n in (1, 2))
+        return F.try_divide(F.abs(square - mean * mean), F.sum(own) - 1)
+
+    variance = placement_variance("positives", "negatives")
+    variance += placement_variance("negatives", "positives")
+    reach = NormalDist().inv_cdf((1 + level) / 2) * F.col("standard_error")
+    low, high = F.col("auc") - reach, F.col("auc") + reach
+    return (
+        _ranked_steps(scores, by)
+        .groupBy(*by)
+        .agg(
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            _area_under_steps().alias("auc"),
+            F.sqrt(variance).alias("standard_error"),
+        )
+        .withColumn("auc_low", F.when(low < 0, 0.0).otherwise(low))
+        .withColumn("auc_high", F.when(high > 1, 1.0).otherwise(high))
+    )
+
+
+def gains_table(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``percent, purchases, gain, lift`` of the highest-scored 10, 20 ... 100 % of the rows.
+
+    ``gain`` is their share of all purchases, and ``lift`` compares it with picking at random.
+    Rows that tie across a cut count in proportion.
+    """
+    rows, running, total = (
+        F.col(f"positives{part}") + F.col(f"negatives{part}") for part in ("", "_running", "_total")
+    )
+
+    def cut(percent: int) -> Column:
+        places = total * percent / 100 - (running - rows)
+        reached = F.col("positives") * F.greatest(F.least(places, rows), F.lit(0)) / rows
+        return F.struct(F.lit(percent).alias("percent"), F.sum(reached).alias("purchases"))
+
+    return (
+        _ranked_steps(scores, by)
+        .groupBy(*by, "positives_total")
+        .agg(F.array(*map(cut, range(10, 101, 10))).alias("cuts"))
+        .select(*by, "positives_total", F.inline("cuts"))
+        .withColumn("gain", F.try_divide("purchases", "positives_total"))
+        .withColumn("lift", F.col("gain") * 100 / F.col("percent"))
+        .drop("positives_total")
+    )
+
+
 def binned_auc(scores: DataFrame, by: Sequence[str], bins: int = 4096) -> DataFrame:
     """``positives, negatives, auc``, taking probabilities in the same bin as tied."""
     from_highest = Window.partitionBy(*by).orderBy(F.desc("_bin"))
@@ -233,7 +309,7 @@ def cut_off_table(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def brier_score() -> Column:
     """Aggregate: the mean squared distance between probability and label."""
     miss = F.col("probability") - F.col("label")
-    return F.avg(miss * miss)
+    return _mean(miss * miss)
 
 
 def log_loss() -> Column:
@@ -242,7 +318,7 @@ def log_loss() -> Column:
     It is taken from the log-odds in ``margin``, which stay exact where a probability reaches 1.
     """
     against = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
-    return F.avg(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
+    return _mean(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
 
 
 def calibration_bins(scores: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
@@ -252,9 +328,9 @@ def calibration_bins(scores: DataFrame, by: Sequence[str] = (), bins: int = 10)
         _with_probability(scores)
         .groupBy(*by, number.alias("bin"))
         .agg(
-            F.count("*").alias("n"),
-            F.avg("probability").alias("mean_probability"),
-            F.avg("label").alias("purchase_rate"),
+            count_copies().alias("n"),
+            _mean(F.col("probability")).alias("mean_probability"),
+            _mean(F.col("label")).alias("purchase_rate"),
             brier_score().alias("brier"),
         )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import least_count
 from cartlens.operators.baskets import BasketSpec, Support, basket_entries, mining_baskets
+from cartlens.operators.chains import frequent_sets
 from cartlens.operators.joins import union_all
 from cartlens.operators.ordering import top_rows
 from cartlens.schemas import CART
@@ -19,6 +20,9 @@ from cartlens.workspace import pin
 
 ITEM_SEPARATOR = " | "
 
+TREE_LIMIT_SETTING = "spark.cartlens.treeLimitItems"
+DEFAULT_TREE_LIMIT = 5_000_000
+
 # The lists of leading itemsets: name, itemset size (None for any) and length.
 LEADING_LISTS = (("all", None, 20), ("singles", 1, 15), ("pairs", 2, 15), ("triples", 3, 10))
 
@@ -49,10 +53,19 @@ class Mined:
 
 
 def mine_itemsets(events: DataFrame, spec: MiningSpec = PRODUCT_MINING) -> Mined:
-    """Find all frequent itemsets, of any size, with parallel FP-growth."""
+    """Find all frequent itemsets, of any size.
+
+    Parallel FP-growth needs the fewest passes, but one of its tasks may hold a tree with a node
+    for every item of every basket. Beyond ``spark.cartlens.treeLimitItems`` such items, the
+    itemsets are grown by aggregation instead.
+    """
+    support = Support(spec.min_support)
     entries = basket_entries(events, spec.basket)
-    baskets = pin(mining_baskets(entries, spec.basket.min_size, Support(spec.min_support)))
-    total = baskets.count()
+    baskets = pin(mining_baskets(entries, spec.basket.min_size, support))
+    total, items = baskets.agg(F.count("*"), F.zeroifnull(F.sum(F.size("items")))).first()
+    if items > int(events.sparkSession.conf.get(TREE_LIMIT_SETTING, str(DEFAULT_TREE_LIMIT))):
+        return Mined(frequent_sets(baskets, support), total)
+
     # MLlib takes the ceiling of share * total in floating point, which makes 7 % of 100 baskets
     # 8. Asking for half a basket less than the exact count cannot miss.
     share = (least_count(spec.min_support, total) - 0.5) / total if total else 1.0
@@ -78,7 +91,8 @@ def itemset_report(itemsets: DataFrame) -> DataFrame:
 def most_frequent(itemsets: DataFrame, count: int, size: int | None = None) -> DataFrame:
     """The report rows of the most frequent itemsets, of one size or of any, with ``position``."""
     report = itemset_report(itemsets if size is None else itemsets.where(F.size("items") == size))
-    return top_rows(report, [F.desc("freq"), "items_str"], count).select("position", *report.columns)
+    leading = top_rows(report, [F.desc("freq"), "items_str"], count)
+    return leading.select("position", *report.columns)
 
 
 def leading_lists(itemsets: DataFrame) -> DataFrame:
@@ -105,7 +119,7 @@ def leave_one_out(itemsets: DataFrame) -> DataFrame:
 
 
 def maximal_only(itemsets: DataFrame) -> DataFrame:
-    """The itemsets without a frequent superset. If there is one, there is one just an item larger."""
+    """The itemsets without a frequent superset; looking one item further is enough to tell."""
     covered = leave_one_out(itemsets).select(F.col("antecedent").alias("items"))
     return itemsets.join(covered, "items", "left_anti")
 

@@ -31,31 +31,34 @@ def running_totals(
     """Add ``<measure>_running``, up to and including each row, and ``<measure>_total``.
 
     ``order`` must tell the rows of a group apart. A plain window would sort each group in one
-    task. Here the rows are cut into ranges of even size, each range is summed by itself, and
-    only the sums of the ranges meet to give each range its starting value.
+    task. Here the rows are cut into ranges of even size. Only the sums of the ranges meet, and
+    each range is then summed by itself, from an opening row that carries what came before it.
     """
     # The range bounds are sampled, so both uses below have to see the same stored cut.
-    ranged = pin(
-        rows.repartitionByRange(*by, *order).withColumn(
-            "_range", F.struct(*by, F.spark_partition_id().alias("_number"))
-        )
-    )
-    group = Window.partitionBy(*[f"_range.{key}" for key in by])
-    earlier = group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    starts = (
-        ranged.groupBy("_range")
+    ranged = pin(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        ranged.groupBy("_range", *by)
         .agg(*[F.sum(name).alias(name) for name in measures])
-        .select(
-            "_range",
-            *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_running") for name in measures],
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in measures],
-        )
+        .withColumns({f"{name}_total": F.sum(name).over(group) for name in measures})
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in measures})
+        .withColumn("_opening", F.lit(True))
+    )
+    so_far = (
+        Window.partitionBy("_range", *by)
+        .orderBy(F.desc_nulls_last("_opening"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = {f"{name}_running": F.sum(name).over(so_far) for name in measures}
+    totals = {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in measures}
+    return (
+        ranged.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+        .withColumns(running | totals)
+        .where(F.col("_opening").isNull())
+        .drop("_range", "_opening")
     )
-    running = {
-        f"{name}_running": F.col(f"{name}_running") + F.sum(name).over(within) for name in measures
-    }
-    return ranged.join(starts, "_range").withColumns(running).drop("_range")
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.numbers import finite_or_null
 from cartlens.operators.joins import with_group_values
 from cartlens.operators.ordering import number_rows, top_per_group, top_rows
+from cartlens.operators.sampling import tally
 from cartlens.sources.literals import literal_rows
 from cartlens.workspace import pin
 
@@ -21,7 +22,7 @@ def _line(section: Column | str, item: Column | str, value: Column) -> Column:
 
 
 def report_lines(rows: DataFrame, sections: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Named figures or aggregates of ``rows`` in the layout of all reports: section, item, value."""
+    """Named figures or aggregates of ``rows`` as report lines: ``section, item, value``."""
     lines = [
         _line(section, item, value)
         for section, figures in sections.items()
@@ -80,7 +81,7 @@ def _for_every_column(found: DataFrame, columns: Sequence[str], counts: Sequence
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, value, frequency`` for every value of the columns, null included."""
-    return _cells(rows, columns).groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
+    return tally(_cells(rows, columns)).withColumnRenamed("copies", "frequency")
 
 
 def leading_values(counts: DataFrame, count: int) -> DataFrame:
@@ -91,7 +92,26 @@ def leading_values(counts: DataFrame, count: int) -> DataFrame:
 def index_values(counts: DataFrame) -> DataFrame:
     """Number each column's ``value_counts`` from 0 in ``label_index``, most frequent first."""
     numbered = number_rows(counts, ["column_name"], [F.desc("frequency"), "value"])
-    return numbered.select(*counts.columns, (F.col("position") - 1).cast("int").alias("label_index"))
+    index = (F.col("position") - 1).cast("int")
+    return numbered.select(*counts.columns, index.alias("label_index"))
+
+
+def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
+    """The values of a text column that differ from a commoner one only in case or outer spaces.
+
+    Each has its ``events``, the ``usual`` spelling and that one's ``usual_events``. Among equally
+    common spellings the lowest is the usual one.
+    """
+    spellings = (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count("*").alias("events"))
+        .withColumn("_folded", F.trim(F.lower(column)))
+    )
+    usual = top_per_group(spellings, ["_folded"], [F.desc("events"), column], 1).select(
+        "_folded", F.col(column).alias("usual"), F.col("events").alias("usual_events")
+    )
+    return spellings.join(usual, "_folded").where(F.col(column) != F.col("usual")).drop("_folded")
 
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ A rule's consequent is always one item.
 """
 
 from collections.abc import Sequence
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,15 +97,60 @@ def best_rules(rules: DataFrame, measure: str, count: int) -> DataFrame:
     return leading.select("position", *REPORT_COLUMNS, label.alias("rule_label"))
 
 
-def rank_strong_rules(
-    rules: DataFrame, lift_above: float = STRONG_LIFT, min_confidence: float = STRONG_CONFIDENCE
-) -> DataFrame:
-    """All rules that pass both thresholds, numbered by falling lift in ``position``."""
-    strong = rules.where(ratio_above(*_lift_fraction(), lift_above) & _is_confident(min_confidence))
-    keyed, order = _ranking(strong, "lift")
+def rank_by_lift(rules: DataFrame, lift_above: float = STRONG_LIFT) -> DataFrame:
+    """All rules with a lift above the threshold, numbered by falling lift in ``position``."""
+    keyed, order = _ranking(rules.where(ratio_above(*_lift_fraction(), lift_above)), "lift")
     return number_rows(keyed, [], order).select(*REPORT_COLUMNS, F.col("position").cast("int"))
 
 
+def productive_only(itemsets: DataFrame, min_confidence: float) -> DataFrame:
+    """The report rows of rules more confident than with any part of their antecedent left out.
+
+    ``improvement`` is the lead over the best such shorter rule (Bayardo et al. 1999). With nothing
+    left of the antecedent, the confidence is the consequent's own support.
+    """
+    rules = pin(_all_rules(itemsets))
+    shorter = rules.select("antecedent", "consequent", "freq", "antecedent_freq").toDF(
+        "part", "consequent", "hits", "cases"
+    )
+    every_part = F.sequence(F.lit(0), F.pow(2, F.size("antecedent")).cast("long") - 2)
+    part = F.filter("antecedent", lambda _, index: F.bit_get("choice", index) == 1)
+    hits, cases = F.coalesce("hits", "consequent_freq"), F.coalesce("cases", "baskets")
+    leads = wide_integer(F.col("freq")) * cases > wide_integer(hits) * F.col("antecedent_freq")
+    return (
+        rules.where(_is_confident(min_confidence))
+        .withColumn("choice", F.explode(every_part))
+        .withColumn("part", part)
+        .join(shorter, ["part", "consequent"], "left")
+        .groupBy("antecedent", *REPORT_COLUMNS)
+        .agg(F.every(leads).alias("leads"), F.max(hits / cases).alias("rival"))
+        .where("leads")
+        .select(*REPORT_COLUMNS, (F.col("confidence") - F.col("rival")).alias("improvement"))
+    )
+
+
+def significance_report(rules: DataFrame) -> DataFrame:
+    """Each rule's report row with three measures of its distance from independence.
+
+    ``leverage`` is the support beyond chance. ``conviction`` says how much more often the rule
+    would fail by chance than it does, and is null if it never fails. ``chi_square`` tests the
+    two-by-two table of both sides, and is null if one side is in every basket.
+    """
+    baskets, first, second = (
+        F.col(name).cast("double") for name in ("baskets", "antecedent_freq", "consequent_freq")
+    )
+    observed, expected = _lift_fraction()
+    excess = (observed - expected).cast("double")
+    failures_by_chance = first * (baskets - second) / baskets
+    margins = first * second * (baskets - first) * (baskets - second)
+    return rules.select(
+        *REPORT_COLUMNS,
+        (excess / baskets**2).alias("leverage"),
+        F.try_divide(failures_by_chance, first - F.col("freq")).alias("conviction"),
+        F.try_divide(baskets * excess**2, margins).alias("chi_square"),
+    )
+
+
 def summarise_rules(rules: DataFrame) -> DataFrame:
     """One row with the number of rules and the range of their measures."""
     return rules.agg(
@@ -120,7 +166,7 @@ def summarise_rules(rules: DataFrame) -> DataFrame:
 def threshold_grid(
     itemsets: DataFrame, supports: Sequence[float], confidences: Sequence[float]
 ) -> DataFrame:
-    """Itemset and rule counts for each pair of thresholds, from one mining at the lowest support."""
+    """Itemset and rule counts for each pair of thresholds, from itemsets at the lowest support."""
     frequent = [ratio_at_least(F.col("freq"), F.col("baskets"), share) for share in supports]
     confident = [_is_confident(share) for share in confidences]
     of_rules = derive_rules(itemsets, min(confidences)).select(
@@ -143,7 +189,7 @@ def threshold_grid(
             F.count_if(is_rule & F.col("positive")).alias("positive_rules"),
         )
 
-    cells = [cell(row, column) for row in range(len(supports)) for column in range(len(confidences))]
+    cells = starmap(cell, product(range(len(supports)), range(len(confidences))))
     return marks.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
@@ -179,6 +225,24 @@ def suggest_items(entries: DataFrame, itemsets: DataFrame, min_confidence: float
     )
 
 
+def suggestion_outcomes(suggestions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per item, the sessions it was ``suggested`` to and how many of them ``bought`` it.
+
+    ``hit_rate`` is their ratio, to be held against the rules' ``mean_confidence``.
+    """
+    bought = purchases.distinct().withColumn("taken", F.lit(True))
+    return (
+        suggestions.join(bought, ["user_session", "item"], "left")
+        .groupBy("item")
+        .agg(
+            F.count("*").alias("suggested"),
+            F.count("taken").alias("bought"),
+            (F.count("taken") / F.count("*")).alias("hit_rate"),
+            F.avg("confidence").alias("mean_confidence"),
+        )
+    )
+
+
 def recount_itemsets(itemsets: DataFrame, entries: DataFrame, min_size: int) -> DataFrame:
     """The same itemsets with their counts, possibly 0, in the baskets of other ``entries``."""
     baskets = pin(tally(baskets_within(entries, _items_of(itemsets), min_size).select("items")))

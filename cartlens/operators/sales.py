@@ -1,5 +1,7 @@
 """What is sold and at which price: revenue, leading brands, price history and odd prices."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,10 +41,11 @@ def revenue_by_period(events: DataFrame) -> DataFrame:
 
 def leading_brands(events: DataFrame, count: int) -> DataFrame:
     """Each category's most frequent brands, with their share of its events and mean price."""
+    price = finite_or_null(F.col("price"))
     brands = pin(
         events.dropna(subset=["category", "brand"])
         .groupBy("category", "brand")
-        .agg(F.count("*").alias("events"), F.avg(finite_or_null(F.col("price"))).alias("mean_price"))
+        .agg(F.count("*").alias("events"), F.avg(price).alias("mean_price"))
     )
     totals = brands.groupBy("category").agg(F.sum("events").alias("total"))
     return (
@@ -129,28 +132,28 @@ def price_periods(raw: DataFrame) -> DataFrame:
     return joined_up.select(*columns).unionByName(periods.where(~at_edge).select(*columns))
 
 
-def catalog_entries(raw: DataFrame) -> DataFrame:
-    """What each raw event says about its product, in the layout of the catalog."""
+def catalog_entries(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What each raw event says about its product: ``by``, then the columns of the catalog."""
     return (
         timed_events(raw.dropna(subset=["product_id", "brand", "category_code"]))
         .withColumns({"first_seen": F.col("at"), "last_seen": F.col("at")})
         .withColumn("price", parse_price(F.col("price")))
         .where(F.col("price").isNotNull())
-        .select("product_id", "brand", "category_code", "price", "first_seen", "last_seen")
+        .select(*by, "product_id", "brand", "category_code", "price", "first_seen", "last_seen")
     )
 
 
-def latest_per_product(entries: DataFrame) -> DataFrame:
-    """Reduce catalog entries to one per product, whatever their order and repeats.
+def latest_per_product(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce catalog entries to one per product and group, whatever their order and repeats.
 
     The latest entry gives the values; ties go to the highest price, brand and path.
     """
     return (
-        entries.groupBy("product_id")
+        entries.groupBy(*by, "product_id")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max(F.struct("last_seen", "price", "brand", "category_code")).alias("latest"),
         )
-        .select("product_id", "first_seen", "latest.*")
+        .select(*by, "product_id", "first_seen", "latest.*")
         .select(*entries.columns)
     )

@@ -17,10 +17,8 @@ def _require_share(share: float) -> None:
         raise ValueError(f"a share must lie from 0 to 1, not {share}")
 
 
-def sample_by_class(
-    rows: DataFrame, column: str, fractions: Mapping[str, float], draw: Column
-) -> DataFrame:
-    """Thin each listed value of ``column`` to its fraction, in one pass and without a shuffle.
+def in_class_sample(column: str, fractions: Mapping[str, float], draw: Column) -> Column:
+    """A filter that thins each listed value of ``column`` to its fraction.
 
     Values that are not listed are kept whole, and rows without a value are dropped. ``draw``
     gives each row a number in [0, 1).
@@ -29,7 +27,7 @@ def sample_by_class(
     for value, fraction in fractions.items():
         _require_share(fraction)
         keep &= (F.col(column) != value) | (draw < fraction)
-    return rows.where(keep)
+    return keep
 
 
 def tally(rows: DataFrame) -> DataFrame:
@@ -37,6 +35,17 @@ def tally(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def as_tallies(rows: DataFrame) -> DataFrame:
+    """Rows that are not tallied count once each."""
+    return rows if "copies" in rows.columns else rows.withColumn("copies", F.lit(1))
+
+
+def count_copies(condition: Column | None = None) -> Column:
+    """Aggregate: how many rows the tallies stand for, of all or of those that meet a condition."""
+    copies = F.col("copies")
+    return F.zeroifnull(F.sum(copies if condition is None else F.when(condition, copies)))
+
+
 def expand_copies(tallies: DataFrame, chunk: int = 100_000) -> DataFrame:
     """Undo ``tally``. A row with very many copies is expanded by many tasks, a chunk each."""
     copies = F.col("copies")

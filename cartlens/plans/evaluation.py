@@ -11,7 +11,9 @@ from cartlens.workspace import output_folder
 PER_MODEL = ("model_name",)
 
 
-def regression_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def regression_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give and store each price model's RMSE, MAE and R2."""
     folder = output_folder(spark, "regression_metrics", output_dir)
     quality = evaluation.regression_quality(PRICE_SCORES.read(spark, data_dir), PER_MODEL)
@@ -54,6 +56,16 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_points(PURCHASE_SCORES.read(spark, data_dir), PER_MODEL)
 
 
+def auc_confidence_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Give each classifier's exact AUC with its margin of error, to tell real leads from noise."""
+    return evaluation.auc_intervals(PURCHASE_SCORES.read(spark, data_dir), PER_MODEL, level)
+
+
+def cumulative_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the share of purchases that each classifier's top 10 %, 20 % and so on would reach."""
+    return evaluation.gains_table(PURCHASE_SCORES.read(spark, data_dir), PER_MODEL)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show precision and recall of purchases at each whole percent, to choose a cut-off."""
     return evaluation.cut_off_table(PURCHASE_SCORES.read(spark, data_dir), PER_MODEL)

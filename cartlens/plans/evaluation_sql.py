@@ -67,6 +67,42 @@ window at_or_above as (partition by model_name order by probability desc)
 union all select model_name, null, 0, 0 from models
 """
 
+AUC_INTERVALS = f"""
+with {_CHANCES},
+placed as (
+    select model_name, label,
+           (rank() over (partition by model_name order by probability)
+            + count(*) over (partition by model_name, probability) / 2
+            - rank() over (partition by model_name, label order by probability)
+            - count(*) over (partition by model_name, label, probability) / 2)
+           / nullif(count(*) over (partition by model_name)
+                    - count(*) over (partition by model_name, label), 0) as others_below
+    from chances),
+areas as (
+    select model_name, count(*) filter (label = 1) as positives,
+           count(*) filter (label = 0) as negatives, avg(others_below) filter (label = 1) as auc,
+           sqrt(var_samp(others_below) filter (label = 1) / positives
+                + var_samp(others_below) filter (label = 0) / negatives) as standard_error
+    from placed group by model_name)
+select * exclude (reach), if(auc < reach, 0, auc - reach) as auc_low,
+       if(auc + reach > 1, 1, auc + reach) as auc_high
+from (select *, 1.959963984540054 * standard_error as reach from areas)
+"""
+
+CUMULATIVE_GAINS = f"""
+with {_CHANCES},
+queue as (
+    select model_name, avg(label) over (partition by model_name, probability) as expected,
+           row_number() over (partition by model_name order by probability desc) as place,
+           count(*) over (partition by model_name) as n
+    from chances)
+select model_name, "percent",
+       sum(expected * greatest(least(n * "percent" / 100 - place + 1, 1), 0)) as purchases,
+       purchases / nullif(sum(expected), 0) as gain, gain * 100 / "percent" as lift
+from (select *, unnest(range(10, 101, 10))::int as "percent" from queue)
+group by model_name, "percent"
+"""
+
 THRESHOLD_SWEEP = f"""
 with {_CHANCES},
 calls as (select *, probability > "percent" / 100 as called

@@ -7,7 +7,9 @@ from cartlens.stages import ingestion
 from cartlens.workspace import output_folder
 
 
-def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_event_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the well-formed records of the delivered lines and quarantine the malformed ones."""
     folder = output_folder(spark, "ingest_event_files", output_dir)
     return ingestion.store_records(FEED_LINES.read(spark, data_dir), folder)
@@ -21,7 +23,9 @@ def load_feed_incrementally(
     return ingestion.load_daily(FEED_LINES.read(spark, data_dir), folder)
 
 
-def merge_late_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_late_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge new and late deliveries into the monthly event table; other months stay untouched."""
     folder = output_folder(spark, "merge_late_events", output_dir)
     log, lines = EVENT_LOG.read(spark, data_dir), FEED_LINES.read(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import baskets, itemsets, rules
 from cartlens.operators.baskets import BasketSpec, Support
-from cartlens.operators.chains import frequent_chains
+from cartlens.operators.chains import frequent_sequences, frequent_sets
 from cartlens.operators.charts import RULE_BARS
 from cartlens.operators.itemsets import (
     ALL_EVENT_MINING,
@@ -81,7 +81,9 @@ def mine_product_rules(
     return rules.rule_report(found.rules)
 
 
-def mine_category_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mine_category_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mine and export the coarser rules between categories bought in one session."""
     folder = output_folder(spark, "mine_category_rules", output_dir)
     events = EVENT_HISTORY.read(spark, data_dir)
@@ -118,7 +120,7 @@ def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the frequent itemsets that lose baskets with any further name; they imply all counts."""
+    """List the frequent itemsets that lose baskets with any further name; they imply the rest."""
     return itemsets.itemset_report(itemsets.closed_only(_itemsets(spark, data_dir)))
 
 
@@ -136,14 +138,15 @@ def monthly_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine each month's purchases on their own, to see which combinations come and go."""
     month = ("year", "month")
     entries = baskets.basket_entries(EVENT_HISTORY.read(spark, data_dir), PURCHASED_NAMES, month)
-    return itemsets.itemset_report(frequent_chains(entries, "item", SMALL_GROUP_SUPPORT, month))
+    monthly = baskets.mining_baskets(entries, PURCHASED_NAMES.min_size, SMALL_GROUP_SUPPORT, month)
+    return itemsets.itemset_report(frequent_sets(monthly, SMALL_GROUP_SUPPORT, month))
 
 
 def session_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the frequent orders in which sessions first look at product names."""
     views = first_views(EVENT_LOG.read(spark, data_dir))
     return (
-        frequent_chains(views, "at", SMALL_GROUP_SUPPORT)
+        frequent_sequences(views, SMALL_GROUP_SUPPORT)
         .where(F.size("items") > 1)
         .select(
             F.array_join("items", SEQUENCE_SEPARATOR).alias("sequence_str"),
@@ -154,9 +157,25 @@ def session_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def strong_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def strong_rules(
+    spark: SparkSession,
+    data_dir: str,
+    lift_above: float = rules.STRONG_LIFT,
+    min_confidence: float = rules.STRONG_CONFIDENCE,
+) -> DataFrame:
     """Rank the product rules worth acting on: lift above 1 and confidence of 40 % or more."""
-    return rules.rank_strong_rules(_rules(spark, data_dir))
+    confident = rules.derive_rules(_itemsets(spark, data_dir), min_confidence)
+    return rules.rank_by_lift(confident, lift_above)
+
+
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the product rules that predict better than every shorter form of themselves."""
+    return rules.productive_only(_itemsets(spark, data_dir), PRODUCT_MINING.min_confidence)
+
+
+def rule_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each product rule is from chance: leverage, conviction and chi-square."""
+    return rules.significance_report(_rules(spark, data_dir))
 
 
 def top_rules_chart(spark: SparkSession, data_dir: str) -> DataFrame:

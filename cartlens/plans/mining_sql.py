@@ -17,7 +17,8 @@ rules as (
 
 
 _RULE_REPORT = "antecedent_str, consequent_str, support, confidence, lift"
-_CATEGORY_MEMBERS = basket_members("category", "event_type = 'purchase' and product_name is not null")
+_NAMED_PURCHASE = "event_type = 'purchase' and product_name is not null"
+_CATEGORY_MEMBERS = basket_members("category", _NAMED_PURCHASE)
 _WITH_CATEGORY_ITEMSETS = f"with recursive {_CATEGORY_MEMBERS}, {frequent_itemsets('0.005')}"
 _WITH_PRODUCT_ITEMSETS = f"with recursive {basket_members()}, {frequent_itemsets('0.01')}"
 WITH_PRODUCT_RULES = f"{_WITH_PRODUCT_ITEMSETS}, {_rules('0.3')}"
@@ -53,7 +54,8 @@ MAXIMAL_ITEMSETS = f"""
 {_WITH_PRODUCT_ITEMSETS}
 select {ITEMSET_REPORT} from itemsets small
 where not exists (select 1 from itemsets large
-                  where len(large.items) > len(small.items) and list_has_all(large.items, small.items))
+                  where len(large.items) > len(small.items)
+                    and list_has_all(large.items, small.items))
 """
 
 CLOSED_ITEMSETS = f"""
@@ -121,6 +123,32 @@ select {_RULE_REPORT},
 from rules where freq * n > antecedent_freq * consequent_freq
 """
 
+PRODUCTIVE_RULES = f"""
+{_WITH_PRODUCT_ITEMSETS}, {_rules("0")}
+select {_RULE_REPORT},
+       confidence - greatest(
+           consequent_freq / n,
+           (select max(short.confidence) from rules short
+            where short.consequent = long.consequent and short.antecedent <> long.antecedent
+              and list_has_all(long.antecedent, short.antecedent))) as improvement
+from rules long where freq >= 0.3 * antecedent_freq and improvement > 0
+"""
+
+RULE_SIGNIFICANCE = f"""
+{WITH_PRODUCT_RULES},
+cells as (
+    select *, antecedent_freq / n as first, consequent_freq / n as second,
+           unnest([freq, antecedent_freq - freq, consequent_freq - freq,
+                   n - antecedent_freq - consequent_freq + freq]) as observed,
+           unnest([first * second, first * (1 - second), (1 - first) * second,
+                   (1 - first) * (1 - second)]) * n as expected
+    from rules)
+select {_RULE_REPORT}, support - first * second as leverage,
+       (1 - second) / nullif(1 - confidence, 0) as conviction,
+       if(min(expected) > 0, sum((observed - expected) ^ 2 / expected), null) as chi_square
+from cells group by all
+"""
+
 LEADING_RULES = f"""
 {WITH_PRODUCT_RULES}
 select ranked_by,
@@ -143,10 +171,12 @@ from rules
 
 THRESHOLD_GRID = f"""
 with recursive {basket_members()}, {frequent_itemsets("0.005")}, {_rules("0")},
-grid as (select *, unnest([0.2, 0.3, 0.4]) as c from (select unnest([0.005, 0.01, 0.02, 0.05]) as s))
+grid as (select *, unnest([0.2, 0.3, 0.4]) as c
+         from (select unnest([0.005, 0.01, 0.02, 0.05]) as s))
 select s::double as min_support, c::double as min_confidence,
        (select count(*) from itemsets where freq >= s * n) as itemset_count,
-       (select count(*) from rules where freq >= s * n and freq >= c * antecedent_freq) as rule_count,
+       (select count(*) from rules where freq >= s * n and freq >= c * antecedent_freq)
+           as rule_count,
        (select count(*) from rules where freq >= s * n and freq >= c * antecedent_freq
            and freq * n > antecedent_freq * consequent_freq) as positive_rules
 from grid

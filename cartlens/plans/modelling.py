@@ -11,7 +11,9 @@ from cartlens.models.encoder import FeatureEncoder
 from cartlens.models.examples import (
     EVENT_NUMBERS,
     INDICATORS,
+    PENALTY,
     PRICE_NUMBERS,
+    TrainingSpec,
     labelled_events,
     usable_events,
 )
@@ -54,7 +56,7 @@ def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, "encode_features", output_dir)
     inputs = [*INDICATORS, *PRICE_NUMBERS]
-    history = usable_events(EVENT_HISTORY.read(spark, data_dir)).withColumn("copies", F.lit(1))
+    history = usable_events(EVENT_HISTORY.read(spark, data_dir))
     FeatureEncoder.fit(history, PRICE_NUMBERS).save(f"{folder}/encoder")
 
     encoder = FeatureEncoder.load(spark, f"{folder}/encoder")
@@ -69,18 +71,33 @@ def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def price_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = PENALTY,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train the price model on 80 % of history, store its reports and predict every usable event."""
+    """Train the price model on 80 % of history, report on it and predict every usable event."""
     folder = output_folder(spark, "price_regression", output_dir)
-    trial = modelling.try_price_model(EVENT_HISTORY.read(spark, data_dir), folder, seed)
-    return expand_copies(trial.scores).select(*price.PRICE_COLUMNS, "split", "prediction")
+    spec = TrainingSpec(penalty, train_share, seed)
+    trial = modelling.try_price_model(EVENT_HISTORY.read(spark, data_dir), folder, spec)
+    return expand_copies(trial.scores.select(*price.PRICE_COLUMNS, "split", "prediction", "copies"))
+
+
+def price_model_weights(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
+    """List what each brand and category, and each step of hour, day and month, adds to a price."""
+    history = usable_events(EVENT_HISTORY.read(spark, data_dir))
+    weights = price.fit_price_model(history, [penalty]).table
+    return weights.select("feature", "value", F.get("weights", 0).alias("weight"))
 
 
-def score_new_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the price model on all history, store it, and price the new month with the stored one."""
+def score_new_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train the price model on all history, store it, and let the stored one price a new month."""
     folder = output_folder(spark, "score_new_prices", output_dir)
-    history = usable_events(EVENT_HISTORY.read(spark, data_dir)).withColumn("copies", F.lit(1))
+    history = usable_events(EVENT_HISTORY.read(spark, data_dir))
     price.fit_price_model(history).save(f"{folder}/price_model")
 
     model = LinearModel.load(spark, f"{folder}/price_model")
@@ -104,13 +121,18 @@ def tune_price_penalty(
 
 
 def purchase_classification(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = PENALTY,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train the purchase model on 80 % of history, store its reports and score carts and purchases."""
+    """Train the purchase model on 80 % of history, report on it and score carts and purchases."""
     folder = output_folder(spark, "purchase_classification", output_dir)
-    trial = modelling.try_purchase_model(EVENT_HISTORY.read(spark, data_dir), folder, seed)
-    scores = expand_copies(trial.scores)
-    return scores.select(*purchase.PURCHASE_COLUMNS, "split", "probability", "prediction")
+    spec = TrainingSpec(penalty, train_share, seed)
+    trial = modelling.try_purchase_model(EVENT_HISTORY.read(spark, data_dir), folder, spec)
+    return expand_copies(trial.scores.drop("margin"))
 
 
 def purchase_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +154,8 @@ def event_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each event of the new month its chances of being a view, a cart and a purchase."""
     model = purchase.fit_event_type_model(EVENT_HISTORY.read(spark, data_dir))
     batch = labelled_events(EVENT_BATCH.read(spark, data_dir), EVENT_TYPES)
-    return purchase.predict_event_type(model, batch.select("event_type", *INDICATORS, *EVENT_NUMBERS))
+    inputs = batch.select("event_type", *INDICATORS, *EVENT_NUMBERS)
+    return purchase.predict_event_type(model, inputs)
 
 
 def compare_purchase_models(
@@ -141,7 +164,7 @@ def compare_purchase_models(
     """Test a random forest and boosted trees against the logistic purchase model, on one split."""
     folder = output_folder(spark, "compare_purchase_models", output_dir)
     events = EVENT_HISTORY.read(spark, data_dir)
-    quality = modelling.compare_with_ensembles(events, f"{folder}/models", seed)
+    quality = modelling.compare_with_ensembles(events, f"{folder}/models", TrainingSpec(seed=seed))
     return write_report(quality, f"{folder}/model_comparison")
 
 
@@ -154,7 +177,7 @@ def model_report_and_charts(
     ``confusion_matrix`` and ``roc_curve``.
     """
     folder = output_folder(spark, "model_report_and_charts", output_dir)
-    events = EVENT_HISTORY.read(spark, data_dir)
-    results = modelling.report_on_models(events, f"{folder}/results", f"{folder}/models", seed)
+    events, spec = EVENT_HISTORY.read(spark, data_dir), TrainingSpec(seed=seed)
+    results = modelling.report_on_models(events, f"{folder}/results", f"{folder}/models", spec)
     metrics = union_all(row.unpivot("Model", None, "metric", "value") for row in results)
     return metrics.withColumnRenamed("Model", "model_name")

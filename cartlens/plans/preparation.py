@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.functions.hashing import DEFAULT_SEED, portable_draw
 from cartlens.operators import cleaning
-from cartlens.operators.sampling import sample_by_class, tally
+from cartlens.operators.sampling import in_class_sample, tally
 from cartlens.schemas import VIEW
 from cartlens.sources.formats import PARQUET
 from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
@@ -18,26 +18,33 @@ from cartlens.workspace import output_folder
 SAMPLE_KEY = ("event_time", "product_id", "user_id", "user_session")
 
 
-def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None, fmt: str) -> Prepared:
+def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None, *options) -> Prepared:
     folder = output_folder(spark, "prepare_events", output_dir)
     raw = EVENT_LOG.read(spark, data_dir)
-    return store_prepared(raw, f"{folder}/prepared", f"{folder}/preparation_report", fmt)
+    return store_prepared(raw, f"{folder}/prepared", f"{folder}/preparation_report", *options)
 
 
 def prepare_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = PARQUET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fmt: str = PARQUET,
+    view_fraction: float = cleaning.VIEW_FRACTION,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Turn the raw log into the typed hand-off table that all later jobs read.
 
     Repeats and incomplete rows go, and a fifth of the views stay. Stores ``prepared``, as
     Parquet, ORC or CSV, and ``preparation_report``.
     """
-    return _prepare(spark, data_dir, output_dir, fmt).events
+    return _prepare(spark, data_dir, output_dir, fmt, view_fraction, seed).events
 
 
-def preparation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def preparation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Prepare the raw log and return the report: rows per step, nulls, event types and prices."""
-    return _prepare(spark, data_dir, output_dir, PARQUET).report
+    return _prepare(spark, data_dir, output_dir).report
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +59,9 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return workflow.product_itemsets()
 
 
-def handoff_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def handoff_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hand prepared events on as the CSV folder ``handoff`` and read them back without loss."""
     folder = output_folder(spark, "handoff_round_trip", output_dir)
     return hand_off_as_csv(EVENT_HISTORY.read(spark, data_dir), f"{folder}/handoff")
@@ -97,4 +106,4 @@ def repeatable_view_sample(
     """
     fractions = {VIEW: cleaning.VIEW_FRACTION} if fractions is None else fractions
     draw = portable_draw(SAMPLE_KEY, seed)
-    return sample_by_class(EVENT_LOG.read(spark, data_dir), "event_type", fractions, draw)
+    return EVENT_LOG.read(spark, data_dir).where(in_class_sample("event_type", fractions, draw))

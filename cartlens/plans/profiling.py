@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.hashing import DEFAULT_SEED
 from cartlens.operators import profiling, sketches
 from cartlens.operators.charts import chart_lines, event_charts
 from cartlens.operators.joins import union_all
+from cartlens.operators.sampling import expand_copies, sample_tallies, tally
 from cartlens.sources.formats import write_folder, write_reports
 from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY, EVENT_LOG
 from cartlens.workspace import output_folder
@@ -42,12 +44,26 @@ def profile_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def event_chart_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_chart_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the data of the five overview charts, from all events, and return it as one table."""
     folder = output_folder(spark, "event_chart_tables", output_dir)
     return chart_lines(write_reports(event_charts(EVENT_HISTORY.read(spark, data_dir)), folder))
 
 
+def chart_event_sample(
+    spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw a repeatable 1 % of the prepared events, for plots that no chart table covers."""
+    return expand_copies(sample_tallies(tally(EVENT_HISTORY.read(spark, data_dir)), fraction, seed))
+
+
+def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spellings that models and rules take for brands of their own, with the usual one."""
+    return profiling.spelling_variants(EVENT_HISTORY.read(spark, data_dir), "brand")
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the new month's model inputs have moved from the training history."""
     history, batch = EVENT_HISTORY.read(spark, data_dir), EVENT_BATCH.read(spark, data_dir)

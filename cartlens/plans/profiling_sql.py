@@ -18,7 +18,8 @@ HISTORY_PROFILE = " union all ".join(
         "select 'rows' as section, 'all' as item, count(*)::double as value from event_history",
         "select 'event_type', event_type, count(*) from event_history group by event_type",
         *[
-            f"select 'distinct', '{name}', count(*) from (select distinct {name} from event_history)"
+            f"""select 'distinct', '{name}', count(*)
+                from (select distinct {name} from event_history)"""
             for name in ("user_id", "user_session", "product_id", "brand", "category")
         ],
         *[
@@ -82,3 +83,10 @@ FEATURE_DRIFT = " union all ".join(
           where value is not null group by value)"""
     for name in ("event_type", "brand", "category", "hour", "day")
 )
+
+BRAND_SPELLINGS = """
+select *, first(brand) over alike as usual, first(events) over alike as usual_events
+from (select brand, count(*) as events from event_history where brand is not null group by brand)
+window alike as (partition by trim(lower(brand), ' ') order by events desc, brand)
+qualify brand <> usual
+"""

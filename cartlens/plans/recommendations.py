@@ -6,7 +6,7 @@ from cartlens.models import factors
 from cartlens.operators import co_purchase
 from cartlens.operators.baskets import BasketSpec, basket_entries
 from cartlens.operators.itemsets import PRODUCT_MINING, mine_itemsets
-from cartlens.operators.rules import suggest_items
+from cartlens.operators.rules import suggest_items, suggestion_outcomes
 from cartlens.schemas import CART
 from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY
 from cartlens.workspace import pin
@@ -18,12 +18,22 @@ def _purchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_entries(EVENT_HISTORY.read(spark, data_dir), BasketSpec("product_id"))
 
 
-def recommend_from_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest further product names for the new month's carts, from rules mined on history."""
+def _cart_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     mined = mine_itemsets(EVENT_HISTORY.read(spark, data_dir), PRODUCT_MINING)
     carts = basket_entries(EVENT_BATCH.read(spark, data_dir), BasketSpec(event_type=CART))
-    suggestions = suggest_items(carts, mined.itemsets, PRODUCT_MINING.min_confidence)
-    return suggestions.withColumnRenamed("item", "product_name")
+    return suggest_items(carts, mined.itemsets, PRODUCT_MINING.min_confidence)
+
+
+def recommend_from_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest further product names for the new month's carts, from rules mined on history."""
+    return _cart_suggestions(spark, data_dir).withColumnRenamed("item", "product_name")
+
+
+def suggestion_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, per product name, how often a cart's session went on to buy what rules suggested."""
+    purchases = basket_entries(EVENT_BATCH.read(spark, data_dir), PRODUCT_MINING.basket)
+    outcomes = suggestion_outcomes(_cart_suggestions(spark, data_dir), purchases)
+    return outcomes.withColumnRenamed("item", "product_name")
 
 
 def bought_together_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -39,6 +49,13 @@ def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_products_for_users(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Learn tastes from views, carts and purchases, and offer each shopper products not yet bought."""
+    """Learn tastes from views, carts and purchases; offer each shopper products not yet bought."""
     interactions = pin(factors.interactions_of(EVENT_HISTORY.read(spark, data_dir)))
     return factors.recommend_unbought(factors.learn_factors(interactions), interactions, count)
+
+
+def evaluate_recommender(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Test personal offers against a list of best sellers on the purchases of the new month."""
+    history = pin(factors.interactions_of(EVENT_HISTORY.read(spark, data_dir)))
+    new_month = factors.interactions_of(EVENT_BATCH.read(spark, data_dir))
+    return factors.compare_with_best_sellers(history, new_month, count)

@@ -27,6 +27,16 @@ from carts join rules on list_has_all(cart, antecedent) and not list_contains(ca
 group by user_session, consequent
 """
 
+SUGGESTION_OUTCOMES = f"""
+select product_name, count(*) as suggested, count(*) filter (taken) as bought,
+       bought / suggested as hit_rate, avg(confidence) as mean_confidence
+from (select *, exists (select 1 from event_batch later
+                        where event_type = 'purchase' and later.user_session = offers.user_session
+                          and later.product_name = offers.product_name) as taken
+      from ({CART_SUGGESTIONS}) offers)
+group by product_name
+"""
+
 BOUGHT_TOGETHER = f"""
 with {_PARTNERS}
 select product_id,

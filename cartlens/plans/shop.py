@@ -61,7 +61,9 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.abnormal_prices(EVENT_HISTORY.read(spark, data_dir))
 
 
-def price_trend_by_category(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
+def price_trend_by_category(
+    spark: SparkSession, data_dir: str, penalty: float = PENALTY
+) -> DataFrame:
     """Show by how much prices rise or fall per month in each category."""
     return sales.price_trends(EVENT_HISTORY.read(spark, data_dir), penalty)
 

@@ -29,12 +29,16 @@ def _open(
     return table_stream(spark, table, data_dir, folder), StreamTarget(folder)
 
 
-def stream_clean_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clean_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean raw events as they arrive: drop repeats and incomplete rows, type and append the rest."""
     return events.keep_clean_events(*_open(spark, EVENT_LOG, data_dir, output_dir)).final()
 
 
-def stream_feed_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count each delivered file's malformed, incomplete and late lines as they arrive."""
     return events.keep_feed_audit(*_open(spark, FEED_LINES, data_dir, output_dir)).final()
 
@@ -60,7 +64,9 @@ def stream_session_baskets(
     return baskets.keep_session_baskets(*_open(spark, EVENT_LOG, data_dir, output_dir)).final()
 
 
-def stream_pair_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pair_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the rules between two product names current without mining everything again."""
     return baskets.keep_pair_rules(*_open(spark, EVENT_HISTORY, data_dir, output_dir)).final()
 

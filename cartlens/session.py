@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     # Let Spark free a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Loops and streams plan the same steps again and again; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column expression slows plan building down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

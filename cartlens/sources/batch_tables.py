@@ -13,10 +13,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cartlens.operators.joins import broadcast_if_small, join_on_values
 from cartlens.operators.ordering import top_per_group
-from cartlens.sources.files import Location
-from cartlens.sources.formats import write_folder
+from cartlens.sources.files import Location, claim
+from cartlens.sources.formats import save_rows
 from cartlens.sources.literals import literal_rows
-from cartlens.workspace import pin
 
 _CHANGES = "_FINISHED_CHANGES"
 _SNAPSHOT = "_FINISHED_SNAPSHOT"
@@ -55,8 +54,9 @@ class AppendTable:
     def _write(self, batch: int, rows: DataFrame, marker: str) -> None:
         if self.holds(batch):
             return
-        folder = f"{self.path}/batch={batch}"
-        write_folder(rows.select(*self.schema.names), folder, partition_by=self._partition_by)
+        claim(self.spark, self.path)
+        folder, rows = f"{self.path}/batch={batch}", rows.select(*self.schema.names)
+        save_rows(rows, folder, partition_by=self._partition_by, mode="overwrite")
         Location(self.spark, f"{folder}/{marker}").write_text()
 
     def append(self, batch: int, rows: DataFrame) -> None:
@@ -129,8 +129,6 @@ class UpsertTable(AppendTable):
     def merge(
         self, batch: int, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Upsert what ``combine`` makes of the updates and the stored rows of their keys."""
-        if self.holds(batch):
-            return
-        updates = pin(combine(updates))
-        self.upsert(batch, combine(updates.unionByName(self.read_keys(updates))))
+        """Upsert what ``combine`` makes of pinned or stored updates and their keys' rows."""
+        if not self.holds(batch):
+            self.upsert(batch, combine(updates.unionByName(self.read_keys(updates))))

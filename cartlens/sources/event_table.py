@@ -10,18 +10,21 @@ from cartlens.functions.parsing import parse_clock
 from cartlens.schemas import RAW_COLUMNS
 from cartlens.sources.batch_tables import AppendTable
 
-UNKNOWN_PERIOD = "unknown"
+UNKNOWN_MONTH = "unknown"
 
 
-def _period(layout: str) -> Column:
-    time = F.col("event_time")
-    readable = parse_clock(time).isNotNull()
-    return F.when(readable, F.substring(time, 1, len(layout))).otherwise(UNKNOWN_PERIOD)
+def _event_day() -> Column:
+    return F.to_date(parse_clock(F.col("event_time")))
+
+
+def _month_of(day: Column) -> Column:
+    month = F.substring(day.cast("string"), 1, len("yyyy-MM"))
+    return F.coalesce(month, F.lit(UNKNOWN_MONTH)).alias("event_month")
 
 
 def event_month() -> Column:
     """A raw event's month as ``yyyy-MM``, or 'unknown' if its time cannot be read."""
-    return _period("yyyy-MM").alias("event_month")
+    return _month_of(_event_day())
 
 
 class EventTable:
@@ -35,40 +38,49 @@ class EventTable:
     def __init__(self, path: str, events: DataFrame, columns: Sequence[Column | str] = RAW_COLUMNS):
         """``events`` is any batch or stream in the layout that will be inserted."""
         self._columns = columns
-        schema = self._indexed(events).schema
+        schema = self._indexed(events).select("*", _month_of(F.col("event_day"))).schema
         self._table = AppendTable(events.sparkSession, path, schema, ["event_month"])
 
     def _indexed(self, events: DataFrame) -> DataFrame:
-        return events.select(
-            *self._columns,
-            content_key(RAW_COLUMNS).alias("event_key"),
-            _period("yyyy-MM-dd").alias("event_day"),
-            event_month(),
-        )
+        key = content_key(RAW_COLUMNS).alias("event_key")
+        return events.select(key, *self._columns, _event_day().alias("event_day"))
 
     def _stored_keys(self, offered: DataFrame) -> DataFrame:
-        periods = offered.select("event_day", "event_month").distinct().collect()
-        same_month = F.col("event_month").isin(sorted({row.event_month for row in periods}))
-        same_day = F.col("event_day").isin([row.event_day for row in periods])
+        day = F.col("event_day")
+        touched = offered.select(day).distinct().select(day, _month_of(day)).collect()
+        same_month = F.col("event_month").isin(sorted({row.event_month for row in touched}))
+        same_day = day.isNull() | day.isin([row.event_day for row in touched if row.event_day])
         return self._table.read().where(same_month & same_day).select("event_key")
 
+    def missing(self, events: DataFrame) -> DataFrame:
+        """The events that the table lacks, each once, in the layout that ``append`` takes.
+
+        Among repeats within ``events``, the one that is lowest in ``columns`` is kept.
+        """
+        offered = self._indexed(events)
+        values = F.struct(*offered.drop("event_key").columns)
+        firsts = offered.groupBy("event_key").agg(F.min(values).alias("values"))
+        if self._table.next_batch():
+            firsts = firsts.join(self._stored_keys(offered), "event_key", "left_anti")
+        return firsts.select("event_key", "values.*")
+
+    def append(self, missing: DataFrame, batch: int | None = None) -> None:
+        """Store rows of ``missing``. Files are only added, and only to months that gain rows."""
+        dated = missing.select("*", _month_of(F.col("event_day")))
+        self._table.append(
+            self._table.next_batch() if batch is None else batch,
+            dated.sortWithinPartitions("event_month", "event_day"),
+        )
+
     def insert_missing(self, events: DataFrame, batch: int | None = None) -> DataFrame:
         """Store the events that the table lacks and return them, with their ``event_month``.
 
-        Among repeats within ``events``, the one that is lowest in ``columns`` is stored. Files
-        are only ever added, and only to months that gain rows. A stream passes its ``batch``
-        number, so that a replayed batch returns the same rows as it did the first time.
+        A stream passes its ``batch`` number, so that a replayed batch returns the same rows as it
+        did the first time.
         """
-        following = self._table.next_batch()
-        batch = following if batch is None else batch
-        if batch >= following:
-            offered = self._indexed(events)
-            values = F.struct(*offered.drop("event_key").columns)
-            missing = offered.groupBy("event_key").agg(F.min(values).alias("values"))
-            if following:
-                missing = missing.join(self._stored_keys(offered), "event_key", "left_anti")
-            by_day = missing.select("event_key", "values.*").hint("rebalance", "event_day")
-            self._table.append(batch, by_day.sortWithinPartitions("event_month", "event_day"))
+        batch = self._table.next_batch() if batch is None else batch
+        if not self._table.holds(batch):
+            self.append(self.missing(events).hint("rebalance", "event_day"), batch)
         return self._table.read_batch(batch).drop("event_key", "event_day")
 
     def read(self) -> DataFrame:

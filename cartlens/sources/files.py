@@ -1,8 +1,14 @@
-"""Marker files and listings on any Hadoop-compatible file system. Nothing here deletes."""
+"""Marker files, listings and scratch folders on any Hadoop-compatible file system."""
+
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.workspace import output_folder
+
 
 class Location:
     """A file or folder given as a path or URI (``file:``, ``hdfs:``, ``s3a:`` and so on)."""
@@ -47,6 +53,32 @@ class Location:
             stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Reserve a free ``path`` for output, or confirm that an earlier run has reserved it.
+
+    Only claimed paths are ever written over, so a wrong output folder cannot cost anyone a table.
+    The note stands beside the path, where it outlives a write that stops halfway.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    note, target = Location(spark, posixpath.join(parent, "_claimed", name)), Location(spark, path)
+    if note.exists():
+        return
+    if target.exists() and (not target.is_folder() or target.count_entries()):
+        raise FileExistsError(f"{path} exists and was not written by cartlens")
+    note.write_text()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a shared folder with a new random name, and remove it when the block ends."""
+    folder = Location(spark, output_folder(spark, "scratch"))
+    folder._system.mkdirs(folder._path)
+    try:
+        yield folder.path
+    finally:
+        folder._system.delete(folder._path, True)
+
+
 def listing_fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file under ``path`` is added, removed or rewritten.
 

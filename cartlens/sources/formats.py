@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartlens.sources.files import Location
+from cartlens.sources.files import Location, claim
 from cartlens.workspace import run_concurrently
 
 PARQUET = "parquet"
@@ -53,11 +53,19 @@ def read_folder(
     return spark.read.schema(schema).format(fmt).options(**options).load(path)
 
 
-def _require_replaceable(target: Location, path: str) -> None:
-    if not target.exists():
-        return
-    if not target.is_folder() or target.count_entries() > target.count_entries(_TABLE_ENTRIES):
-        raise FileExistsError(f"{path} holds something other than a Spark table")
+def save_rows(
+    rows: DataFrame,
+    path: str,
+    fmt: str = PARQUET,
+    partition_by: Sequence[str] = (),
+    rows_per_file: int | None = None,
+    mode: str = "errorifexists",
+) -> None:
+    """Save ``rows`` in a form that ``read_folder`` gives back without loss."""
+    options = dict(_WRITE_EXACT_CSV) if fmt == CSV else {}
+    if rows_per_file:
+        options["maxRecordsPerFile"] = rows_per_file
+    rows.write.save(path, fmt, mode, list(partition_by) or None, **options)
 
 
 def write_folder(
@@ -69,14 +77,14 @@ def write_folder(
 ) -> DataFrame:
     """Save ``rows`` as the table at ``path`` and return them as read from there.
 
-    An earlier version of the table is replaced. A path that holds anything else is refused.
+    An earlier version that was saved this way is replaced. Any other content is refused.
     """
     spark = rows.sparkSession
-    _require_replaceable(Location(spark, path), path)
-    options = dict(_WRITE_EXACT_CSV) if fmt == CSV else {}
-    if rows_per_file:
-        options["maxRecordsPerFile"] = rows_per_file
-    rows.write.save(path, fmt, "overwrite", list(partition_by) or None, **options)
+    claim(spark, path)
+    target = Location(spark, path)
+    if target.exists() and target.count_entries() > target.count_entries(_TABLE_ENTRIES):
+        raise FileExistsError(f"{path} holds files that do not belong to the table")
+    save_rows(rows, path, fmt, partition_by, rows_per_file, mode="overwrite")
     return read_folder(spark, path, rows.schema, fmt)
 
 

@@ -1,6 +1,7 @@
 """The shop's tables and how to find them in a data folder."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,3 +43,14 @@ EVENT_HISTORY = Table("event_history", schemas.PREPARED_EVENTS, EXACT_CSV)
 EVENT_BATCH = Table("event_batch", schemas.PREPARED_EVENTS, EXACT_CSV)
 PRICE_SCORES = Table("price_scores", schemas.PRICE_SCORES, EXACT_CSV)
 PURCHASE_SCORES = Table("purchase_scores", schemas.PURCHASE_SCORES, EXACT_CSV)
+TABLES = (EVENT_LOG, FEED_LINES, EVENT_HISTORY, EVENT_BATCH, PRICE_SCORES, PURCHASE_SCORES)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make each table that the folder holds available to ``spark.sql``; return their names."""
+    found = []
+    for table in TABLES:
+        with suppress(FileNotFoundError):
+            table.read(spark, data_dir).createOrReplaceTempView(table.name)
+            found.append(table.name)
+    return found

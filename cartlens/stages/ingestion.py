@@ -1,8 +1,9 @@
 """Loading deliveries into stored tables. Every loader can be stopped and run again."""
 
 from collections.abc import Callable
+from datetime import datetime, time, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import utc_date
@@ -12,9 +13,9 @@ from cartlens.operators.sales import catalog_entries, latest_per_product
 from cartlens.schemas import RAW_COLUMNS
 from cartlens.sources.batch_tables import UpsertTable
 from cartlens.sources.event_table import EventTable, event_month
-from cartlens.sources.files import Ledger
+from cartlens.sources.files import Ledger, scratch_folder
 from cartlens.sources.formats import write_folder
-from cartlens.workspace import output_folder, run_together
+from cartlens.workspace import run_together
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -30,41 +31,57 @@ def store_records(lines: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
-def _load_new_days(lines: DataFrame, folder: str, load: Callable[[DataFrame], object]) -> None:
-    """Give ``load`` the records of each unfinished delivery day, oldest first.
+def _load_date() -> Column:
+    return utc_date(F.col("received_at")).alias("load_date")
 
-    The ledger notes a day with its number of lines, so a day that has grown since is offered
-    again. ``load`` must therefore take a repeated record without harm. The lines are parsed once
-    and stored by day, so the work does not grow with the number of days.
+
+def _load_new_days(
+    lines: DataFrame,
+    folder: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    load: Callable[[DataFrame], None],
+) -> None:
+    """Load each unfinished delivery day as a batch of its own, oldest first.
+
+    ``reduce`` turns the parsed lines of all those days into the rows to load, each with its
+    ``load_date``. They are staged by day, so a long backlog is parsed and shuffled only once.
+    The ledger notes a day with its number of lines. A day that has grown since, or was stopped
+    halfway, is offered again, so its records must do no harm the second time.
     """
     spark = lines.sparkSession
     ledger = Ledger(spark, f"{folder}/_ledger")
-    dated = lines.withColumn("load_date", utc_date(F.col("received_at")))
-    days = sorted(dated.groupBy("load_date").count().collect())
+    days = sorted(lines.groupBy(_load_date()).count().collect())
     pending = {day: f"{n} lines" for day, n in days if not ledger.is_finished(day, f"{n} lines")}
     if not pending:
         return
 
-    parsed = write_folder(
-        feed.parse_lines(dated.where(F.col("load_date").isin(list(pending)))),
-        output_folder(spark, "parsed-lines"),
-        partition_by=["load_date"],
-    )
-    malformed = feed.malformed_lines(parsed)
-    quarantine = UpsertTable(spark, f"{folder}/quarantine", malformed.schema, LINE_KEY)
-    quarantine.upsert(quarantine.next_batch(), malformed)
-    for day, version in pending.items():
-        load(feed.records(parsed.where(F.col("load_date") == day)))
-        ledger.mark_finished(day, version)
+    # A plain bound on the time lets the scan skip the files of the days that are finished.
+    recent = F.col("received_at") >= datetime.combine(min(pending), time(), timezone.utc)
+    rows = reduce(feed.parse_lines(lines.where(recent & _load_date().isin(list(pending)))))
+    with scratch_folder(spark) as scratch:
+        staged = write_folder(rows, f"{scratch}/days", partition_by=["load_date"])
+        for day, version in pending.items():
+            load(staged.where(F.col("load_date") == day).drop("load_date"))
+            ledger.mark_finished(day, version)
 
 
 def load_daily(lines: DataFrame, folder: str) -> DataFrame:
-    """Append each delivery day to ``raw_events``, keeping only a record's first delivery."""
-    layout = feed.records(feed.parse_lines(lines))
+    """Append each delivery day to ``raw_events``, keeping only a record's first delivery.
+
+    Malformed lines go to ``quarantine``.
+    """
+    spark, layout = lines.sparkSession, feed.records(feed.parse_lines(lines))
     table = EventTable(f"{folder}/raw_events", layout, layout.columns)
-    _load_new_days(lines, folder, table.insert_missing)
-    load_date = utc_date(F.col("received_at")).alias("load_date")
-    return table.read().select(*LINE_KEY, load_date, *RAW_COLUMNS)
+
+    def first_deliveries(parsed: DataFrame) -> DataFrame:
+        broken = feed.malformed_lines(parsed)
+        quarantine = UpsertTable(spark, f"{folder}/quarantine", broken.schema, LINE_KEY)
+        quarantine.upsert(quarantine.next_batch(), broken)
+        missing = table.missing(feed.records(parsed)).select("*", _load_date())
+        return missing.hint("rebalance", "load_date", "event_day")
+
+    _load_new_days(lines, folder, first_deliveries, table.append)
+    return table.read().select(*LINE_KEY, _load_date(), *RAW_COLUMNS)
 
 
 def merge_deliveries(log: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
@@ -99,8 +116,12 @@ def update_catalog(log: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     catalog = UpsertTable(log.sparkSession, f"{folder}/catalog", entries.schema, ["product_id"])
     catalog.upsert(0, latest_per_product(entries))
 
-    def upsert_day(records: DataFrame) -> None:
-        catalog.merge(catalog.next_batch(), catalog_entries(records), latest_per_product)
+    def daily_entries(parsed: DataFrame) -> DataFrame:
+        dated = feed.records(parsed).select("*", _load_date())
+        return latest_per_product(catalog_entries(dated, ["load_date"]), ["load_date"])
+
+    def upsert_day(latest: DataFrame) -> None:
+        catalog.merge(catalog.next_batch(), latest, latest_per_product)
 
-    _load_new_days(lines, folder, upsert_day)
+    _load_new_days(lines, folder, daily_entries, upsert_day)
     return catalog.read()

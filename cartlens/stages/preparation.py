@@ -24,17 +24,24 @@ class Prepared:
 
 
 def _report(counts: DataFrame, prepared: DataFrame) -> DataFrame:
-    totals = counts.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]])
-    figures = {
-        "rows": {step: F.col(step) for step in ("raw", "distinct", "complete")},
-        "nulls": {name: F.col(f"null_{name}") for name in RAW_COLUMNS},
+    """Put the ``discard_counts`` and the stored rows together; the latter passed every step."""
+    steps = ("distinct", "complete", "prepared")
+    stored = prepared.groupBy("event_type").agg(*[F.count("*").alias(step) for step in steps])
+    parts = pin(
+        counts.where(~F.col("kept"))
+        .unionByName(counts.where("kept").select("raw"), allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
+    )
+    totals = {
+        "rows": {step: F.zeroifnull(F.sum(step)) for step in ("raw", *steps)},
+        "nulls": {name: F.zeroifnull(F.sum(f"null_{name}")) for name in RAW_COLUMNS},
     }
+    before = parts.groupBy("event_type").agg(F.sum("complete").alias("count")).where("count > 0")
     return union_all(
         [
-            report_lines(totals, figures),
-            report_lines(prepared.groupBy().count(), {"rows": {"prepared": F.col("count")}}),
-            report_list(counts.where("complete > 0"), "before_thinning", "event_type", "complete"),
-            report_list(prepared.groupBy("event_type").count(), "after_thinning", "event_type"),
+            report_lines(parts, totals),
+            report_list(before, "before_thinning", "event_type"),
+            report_list(parts.where("prepared > 0"), "after_thinning", "event_type", "prepared"),
             numeric_summary(prepared, ["price"]),
         ]
     )
@@ -53,10 +60,11 @@ def store_prepared(
     The report has the rows left after each step, the nulls of each raw column, the event types
     before and after thinning, and a summary of the stored prices.
     """
+    kept = cleaning.is_kept(view_fraction, seed)
     events, counts = run_together(
         raw.sparkSession,
-        lambda: write_folder(cleaning.prepare(raw, view_fraction, seed), path, fmt),
-        lambda: pin(cleaning.cleaning_counts(raw)),
+        lambda: write_folder(cleaning.prepare(raw, kept), path, fmt),
+        lambda: pin(cleaning.discard_counts(raw, kept).drop("readable")),
     )
     return Prepared(events, write_report(_report(counts, events), report_path))
 

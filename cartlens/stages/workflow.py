@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.functions.hashing import DEFAULT_SEED
+from cartlens.models.examples import PENALTY, TrainingSpec
 from cartlens.operators.charts import event_charts, rule_charts
 from cartlens.operators.cleaning import VIEW_FRACTION
 from cartlens.operators.itemsets import CATEGORY_MINING, PRODUCT_MINING, MiningSpec
+from cartlens.operators.sampling import TRAIN_SHARE
 from cartlens.sources.files import Ledger, listing_fingerprint
 from cartlens.sources.formats import CSV, PARQUET, read_folder, write_reports
 from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
@@ -40,6 +42,8 @@ class Settings:
     prepared_format: str = PARQUET
     view_fraction: float = VIEW_FRACTION
     seed: int = DEFAULT_SEED
+    train_share: float = TRAIN_SHARE
+    penalty: float = PENALTY
     product_mining: MiningSpec = PRODUCT_MINING
     category_mining: MiningSpec = CATEGORY_MINING
 
@@ -113,8 +117,9 @@ class Workflow:
         )
 
     def _train_models(self) -> None:
-        models_dir = f"{self._output_dir}/models"
-        report_on_models(self._prepared(), self._results_dir, models_dir, self._settings.seed)
+        settings = self._settings
+        spec = TrainingSpec(settings.penalty, settings.train_share, settings.seed)
+        report_on_models(self._prepared(), self._results_dir, f"{self._output_dir}/models", spec)
 
     def _mine_rules(self) -> None:
         events, results_dir = self._prepared(), self._results_dir

@@ -107,7 +107,9 @@ def keep_pair_rules(
     new share in. The rules are then read off the counts; no earlier event is read again.
     """
     spark, folder = events.sparkSession, target.folder
-    baskets = UpsertTable(spark, f"{folder}/baskets", StructType.fromDDL(_BASKETS), ["user_session"])
+    baskets = UpsertTable(
+        spark, f"{folder}/baskets", StructType.fromDDL(_BASKETS), ["user_session"]
+    )
     counts = UpsertTable(
         spark, f"{folder}/counts", StructType.fromDDL(_COUNTS), ["items", "wide_session"]
     )
@@ -127,7 +129,7 @@ def keep_pair_rules(
             .where(~F.col("items").eqNullSafe(F.col("before")))
         )
         # Counts go first: until they are stored, a retry must still find the old baskets.
-        counts.merge(batch, grown.select(F.inline(changes)), _add_up)
+        counts.merge(batch, pin(_add_up(grown.select(F.inline(changes)))), _add_up)
         baskets.upsert(batch, grown)
         rules.replace(batch, _pair_rules(counts.read(), spec))
 

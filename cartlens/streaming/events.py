@@ -10,6 +10,7 @@ from cartlens.schemas import CART, PREPARED_COLUMNS, PURCHASE
 from cartlens.sources.batch_tables import UpsertTable
 from cartlens.sources.event_table import EventTable
 from cartlens.streaming.runner import LiveTable, StreamTarget, for_each_batch, upsert_groups
+from cartlens.workspace import pin
 
 CHECKOUT_SECONDS = 3_600
 
@@ -48,7 +49,7 @@ def keep_hourly_activity(raw: DataFrame, target: StreamTarget) -> LiveTable:
         return rows.groupBy(*keys).agg(*totals)
 
     def count_batch(arrived: DataFrame, batch: int) -> None:
-        hours.merge(batch, counted.insert_missing(arrived, batch), add_up)
+        hours.merge(batch, pin(add_up(counted.insert_missing(arrived, batch))), add_up)
 
     return LiveTable(for_each_batch(events, target, count_batch), hours.read)
 

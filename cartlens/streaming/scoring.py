@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlens.functions.parsing import utc_date
 from cartlens.models.examples import labelled_events
@@ -24,6 +25,12 @@ from cartlens.streaming.runner import (
 )
 from cartlens.workspace import pin
 
+_SCORES = (
+    "model_version long, user_session string, product_id string, brand string, category string, "
+    "price double, hour int, day int, month int, label int, margin double, probability double, "
+    "prediction int"
+)
+
 
 def _scores(model: LinearModel, events: DataFrame) -> DataFrame:
     rows = labelled_events(events).select("user_session", "product_id", *PURCHASE_COLUMNS)
@@ -49,17 +56,13 @@ def keep_learning(events: DataFrame, history: DataFrame, target: StreamTarget) -
         examples = pin(purchase_examples(history))
         versions.replace(0, start_learning(fit_purchase_model(examples), examples))
 
-    def scored_by(state: DataFrame, version: int, rows: DataFrame) -> DataFrame:
-        scored = _scores(LinearModel(state), rows)
-        return scored.select(F.lit(version).cast("long").alias("model_version"), "*")
-
-    layout = scored_by(versions.read(), 0, events).schema
-    scores = AppendTable(spark, f"{target.folder}/purchase_scores", layout)
+    scores = AppendTable(spark, f"{target.folder}/purchase_scores", StructType.fromDDL(_SCORES))
 
     def score_then_learn(arrived: DataFrame, batch: int) -> None:
         state = versions.read_batch(batch)
-        scores.append(batch, scored_by(state, batch, arrived))
-        versions.replace(batch + 1, learn_from(state, purchase_examples(arrived)))
+        scored = _scores(LinearModel(state), arrived)
+        scores.append(batch, scored.withColumn("model_version", F.lit(batch).cast("long")))
+        versions.replace(batch + 1, learn_from(state, scores.read_batch(batch)))
 
     return LiveTable(for_each_batch(events, target, score_then_learn), scores.read)
 

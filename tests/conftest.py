@@ -1,13 +1,13 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from cartlens.session import build_session
 from tests import shop_data
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -54,29 +55,5 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(settings):
-    """Take the paths meant for large data: no broadcasts, no short cuts, many partitions."""
-    settings(
-        {
-            "spark.cartlens.broadcastLimitBytes": "0",
-            "spark.cartlens.smallVocabularyItems": "1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))

@@ -1,6 +1,7 @@
 """Comparing results, running SQL statements and looking at plans."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -8,6 +9,30 @@ import duckdb
 
 from tests.shop_data import LAYOUTS, arrow_table
 
+# Small tables then take the paths meant for large ones: no broadcasts, no short cuts, many tasks.
+AS_IF_LARGE = {
+    "spark.cartlens.broadcastLimitBytes": "0",
+    "spark.cartlens.smallVocabularyItems": "1",
+    "spark.cartlens.treeLimitItems": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def changed_settings(spark, values):
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def frame(spark, name, rows):
     """Rows in the layout of one of the shop's tables."""

@@ -37,12 +37,15 @@ STATEMENTS = {
     profiling.profile_raw_log: profiling_sql.RAW_LOG_PROFILE,
     profiling.profile_event_history: profiling_sql.HISTORY_PROFILE,
     profiling.event_chart_tables: profiling_sql.EVENT_CHARTS,
+    profiling.brand_spelling_variants: profiling_sql.BRAND_SPELLINGS,
     profiling.feature_drift: profiling_sql.FEATURE_DRIFT,
     evaluation.regression_metrics: evaluation_sql.REGRESSION_METRICS,
     evaluation.residual_histogram: evaluation_sql.RESIDUAL_HISTOGRAM,
     evaluation.classification_metrics: evaluation_sql.CLASSIFICATION_METRICS,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
+    evaluation.auc_confidence_intervals: evaluation_sql.AUC_INTERVALS,
+    evaluation.cumulative_gains: evaluation_sql.CUMULATIVE_GAINS,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.probability_calibration: evaluation_sql.PROBABILITY_CALIBRATION,
     mining.session_baskets: mining_sql.SESSION_BASKETS,
@@ -60,11 +63,14 @@ STATEMENTS = {
     mining.monthly_itemsets: mining_sql.MONTHLY_ITEMSETS,
     mining.session_sequences: mining_sql.VIEW_SEQUENCES,
     mining.strong_rules: mining_sql.STRONG_RULES,
+    mining.productive_rules: mining_sql.PRODUCTIVE_RULES,
+    mining.rule_significance: mining_sql.RULE_SIGNIFICANCE,
     mining.top_rules_chart: mining_sql.LEADING_RULES,
     mining.rule_metric_summary: mining_sql.RULE_SUMMARY,
     mining.rule_threshold_grid: mining_sql.THRESHOLD_GRID,
     mining.validate_rules_on_new_month: mining_sql.RULES_ON_NEW_MONTH,
     recommendations.recommend_from_rules: recommendations_sql.CART_SUGGESTIONS,
+    recommendations.suggestion_hit_rates: recommendations_sql.SUGGESTION_OUTCOMES,
     recommendations.bought_together_products: recommendations_sql.BOUGHT_TOGETHER,
     recommendations.co_purchase_groups: recommendations_sql.PRODUCT_FAMILIES,
     shop.session_summary: shop_sql.SESSION_SUMMARY,

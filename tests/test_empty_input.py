@@ -5,9 +5,16 @@ import pytest
 from cartlens.cli import all_jobs
 from tests.statements import STATEMENTS
 
-ROWS_EVEN_SO = {"approx_distinct_counts": 5, "basket_size_stats": 1, "preparation_report": 18}
+ROWS_EVEN_SO = {
+    "approx_distinct_counts": 5,
+    "basket_size_stats": 1,
+    "evaluate_recommender": 2,
+    "preparation_report": 18,
+    "price_model_weights": 1,
+}
+WITHOUT_STATEMENT = [name for name, job in all_jobs().items() if job not in STATEMENTS]
 
 
-@pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if job not in STATEMENTS])
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
 def test_on_empty_tables(spark, empty_dir, name):
     assert len(all_jobs()[name](spark, empty_dir).collect()) == ROWS_EVEN_SO.get(name, 0)

@@ -192,7 +192,7 @@ def test_workflow_resumes_and_replaces_earlier_results(spark, awkward_dir, tmp_p
     assert workflow().run() == []
     assert stored_files(output / "prepared") == prepared
     assert_matches_sql(workflow().product_itemsets(), preparation_sql.ITEMSETS_OF_RAW_LOG, awkward_dir)
-    tables = sorted((output / "results").iterdir())
+    tables = sorted((output / "results").glob("[!_]*"))
     assert all(read_csv(spark, table) for table in tables)
     assert workflow(seed=1).unfinished() == list(STAGES)
 

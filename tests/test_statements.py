@@ -1,23 +1,42 @@
 """Every job that has a SQL statement returns what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, changed_settings
 from tests.statements import STATEMENTS
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+# The fixture that holds the tables, and the session settings to read them with.
+SCENES = {
+    "shop data": ("medium_dir", {}),
+    "awkward rows as if large": ("awkward_dir", AS_IF_LARGE),
+    "empty tables": ("empty_dir", {}),
+}
+JOBS_AT_ONCE = 4
+
+
+@pytest.fixture(scope="module", params=SCENES)
+def scene(request):
+    return request.param
 
 
-@every_job
-def test_on_shop_data(spark, medium_dir, job):
-    assert assert_matches_sql(job(spark, medium_dir), STATEMENTS[job], medium_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, scene):
+    """The comparison of each selected job. Small jobs mostly plan, so a few run side by side."""
+    fixture, settings = SCENES[scene]
+    data_dir = request.getfixturevalue(fixture)
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
 
+    def compare(job):
+        return assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
-@every_job
-def test_on_awkward_rows_by_the_paths_for_large_data(spark, awkward_dir, as_if_large, job):
-    assert assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+    with changed_settings(spark, settings), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        jobs = [case["job"] for case in cases if case["scene"] == scene]
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(comparisons, scene, job):
+    assert comparisons[job].result() or scene == "empty tables"
