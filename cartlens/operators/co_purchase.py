@@ -104,6 +104,7 @@ def _partner_candidates(
     )
 
     lookup = broadcast_if_small(items)
+    shared_wide = F.size(F.array_intersect("low_wide", "high_wide"))
     pairs = (
         _narrow_pairs(narrow)
         .unionByName(_wide_candidates(items, wide, preference, places))
@@ -111,7 +112,7 @@ def _partner_candidates(
         .agg(F.sum("narrow").alias("narrow"))
         .join(lookup.toDF("low", "low_baskets", "low_wide"), "low")
         .join(lookup.toDF("high", "high_baskets", "high_wide"), "high")
-        .withColumn("together", F.col("narrow") + F.size(F.array_intersect("low_wide", "high_wide")))
+        .withColumn("together", F.col("narrow") + shared_wide)
         .where(F.col("together") >= MIN_TOGETHER)
     )
     directions = [

@@ -35,7 +35,7 @@ def _type_counts() -> list[Column]:
 
 
 def summarise_sessions(raw: DataFrame) -> DataFrame:
-    """Time span, event counts, distinct products and revenue of each session; repeats count once."""
+    """Time span, event counts, distinct products and revenue per session; repeats count once."""
     at = parse_instant(F.col("event_time"))
     spent = F.when(_is(PURCHASE), parse_price(F.col("price")))
     return (
@@ -157,7 +157,8 @@ def weekly_rhythm(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), *_type_counts())
     )
     week = raw.sparkSession.range(1, 8, numPartitions=1).select(
-        F.col("id").cast("int").alias("day"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+        F.col("id").cast("int").alias("day"),
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"),
     )
     return week.join(counts, ["day", "hour"], "left").fillna(0)
 

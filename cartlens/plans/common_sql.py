@@ -12,7 +12,8 @@ READ_VALUES = r"""
                                 '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d( UTC)?')
               and event_time not like '0000%'
          then try_strptime(event_time[1:19], '%Y-%m-%d %H:%M:%S') end as clock,
-    case when regexp_full_match(price, '-?\d+(\.\d+)?') then try_cast(price as double) end as amount,
+    case when regexp_full_match(price, '-?\d+(\.\d+)?')
+         then try_cast(price as double) end as amount,
     string_split(trim(lower(category_code), ' '), '.') as levels"""
 
 READ_LOG = f"log as (select *, {READ_VALUES} from event_log)"
@@ -43,7 +44,8 @@ USABLE = """event_type is not null and brand is not null and category is not nul
 PRICE_FENCES = """
 priced as (select * from event_history where category is not null and isfinite(price)),
 fences as (
-    select *, q1 - (1.5 * (q3 - q1) + 1e-9) as low_fence, q3 + (1.5 * (q3 - q1) + 1e-9) as high_fence
+    select *, q1 - (1.5 * (q3 - q1) + 1e-9) as low_fence,
+           q3 + (1.5 * (q3 - q1) + 1e-9) as high_fence
     from (select category, quantile_cont(price, 0.25) as q1, quantile_cont(price, 0.5) as median,
                  quantile_cont(price, 0.75) as q3
           from priced group by category))"""

@@ -40,7 +40,7 @@ def actual_vs_predicted_sample(
 def classification_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give and store each classifier's accuracy, weighted precision, recall and F1, and exact AUC."""
+    """Give and store each classifier's accuracy, weighted precision, recall, F1 and exact AUC."""
     folder = output_folder(spark, "classification_metrics", output_dir)
     quality = evaluation.classification_quality(PURCHASE_SCORES.read(spark, data_dir), PER_MODEL)
     return write_report(quality, f"{folder}/classification_metrics")

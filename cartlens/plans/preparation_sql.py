@@ -62,6 +62,7 @@ VIEW_SAMPLE = """
 select * from event_log
 where event_type <> 'view'
    or event_type = 'view'
-  and ('0x' || md5(concat_ws('|', '42', event_time, product_id, user_id, user_session))[1:8])::bigint
+  and ('0x' || md5(concat_ws('|', '42', event_time, product_id, user_id,
+                             user_session))[1:8])::bigint
       % 1000 < 200
 """

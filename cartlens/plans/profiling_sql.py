@@ -45,7 +45,8 @@ span as (
     from prices having count(*) > 0),
 bins as (
     select bin::varchar as item, lowest + bin * width as low, lowest + (bin + 1) * width as high,
-           (select count(*) from prices where least(floor((price - lowest) / width), 9) = bin)::double
+           (select count(*) from prices
+            where least(floor((price - lowest) / width), 9) = bin)::double
                as "count"
     from (select *, unnest(range(10)) as bin from span)),
 boxes as (

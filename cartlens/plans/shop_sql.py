@@ -45,7 +45,8 @@ from carts where viewed_at is not null group by category
 
 CART_ABANDONMENT = """
 with carted as (
-    select user_session, product_id, brand, coalesce(max(price) filter (isfinite(price)), 0) as worth
+    select user_session, product_id, brand,
+           coalesce(max(price) filter (isfinite(price)), 0) as worth
     from event_history
     where event_type = 'cart' and user_session is not null and product_id is not null
       and brand is not null

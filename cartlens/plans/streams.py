@@ -32,7 +32,7 @@ def _open(
 def stream_clean_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean raw events as they arrive: drop repeats and incomplete rows, type and append the rest."""
+    """Clean raw events as they arrive: drop repeats and incomplete rows and type the rest."""
     return events.keep_clean_events(*_open(spark, EVENT_LOG, data_dir, output_dir)).final()
 
 

@@ -14,7 +14,8 @@ CLEAN_EVENTS = f"""
 with {READ_DISTINCT_LOG}
 select event_type, product_id, brand, amount as price, user_id, user_session,
        levels[2] as product_name, levels[1] as category, hour(clock)::int as "hour",
-       (dayofweek(clock) + 1)::int as "day", month(clock)::int as "month", year(clock)::int as "year"
+       (dayofweek(clock) + 1)::int as "day", month(clock)::int as "month",
+       year(clock)::int as "year"
 from log where {COMPLETE}
 """
 

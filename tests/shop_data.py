@@ -241,8 +241,9 @@ def awkward_tables(seed=7):
     def price_score(model):
         label = {"flat": 0.1, "broken": NAN}.get(model, rng.randrange(400) / 4)
         prediction = 7.0 if model == "flat" else label + rng.randrange(-30, 31)
-        odd = {} if model in ("flat", "broken") else {"label": [0.0, INF], "prediction": [NAN, -2.0]}
-        return _spoil(rng, {"label": label, "prediction": prediction}, odd)
+        row = {"label": label, "prediction": prediction}
+        odd = {"label": [0.0, INF], "prediction": [NAN, -2.0]}
+        return _spoil(rng, row, {} if model in ("flat", "broken") else odd)
 
     def purchase_score(model):
         chance = rng.randrange(101) / 100 if model == "coarse" else rng.random()

@@ -10,7 +10,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 
-from cartlens.models.examples import usable_events
+from cartlens.models.examples import PRICE_NUMBERS, usable_events
 from cartlens.plans import modelling
 from cartlens.sources.tables import EVENT_HISTORY
 from tests.helpers import assert_rows
@@ -23,7 +23,7 @@ def test_stored_vectors_equal_those_of_an_mllib_pipeline(spark, small_dir, tmp_p
         SQLTransformer(statement="select *, '=' || brand as x, '=' || category as y from __THIS__"),
         StringIndexer(inputCols=["x", "y"], outputCols=["b", "c"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["b", "c"], outputCols=["brands", "categories"]),
-        VectorAssembler(inputCols=["brands", "categories", "hour", "day", "month"], outputCol="raw"),
+        VectorAssembler(inputCols=["brands", "categories", *PRICE_NUMBERS], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="expected"),
     ]
     mllib = Pipeline(stages=stages).fit(usable_events(EVENT_HISTORY.read(spark, small_dir)))

@@ -52,7 +52,8 @@ def test_worked_example_with_its_exports(spark, tmp_path):
             ("c", "b", 0.5, 1.0, 4 / 3),
         ],
     )
-    exported = {row["items_str"]: row["freq"] for row in read_csv(spark, output / "product_itemsets")}
+    itemsets = read_csv(spark, output / "product_itemsets")
+    exported = {row["items_str"]: row["freq"] for row in itemsets}
     assert exported == {"a": "3", "b": "3", "c": "2", "a | b": "2", "b | c": "2"}
     assert [list(row) for row in read_csv(spark, output / "product_rules")] == [rules.columns] * 4
     counts = {"events": 10, "baskets": 4, "itemsets": 5, "rules": 4}
@@ -61,7 +62,8 @@ def test_worked_example_with_its_exports(spark, tmp_path):
 
 
 def test_rules_equal_those_of_mllib(spark, small_dir):
-    model = FPGrowth(minSupport=0.01, minConfidence=0.3).fit(mining.session_baskets(spark, small_dir))
+    baskets = mining.session_baskets(spark, small_dir)
+    model = FPGrowth(minSupport=0.01, minConfidence=0.3).fit(baskets)
     sides = [F.array_join(F.sort_array(side), " + ") for side in ("antecedent", "consequent")]
     expected = model.associationRules.select(*sides, "support", "confidence", "lift")
     assert_rows(mining.mine_product_rules(spark, small_dir), rows_of(expected))
@@ -90,7 +92,10 @@ def test_names_first_seen_in_the_same_second_have_no_order(spark, tmp_path):
     seen = [("first", 0), *[(f"tied{n}", 5) for n in range(30)], ("first", 9)]
     log = [
         raw_event(
-            event_type="view", user_session=session, category_code=f"x.{name}", event_time=time_text(at)
+            event_type="view",
+            user_session=session,
+            category_code=f"x.{name}",
+            event_time=time_text(at),
         )
         for session in "abc"
         for name, at in seen

@@ -11,7 +11,7 @@ from cartlens.models.examples import PRICE_NUMBERS, usable_events
 from cartlens.models.ridge import fit_ridge
 from cartlens.plans import modelling
 from cartlens.sources.tables import EVENT_HISTORY
-from tests.exact_models import ridge_predictions, usable_rows
+from tests.exact_models import Design, ridge_predictions, usable_rows
 from tests.helpers import assert_rows, frame, read_csv, read_figures, rows_of
 from tests.shop_data import event, write_tables
 
@@ -59,6 +59,15 @@ def test_stored_model_prices_the_new_month(spark, any_dir, tmp_path):
     assert rows.prediction.to_numpy() == pytest.approx(ridge_predictions(train, rows), abs=1e-6)
 
 
+def test_listed_weights_add_up_to_the_exact_predictions(spark, awkward_dir):
+    listed = modelling.price_model_weights(spark, awkward_dir).collect()
+    weights = {(row.feature, row.value): row.weight for row in listed}
+    train = usable_rows(awkward_dir, "event_history")
+    assert weights.keys() == set(Design.of(train, PRICE_NUMBERS).terms)
+    predictions = Design(list(weights)).matrix(train) @ list(weights.values())
+    assert predictions == pytest.approx(ridge_predictions(train, train), abs=1e-6)
+
+
 def test_cross_validation_matches_exact_fits(spark, any_dir, tmp_path):
     errors = modelling.tune_price_penalty(spark, any_dir, str(tmp_path)).toPandas()
     rows = usable_rows(any_dir, "event_history")
@@ -74,7 +83,8 @@ def test_cross_validation_matches_exact_fits(spark, any_dir, tmp_path):
 
 def test_a_fold_without_training_rows_has_no_error(spark, tmp_path):
     data_dir = write_tables(tmp_path, event_history=[event(month=3), event(month=6, price=1.0)])
-    assert_rows(modelling.tune_price_penalty(spark, data_dir, penalties=[1]), [(1.0, 0, 0, 2, None)])
+    errors = modelling.tune_price_penalty(spark, data_dir, penalties=[1])
+    assert_rows(errors, [(1.0, 0, 0, 2, None)])
 
 
 def test_iterative_solver_agrees_with_the_direct_one(spark, awkward_dir):

@@ -27,7 +27,8 @@ def test_classification_matches_the_exact_model_and_reports_on_it(spark, any_dir
     (results,) = read_csv(spark, tmp_path / "classification_results")
     assert list(results) == ["Model", "Accuracy", "Precision", "Recall", "F1", "AUC-ROC"]
     assert float(results["Accuracy"]) == pytest.approx((test.label == test.prediction).mean())
-    assert float(results["AUC-ROC"]) == pytest.approx(area_under_curve(test.label, test.probability))
+    area = area_under_curve(test.label, test.probability)
+    assert float(results["AUC-ROC"]) == pytest.approx(area)
     assert read_figures(spark, tmp_path / "classification_report") == pytest.approx(
         {
             ("rows", "usable"): len(rows),

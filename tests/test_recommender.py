@@ -1,6 +1,7 @@
 """Factor recommendations are the exact best unbought products, and they find what was held out."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -56,3 +57,24 @@ def test_held_out_purchases_are_recommended(spark, tmp_path):
     assert not offers & {(row["user_id"], row["product_id"]) for row in history}
     # Ten picks at random would hit one time in nine.
     assert len(offers & set(held_out.items())) > 0.8 * len(held_out)
+
+
+def test_factors_beat_best_sellers_on_the_new_month(spark, tmp_path):
+    rng = random.Random(12)
+    history, batch, owned = [event(user_id=None)], [event(user_id="stranger")], {}
+    for user in map(str, range(160)):
+        wanted, *owned[user] = rng.sample([f"{int(user) % 8}-{n}" for n in range(10)], 7)
+        history += [event(user_id=user, product_id=product) for product in owned[user]]
+        batch += [event(user_id=user, product_id=p) for p in (wanted, wanted, owned[user][0], None)]
+    data_dir = write_tables(tmp_path, event_history=history, event_batch=batch)
+    found = recommendations.evaluate_recommender(spark, data_dir).toPandas().set_index("method")
+
+    buyers = Counter(product for products in owned.values() for product in products)
+    surely = possibly = 0
+    for purchase in batch[1::4]:
+        rivals = [n for product, n in buyers.items() if product not in owned[purchase["user_id"]]]
+        surely += sum(n >= buyers[purchase["product_id"]] for n in rivals) <= 10
+        possibly += sum(n > buyers[purchase["product_id"]] for n in rivals) < 10
+    assert list(found.shoppers) == list(found.purchases) == [160, 160]
+    assert surely <= found.hits["best_sellers"] <= possibly < 80
+    assert found.recall["factors"] > 0.8

@@ -25,7 +25,8 @@ from tests.shop_data import (
 from tests.statements import STATEMENTS
 
 MALFORMED_LINES = f"""
-with {FEED_RECORDS} select file_name, line_no, line_text from checked_lines where status = 'malformed'
+with {FEED_RECORDS}
+select file_name, line_no, line_text from checked_lines where status = 'malformed'
 """
 
 
@@ -113,7 +114,8 @@ def test_lines_added_to_a_finished_day_are_loaded(spark, tmp_path):
     job(spark, data_dir, str(output))
     assert stored_files(output) == before
 
-    add_file(data_dir, "feed_lines", delivery("later.csv", 4, [csv_line(raw_event(brand="z")), "x"]))
+    later = delivery("later.csv", 4, [csv_line(raw_event(brand="z")), "x"])
+    add_file(data_dir, "feed_lines", later)
     assert_matches_sql(job(spark, data_dir, str(output)), STATEMENTS[job], data_dir)
     quarantine = spark.read.parquet(str(output / "quarantine")).drop("batch").distinct()
     assert_matches_sql(quarantine, MALFORMED_LINES, data_dir)
@@ -191,7 +193,8 @@ def test_workflow_resumes_and_replaces_earlier_results(spark, awkward_dir, tmp_p
     assert workflow().run() == ["rules"]
     assert workflow().run() == []
     assert stored_files(output / "prepared") == prepared
-    assert_matches_sql(workflow().product_itemsets(), preparation_sql.ITEMSETS_OF_RAW_LOG, awkward_dir)
+    itemsets = workflow().product_itemsets()
+    assert_matches_sql(itemsets, preparation_sql.ITEMSETS_OF_RAW_LOG, awkward_dir)
     tables = sorted((output / "results").glob("[!_]*"))
     assert all(read_csv(spark, table) for table in tables)
     assert workflow(seed=1).unfinished() == list(STAGES)

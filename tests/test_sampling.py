@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cartlens.models.examples import usable_events
 from cartlens.operators import sampling
-from cartlens.plans import evaluation, modelling, preparation
+from cartlens.plans import evaluation, modelling, preparation, profiling
 from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
 from tests.helpers import assert_rows, rows_of
-from tests.shop_data import awkward_tables, write_tables
+from tests.shop_data import awkward_tables, event, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,12 @@ def reversed_dir(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "job",
-    [preparation.prepare_events, modelling.train_test_split, evaluation.actual_vs_predicted_sample],
+    [
+        preparation.prepare_events,
+        profiling.chart_event_sample,
+        modelling.train_test_split,
+        evaluation.actual_vs_predicted_sample,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_row_order_changes_nothing(spark, awkward_dir, reversed_dir, job):
@@ -80,3 +85,12 @@ def test_scatter_sample(spark, medium_dir):
     assert (sample.residual == sample.label - sample.prediction).all()
     highest = sample[["label", "prediction"]].max(axis=1).groupby(sample.model_name)
     assert (sample.axis_max == highest.transform("max")).all()
+
+
+def test_event_sample_takes_its_share_of_equal_events_too(spark, tmp_path):
+    history = [event(user_id=str(number)) for number in range(20_000)] + [event(brand=None)] * 9_000
+    sample = profiling.chart_event_sample(spark, write_tables(tmp_path, event_history=history))
+    drawn = Counter(rows_of(sample))
+    assert not drawn - Counter(tuple(row.values()) for row in history)
+    assert drawn.pop(tuple(event(brand=None).values())) == 90
+    assert abs(drawn.total() - 200) < 5 * 198**0.5

@@ -11,6 +11,7 @@ from cartlens import workspace
 from cartlens.schemas import PREPARED_COLUMNS
 from cartlens.sources.batch_tables import AppendTable, UpsertTable
 from cartlens.sources.event_table import EventTable
+from cartlens.sources.files import Location, scratch_folder
 from cartlens.sources.formats import FORMATS, write_folder
 from cartlens.sources.literals import literal_rows
 from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
@@ -56,6 +57,31 @@ def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_a_table_from_elsewhere_is_not_replaced(spark, tmp_path):
+    path = str(tmp_path / "theirs")
+    spark.range(3).write.parquet(path)
+    with pytest.raises(FileExistsError):
+        write_folder(spark.range(1), path)
+    with pytest.raises(FileExistsError):
+        AppendTable(spark, path, spark.range(1).schema).append(0, spark.range(1))
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_a_table_is_not_replaced_once_other_files_lie_in_it(spark, tmp_path):
+    write_folder(spark.range(3), str(tmp_path / "ours"))
+    (tmp_path / "ours/notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_folder(spark.range(1), str(tmp_path / "ours"))
+
+
+def test_a_scratch_folder_takes_only_itself_away(spark):
+    with scratch_folder(spark) as outer:
+        with pytest.raises(KeyError), scratch_folder(spark) as inner:
+            write_folder(spark.range(1), f"{inner}/rows")
+            raise KeyError
+        assert Location(spark, outer).exists() and not Location(spark, inner).exists()
+
+
 def test_missing_tables_and_wrong_headers_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="event_log"):
         EVENT_LOG.read(spark, str(tmp_path))

@@ -26,7 +26,8 @@ def comparisons(request, spark, scene):
     """The comparison of each selected job. Small jobs mostly plan, so a few run side by side."""
     fixture, settings = SCENES[scene]
     data_dir = request.getfixturevalue(fixture)
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if test.module is request.module]
 
     def compare(job):
         return assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
