@@ -21,6 +21,7 @@ from cartlens.plans import (
     streams,
 )
 from cartlens.session import build_session
+from cartlens.sources.batch_tables import read_table
 from cartlens.sources.formats import CSV, FORMATS, PARQUET, save_rows
 from cartlens.sources.tables import register_views
 from cartlens.stages.workflow import Settings, Workflow
@@ -94,6 +95,10 @@ def _run_sql(arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.statement), arguments)
 
 
+def _read_table(arguments: argparse.Namespace) -> None:
+    _deliver(read_table(_session(), arguments.path), arguments)
+
+
 def _run_workflow(arguments: argparse.Namespace) -> None:
     given = {field.name for field in fields(Settings)} & vars(arguments).keys()
     settings = Settings(**{name: getattr(arguments, name) for name in given})
@@ -123,6 +128,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("data_dir", help="the folder that holds the tables")
     sql.add_argument("statement")
 
+    table = commands.add_parser("read", parents=[output], help="read a loader's or stream's table")
+    table.set_defaults(command=_read_table)
+    table.add_argument("path")
+
     whole = commands.add_parser("workflow", help="go from a raw log to a results folder")
     whole.set_defaults(command=_run_workflow)
     whole.add_argument("input_path", help="a file or folder of raw events")

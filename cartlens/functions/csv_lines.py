@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WHOLE_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# In a sound line, a field's content follows a quote only if that quote opened the field.
+_CONTENT_AND_COMMA = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The fields of a line without their outer quotes; null if its quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA), 1)
     return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_WHOLE_LINE), quoted)
 
 
 def field_value(field: Column) -> Column:
-    """The text of one of ``split_fields``; null if it is empty, quoted or not."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    """The text of one of ``split_fields``; null if it is empty."""
+    return F.replace(F.nullif(field, F.lit("")), F.lit('""'), F.lit('"'))

@@ -91,6 +91,16 @@ def learn_factors(
     )
 
 
+def with_newcomers(factors: Factors, shoppers: DataFrame) -> Factors:
+    """Give the average taste to those ``shoppers`` that no factor could be learnt for."""
+    places = factors.shoppers.select(F.posexplode("features").alias("place", "x"))
+    means = places.groupBy("place").agg(F.avg("x").cast("float").alias("x"))
+    average = means.agg(F.sort_array(F.collect_list(F.struct("place", "x")))["x"]).scalar()
+    everyone = shoppers.select("user_id").dropna().distinct()
+    known = everyone.join(factors.shoppers, "user_id", "left")
+    return Factors(known.withColumn("features", F.coalesce("features", average)), factors.products)
+
+
 def _length() -> Column:
     squares = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
     return F.sqrt(squares).alias("length")

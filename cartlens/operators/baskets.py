@@ -14,11 +14,9 @@ from cartlens.functions.numbers import ratio_at_least
 from cartlens.operators.cleaning import is_complete
 from cartlens.operators.joins import broadcast_if_small, with_group_values
 from cartlens.schemas import PURCHASE
+from cartlens.session import SMALL_VOCABULARY_ITEMS
 from cartlens.workspace import pin
 
-SMALL_VOCABULARY_SETTING = "spark.cartlens.smallVocabularyItems"
-DEFAULT_SMALL_VOCABULARY = 4_096
-
 
 @dataclass(frozen=True)
 class BasketSpec:
@@ -52,6 +50,14 @@ class Support:
         return (freq >= self.count) & ratio_at_least(freq, baskets, self.share)
 
 
+@dataclass(frozen=True)
+class Census:
+    """How many entries there are, and how many different items among them."""
+
+    entries: int
+    items: int
+
+
 def selected_events(events: DataFrame, spec: BasketSpec) -> DataFrame:
     """The events of the type that the baskets are made from."""
     if spec.event_type is None:
@@ -137,10 +143,10 @@ def baskets_within(
     )
 
 
-def _has_small_vocabulary(entries: DataFrame) -> bool:
-    conf = entries.sparkSession.conf
-    limit = int(conf.get(SMALL_VOCABULARY_SETTING, str(DEFAULT_SMALL_VOCABULARY)))
-    return entries.select("item").distinct().offset(limit).isEmpty()
+def take_census(entries: DataFrame) -> Census:
+    """Count the entries and their different items in one scan."""
+    mentions = entries.groupBy("item").count()
+    return Census(*mentions.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
 
 
 def mining_baskets(
@@ -149,6 +155,7 @@ def mining_baskets(
     support: Support,
     by: Sequence[str] = (),
     collect: str = "item",
+    census: Census | None = None,
 ) -> DataFrame:
     """One row per basket, with an ``items`` list of proven length that has its frequent items.
 
@@ -157,7 +164,7 @@ def mining_baskets(
     (entries per basket / support) of them. ``collect`` names the column to list for each item.
     """
     sessions = entries.groupBy(*by, "user_session")
-    if _has_small_vocabulary(entries):
+    if (census or take_census(entries)).items <= SMALL_VOCABULARY_ITEMS.of(entries):
         baskets = sessions.agg(F.sort_array(F.collect_set(collect)).alias("items"))
         return baskets.where(F.size("items") >= min_size).drop("user_session")
 

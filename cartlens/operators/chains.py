@@ -33,7 +33,6 @@ def _extend(chains: DataFrame) -> DataFrame:
 
 
 def _grow(tallies: DataFrame, support: Support, by: Sequence[str]) -> DataFrame:
-    tallies = pin(tallies)
     totals = pin(tallies.groupBy(*by).agg(F.sum("copies").alias("baskets")))
     chains = with_group_values(tallies, totals, by).withColumn("items", F.slice("rest.item", 1, 0))
     levels = []
@@ -55,13 +54,13 @@ def _grow(tallies: DataFrame, support: Support, by: Sequence[str]) -> DataFrame:
         )
 
 
-def frequent_sets(baskets: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:
-    """``items, freq, baskets`` for the frequent itemsets of each group of ``mining_baskets``.
+def frequent_sets(tallies: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:
+    """``items, freq, baskets`` for the frequent itemsets of pinned, tallied ``mining_baskets``.
 
     Each group has its own number of baskets and so its own threshold; all share the same passes.
     """
     steps = F.transform("items", lambda item: _step(item, F.lit(0)))
-    return _grow(tally(baskets).select(*by, steps.alias("rest"), "copies"), support, by)
+    return _grow(tallies.select(*by, steps.alias("rest"), "copies"), support, by)
 
 
 def frequent_sequences(entries: DataFrame, support: Support, min_size: int = 2) -> DataFrame:
@@ -80,4 +79,4 @@ def frequent_sequences(entries: DataFrame, support: Support, min_size: int = 2)
         .withColumn("backwards", F.reverse("items.at"))
         .select(F.transform("items", with_ties).alias("rest"))
     )
-    return _grow(tally(steps), support, ())
+    return _grow(pin(tally(steps)), support, ())

@@ -37,17 +37,27 @@ def timed_events(raw: DataFrame) -> DataFrame:
     return raw.withColumn("at", instant).where(F.col("at").isNotNull())
 
 
+def with_clock(raw: DataFrame) -> DataFrame:
+    """Add each event's UTC ``clock`` reading, so that all its uses share one parse."""
+    return raw.withColumn("clock", parse_clock(F.col("event_time")))
+
+
 def typed_columns() -> list[Column]:
-    """The twelve hand-off columns of a raw event. What cannot be read becomes null."""
+    """The twelve hand-off columns of a raw event ``with_clock``. What is unreadable is null."""
     derived = {
         "price": parse_price(F.col("price")),
         "product_name": path_product_name(F.col("category_code")),
         "category": path_category(F.col("category_code")),
-        **calendar_parts(parse_clock(F.col("event_time"))),
+        **calendar_parts(F.col("clock")),
     }
     return [derived.get(name, F.col(name)).alias(name) for name in PREPARED_COLUMNS]
 
 
+def typed_events(raw: DataFrame) -> DataFrame:
+    """Raw events in the hand-off layout."""
+    return with_clock(raw).select(*typed_columns())
+
+
 def is_kept(view_fraction: float = VIEW_FRACTION, seed: int = DEFAULT_SEED) -> Column:
     """True for the complete raw events that thinning leaves. Repeats stay or go together."""
     draw = uniform_draw(RAW_COLUMNS, seed)
@@ -61,7 +71,7 @@ def prepare(raw: DataFrame, kept: Column | None = None) -> DataFrame:
     carries only rows that stay.
     """
     staying = raw.where(is_kept() if kept is None else kept)
-    return staying.select(*RAW_COLUMNS).distinct().select(*typed_columns())
+    return typed_events(staying.select(*RAW_COLUMNS).distinct())
 
 
 def with_faults(raw: DataFrame) -> DataFrame:

@@ -11,18 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import least_count
-from cartlens.operators.baskets import BasketSpec, Support, basket_entries, mining_baskets
+from cartlens.operators.baskets import (
+    BasketSpec,
+    Support,
+    basket_entries,
+    mining_baskets,
+    take_census,
+)
 from cartlens.operators.chains import frequent_sets
 from cartlens.operators.joins import union_all
 from cartlens.operators.ordering import top_rows
+from cartlens.operators.sampling import count_copies, tally
 from cartlens.schemas import CART
+from cartlens.session import TREE_ITEMS
 from cartlens.workspace import pin
 
 ITEM_SEPARATOR = " | "
 
-TREE_LIMIT_SETTING = "spark.cartlens.treeLimitItems"
-DEFAULT_TREE_LIMIT = 5_000_000
-
 # The lists of leading itemsets: name, itemset size (None for any) and length.
 LEADING_LISTS = (("all", None, 20), ("singles", 1, 15), ("pairs", 2, 15), ("triples", 3, 10))
 
@@ -56,16 +61,18 @@ def mine_itemsets(events: DataFrame, spec: MiningSpec = PRODUCT_MINING) -> Mined
     """Find all frequent itemsets, of any size.
 
     Parallel FP-growth needs the fewest passes, but one of its tasks may hold a tree with a node
-    for every item of every basket. Beyond ``spark.cartlens.treeLimitItems`` such items, the
-    itemsets are grown by aggregation instead.
+    for every basket entry. Beyond ``spark.cartlens.treeLimitItems`` entries, the itemsets are
+    grown by aggregation over the distinct baskets instead.
     """
-    support = Support(spec.min_support)
-    entries = basket_entries(events, spec.basket)
-    baskets = pin(mining_baskets(entries, spec.basket.min_size, support))
-    total, items = baskets.agg(F.count("*"), F.zeroifnull(F.sum(F.size("items")))).first()
-    if items > int(events.sparkSession.conf.get(TREE_LIMIT_SETTING, str(DEFAULT_TREE_LIMIT))):
-        return Mined(frequent_sets(baskets, support), total)
-
+    support, entries = Support(spec.min_support), basket_entries(events, spec.basket)
+    census = take_census(entries)
+    baskets = mining_baskets(entries, spec.basket.min_size, support, census=census)
+    if census.entries > TREE_ITEMS.of(events):
+        tallies = pin(tally(baskets))
+        return Mined(frequent_sets(tallies, support), tallies.agg(count_copies()).first()[0])
+
+    baskets = pin(baskets)
+    total = baskets.count()
     # MLlib takes the ceiling of share * total in floating point, which makes 7 % of 100 baskets
     # 8. Asking for half a basket less than the exact count cannot miss.
     share = (least_count(spec.min_support, total) - 0.5) / total if total else 1.0

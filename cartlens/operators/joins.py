@@ -6,15 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.cartlens.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+from cartlens.session import BROADCAST_BYTES
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a pinned or stored table against ``spark.cartlens.broadcastLimitBytes``."""
-    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= int(limit)
+    return (size or 0) <= BROADCAST_BYTES.of(lookup)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

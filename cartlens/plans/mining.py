@@ -18,6 +18,7 @@ from cartlens.operators.itemsets import (
     MiningSpec,
 )
 from cartlens.operators.joins import union_all
+from cartlens.operators.sampling import tally
 from cartlens.operators.shoppers import first_views
 from cartlens.sources.formats import write_report
 from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY, EVENT_LOG
@@ -139,7 +140,7 @@ def monthly_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     month = ("year", "month")
     entries = baskets.basket_entries(EVENT_HISTORY.read(spark, data_dir), PURCHASED_NAMES, month)
     monthly = baskets.mining_baskets(entries, PURCHASED_NAMES.min_size, SMALL_GROUP_SUPPORT, month)
-    return itemsets.itemset_report(frequent_sets(monthly, SMALL_GROUP_SUPPORT, month))
+    return itemsets.itemset_report(frequent_sets(pin(tally(monthly)), SMALL_GROUP_SUPPORT, month))
 
 
 def session_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from cartlens.models.examples import (
 )
 from cartlens.models.linear import LinearModel
 from cartlens.operators import profiling
-from cartlens.operators.joins import union_all
 from cartlens.operators.sampling import TRAIN_SHARE, expand_copies, split_tallies, tally
 from cartlens.schemas import EVENT_TYPES
 from cartlens.sources.formats import write_folder, write_report
@@ -171,13 +170,12 @@ def compare_purchase_models(
 def model_report_and_charts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train both models, store their metric files and chart tables, and list their test metrics.
+    """Train both models, store their metric files and chart tables, and return all as one table.
 
     The charts are ``actual_vs_predicted``, ``residual_histogram``, ``metric_bars``,
     ``confusion_matrix`` and ``roc_curve``.
     """
     folder = output_folder(spark, "model_report_and_charts", output_dir)
     events, spec = EVENT_HISTORY.read(spark, data_dir), TrainingSpec(seed=seed)
-    results = modelling.report_on_models(events, f"{folder}/results", f"{folder}/models", spec)
-    metrics = union_all(row.unpivot("Model", None, "metric", "value") for row in results)
-    return metrics.withColumnRenamed("Model", "model_name")
+    tables = modelling.report_on_models(events, f"{folder}/results", f"{folder}/models", spec)
+    return modelling.model_chart_points(tables)

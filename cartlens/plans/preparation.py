@@ -34,8 +34,8 @@ def prepare_events(
 ) -> DataFrame:
     """Turn the raw log into the typed hand-off table that all later jobs read.
 
-    Repeats and incomplete rows go, and a fifth of the views stay. Stores ``prepared``, as
-    Parquet, ORC or CSV, and ``preparation_report``.
+    Repeats and incomplete rows go, and a fifth of the views stay. Stores ``preparation_report``
+    and the data folder ``prepared``, whose ``event_history`` table is Parquet, ORC or CSV.
     """
     return _prepare(spark, data_dir, output_dir, fmt, view_fraction, seed).events
 

@@ -7,7 +7,6 @@ from cartlens.functions.hashing import DEFAULT_SEED
 from cartlens.operators import profiling, sketches
 from cartlens.operators.charts import chart_lines, event_charts
 from cartlens.operators.joins import union_all
-from cartlens.operators.sampling import expand_copies, sample_tallies, tally
 from cartlens.sources.formats import write_folder, write_reports
 from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY, EVENT_LOG
 from cartlens.workspace import output_folder
@@ -55,8 +54,11 @@ def event_chart_tables(
 def chart_event_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw a repeatable 1 % of the prepared events, for plots that no chart table covers."""
-    return expand_copies(sample_tallies(tally(EVENT_HISTORY.read(spark, data_dir)), fraction, seed))
+    """Draw 1 % of the prepared events while reading them, for plots that no chart table covers.
+
+    Equal events are drawn one by one. A rerun picks the same rows if Spark cuts the files alike.
+    """
+    return EVENT_HISTORY.read(spark, data_dir).sample(float(fraction), seed)
 
 
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

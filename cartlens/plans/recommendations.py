@@ -50,8 +50,10 @@ def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_products_for_users(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Learn tastes from views, carts and purchases; offer each shopper products not yet bought."""
-    interactions = pin(factors.interactions_of(EVENT_HISTORY.read(spark, data_dir)))
-    return factors.recommend_unbought(factors.learn_factors(interactions), interactions, count)
+    events = EVENT_HISTORY.read(spark, data_dir)
+    interactions = pin(factors.interactions_of(events))
+    tastes = factors.with_newcomers(factors.learn_factors(interactions), events)
+    return factors.recommend_unbought(tastes, interactions, count)
 
 
 def evaluate_recommender(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

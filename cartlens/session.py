@@ -1,8 +1,9 @@
-"""Spark session set-up."""
+"""Spark session set-up, and the size limits that a session can change."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on none of these, so the jobs also run in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
@@ -22,6 +23,23 @@ DEFAULT_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Limit:
+    """The size up to which a short cut is taken. Beyond it the same result comes another way."""
+
+    setting: str
+    default: int
+
+    def of(self, rows: DataFrame) -> int:
+        """The limit in the session that ``rows`` belong to."""
+        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+
+
+BROADCAST_BYTES = Limit("spark.cartlens.broadcastLimitBytes", 32 * 1024 * 1024)
+SMALL_VOCABULARY_ITEMS = Limit("spark.cartlens.smallVocabularyItems", 4_096)
+TREE_ITEMS = Limit("spark.cartlens.treeLimitItems", 5_000_000)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -2,9 +2,10 @@
 
 Each batch has a folder of its own, ``batch=<n>``, and counts only once a marker file stands in
 it. A finished batch is never touched again; an unfinished one is invisible and is written anew
-by the retry. One job at a time may write to a table.
+by the retry. One job at a time may write to a table; any number may ``read_table`` meanwhile.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from cartlens.sources.files import Location, claim
 from cartlens.sources.formats import save_rows
 from cartlens.sources.literals import literal_rows
 
+_LAYOUT = "_layout.json"
 _CHANGES = "_FINISHED_CHANGES"
 _SNAPSHOT = "_FINISHED_SNAPSHOT"
 
@@ -24,6 +26,8 @@ _SNAPSHOT = "_FINISHED_SNAPSHOT"
 class AppendTable:
     """A table whose content is all rows of its finished batches."""
 
+    keys: Sequence[str] = ()
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
@@ -52,9 +56,13 @@ class AppendTable:
         return batch < self.next_batch()
 
     def _write(self, batch: int, rows: DataFrame, marker: str) -> None:
-        if self.holds(batch):
+        following = self.next_batch()
+        if batch < following:
             return
-        claim(self.spark, self.path)
+        if not following:
+            claim(self.spark, self.path)
+            layout = {"schema": self.schema.jsonValue(), "keys": list(self.keys)}
+            Location(self.spark, f"{self.path}/{_LAYOUT}").write_text(json.dumps(layout))
         folder, rows = f"{self.path}/batch={batch}", rows.select(*self.schema.names)
         save_rows(rows, folder, partition_by=self._partition_by, mode="overwrite")
         Location(self.spark, f"{folder}/{marker}").write_text()
@@ -132,3 +140,15 @@ class UpsertTable(AppendTable):
         """Upsert what ``combine`` makes of pinned or stored updates and their keys' rows."""
         if not self.holds(batch):
             self.upsert(batch, combine(updates.unionByName(self.read_keys(updates))))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a loader or a stream keeps at ``path``."""
+    text = Location(spark, f"{path}/{_LAYOUT}").read_text()
+    if not text:
+        raise FileNotFoundError(f"no loader or stream keeps a table at {path}")
+    layout = json.loads(text)
+    schema = StructType.fromJson(layout["schema"])
+    if layout["keys"]:
+        return UpsertTable(spark, path, schema, layout["keys"]).read()
+    return AppendTable(spark, path, schema).read()

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.hashing import content_key
 from cartlens.functions.parsing import parse_clock
+from cartlens.operators.cleaning import with_clock
 from cartlens.schemas import RAW_COLUMNS
 from cartlens.sources.batch_tables import AppendTable
 
 UNKNOWN_MONTH = "unknown"
 
 
-def _event_day() -> Column:
-    return F.to_date(parse_clock(F.col("event_time")))
-
-
 def _month_of(day: Column) -> Column:
     month = F.substring(day.cast("string"), 1, len("yyyy-MM"))
     return F.coalesce(month, F.lit(UNKNOWN_MONTH)).alias("event_month")
@@ -24,7 +21,7 @@ def _month_of(day: Column) -> Column:
 
 def event_month() -> Column:
     """A raw event's month as ``yyyy-MM``, or 'unknown' if its time cannot be read."""
-    return _month_of(_event_day())
+    return _month_of(F.to_date(parse_clock(F.col("event_time"))))
 
 
 class EventTable:
@@ -36,14 +33,14 @@ class EventTable:
     """
 
     def __init__(self, path: str, events: DataFrame, columns: Sequence[Column | str] = RAW_COLUMNS):
-        """``events`` is any batch or stream in the layout that will be inserted."""
+        """``events`` has the layout that will be inserted; ``columns`` may also use ``clock``."""
         self._columns = columns
         schema = self._indexed(events).select("*", _month_of(F.col("event_day"))).schema
         self._table = AppendTable(events.sparkSession, path, schema, ["event_month"])
 
     def _indexed(self, events: DataFrame) -> DataFrame:
         key = content_key(RAW_COLUMNS).alias("event_key")
-        return events.select(key, *self._columns, _event_day().alias("event_day"))
+        return with_clock(events).select(key, *self._columns, F.to_date("clock").alias("event_day"))
 
     def _stored_keys(self, offered: DataFrame) -> DataFrame:
         day = F.col("event_day")

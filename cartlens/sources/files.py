@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.workspace import output_folder
+from cartlens.workspace import new_shared_path
 
 
 class Location:
@@ -71,7 +71,7 @@ def claim(spark: SparkSession, path: str) -> None:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a shared folder with a new random name, and remove it when the block ends."""
-    folder = Location(spark, output_folder(spark, "scratch"))
+    folder = Location(spark, new_shared_path(spark, "scratch"))
     folder._system.mkdirs(folder._path)
     try:
         yield folder.path

@@ -20,13 +20,18 @@ class Table:
     schema: StructType
     csv_options: Mapping[str, str]
 
+    def path_in(self, data_dir: str, fmt: str = PARQUET) -> str:
+        """Where a data folder keeps the table in the given format."""
+        return f"{data_dir}/{self.name}.{fmt}"
+
     def locate(self, spark: SparkSession, data_dir: str) -> tuple[str, str]:
         """The table's path and format."""
-        for fmt in FORMATS:
-            path = f"{data_dir}/{self.name}.{fmt}"
-            if Location(spark, path).exists():
-                return path, fmt
-        raise FileNotFoundError(f"{data_dir} has no {self.name} table ({', '.join(FORMATS)})")
+        found = [fmt for fmt in FORMATS if Location(spark, self.path_in(data_dir, fmt)).exists()]
+        if not found:
+            raise FileNotFoundError(f"{data_dir} has no {self.name} table ({', '.join(FORMATS)})")
+        if len(found) > 1:
+            raise ValueError(f"{data_dir} has {self.name} more than once: as {' and '.join(found)}")
+        return self.path_in(data_dir, found[0]), found[0]
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the table."""

@@ -12,6 +12,7 @@ from cartlens.operators.profiling import numeric_summary, report_lines, report_l
 from cartlens.operators.sampling import tally
 from cartlens.schemas import RAW_COLUMNS
 from cartlens.sources.formats import CSV, PARQUET, write_folder, write_report
+from cartlens.sources.tables import EVENT_HISTORY
 from cartlens.workspace import pin, run_together
 
 
@@ -49,18 +50,18 @@ def _report(counts: DataFrame, prepared: DataFrame) -> DataFrame:
 
 def store_prepared(
     raw: DataFrame,
-    path: str,
+    data_dir: str,
     report_path: str,
     fmt: str = PARQUET,
     view_fraction: float = cleaning.VIEW_FRACTION,
     seed: int = DEFAULT_SEED,
 ) -> Prepared:
-    """Replace the hand-off table at ``path`` and report on each step.
+    """Replace the ``event_history`` table of ``data_dir`` and report on each step.
 
     The report has the rows left after each step, the nulls of each raw column, the event types
     before and after thinning, and a summary of the stored prices.
     """
-    kept = cleaning.is_kept(view_fraction, seed)
+    kept, path = cleaning.is_kept(view_fraction, seed), EVENT_HISTORY.path_in(data_dir, fmt)
     events, counts = run_together(
         raw.sparkSession,
         lambda: write_folder(cleaning.prepare(raw, kept), path, fmt),

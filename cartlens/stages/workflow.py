@@ -1,8 +1,8 @@
 """The whole analysis, from raw log to results folder, as one job that can be restarted.
 
-The output folder gets ``prepared`` (the hand-off table), ``models`` and ``results`` (one CSV
-table per report or chart). Every run writes the same set of tables, empty ones included, so a
-finished run has replaced all results of the one before.
+The output folder gets ``prepared`` (a data folder with the hand-off table), ``models`` and
+``results`` (one CSV table per report or chart). Every run writes the same set of tables, empty
+ones included, so a finished run has replaced all results of the one before.
 """
 
 import logging
@@ -27,9 +27,8 @@ from cartlens.workspace import run_concurrently, run_together
 logger = logging.getLogger(__name__)
 
 PREPARE = "prepare"
-# These read only the prepared table, so they run side by side.
-LATER_STAGES = ("models", "rules", "charts")
-STAGES = (PREPARE, *LATER_STAGES)
+# The later stages read only the prepared table, so they run side by side.
+STAGES = (PREPARE, "models", "rules", "charts")
 
 _ITEMSET_EXPORT = "items_str string, freq long, support double, itemset_size int"
 
@@ -47,6 +46,15 @@ class Settings:
     product_mining: MiningSpec = PRODUCT_MINING
     category_mining: MiningSpec = CATEGORY_MINING
 
+    def of_stage(self, name: str) -> tuple:
+        """The settings that a stage's output depends on. Those of preparation concern all."""
+        own = {
+            "models": (self.train_share, self.penalty),
+            "rules": (self.product_mining, self.category_mining),
+        }
+        shared = self.input_format, self.prepared_format, self.view_fraction, self.seed
+        return *shared, *own.get(name, ())
+
 
 class Workflow:
     """The stages for one input location and one output folder."""
@@ -57,16 +65,16 @@ class Workflow:
         self._spark = spark
         self._input_path = input_path
         self._output_dir = output_dir
+        self._prepared_dir = f"{output_dir}/prepared"
         self._results_dir = f"{output_dir}/results"
         self._settings = settings
         self._ledger = Ledger(spark, f"{output_dir}/_ledger")
-        self._version = f"{listing_fingerprint(spark, input_path)} {settings}"
+        self._input_version = listing_fingerprint(spark, input_path)
 
     def unfinished(self) -> list[str]:
         """The stages that have not been completed for these input files and settings."""
-        if not self._ledger.is_finished(PREPARE, self._version):
-            return list(STAGES)
-        return [name for name in LATER_STAGES if not self._ledger.is_finished(name, self._version)]
+        stale = [name for name in STAGES if not self._ledger.is_finished(name, self._version(name))]
+        return list(STAGES) if PREPARE in stale else stale
 
     def run(self) -> list[str]:
         """Run the unfinished stages and return their names.
@@ -89,6 +97,9 @@ class Workflow:
         path = f"{self._results_dir}/product_itemsets"
         return read_folder(self._spark, path, _ITEMSET_EXPORT, CSV)
 
+    def _version(self, name: str) -> str:
+        return f"{self._input_version} {self._settings.of_stage(name)}"
+
     def _run_stage(self, name: str) -> None:
         stages = {
             PREPARE: self._prepare,
@@ -98,18 +109,19 @@ class Workflow:
         }
         logger.info("stage %s started", name)
         stages[name]()
-        self._ledger.mark_finished(name, self._version)
+        self._ledger.mark_finished(name, self._version(name))
         logger.info("stage %s finished", name)
 
     def _prepared(self) -> DataFrame:
-        path = f"{self._output_dir}/prepared"
-        return EVENT_HISTORY.read_path(self._spark, path, self._settings.prepared_format)
+        fmt = self._settings.prepared_format
+        path = EVENT_HISTORY.path_in(self._prepared_dir, fmt)
+        return EVENT_HISTORY.read_path(self._spark, path, fmt)
 
     def _prepare(self) -> None:
         settings = self._settings
         store_prepared(
             EVENT_LOG.read_path(self._spark, self._input_path, settings.input_format),
-            f"{self._output_dir}/prepared",
+            self._prepared_dir,
             f"{self._results_dir}/preparation_report",
             settings.prepared_format,
             settings.view_fraction,

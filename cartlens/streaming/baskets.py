@@ -11,7 +11,7 @@ from cartlens.operators.baskets import (
     baskets_within,
     build_baskets,
 )
-from cartlens.operators.cleaning import is_complete, typed_columns
+from cartlens.operators.cleaning import is_complete, typed_events
 from cartlens.operators.itemsets import PRODUCT_MINING, MiningSpec
 from cartlens.operators.rules import derive_rules
 from cartlens.sources.batch_tables import AppendTable, UpsertTable
@@ -33,7 +33,7 @@ def keep_session_baskets(
     raw: DataFrame, target: StreamTarget, spec: BasketSpec = BasketSpec()
 ) -> LiveTable:
     """Keep each session's basket, made from complete raw events, in ``session_baskets``."""
-    entries = basket_entries(raw.where(is_complete()).select(*typed_columns()), spec)
+    entries = basket_entries(typed_events(raw.where(is_complete())), spec)
     baskets = build_baskets(entries, spec.min_size)
     return upsert_groups(baskets, ["user_session"], target, "session_baskets")
 

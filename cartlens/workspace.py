@@ -1,5 +1,6 @@
 """Intermediate results that outlive the loss of an executor, and concurrent Spark actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -9,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 6
 
@@ -32,11 +35,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_shared_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/cartlens/{purpose}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
     """Where a job stores its tables: ``output_dir``, or else a new shared folder."""
-    if output_dir:
-        return output_dir.rstrip("/")
-    return f"{shared_folder(spark)}/cartlens/{job}-{uuid.uuid4().hex}"
+    folder = output_dir.rstrip("/") if output_dir else new_shared_path(spark, job)
+    logger.info("%s stores its tables in %s", job, folder)
+    return folder
 
 
 def pin(rows: DataFrame) -> DataFrame:

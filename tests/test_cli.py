@@ -50,3 +50,6 @@ def test_workflow_goes_from_csv_to_results(spark, tmp_path, capsys):
     assert cleaning["rows", "prepared"] == cleaning["rows", "complete"]
     training = read_figures(spark, tmp_path / "out/results/regression_report")
     assert training["rows", "train"] == pytest.approx(training["rows", "test"], rel=0.15)
+
+    main(["sql", str(tmp_path / "out/prepared"), "select count(*) from event_history"])
+    assert f"{cleaning['rows', 'prepared']:.0f}|" in capsys.readouterr().out

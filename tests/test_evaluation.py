@@ -25,9 +25,10 @@ def scores(spark):
 
 def test_measures_equal_those_of_mllib(scores):
     doubles = scores.select(*[scores[name].cast("double") for name in scores.columns])
+    doubles = doubles.withColumnRenamed("probability", "rawPrediction")
     names = ("accuracy", "weightedPrecision", "weightedRecall", "f1")
     evaluators = [MulticlassClassificationEvaluator(metricName=name) for name in names]
-    evaluators.append(BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0))
+    evaluators.append(BinaryClassificationEvaluator(numBins=0))
     expected = [evaluator.evaluate(doubles) for evaluator in evaluators]
     assert_rows(evaluation.classification_quality(scores), [(500, *expected)])
 

@@ -11,6 +11,7 @@ from cartlens.operators import co_purchase
 from cartlens.operators.baskets import BasketSpec, Support, basket_entries, mining_baskets
 from cartlens.operators.chains import frequent_sets
 from cartlens.operators.itemsets import MiningSpec, mine_itemsets
+from cartlens.operators.sampling import tally
 from cartlens.plans import mining, recommendations_sql, streams_sql
 from cartlens.sources.literals import literal_rows
 from cartlens.sources.tables import EVENT_HISTORY
@@ -84,7 +85,7 @@ def test_a_session_with_the_whole_catalog_is_not_gathered(spark):
 
 def test_chains_of_sorted_items_are_the_frequent_itemsets(spark, small_dir):
     events = EVENT_HISTORY.read(spark, small_dir)
-    baskets = mining_baskets(basket_entries(events, BasketSpec()), 2, Support(0.01))
+    baskets = tally(mining_baskets(basket_entries(events, BasketSpec()), 2, Support(0.01)))
     assert_rows(frequent_sets(baskets, Support(0.01)), rows_of(mine_itemsets(events).itemsets))
 
 

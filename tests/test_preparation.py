@@ -24,7 +24,8 @@ def test_only_views_are_thinned(spark, any_dir):
 def test_report_accounts_for_each_step(spark, medium_dir, tmp_path):
     report = preparation.preparation_report(spark, medium_dir, str(tmp_path))
     raw = pd.read_parquet(f"{medium_dir}/event_log.parquet")
-    complete, kept = raw.drop_duplicates().dropna(), pd.read_parquet(tmp_path / "prepared")
+    complete = raw.drop_duplicates().dropna()
+    kept = pd.read_parquet(tmp_path / "prepared/event_history.parquet")
     sections = {
         "rows": {
             "raw": len(raw),

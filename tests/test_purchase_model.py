@@ -112,7 +112,7 @@ def test_trees_find_what_a_linear_model_cannot(spark, tmp_path):
 
 def test_model_charts_agree_with_the_metrics(spark, awkward_dir, tmp_path):
     listed = modelling.model_report_and_charts(spark, awkward_dir, str(tmp_path)).collect()
-    metrics = {row.metric: row.value for row in listed}
+    metrics = {row.item: row.y for row in listed if "metric" in row.chart}
     assert set(metrics) == {"RMSE", "MAE", "R2", "Accuracy", "Precision", "Recall", "F1", "AUC-ROC"}
 
     def chart(name):
@@ -124,3 +124,10 @@ def test_model_charts_agree_with_the_metrics(spark, awkward_dir, tmp_path):
     tested = read_figures(spark, tmp_path / "results/regression_report")["rows", "test"]
     assert sum(int(line["n"]) for line in chart("residual_histogram")) == tested
     assert len(chart("actual_vs_predicted")) == pytest.approx(0.3 * tested, rel=0.25)
+
+    for name in ("actual_vs_predicted", "residual_histogram", "confusion_matrix"):
+        assert sum(row.chart == name for row in listed) == len(chart(name))
+    assert sorted(row[-2:] for row in listed if row.chart == "roc_curve") == list(zip(fpr, tpr))
+    cells = {row.item: row.y for row in listed if row.chart == "confusion_matrix"}
+    right = cells["cart as cart"] + cells["purchase as purchase"]
+    assert right / sum(cells.values()) == pytest.approx(metrics["Accuracy"])

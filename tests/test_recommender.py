@@ -59,6 +59,16 @@ def test_held_out_purchases_are_recommended(spark, tmp_path):
     assert len(offers & set(held_out.items())) > 0.8 * len(held_out)
 
 
+def test_a_shopper_without_usable_events_is_offered_what_most_like(spark, tmp_path):
+    history = [event(user_id=str(user), product_id="liked") for user in range(30)]
+    history += [event(user_id=str(user), product_id=f"rare-{user}") for user in range(12)]
+    history += [event(user_id="new", event_type="remove_from_cart")]
+    data_dir = write_tables(tmp_path, event_history=history)
+    offers = recommendations.recommend_products_for_users(spark, data_dir).where("user_id = 'new'")
+    products = [row.product_id for row in sorted(offers.collect())]
+    assert len(products) == 10 and products[0] == "liked"
+
+
 def test_factors_beat_best_sellers_on_the_new_month(spark, tmp_path):
     rng = random.Random(12)
     history, batch, owned = [event(user_id=None)], [event(user_id="stranger")], {}

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from cartlens.plans import ingestion, preparation_sql, streams
 from cartlens.plans.common_sql import FEED_RECORDS
+from cartlens.sources.batch_tables import read_table
 from cartlens.sources.files import Location
+from cartlens.sources.tables import FEED_LINES
 from cartlens.stages.workflow import STAGES, Settings, Workflow
+from cartlens.streaming.arrivals import table_stream
+from cartlens.streaming.events import keep_feed_audit
+from cartlens.streaming.runner import StreamTarget
 from tests.helpers import assert_matches_sql, assert_rows, read_csv, rows_of, stored_files
 from tests.shop_data import (
     add_file,
@@ -106,6 +111,24 @@ def test_a_late_purchase_takes_its_carts_off_the_list(spark, tmp_path):
     assert after(("view", 900_000), ("purchase", 3_700)) == [time_text(99), time_text(3_701)]
 
 
+def test_a_running_stream_keeps_its_table_current_for_other_readers(spark, tmp_path):
+    data_dir, output = add_file(tmp_path / "data", "feed_lines", []), str(tmp_path / "out")
+    lines = table_stream(spark, FEED_LINES, data_dir, output)
+    live = keep_feed_audit(lines, StreamTarget(output, interval="100 milliseconds"))
+    try:
+        for arrived, line in enumerate(delivery("open.csv", 1, ["x"]), start=1):
+            staged = add_file(tmp_path / f"staged-{arrived}", "feed_lines", [line])
+            # A file has to appear whole, or the stream may see it while it is being written.
+            target = Path(data_dir, f"feed_lines.parquet/part-{arrived}.parquet")
+            target.hardlink_to(Path(staged, "feed_lines.parquet/part-0.parquet"))
+            # The first wait can end on a look at the folder that began before the file came.
+            for _ in range(2):
+                live.query.processAllAvailable()
+            assert read_table(spark, f"{output}/feed_audit").first().line_count == arrived
+    finally:
+        live.query.stop()
+
+
 def test_lines_added_to_a_finished_day_are_loaded(spark, tmp_path):
     lines, job = awkward_tables()["feed_lines"], ingestion.load_feed_incrementally
     data_dir, output = add_file(tmp_path / "data", "feed_lines", lines), tmp_path / "out"
@@ -198,6 +221,7 @@ def test_workflow_resumes_and_replaces_earlier_results(spark, awkward_dir, tmp_p
     tables = sorted((output / "results").glob("[!_]*"))
     assert all(read_csv(spark, table) for table in tables)
     assert workflow(seed=1).unfinished() == list(STAGES)
+    assert workflow(penalty=5.0).unfinished() == ["models"]
 
     earlier = stored_files(output / "results")
     shutil.copy(Path(write_tables(tmp_path / "none")) / "event_log.parquet", log)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartlens import workspace
 from cartlens.schemas import PREPARED_COLUMNS
-from cartlens.sources.batch_tables import AppendTable, UpsertTable
+from cartlens.sources.batch_tables import AppendTable, UpsertTable, read_table
 from cartlens.sources.event_table import EventTable
 from cartlens.sources.files import Location, scratch_folder
 from cartlens.sources.formats import FORMATS, write_folder
@@ -99,6 +99,7 @@ def test_unfinished_batches_are_invisible_and_finished_ones_fixed(spark, tmp_pat
     for key in ("b", "again"):
         table.append(1, literal_rows(spark, [(key, 2)], COUNTS))
     assert_rows(table.read(), [("a", 1), ("b", 2)])
+    assert_rows(read_table(spark, str(tmp_path)), rows_of(table.read()))
 
 
 def test_upserts_write_changes_and_compact(spark, tmp_path):
@@ -112,6 +113,7 @@ def test_upserts_write_changes_and_compact(spark, tmp_path):
     assert_rows(table.read(), [("a", 4), ("b", 1), ("c", 1), (None, 2)])
     assert_rows(table.read_batch(4), [("a", 4)])
     assert table.live_batches() == [3, 4]
+    assert_rows(read_table(spark, str(tmp_path)), rows_of(table.read()))
 
 
 def test_a_replayed_insert_returns_the_same_new_events(spark, tmp_path):
