@@ -60,9 +60,17 @@ def _numbered(interactions: DataFrame, key: str, number: str) -> DataFrame:
 
 
 def learn_factors(
-    interactions: DataFrame, rank: int = 16, iterations: int = 8, seed: int = DEFAULT_SEED
+    interactions: DataFrame,
+    rank: int = 16,
+    emphasis: float = 4.0,
+    penalty: float = 1.5,
+    iterations: int = 8,
+    seed: int = DEFAULT_SEED,
 ) -> Factors:
-    """Factorise pinned ``interactions_of`` some events."""
+    """Factorise pinned ``interactions_of`` some events.
+
+    ``emphasis`` is the weight that a unit of interest adds to a pair of shopper and product.
+    """
     count = interactions.count()
     if not count:
         none = interactions.withColumn("features", F.array().cast("array<float>"))
@@ -77,8 +85,8 @@ def learn_factors(
     model = ALS(
         ratingCol="interest",
         implicitPrefs=True,
-        alpha=4.0,
-        regParam=0.1,
+        alpha=emphasis,
+        regParam=penalty,
         rank=rank,
         maxIter=iterations,
         numUserBlocks=blocks,

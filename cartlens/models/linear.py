@@ -99,20 +99,27 @@ class LinearModel(FeatureTable):
 
     SCHEMA = "feature string, value string, deviation double, weights array<double>"
 
+    def number_weights(self, output: int = 0) -> dict[str, float]:
+        """The weight of each input that is a number."""
+        numbers = [row for row in self._number_rows if row.feature != INTERCEPT]
+        return {row.feature: row.weights[output] for row in numbers}
+
+    def margin_parts(self, output: int = 0) -> dict[str, Column]:
+        """What each input adds to one margin, for rows that have been through ``score``."""
+        parts = {name: F.zeroifnull(F.get(f"{name}_weights", output)) for name in INDICATORS}
+        weights = self.number_weights(output)
+        return parts | {name: F.col(name) * weight for name, weight in weights.items()}
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margins``, one per output, and ``unseen`` for a new brand or category.
 
         ``brand_weights`` and ``category_weights`` hold what those two add to the margins.
         """
-        weights = {row.feature: row.weights for row in self._number_rows}
-        margins = []
-        for output, intercept in enumerate(weights.pop(INTERCEPT)):
-            margin = F.lit(intercept)
-            for name in INDICATORS:
-                margin += F.zeroifnull(F.get(f"{name}_weights", output))
-            for name, of_number in weights.items():
-                margin += F.col(name) * of_number[output]
-            margins.append(margin)
+        (intercepts,) = [row.weights for row in self._number_rows if row.feature == INTERCEPT]
+        margins = [
+            sum(self.margin_parts(output).values(), F.lit(intercept))
+            for output, intercept in enumerate(intercepts)
+        ]
         unseen = F.greatest(*[F.isnull(f"{name}_weights") for name in INDICATORS])
         return self._look_up(rows, "weights").withColumns(
             {"margins": F.array(*margins), "unseen": unseen}

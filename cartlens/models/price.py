@@ -1,19 +1,23 @@
 """The price model: ridge regression of price on brand, category, hour, day and month."""
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.models.examples import INDICATORS, PENALTY, PRICE_NUMBERS, usable_events
 from cartlens.models.linear import LinearModel
-from cartlens.models.ridge import fit_ridge
-from cartlens.operators.joins import union_all
+from cartlens.models.ridge import cell_moments, cell_rows, fit_ridge, held_out_errors
 from cartlens.operators.sampling import as_tallies, tally
+from cartlens.sources.literals import literal_rows
 from cartlens.workspace import pin, run_concurrently
 
 PRICE_COLUMNS = (*INDICATORS, *PRICE_NUMBERS, "price")
 
+_FOLD_ERRORS = "penalty double, fold int, train_rows long, test_rows long, rmse double"
+
 
 def price_examples(events: DataFrame) -> DataFrame:
     """The usable events, tallied by the model's inputs and the price."""
@@ -35,30 +39,26 @@ def predict_price(model: LinearModel, rows: DataFrame) -> DataFrame:
 def cross_validate(events: DataFrame, penalties: Sequence[float], folds: int) -> DataFrame:
     """``penalty, fold, train_rows, test_rows, rmse``, with whole months held out together.
 
-    A month's fold is its number modulo ``folds``. One fit per fold serves all penalties.
+    A month's fold is its number modulo ``folds``. The events are read once: all fits and all
+    errors follow from the moments of each fold's brands and categories.
     """
-    examples = pin(price_examples(events).withColumn("fold", F.pmod("month", F.lit(folds))))
-    rows = dict(examples.groupBy("fold").agg(F.sum("copies")).collect())
-
-    def test_fold(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        train_rows = sum(rows.values()) - rows.get(fold, 0)
-        model = fit_price_model(examples.where(~held_out), penalties)
-        squared_error = F.col("copies") * (F.col("price") - F.col("prediction")) ** 2
-        return (
-            model.score(examples.where(held_out))
-            .select("price", "copies", F.posexplode("margins").alias("output", "prediction"))
-            .groupBy(F.get(F.lit([float(p) for p in penalties]), "output").alias("penalty"))
-            .agg(
-                F.lit(fold).alias("fold"),
-                F.lit(train_rows).cast("long").alias("train_rows"),
-                F.sum("copies").alias("test_rows"),
-                F.sqrt(F.sum(squared_error) / F.sum("copies")).alias("rmse"),
-            )
-            .withColumn("rmse", F.when(F.col("train_rows") > 0, F.col("rmse")))
-        )
-
-    return union_all(run_concurrently(events.sparkSession, test_fold, range(folds)))
+    examples = as_tallies(usable_events(events)).withColumns(
+        {"label": F.col("price"), "fold": F.pmod("month", F.lit(folds))}
+    )
+    cells = pin(cell_moments(examples, PRICE_NUMBERS, ["fold"]))
+    rows = Counter(dict(cells.groupBy("fold").agg(F.sum(cell_rows())).collect()))
+
+    def test_fold(fold: int) -> list[tuple]:
+        held_out, train_rows = F.col("fold") == fold, rows.total() - rows[fold]
+        errors = [None] * len(penalties)
+        if train_rows:
+            training, known = examples.where(~held_out), cells.where(~held_out)
+            model = fit_ridge(training, PRICE_NUMBERS, penalties, known)
+            errors = held_out_errors(model, cells.where(held_out), PRICE_NUMBERS, len(penalties))
+        return [(p, fold, train_rows, rows[fold], rmse) for p, rmse in zip(penalties, errors)]
+
+    lines = run_concurrently(events.sparkSession, test_fold, sorted(rows))
+    return literal_rows(events.sparkSession, chain.from_iterable(lines), _FOLD_ERRORS)
 
 
 def best_penalty(errors: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ and numbers. Only that system leaves the cluster; brand sums and weights stay in
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.regression import LinearRegression
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlens.models.encoder import FeatureEncoder
+from cartlens.models.examples import INDICATORS
 from cartlens.models.linear import INTERCEPT, LinearModel
 from cartlens.sources.literals import literal_rows
 from cartlens.workspace import pin
@@ -40,15 +42,42 @@ def _sum_moments(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(*[merge[name.split("_")[0]](name).alias(name) for name in moments])
 
 
-def _cell_moments(examples: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Per brand and category, the ranges and summed products of 1, the numbers and the label."""
+def cell_moments(examples: DataFrame, numbers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per brand and category, the ranges and summed products of 1, the numbers and the label.
+
+    They are all that fitting and testing need to know of the tallied examples.
+    """
     values = [F.lit(1.0), *[F.col(name).cast("double") for name in (*numbers, "label")]]
     moments = {}
     for i, value in enumerate(values):
         moments |= {f"low_{i}": value, f"high_{i}": value}
         moments |= {_product(i, j): F.col("copies") * value * values[j] for j in range(i + 1)}
-    cells = examples.select("brand", "category", *[v.alias(name) for name, v in moments.items()])
-    return _sum_moments(cells, "brand", "category")
+    cell = (*by, *INDICATORS)
+    return _sum_moments(examples.select(*cell, *[v.alias(k) for k, v in moments.items()]), *cell)
+
+
+def cell_rows() -> Column:
+    """The number of examples behind a row of ``cell_moments``."""
+    return F.col(_product(0, 0)).cast("long")
+
+
+def held_out_errors(
+    model: LinearModel, cells: DataFrame, numbers: Sequence[str], outputs: int
+) -> list[float]:
+    """The root mean squared error of each output on the examples behind ``cell_moments``."""
+
+    def error(output: int) -> Column:
+        weights = model.number_weights(output)
+        # A miss is these factors times 1, the numbers and the label; its square sums by moments.
+        factors = [F.get("margins", output), *[weights[name] for name in numbers], -1.0]
+        squared = sum(
+            F.col(_product(i, j)) * (factors[i] * factors[j] * (1 if i == j else 2))
+            for i, j in combinations_with_replacement(range(len(factors)), 2)
+        )
+        return F.sqrt(F.abs(F.sum(squared)) / F.sum(cell_rows()))
+
+    at_zero = model.score(cells.withColumns(dict.fromkeys(numbers, F.lit(0))))
+    return list(at_zero.agg(*map(error, range(outputs))).first())
 
 
 @dataclass(frozen=True)
@@ -147,11 +176,15 @@ def fit_ridge(
     examples: DataFrame,
     numbers: Sequence[str],
     penalties: Sequence[float],
+    cells: DataFrame | None = None,
     max_direct_categories: int = MAX_DIRECT_CATEGORIES,
 ) -> LinearModel:
-    """Fit tallied examples to their ``label``. The model has one output for each penalty."""
+    """Fit tallied examples to their ``label``. The model has one output for each penalty.
+
+    A caller that has the examples' ``cell_moments`` pinned already passes them as ``cells``.
+    """
     spark = examples.sparkSession
-    cells = pin(_cell_moments(examples, numbers))
+    cells = pin(cell_moments(examples, numbers)) if cells is None else cells
     categories = sorted(_sum_moments(cells, "category").take(max_direct_categories + 1))
     if len(categories) > max_direct_categories:
         return _fit_iteratively(examples, numbers, penalties)

@@ -15,6 +15,7 @@ from cartlens.operators.rules import best_rules, rule_report
 from cartlens.operators.sampling import expand_copies, sample_tallies, tally
 from cartlens.workspace import pin
 
+# The bins of the price histogram, the bars of a top list and the bars of a rule chart.
 PRICE_BINS = 10
 BARS = 5
 RULE_BARS = 15

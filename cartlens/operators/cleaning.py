@@ -15,8 +15,10 @@ from cartlens.functions.parsing import (
     path_levels,
     path_product_name,
 )
+from cartlens.operators.joins import broadcast_if_small
 from cartlens.operators.sampling import count_copies, in_class_sample, tally
 from cartlens.schemas import EVENT_TYPES, PREPARED_COLUMNS, RAW_COLUMNS, VIEW
+from cartlens.workspace import pin
 
 # Views are most of the log and say the least, so later stages get a fifth of them.
 VIEW_FRACTION = 0.2
@@ -74,6 +76,34 @@ def prepare(raw: DataFrame, kept: Column | None = None) -> DataFrame:
     return typed_events(staying.select(*RAW_COLUMNS).distinct())
 
 
+def fill_from_product(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The events whose nulls in ``columns`` their product's other events can fill, filled.
+
+    A product's most frequent value is taken; ties go to the lowest. ``filled`` joins the names
+    of the columns that got one.
+    """
+    sightings = (
+        tally(raw.where(F.col("product_id").isNotNull()).select("product_id", *columns))
+        .unpivot(["product_id", "copies"], list(columns), "column", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("product_id", "column", "value")
+        .agg(count_copies().alias("events"))
+    )
+    rank = F.struct(-F.col("events"), "value")
+    usual = sightings.groupBy("product_id").agg(
+        *[F.min_by("value", F.when(F.col("column") == c, rank)).alias(f"_{c}") for c in columns]
+    )
+    found = [F.when(F.isnull(name) & F.isnotnull(f"_{name}"), name) for name in columns]
+    return (
+        raw.where(~is_complete(columns))
+        .join(broadcast_if_small(pin(usual)), "product_id")
+        .withColumn("filled", F.concat_ws(",", *found))
+        .where(F.col("filled") != "")
+        .withColumns({name: F.coalesce(name, f"_{name}") for name in columns})
+        .select(*raw.columns, "filled")
+    )
+
+
 def with_faults(raw: DataFrame) -> DataFrame:
     """Add ``reasons``: the event's faults joined with commas, or empty text if it has none."""
     time, price = F.col("event_time"), F.col("price")

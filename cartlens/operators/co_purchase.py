@@ -12,6 +12,9 @@ shares; all their other shared baskets are wider. Items of that basket that are
 baskets are therefore interchangeable as partners, and only the first few of each such class can
 win a place. The widest basket proposes no pairs at all, the second widest has one class, and so
 on. Nothing is cut off: a pair that is not proposed is beaten by enough pairs that are.
+
+Classes save less the more wide baskets an item is in. If hundreds of them overlap at random, the
+work approaches that of listing their pairs, though spread over shards of each basket.
 """
 
 from collections.abc import Sequence

@@ -16,10 +16,11 @@ from cartlens.functions.numbers import is_finite
 from cartlens.operators.distributions import histogram
 from cartlens.operators.joins import with_group_values
 from cartlens.operators.ordering import running_totals
-from cartlens.operators.sampling import as_tallies, count_copies
+from cartlens.operators.sampling import as_tallies, count_copies, mean_of_copies
 from cartlens.workspace import pin
 
 CLASSES = (0, 1)
+# The bins of the residual histogram, and the share of scores that the scatter chart shows.
 RESIDUAL_BINS = 60
 SCATTER_FRACTION = 0.3
 
@@ -34,10 +35,6 @@ def _with_residuals(scores: DataFrame) -> DataFrame:
     return scores.withColumn("residual", residual()).where(F.col("residual").isNotNull())
 
 
-def _mean(value: Column) -> Column:
-    return F.sum(F.col("copies") * value) / F.sum("copies")
-
-
 def _variance(value: Column) -> Column:
     """Aggregate: the population variance, from moments about the mean of the tallies' values.
 
@@ -51,7 +48,7 @@ def _variance(value: Column) -> Column:
 
 def regression_quality(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n, rmse, mae, r2`` from one aggregation. ``r2`` is null if the labels are all equal."""
-    mean_square = _mean(F.col("residual") * F.col("residual"))
+    mean_square = mean_of_copies(F.col("residual") * F.col("residual"))
     explained = 1 - F.try_divide(mean_square, _variance(F.col("label")))
     return (
         as_tallies(_with_residuals(scores))
@@ -59,7 +56,7 @@ def regression_quality(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(
             count_copies().alias("n"),
             F.sqrt(mean_square).alias("rmse"),
-            _mean(F.abs("residual")).alias("mae"),
+            mean_of_copies(F.abs("residual")).alias("mae"),
             F.when(F.min("label") < F.max("label"), explained).alias("r2"),
         )
     )
@@ -309,16 +306,16 @@ def cut_off_table(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def brier_score() -> Column:
     """Aggregate: the mean squared distance between probability and label."""
     miss = F.col("probability") - F.col("label")
-    return _mean(miss * miss)
+    return mean_of_copies(miss * miss)
 
 
-def log_loss() -> Column:
+def log_loss(margin: Column) -> Column:
     """Aggregate: the mean negative logarithm of the chance given to the true label.
 
     It is taken from the log-odds in ``margin``, which stay exact where a probability reaches 1.
     """
-    against = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
-    return _mean(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
+    against = F.when(F.col("label") == 1, -margin).otherwise(margin)
+    return mean_of_copies(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
 
 
 def calibration_bins(scores: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
@@ -329,8 +326,8 @@ def calibration_bins(scores: DataFrame, by: Sequence[str] = (), bins: int = 10)
         .groupBy(*by, number.alias("bin"))
         .agg(
             count_copies().alias("n"),
-            _mean(F.col("probability")).alias("mean_probability"),
-            _mean(F.col("label")).alias("purchase_rate"),
+            mean_of_copies(F.col("probability")).alias("mean_probability"),
+            mean_of_copies(F.col("label")).alias("purchase_rate"),
             brier_score().alias("brier"),
         )
     )

@@ -25,6 +25,7 @@ from cartlens.operators.ordering import number_rows, top_rows
 from cartlens.operators.sampling import tally
 from cartlens.workspace import pin
 
+# How exports and chart labels write a rule.
 ANTECEDENT_SEPARATOR = " + "
 RULE_ARROW = "  →  "
 REPORT_COLUMNS = ("antecedent_str", "consequent_str", "support", "confidence", "lift")

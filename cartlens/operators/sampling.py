@@ -46,6 +46,11 @@ def count_copies(condition: Column | None = None) -> Column:
     return F.zeroifnull(F.sum(copies if condition is None else F.when(condition, copies)))
 
 
+def mean_of_copies(value: Column) -> Column:
+    """Aggregate: the mean of a non-null value over the rows that the tallies stand for."""
+    return F.sum(F.col("copies") * value) / F.sum("copies")
+
+
 def expand_copies(tallies: DataFrame, chunk: int = 100_000) -> DataFrame:
     """Undo ``tally``. A row with very many copies is expanded by many tasks, a chunk each."""
     copies = F.col("copies")

@@ -1,4 +1,4 @@
-"""Jobs that judge models by their logged scores."""
+"""Jobs that evaluate models by their logged scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -19,7 +19,14 @@ from cartlens.models.examples import (
 )
 from cartlens.models.linear import LinearModel
 from cartlens.operators import profiling
-from cartlens.operators.sampling import TRAIN_SHARE, expand_copies, split_tallies, tally
+from cartlens.operators.sampling import (
+    TRAIN_SHARE,
+    expand_copies,
+    held_out_side,
+    split_tallies,
+    tally,
+    training_side,
+)
 from cartlens.schemas import EVENT_TYPES
 from cartlens.sources.formats import write_folder, write_report
 from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY
@@ -114,7 +121,7 @@ def tune_price_penalty(
 ) -> DataFrame:
     """Compare penalties of the price model by cross-validation over months; store the best."""
     folder = output_folder(spark, "tune_price_penalty", output_dir)
-    errors = pin(price.cross_validate(EVENT_HISTORY.read(spark, data_dir), penalties, folds))
+    errors = price.cross_validate(EVENT_HISTORY.read(spark, data_dir), penalties, folds)
     write_report(price.best_penalty(errors), f"{folder}/best_penalty")
     return errors
 
@@ -144,6 +151,16 @@ def purchase_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase.fit_purchase_model(examples).scaled_weights().where(has_both)
 
 
+def purchase_input_importance(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Show how much worse the purchase model does on test rows without each of its six inputs."""
+    events = EVENT_HISTORY.read(spark, data_dir)
+    examples = TrainingSpec(seed=seed).split(purchase.purchase_examples(events))
+    model = purchase.fit_purchase_model(training_side(examples))
+    return purchase.input_importance(model, held_out_side(examples))
+
+
 def backtest_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the purchase model would have done in each quarter, trained on the past only."""
     return purchase.backtest_by_quarter(EVENT_HISTORY.read(spark, data_dir))

@@ -16,6 +16,8 @@ from cartlens.workspace import output_folder
 
 # The raw values that decide whether an event is in the portable sample.
 SAMPLE_KEY = ("event_time", "product_id", "user_id", "user_session")
+# The raw values that describe the product rather than the event.
+PRODUCT_ATTRIBUTES = ("category_id", "category_code", "brand")
 
 
 def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None, *options) -> Prepared:
@@ -79,6 +81,14 @@ def quarantine_bad_events(
     return separate_faulty(raw, f"{folder}/accepted", f"{folder}/quarantine")
 
 
+def recover_incomplete_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair events that preparation drops for lack of a brand or path, from the product's others.
+
+    Only the repaired events are returned. Adding them to the raw log wins them back.
+    """
+    return cleaning.fill_from_product(EVENT_LOG.read(spark, data_dir), PRODUCT_ATTRIBUTES)
+
+
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each distinct raw event once, with the number of times it came."""
     return tally(EVENT_LOG.read(spark, data_dir))

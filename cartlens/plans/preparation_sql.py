@@ -66,3 +66,24 @@ where event_type <> 'view'
                              user_session))[1:8])::bigint
       % 1000 < 200
 """
+
+_ATTRIBUTES = ("category_id", "category_code", "brand")
+_JOIN_USUAL_VALUES = " ".join(
+    f"""left join (select product_id, {name} as usual_{name} from event_log
+                   where {name} is not null group by product_id, {name}
+                   qualify row_number() over (partition by product_id
+                                              order by count(*) desc, {name}) = 1)
+        using (product_id)"""
+    for name in _ATTRIBUTES
+)
+_FILLED_VALUES = ", ".join(f"coalesce({name}, usual_{name}) as {name}" for name in _ATTRIBUTES)
+_FILLED_NAMES = ", ".join(
+    f"if({name} is null and usual_{name} is not null, '{name}', null)" for name in _ATTRIBUTES
+)
+
+RECOVERED_EVENTS = f"""
+select {RAW_FIELDS}, filled
+from (select * replace ({_FILLED_VALUES}), concat_ws(',', {_FILLED_NAMES}) as filled
+      from event_log {_JOIN_USUAL_VALUES})
+where filled <> ''
+"""

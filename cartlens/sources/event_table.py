@@ -14,14 +14,19 @@ from cartlens.sources.batch_tables import AppendTable
 UNKNOWN_MONTH = "unknown"
 
 
+def _day_of(clock: Column) -> Column:
+    # A number, because dates before 1583 change on their way from Python back into a plan.
+    return F.unix_date(F.to_date(clock)).alias("event_day")
+
+
 def _month_of(day: Column) -> Column:
-    month = F.substring(day.cast("string"), 1, len("yyyy-MM"))
+    month = F.substring(F.date_from_unix_date(day).cast("string"), 1, len("yyyy-MM"))
     return F.coalesce(month, F.lit(UNKNOWN_MONTH)).alias("event_month")
 
 
 def event_month() -> Column:
     """A raw event's month as ``yyyy-MM``, or 'unknown' if its time cannot be read."""
-    return _month_of(F.to_date(parse_clock(F.col("event_time"))))
+    return _month_of(_day_of(parse_clock(F.col("event_time"))))
 
 
 class EventTable:
@@ -40,7 +45,7 @@ class EventTable:
 
     def _indexed(self, events: DataFrame) -> DataFrame:
         key = content_key(RAW_COLUMNS).alias("event_key")
-        return with_clock(events).select(key, *self._columns, F.to_date("clock").alias("event_day"))
+        return with_clock(events).select(key, *self._columns, _day_of(F.col("clock")))
 
     def _stored_keys(self, offered: DataFrame) -> DataFrame:
         day = F.col("event_day")

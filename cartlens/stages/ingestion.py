@@ -1,7 +1,6 @@
 """Loading deliveries into stored tables. Every loader can be stopped and run again."""
 
 from collections.abc import Callable
-from datetime import datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +49,13 @@ def _load_new_days(
     """
     spark = lines.sparkSession
     ledger = Ledger(spark, f"{folder}/_ledger")
-    days = sorted(lines.groupBy(_load_date()).count().collect())
+    days = sorted(lines.groupBy(_load_date().cast("string")).count().collect())
     pending = {day: f"{n} lines" for day, n in days if not ledger.is_finished(day, f"{n} lines")}
     if not pending:
         return
 
     # A plain bound on the time lets the scan skip the files of the days that are finished.
-    recent = F.col("received_at") >= datetime.combine(min(pending), time(), timezone.utc)
+    recent = F.col("received_at") >= F.lit(f"{min(pending)}T00:00:00Z").cast("timestamp_ltz")
     rows = reduce(feed.parse_lines(lines.where(recent & _load_date().isin(list(pending)))))
     with scratch_folder(spark) as scratch:
         staged = write_folder(rows, f"{scratch}/days", partition_by=["load_date"])

@@ -12,6 +12,8 @@ from cartlens.sources.tables import Table
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_LEAST_ROWS_PER_TASK = 20_000
+
 
 def arriving_files(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int, fmt: str = PARQUET
@@ -22,11 +24,18 @@ def arriving_files(
     return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
 
 
+def _rows_per_file(rows: DataFrame) -> int:
+    """A size that gives every core a file in each batch, if there is enough to do."""
+    per_batch = rows.count() / BACKLOG_BATCHES
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(per_batch / max(1, min(cores, per_batch // _LEAST_ROWS_PER_TASK)))
+
+
 def _cut_into_files(rows: DataFrame, work_dir: str) -> str:
     folder = f"{work_dir}/backlog"
     ledger = Ledger(rows.sparkSession, f"{work_dir}/_ledger")
     if not ledger.is_finished("backlog", "copied"):
-        write_folder(rows, folder, rows_per_file=math.ceil(rows.count() / BACKLOG_BATCHES))
+        write_folder(rows, folder, rows_per_file=_rows_per_file(rows))
         ledger.mark_finished("backlog", "copied")
     return folder
 

@@ -1,6 +1,6 @@
 """Streams over raw events and deliveries. Every event counts, however late it arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import parse_price, period_number, utc_hour_start
@@ -64,7 +64,7 @@ def _open_carts(raw: DataFrame, wait_seconds: int) -> DataFrame:
     steps = raw.where(F.col("event_type").isin(CART, PURCHASE))
     periods_back = F.when(is_cart, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
 
-    def is_open(cart):
+    def is_open(cart: Column) -> Column:
         in_time = F.unix_seconds("next_purchase") - F.unix_seconds(cart) <= wait_seconds
         return ~F.coalesce((F.col("last_purchase") >= cart) | in_time, F.lit(False))
 
@@ -78,6 +78,7 @@ def _open_carts(raw: DataFrame, wait_seconds: int) -> DataFrame:
             F.max(F.when(~is_cart & (F.col("back") == 0), at)).alias("last_purchase"),
             F.min(F.when(F.col("back") == 1, at)).alias("next_purchase"),
         )
+        .where(F.size("carts") > 0)
         .select("user_session", "product_id", "period", F.filter("carts", is_open).alias("open"))
     )
 

@@ -1,5 +1,6 @@
 """Starting streams. A stream keeps its progress and its tables together in one folder."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams that start from several threads must not take these settings from each other.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -61,7 +65,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, target: StreamTarget) -> StreamingQuery:
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         return writer.trigger(**trigger).start(checkpointLocation=f"{target.folder}/progress")
 
 

@@ -25,6 +25,7 @@ STATEMENTS = {
     preparation.run_all_stages: preparation_sql.ITEMSETS_OF_RAW_LOG,
     preparation.handoff_round_trip: preparation_sql.HANDED_OFF_EVENTS,
     preparation.quarantine_bad_events: preparation_sql.FAULTY_EVENTS,
+    preparation.recover_incomplete_events: preparation_sql.RECOVERED_EVENTS,
     preparation.dedup_events: preparation_sql.EVENT_COPIES,
     preparation.cleaning_reconciliation: preparation_sql.CLEANING_STEPS,
     preparation.category_path_levels: preparation_sql.PATH_LEVELS,

@@ -11,6 +11,7 @@ ROWS_EVEN_SO = {
     "evaluate_recommender": 2,
     "preparation_report": 18,
     "price_model_weights": 1,
+    "purchase_input_importance": 6,
 }
 WITHOUT_STATEMENT = [name for name, job in all_jobs().items() if job not in STATEMENTS]
 

@@ -1,6 +1,7 @@
 """Jobs keep the physical plans that make them cheap on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -64,5 +65,5 @@ def test_a_batch_is_compared_with_the_stored_keys_of_its_own_days(spark, setting
     table.insert_missing(events)
     (scan,) = re.findall("FileScan.*", physical_plan(table.missing(events)))
     assert re.search(r"PartitionFilters: \[[^]]*2025-03", scan)
-    assert "EqualTo(event_day,2025-03-02)" in scan
-    assert "ReadSchema: struct<event_key:binary,event_day:date>" in scan
+    assert f"EqualTo(event_day,{(date(2025, 3, 2) - date(1970, 1, 1)).days})" in scan
+    assert "ReadSchema: struct<event_key:binary,event_day:int>" in scan

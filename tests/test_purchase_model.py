@@ -5,7 +5,11 @@ import random
 import numpy as np
 import pytest
 
+from cartlens.models.examples import TrainingSpec
+from cartlens.models.purchase import purchase_examples
+from cartlens.operators.sampling import expand_copies
 from cartlens.plans import modelling, streams
+from cartlens.sources.tables import EVENT_HISTORY
 from tests.exact_models import Logistic, area_under_curve, usable_rows
 from tests.helpers import read_csv, read_figures
 from tests.shop_data import event, write_tables
@@ -57,6 +61,24 @@ def test_weights_match_the_exact_model(spark, any_dir):
     assert found.scaled_weight.to_numpy() == pytest.approx(exact.weights[1] * deviations, abs=5e-4)
 
 
+def test_importance_is_the_loss_of_the_exact_model_with_an_input_averaged(spark, awkward_dir):
+    examples = TrainingSpec().split(purchase_examples(EVENT_HISTORY.read(spark, awkward_dir)))
+    rows = expand_copies(examples).toPandas()
+    exact, test = Logistic.fit(rows[rows.split == "train"]), rows[rows.split == "test"]
+
+    def loss_without(feature):
+        matrix = exact.design.matrix(test)
+        silenced = [name == feature for name, _ in exact.design.terms]
+        margins = np.where(silenced, matrix.mean(axis=0), matrix) @ exact.weights[1]
+        return np.logaddexp(0, np.where(test.label, -margins, margins)).mean()
+
+    found = modelling.purchase_input_importance(spark, awkward_dir).collect()
+    assert {row.feature for row in found} == {"brand", "category", "price", "hour", "day", "month"}
+    for feature, loss, increase in found:
+        assert loss == pytest.approx(loss_without(feature), abs=1e-5)
+        assert increase == pytest.approx(loss_without(feature) - loss_without(None), abs=1e-5)
+
+
 def test_backtest_trains_on_earlier_quarters_only(spark, any_dir):
     found = modelling.backtest_purchase_model(spark, any_dir).toPandas()
     rows = usable_rows(any_dir, "event_history", TWO_TYPES)

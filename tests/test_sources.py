@@ -126,6 +126,13 @@ def test_a_replayed_insert_returns_the_same_new_events(spark, tmp_path):
     assert_rows(table.read().select("brand"), [("acme",), (None,), ("",)])
 
 
+@pytest.mark.parametrize("day", ["0001-01-01", "1582-10-10", "9999-12-31", "never"])
+def test_repeats_are_found_on_any_day_of_the_calendar(spark, tmp_path, day):
+    events = frame(spark, "event_log", [raw_event(event_time=f"{day} 00:00:00")])
+    table = EventTable(str(tmp_path), events)
+    assert [table.insert_missing(events).count() for _ in range(2)] == [1, 0]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
