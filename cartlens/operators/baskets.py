@@ -50,14 +50,6 @@ class Support:
         return (freq >= self.count) & ratio_at_least(freq, baskets, self.share)
 
 
-@dataclass(frozen=True)
-class Census:
-    """How many entries there are, and how many different items among them."""
-
-    entries: int
-    items: int
-
-
 def selected_events(events: DataFrame, spec: BasketSpec) -> DataFrame:
     """The events of the type that the baskets are made from."""
     if spec.event_type is None:
@@ -143,28 +135,25 @@ def baskets_within(
     )
 
 
-def take_census(entries: DataFrame) -> Census:
-    """Count the entries and their different items in one scan."""
-    mentions = entries.groupBy("item").count()
-    return Census(*mentions.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
-
-
 def mining_baskets(
     entries: DataFrame,
     min_size: int,
     support: Support,
     by: Sequence[str] = (),
     collect: str = "item",
-    census: Census | None = None,
+    vocabulary: int | None = None,
 ) -> DataFrame:
     """One row per basket, with an ``items`` list of proven length that has its frequent items.
 
     If there are few different items, that bounds the lists and one shuffle builds them.
     Otherwise only items with enough entries to be frequent are listed; there are at most
     (entries per basket / support) of them. ``collect`` names the column to list for each item.
+    ``vocabulary`` is the number of different items, if the caller has counted them.
     """
+    if vocabulary is None:
+        vocabulary = entries.select("item").distinct().count()
     sessions = entries.groupBy(*by, "user_session")
-    if (census or take_census(entries)).items <= SMALL_VOCABULARY_ITEMS.of(entries):
+    if vocabulary <= SMALL_VOCABULARY_ITEMS.of(entries):
         baskets = sessions.agg(F.sort_array(F.collect_set(collect)).alias("items"))
         return baskets.where(F.size("items") >= min_size).drop("user_session")
 

@@ -27,8 +27,10 @@ def _step(item: Column, ties: Column) -> Column:
 def _extend(chains: DataFrame) -> DataFrame:
     """Lengthen each chain by each step of its ``rest``, keeping what lies after that step."""
     after = F.slice("rest", F.col("index") + F.col("step.ties") + 2, F.size("rest"))
-    return chains.select("*", F.posexplode("rest").alias("index", "step")).withColumns(
-        {"items": F.concat("items", F.array("step.item")), "rest": after}
+    return (
+        chains.select("*", F.posexplode("rest").alias("index", "step"))
+        .withColumns({"items": F.concat("items", F.array("step.item")), "rest": after})
+        .drop("index", "step")
     )
 
 
@@ -46,12 +48,13 @@ def _grow(tallies: DataFrame, support: Support, by: Sequence[str]) -> DataFrame:
         levels.append(frequent)
         if frequent.isEmpty():
             return union_all(levels).select(*by, "items", "freq", "baskets")
-        chains = pin(
-            longer.where(F.size("rest") > 0)
-            .join(broadcast_if_small(frequent), [*by, "items"], "left_semi")
-            .groupBy(*by, "baskets", "items", "rest")
-            .agg(F.sum("copies").alias("copies"))
+        chains = longer.where(F.size("rest") > 0).join(
+            broadcast_if_small(frequent), [*by, "items"], "left_semi"
         )
+        # Nearly every single item goes on, so their rests are cheaper to make again than to store.
+        if len(levels) > 1:
+            alike = chains.groupBy(*by, "baskets", "items", "rest")
+            chains = pin(alike.agg(F.sum("copies").alias("copies")))
 
 
 def frequent_sets(tallies: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:

@@ -9,16 +9,18 @@ question. Baskets are split at a width that keeps both sides short:
 
 That leaves pairs that meet in wide baskets only. Take the narrowest basket that such a pair
 shares; all their other shared baskets are wider. Items of that basket that are in the same wider
-baskets are therefore interchangeable as partners, and only the first few of each such class can
-win a place. The widest basket proposes no pairs at all, the second widest has one class, and so
-on. Nothing is cut off: a pair that is not proposed is beaten by enough pairs that are.
+baskets are therefore interchangeable as partners, and only the first few of each such class, its
+*leaders*, can win a place. The widest basket proposes no pairs at all, the second widest has one
+class, and so on. A basket's items meet its leaders in tiles of fixed size, as a matrix product,
+and only an item's best few leave the tile.
 
-Classes save less the more wide baskets an item is in. If hundreds of them overlap at random, the
-work approaches that of listing their pairs, though spread over shards of each basket.
+Nothing is cut off: a pair that is not proposed is beaten by enough pairs that are.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,20 +33,24 @@ from cartlens.workspace import pin
 MIN_BASKET_SIZE = 2
 # One shared basket is chance; the treatment of wide baskets relies on there being two.
 MIN_TOGETHER = 2
-NARROW_WIDTH = 32
+NARROW_WIDTH = 128
+TILE_SIDE = 2_048
 
-_ITEMS_PER_SHARD = 256
+# The width doubles until there are at most this many wide baskets for each unit of it.
+_WIDE_PER_WIDTH = 8
 _MAX_DOUBLINGS = 64
 
 
-def _count_and_split(sizes: DataFrame, narrow_width: int) -> tuple[int, int]:
-    """The number of baskets, and a width that at most that many baskets exceed."""
+def _count_and_split(sizes: DataFrame, narrow_width: int) -> tuple[int, int, int]:
+    """The number of baskets, the width to split them at and the number that exceed it."""
     band = F.ceil(F.log2("basket_size"))
     baskets_up_to = {2**power: count for power, count in sizes.groupBy(band).count().collect()}
     width = narrow_width
-    while sum(count for size, count in baskets_up_to.items() if size > width) > width:
+    while True:
+        wide = sum(count for size, count in baskets_up_to.items() if size > width)
+        if wide <= _WIDE_PER_WIDTH * width:
+            return sum(baskets_up_to.values()), width, wide
         width *= 2
-    return sum(baskets_up_to.values()), width
 
 
 def _narrow_pairs(baskets: DataFrame) -> DataFrame:
@@ -54,6 +60,31 @@ def _narrow_pairs(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _best_of_tiles(
+    seats: DataFrame, leaders: DataFrame, preference: Sequence[str], places: int
+) -> DataFrame:
+    """``item, leader`` unless ``places`` preferred leaders share as many baskets with the item."""
+
+    def choose(tile: tuple, items: pa.Table, rivals: pa.Table) -> pa.Table:
+        def memberships(rows: pa.Table) -> np.ndarray:
+            wider = rows["wider"].combine_chunks()
+            marks = np.zeros((len(rows), tile[0].as_py()), "float32")
+            marks[wider.value_parent_indices().to_numpy(), wider.flatten().to_numpy()] = 1
+            return marks
+
+        rivals = rivals.sort_by([(name, "ascending") for name in preference])
+        shared = (memberships(items) @ memberships(rivals).T).astype("int32")
+        # Each sweep takes the leaders that share more than all untaken ones preferred to them.
+        for _ in range(places):
+            shared[np.diff(np.maximum.accumulate(shared.clip(0), axis=1), prepend=0) > 0] = -1
+        item, leader = np.nonzero(shared < 0)
+        return pa.table({"item": items["item"].take(item), "leader": rivals["item"].take(leader)})
+
+    key = ("basket", "row", "column")
+    tiles = seats.groupBy(*key).cogroup(leaders.groupBy(*key))
+    return tiles.applyInArrow(choose, "item string, leader string")
+
+
 def _wide_candidates(
     items: DataFrame, wide: DataFrame, preference: Sequence[str], places: int
 ) -> DataFrame:
@@ -61,20 +92,29 @@ def _wide_candidates(
         items.select("*", F.posexplode("wide").alias("index", "basket"))
         .where(F.col("index") > 0)
         .select("item", "baskets", "basket", F.slice("wide", 1, F.col("index")).alias("wider"))
-        .join(wide.select("basket", "basket_size"), "basket")
-        .withColumn("shards", F.ceil(F.col("basket_size") / _ITEMS_PER_SHARD))
     )
-    # One more than the places, because an item may lead its own class.
-    leaders = top_per_group(seats, ["basket", "wider"], preference, places + 1).select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-        F.col("item").alias("leader"),
-        F.col("wider").alias("leader_wider"),
+    # One more than the places, because an item may be among its own best leaders.
+    leaders = pin(top_per_group(seats, ["basket", "wider"], preference, places + 1))
+    shapes = (
+        leaders.groupBy("basket")
+        .agg(F.ceil(F.count("*") / TILE_SIDE).alias("columns"))
+        .join(wide, "basket")
+        .select("basket", "columns", F.ceil(F.col("basket_size") / TILE_SIDE).alias("rows"))
     )
+    shapes = broadcast_if_small(pin(shapes))
+
+    def tiled(members: DataFrame, one: str, every: str) -> DataFrame:
+        return members.join(shapes, "basket").select(
+            # Both sides stem from the seats; without new aliases Spark cannot tell them apart.
+            *[F.col(name).alias(name) for name in seats.columns],
+            F.pmod(F.xxhash64("item"), F.col(f"{one}s")).alias(one),
+            F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
+        )
+
+    sides = tiled(seats, "row", "column"), tiled(leaders, "column", "row")
     return (
-        seats.withColumn("shard", F.pmod(F.xxhash64("item"), F.col("shards")))
-        .join(leaders, ["basket", "shard"])
-        .where((F.col("item") != F.col("leader")) & F.arrays_overlap("wider", "leader_wider"))
+        _best_of_tiles(*sides, preference, places + 1)
+        .where(F.col("item") != F.col("leader"))
         .select(
             F.least("item", "leader").alias("low"),
             F.greatest("item", "leader").alias("high"),
@@ -92,9 +132,9 @@ def _partner_candidates(
     their ``baskets`` and ``item``.
     """
     sizes = pin(basket_sizes(entries, MIN_BASKET_SIZE))
-    total, width = _count_and_split(sizes, narrow_width)
+    total, width, wide_count = _count_and_split(sizes, narrow_width)
     widest_first = [F.desc("basket_size"), "user_session"]
-    ranked = top_rows(sizes.where(F.col("basket_size") > width), widest_first, width)
+    ranked = top_rows(sizes.where(F.col("basket_size") > width), widest_first, wide_count)
     wide = broadcast_if_small(pin(ranked.withColumnRenamed("position", "basket")))
     of_narrow = entries.join(wide, "user_session", "left_anti")
     narrow = pin(build_baskets(of_narrow, MIN_BASKET_SIZE).drop("user_session"))
@@ -106,12 +146,13 @@ def _partner_candidates(
         .agg(F.count("*").alias("baskets"), F.sort_array(F.collect_list("basket")).alias("wide"))
     )
 
+    proposed = _narrow_pairs(narrow)
+    if wide_count >= MIN_TOGETHER:
+        proposed = proposed.unionByName(_wide_candidates(items, wide, preference, places))
     lookup = broadcast_if_small(items)
     shared_wide = F.size(F.array_intersect("low_wide", "high_wide"))
     pairs = (
-        _narrow_pairs(narrow)
-        .unionByName(_wide_candidates(items, wide, preference, places))
-        .groupBy("low", "high")
+        proposed.groupBy("low", "high")
         .agg(F.sum("narrow").alias("narrow"))
         .join(lookup.toDF("low", "low_baskets", "low_wide"), "low")
         .join(lookup.toDF("high", "high_baskets", "high_wide"), "high")

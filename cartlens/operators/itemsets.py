@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import least_count
-from cartlens.operators.baskets import (
-    BasketSpec,
-    Support,
-    basket_entries,
-    mining_baskets,
-    take_census,
-)
+from cartlens.operators.baskets import BasketSpec, Support, basket_entries, mining_baskets
 from cartlens.operators.chains import frequent_sets
 from cartlens.operators.joins import union_all
 from cartlens.operators.ordering import top_rows
@@ -65,9 +59,10 @@ def mine_itemsets(events: DataFrame, spec: MiningSpec = PRODUCT_MINING) -> Mined
     grown by aggregation over the distinct baskets instead.
     """
     support, entries = Support(spec.min_support), basket_entries(events, spec.basket)
-    census = take_census(entries)
-    baskets = mining_baskets(entries, spec.basket.min_size, support, census=census)
-    if census.entries > TREE_ITEMS.of(events):
+    mentions = entries.groupBy("item").count()
+    vocabulary, size = mentions.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    baskets = mining_baskets(entries, spec.basket.min_size, support, vocabulary=vocabulary)
+    if size > TREE_ITEMS.of(events):
         tallies = pin(tally(baskets))
         return Mined(frequent_sets(tallies, support), tallies.agg(count_copies()).first()[0])
 

@@ -51,7 +51,7 @@ class EventTable:
         day = F.col("event_day")
         touched = offered.select(day).distinct().select(day, _month_of(day)).collect()
         same_month = F.col("event_month").isin(sorted({row.event_month for row in touched}))
-        same_day = day.isNull() | day.isin([row.event_day for row in touched if row.event_day])
+        same_day = day.isNull() | day.isin(sorted({row.event_day for row in touched} - {None}))
         return self._table.read().where(same_month & same_day).select("event_key")
 
     def missing(self, events: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ def wide_dir(request, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("wide"), event_history=purchases(baskets))
 
 
-def test_partners_are_exact_with_wide_baskets(spark, wide_dir):
+def test_partners_are_exact_with_wide_baskets(spark, wide_dir, monkeypatch):
+    monkeypatch.setattr(co_purchase, "TILE_SIDE", 100)
     entries = basket_entries(EVENT_HISTORY.read(spark, wide_dir), BasketSpec("product_id"))
     partners = co_purchase.top_partners(entries, 10, narrow_width=2)
     assert_rows(partners, run_sql(recommendations_sql.BOUGHT_TOGETHER, wide_dir)[1])
@@ -122,6 +123,13 @@ def test_partners_are_exact_with_wide_baskets(spark, wide_dir):
     assert_rows(groups, run_sql(recommendations_sql.PRODUCT_FAMILIES, wide_dir)[1])
 
 
+def test_a_tile_may_lack_items_or_leaders(spark, monkeypatch):
+    monkeypatch.setattr(co_purchase, "TILE_SIDE", 1)
+    entries = basket_entries(frame(spark, "event_history", purchases(["abcde"] * 2)), BasketSpec())
+    partners = co_purchase.top_partners(entries, 1, narrow_width=2).select("item", "partner")
+    assert_rows(partners, [("a", "b"), *[(item, "a") for item in "bcde"]])
+
+
 def test_huge_overlapping_baskets_are_not_paired_up(spark):
     # All pairs of these three baskets would be fifteen thousand million rows.
     entries = spark.range(100_000).select(

@@ -126,7 +126,7 @@ def test_a_replayed_insert_returns_the_same_new_events(spark, tmp_path):
     assert_rows(table.read().select("brand"), [("acme",), (None,), ("",)])
 
 
-@pytest.mark.parametrize("day", ["0001-01-01", "1582-10-10", "9999-12-31", "never"])
+@pytest.mark.parametrize("day", ["0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31", "never"])
 def test_repeats_are_found_on_any_day_of_the_calendar(spark, tmp_path, day):
     events = frame(spark, "event_log", [raw_event(event_time=f"{day} 00:00:00")])
     table = EventTable(str(tmp_path), events)
