@@ -9,6 +9,7 @@ What is left of a basket after a chain is its ``rest``, a list of steps. A step
 its ``ties``, the number of following steps that share its place.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,27 +20,52 @@ from cartlens.operators.joins import broadcast_if_small, union_all, with_group_v
 from cartlens.operators.sampling import tally
 from cartlens.workspace import pin
 
+_PAIRS_PER_TASK = 5_000_000
+
 
 def _step(item: Column, ties: Column) -> Column:
     return F.struct(item.alias("item"), ties.cast("int").alias("ties"))
 
 
 def _extend(chains: DataFrame) -> DataFrame:
-    """Lengthen each chain by each step of its ``rest``, keeping what lies after that step."""
-    after = F.slice("rest", F.col("index") + F.col("step.ties") + 2, F.size("rest"))
-    return (
-        chains.select("*", F.posexplode("rest").alias("index", "step"))
-        .withColumns({"items": F.concat("items", F.array("step.item")), "rest": after})
-        .drop("index", "step")
+    """Lengthen each chain by each step of its ``rest``, keeping what lies after that step.
+
+    ``open`` tells whether anything does, so that a filter need not copy the rest to find out.
+    """
+    start = F.col("index") + F.col("step.ties") + 2
+    steps = chains.drop("index", "step").select("*", F.posexplode("rest").alias("index", "step"))
+    return steps.withColumn("open", start <= F.size("rest")).withColumns(
+        {
+            "items": F.concat("items", F.array("step.item")),
+            "rest": F.slice("rest", start, F.size("rest")),
+        }
     )
 
 
-def _grow(tallies: DataFrame, support: Support, by: Sequence[str]) -> DataFrame:
+def _first_steps(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The chains of one item, laid out so that tasks have about equally many pairs to count.
+
+    Spark sizes tasks by bytes, but a basket costs time by the square of its length. If that
+    matters, a long basket goes to several tasks, and a salt gives each its part of the steps.
+    """
     totals = pin(tallies.groupBy(*by).agg(F.sum("copies").alias("baskets")))
-    chains = with_group_values(tallies, totals, by).withColumn("items", F.slice("rest.item", 1, 0))
-    levels = []
+    starts = with_group_values(tallies, totals, by).withColumn("items", F.slice("rest.item", 1, 0))
+    work = F.size("rest") ** 2 / 2 / _PAIRS_PER_TASK
+    tasks = math.ceil(tallies.agg(F.sum(work)).first()[0] or 0)
+    if tasks <= 2 * tallies.rdd.getNumPartitions():
+        return _extend(starts)
+
+    salted = (
+        starts.withColumn("salts", F.floor(work) + 1)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        .repartition(tasks, "rest", "salt")
+    )
+    return _extend(pin(salted)).where(F.pmod("index", "salts") == F.col("salt"))
+
+
+def _grow(tallies: DataFrame, support: Support, by: Sequence[str]) -> DataFrame:
+    longer, levels = _first_steps(tallies, by), []
     while True:
-        longer = _extend(chains)
         frequent = pin(
             longer.groupBy(*by, "items", "baskets")
             .agg(F.sum("copies").alias("freq"))
@@ -48,13 +74,14 @@ def _grow(tallies: DataFrame, support: Support, by: Sequence[str]) -> DataFrame:
         levels.append(frequent)
         if frequent.isEmpty():
             return union_all(levels).select(*by, "items", "freq", "baskets")
-        chains = longer.where(F.size("rest") > 0).join(
+        chains = longer.where("open").join(
             broadcast_if_small(frequent), [*by, "items"], "left_semi"
         )
         # Nearly every single item goes on, so their rests are cheaper to make again than to store.
         if len(levels) > 1:
             alike = chains.groupBy(*by, "baskets", "items", "rest")
             chains = pin(alike.agg(F.sum("copies").alias("copies")))
+        longer = _extend(chains)
 
 
 def frequent_sets(tallies: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from cartlens.cli import all_jobs, main
 from tests.helpers import read_csv, read_figures
-from tests.shop_data import HEADER, awkward_tables, csv_line
+from tests.shop_data import HEADER, awkward_tables, csv_line, raw_event, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -36,6 +36,15 @@ def test_sql_sees_the_tables_that_are_there(spark, tmp_path, capsys):
     assert "ACME" in capsys.readouterr().out
 
 
+def test_a_kept_table_can_be_read_afterwards(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "data", event_log=[raw_event(brand="kept")])
+    main(["run", "upsert_product_catalog", data_dir, f"output_dir={tmp_path}"])
+    main(["read", str(tmp_path / "catalog")])
+    assert capsys.readouterr().out.count("kept") == 2
+    with pytest.raises(FileNotFoundError):
+        main(["read", data_dir])
+
+
 def test_workflow_goes_from_csv_to_results(spark, tmp_path, capsys):
     events, log = awkward_tables()["event_log"], tmp_path / "events.csv"
     log.write_text("\n".join([HEADER, *map(csv_line, events)]), encoding="utf-8")

@@ -83,7 +83,9 @@ def test_a_session_with_the_whole_catalog_is_not_gathered(spark):
     assert_rows(baskets, [(("a", "b"),)] * 201 + [((),)])
 
 
-def test_chains_of_sorted_items_are_the_frequent_itemsets(spark, small_dir):
+@pytest.mark.parametrize("pairs", [10**6, 8], ids=["whole baskets", "salted baskets"])
+def test_chains_of_sorted_items_are_the_frequent_itemsets(spark, small_dir, monkeypatch, pairs):
+    monkeypatch.setattr("cartlens.operators.chains._PAIRS_PER_TASK", pairs)
     events = EVENT_HISTORY.read(spark, small_dir)
     baskets = tally(mining_baskets(basket_entries(events, BasketSpec()), 2, Support(0.01)))
     assert_rows(frequent_sets(baskets, Support(0.01)), rows_of(mine_itemsets(events).itemsets))
