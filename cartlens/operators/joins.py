@@ -3,10 +3,22 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.session import BROADCAST_BYTES
+from cartlens.workspace import pin
+
+# A key is hot if more than one row in so many has it. There are fewer hot keys than this.
+HOT_KEY_RATIO = 10_000
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that none of the columns of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -23,6 +35,26 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, uses: Column | str) -> DataFrame:
+    """A left join with a pinned ``lookup`` of one row per ``key`` that never shuffles a hot key.
+
+    ``uses`` is in proportion to the number of ``rows`` that have a lookup row's key. If the lookup
+    is too large to broadcast, rows with a hot or null key still stay where they are and meet
+    their few lookup rows there. Only the evenly spread rest is shuffled, at the price of reading
+    ``rows`` twice.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    uses = F.col(uses) if isinstance(uses, str) else uses
+    hot = pin(lookup.where(uses > lookup.agg(F.sum(uses) / HOT_KEY_RATIO).scalar()))
+    mark = spare_name(rows, "hot_key")
+    marks = F.broadcast(hot.select(F.xxhash64(key).alias(mark)).distinct())
+    marked = rows.join(marks, F.xxhash64(key) == F.col(mark), "left")
+    stays = F.isnotnull(mark) | F.isnull(key)
+    staying = marked.where(stays).drop(mark).join(broadcast_if_small(hot), key, "left")
+    return staying.union(marked.where(~stays).drop(mark).join(lookup, key, "left"))
+
+
 def join_on_values(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cartlens.workspace import new_shared_path
 
+# Each piece is copied several times on its way to the JVM.
+_WRITE_BYTES = 1024 * 1024
+
 
 class Location:
     """A file or folder given as a path or URI (``file:``, ``hdfs:``, ``s3a:`` and so on)."""
@@ -44,14 +47,19 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str = "") -> None:
-        """Set the content of a small file, making its folders as needed."""
+    def write_bytes(self, content: bytes) -> None:
+        """Set the content of a file, making its folders as needed."""
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            for start in range(0, len(content), _WRITE_BYTES):
+                stream.write(content[start : start + _WRITE_BYTES])
         finally:
             stream.close()
 
+    def write_text(self, text: str = "") -> None:
+        """Set the content of a small file, making its folders as needed."""
+        self.write_bytes(text.encode())
+
 
 def claim(spark: SparkSession, path: str) -> None:
     """Reserve a free ``path`` for output, or confirm that an earlier run has reserved it.
