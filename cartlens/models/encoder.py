@@ -4,37 +4,20 @@ MLlib's indexer and one-hot encoder carry every brand inside the query plan. Her
 of a table and are attached by a join, so plans keep their size as the catalog grows.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.models.examples import INDICATORS
-from cartlens.models.linear import (
-    INTERCEPT,
-    MOMENTS,
-    FeatureTable,
-    LinearModel,
-    Measure,
-    measure_features,
-)
+from cartlens.models.linear import MOMENTS, FeatureTable, Measure, measure_features
 from cartlens.operators.ordering import running_totals
 from cartlens.operators.sampling import as_tallies
-from cartlens.sources.files import scratch_folder
 from cartlens.sources.literals import literal_rows
-from cartlens.sources.vectors import as_vector, sparse_record, stage_vectors
+from cartlens.sources.vectors import as_vector, sparse_record
 from cartlens.workspace import pin
 
-# MLlib's solvers send a dense vector of weights to every executor on each iteration.
-MAX_SOLVER_SLOTS = 10_000_000
-# An iteration spends so little time on a row that smaller tasks would mostly wait to be scheduled.
-ROWS_PER_SOLVER_TASK = 100_000
-
 _RANGE = {"low": Measure(lambda x: x, F.min), "high": Measure(lambda x: x, F.max)}
 
 
@@ -105,25 +88,3 @@ class FeatureEncoder(FeatureTable):
         Both parts are null for an unseen brand or category, which leaves no mark in the vector.
         """
         return self._encode(rows).withColumn("features", as_vector(F.col("features")))
-
-    @contextmanager
-    def solver_input(self, examples: DataFrame, rows: int) -> Iterator[DataFrame]:
-        """``label, copies, features`` of ``rows`` tallied examples, stored while a solver runs."""
-        if self.size > MAX_SOLVER_SLOTS:
-            raise ValueError(f"{self.size} features are more than the {MAX_SOLVER_SLOTS} allowed")
-        encoded = self._encode(examples).select("label", "copies", "features")
-        with scratch_folder(examples.sparkSession) as folder:
-            vectors = stage_vectors(encoded, "features", f"{folder}/vectors")
-            yield vectors.coalesce(math.ceil(rows / ROWS_PER_SOLVER_TASK))
-
-    def model_from(self, coefficients: np.ndarray, intercepts: Sequence[float]) -> LinearModel:
-        """The model with a solver's ``coefficients``: one row per output, one column per slot."""
-        spark = self.table.sparkSession
-        outputs = {f"output_{index}": row for index, row in enumerate(coefficients)}
-        by_slot = spark.createDataFrame(pa.table({"slot": np.arange(self.size), **outputs}))
-        weights = F.array(*[F.zeroifnull(F.try_divide(name, "deviation")) for name in outputs])
-        terms = self.table.join(by_slot, "slot").select(
-            "feature", "value", "deviation", weights.alias("weights")
-        )
-        intercept = literal_rows(spark, [(INTERCEPT, "", 1.0, intercepts)], LinearModel.SCHEMA)
-        return LinearModel(pin(terms.unionByName(intercept)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.models.examples import INDICATORS
-from cartlens.operators.joins import broadcast_if_small
+from cartlens.operators.joins import fits_broadcast, look_up
 from cartlens.sources.formats import read_folder, write_folder
 
 INTERCEPT = "intercept"
@@ -81,16 +81,21 @@ class FeatureTable:
         return sorted(self.table.where(~F.col("feature").isin(*INDICATORS)).collect())
 
     @cached_property
-    def _lookup(self) -> DataFrame:
-        return broadcast_if_small(self.table)
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.table)
 
     def _look_up(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``brand_<column>`` and ``category_<column>``, null for values never seen."""
+        # The variance of an indicator is all but its share of the rows.
+        share = (F.col("deviation") ** 2).alias("_share")
         for name in INDICATORS:
-            known = self._lookup.where(F.col("feature") == name).select(
-                F.col("value").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns]
-            )
-            rows = rows.join(known, name, "left")
+            wanted = [F.col(column).alias(f"{name}_{column}") for column in columns]
+            known = self.table.where(F.col("feature") == name).withColumnRenamed("value", name)
+            if self._is_small:
+                rows = rows.join(F.broadcast(known.select(name, *wanted)), name, "left")
+            else:
+                rows = look_up(rows, known.select(name, *wanted, share), name, "_share")
+                rows = rows.drop("_share")
         return rows
 
 

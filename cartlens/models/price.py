@@ -27,7 +27,7 @@ def price_examples(events: DataFrame) -> DataFrame:
 def fit_price_model(examples: DataFrame, penalties: Sequence[float] = (PENALTY,)) -> LinearModel:
     """Fit usable events or their tallies; the model has one output per penalty."""
     labelled = as_tallies(examples).withColumn("label", F.col("price"))
-    return fit_ridge(labelled, PRICE_NUMBERS, penalties)
+    return fit_ridge(pin(cell_moments(labelled, PRICE_NUMBERS)), PRICE_NUMBERS, penalties)
 
 
 def predict_price(model: LinearModel, rows: DataFrame) -> DataFrame:
@@ -52,8 +52,7 @@ def cross_validate(events: DataFrame, penalties: Sequence[float], folds: int) ->
         held_out, train_rows = F.col("fold") == fold, rows.total() - rows[fold]
         errors = [None] * len(penalties)
         if train_rows:
-            training, known = examples.where(~held_out), cells.where(~held_out)
-            model = fit_ridge(training, PRICE_NUMBERS, penalties, known)
+            model = fit_ridge(cells.where(~held_out), PRICE_NUMBERS, penalties)
             errors = held_out_errors(model, cells.where(held_out), PRICE_NUMBERS, len(penalties))
         return [(p, fold, train_rows, rows[fold], rmse) for p, rmse in zip(penalties, errors)]
 

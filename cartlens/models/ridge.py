@@ -6,59 +6,38 @@ The model minimises
 
 with population deviations, ``s`` being the label's. That is the objective of MLlib's
 ``LinearRegression``, whose exact solver stops at 4,096 features and whose iterative one needs
-dozens of passes at so light a penalty.
-
-An example has exactly one brand, so a brand's best weight follows from that brand's sums and the
-other weights alone. Putting this into the normal equations leaves a small system over categories
-and numbers. Only that system leaves the cluster; brand sums and weights stay in tables.
+dozens of passes at so light a penalty. See ``least_squares`` for how brands stay in tables.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-import numpy as np
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.models.encoder import FeatureEncoder
 from cartlens.models.examples import INDICATORS
+from cartlens.models.least_squares import (
+    Features,
+    Problem,
+    category_moments,
+    constant_weights,
+    example_moments,
+    improve_weights,
+    product,
+)
 from cartlens.models.linear import INTERCEPT, LinearModel
 from cartlens.sources.literals import literal_rows
-from cartlens.workspace import pin
-
-# With more categories than this the system is no longer small, and MLlib iterates instead.
-MAX_DIRECT_CATEGORIES = 512
-
-
-def _product(i: int, j: int) -> str:
-    return f"product_{min(i, j)}_{max(i, j)}"
-
-
-def _sum_moments(rows: DataFrame, *by: str) -> DataFrame:
-    merge = {"product": F.sum, "low": F.min, "high": F.max}
-    moments = [name for name in rows.columns if name.split("_")[0] in merge]
-    return rows.groupBy(*by).agg(*[merge[name.split("_")[0]](name).alias(name) for name in moments])
 
 
 def cell_moments(examples: DataFrame, numbers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per brand and category, the ranges and summed products of 1, the numbers and the label.
-
-    They are all that fitting and testing need to know of the tallied examples.
-    """
-    values = [F.lit(1.0), *[F.col(name).cast("double") for name in (*numbers, "label")]]
-    moments = {}
-    for i, value in enumerate(values):
-        moments |= {f"low_{i}": value, f"high_{i}": value}
-        moments |= {_product(i, j): F.col("copies") * value * values[j] for j in range(i + 1)}
-    cell = (*by, *INDICATORS)
-    return _sum_moments(examples.select(*cell, *[v.alias(k) for k, v in moments.items()]), *cell)
+    """The moments per brand and category: all that fitting and testing need of the examples."""
+    return example_moments(examples, numbers, (*by, *INDICATORS))
 
 
 def cell_rows() -> Column:
     """The number of examples behind a row of ``cell_moments``."""
-    return F.col(_product(0, 0)).cast("long")
+    return F.col(product(0, 0)).cast("long")
 
 
 def held_out_errors(
@@ -71,7 +50,7 @@ def held_out_errors(
         # A miss is these factors times 1, the numbers and the label; its square sums by moments.
         factors = [F.get("margins", output), *[weights[name] for name in numbers], -1.0]
         squared = sum(
-            F.col(_product(i, j)) * (factors[i] * factors[j] * (1 if i == j else 2))
+            F.col(product(i, j)) * (factors[i] * factors[j] * (1 if i == j else 2))
             for i, j in combinations_with_replacement(range(len(factors)), 2)
         )
         return F.sqrt(F.abs(F.sum(squared)) / F.sum(cell_rows()))
@@ -80,152 +59,17 @@ def held_out_errors(
     return list(at_zero.agg(*map(error, range(outputs))).first())
 
 
-@dataclass(frozen=True)
-class _SmallSystem:
-    """Normal equations without the brands. The order is categories, intercept, numbers, label."""
-
-    gram: np.ndarray
-    deviations: np.ndarray
-    intercept: int
-    lowest_label: float
-
-    @classmethod
-    def of(cls, categories: Sequence[Row], width: int) -> "_SmallSystem":
-        first = len(categories)
-        gram = np.zeros((first + width, first + width))
-        for index, sums in enumerate(categories):
-            block = np.array([[sums[_product(i, j)] for j in range(width)] for i in range(width)])
-            gram[first:, first:] += block
-            gram[index, first:] = gram[first:, index] = block[0]
-            gram[index, index] = block[0, 0]
-        lows = [min(sums[f"low_{i}"] for sums in categories) for i in range(width)]
-        highs = [max(sums[f"high_{i}"] for sums in categories) for i in range(width)]
-        varies = np.array([first > 1] * first + [low < high for low, high in zip(lows, highs)])
-        rows = gram[first, first]
-        variances = np.maximum(gram.diagonal() / rows - (gram[first] / rows) ** 2, 0)
-        return cls(gram, np.sqrt(variances) * varies, first, lows[-1])
-
-    @property
-    def rows(self) -> float:
-        return float(self.gram[self.intercept, self.intercept])
-
-    @property
-    def label_deviation(self) -> float:
-        return float(self.deviations[-1])
-
-    def brand_factor(self, penalty: float) -> Column:
-        """What a brand's summed residual is multiplied by to give its weight."""
-        if not self.label_deviation:
-            return F.lit(0.0)
-        rows = F.col("rows")
-        shrinkage = 1 + penalty / self.label_deviation * (1 - rows / self.rows)
-        return F.when(rows < self.rows, 1 / (rows * shrinkage)).otherwise(0.0)
-
-    def solve(self, explained_by_brands: np.ndarray, penalty: float) -> list[float]:
-        """The weights in the system's order, with -1 in the label's place."""
-        weights = np.zeros(len(self.gram))
-        weights[[self.intercept, -1]] = self.lowest_label, -1
-        if self.label_deviation:
-            ridge = np.diag(self.rows * penalty / self.label_deviation * self.deviations**2)
-            reduced = self.gram - explained_by_brands + ridge
-            free = np.append(np.flatnonzero(self.deviations[:-1]), self.intercept)
-            scale = self.gram.diagonal()[free] ** -0.5
-            balanced = reduced[np.ix_(free, free)] * np.outer(scale, scale)
-            weights[free] = np.linalg.lstsq(balanced, reduced[free, -1] * scale)[0] * scale
-        return weights.tolist()
-
-
-def _brand_sums(cells: DataFrame, categories: Sequence[str], width: int) -> DataFrame:
-    """Per brand, its ``rows`` and its non-zero ``sums`` at their places in the small system."""
-
-    def entry(place: Column, total: Column) -> Column:
-        return F.struct(place.cast("int").alias("place"), total.alias("total"))
-
-    place = F.array_position(F.lit(list(categories)), F.col("category")) - 1
-    of_categories = F.collect_list(entry(place, F.col(_product(0, 0))))
-    of_others = [entry(F.lit(len(categories) + i), F.sum(_product(0, i))) for i in range(width)]
-    return cells.groupBy("brand").agg(
-        F.sum(_product(0, 0)).alias("rows"),
-        F.concat(F.sort_array(of_categories), F.array(*of_others)).alias("sums"),
-    )
-
-
-def _explained_by_brands(brands: DataFrame, factors: Sequence[Column], size: int) -> np.ndarray:
-    """For each factor, the part of the small system that the brand weights take over."""
-    product = F.col("row.total") * F.col("column.total")
-    entries = (
-        brands.withColumn("row", F.explode("sums"))
-        .withColumn("column", F.explode("sums"))
-        .groupBy("row.place", "column.place")
-        .agg(*[F.sum(product * factor) for factor in factors])
-    )
-    explained = np.zeros((len(factors), size, size))
-    for row, column, *totals in entries.collect():
-        explained[:, row, column] = totals
-    return explained
-
-
-def _summed_residual(weights: list[float]) -> Column:
-    by_place = F.lit(weights)
-    return F.aggregate(
-        "sums", F.lit(0.0), lambda rest, entry: rest - entry["total"] * by_place[entry["place"]]
-    )
-
-
-def fit_ridge(
-    examples: DataFrame,
-    numbers: Sequence[str],
-    penalties: Sequence[float],
-    cells: DataFrame | None = None,
-    max_direct_categories: int = MAX_DIRECT_CATEGORIES,
-) -> LinearModel:
-    """Fit tallied examples to their ``label``. The model has one output for each penalty.
-
-    A caller that has the examples' ``cell_moments`` pinned already passes them as ``cells``.
-    """
-    spark = examples.sparkSession
-    cells = pin(cell_moments(examples, numbers)) if cells is None else cells
-    categories = sorted(_sum_moments(cells, "category").take(max_direct_categories + 1))
-    if len(categories) > max_direct_categories:
-        return _fit_iteratively(examples, numbers, penalties)
-    if not categories:
+def fit_ridge(cells: DataFrame, numbers: Sequence[str], penalties: Sequence[float]) -> LinearModel:
+    """Fit the examples behind pinned ``cell_moments``. The model has one output per penalty."""
+    features = Features.of(category_moments(cells), numbers)
+    if not features.rows:
         intercept = (INTERCEPT, "", 1.0, [0.0] * len(penalties))
-        return LinearModel(literal_rows(spark, [intercept], LinearModel.SCHEMA))
-
-    width = len(numbers) + 2
-    system = _SmallSystem.of(categories, width)
-    brands = _brand_sums(cells, [sums.category for sums in categories], width)
-    factors = [system.brand_factor(penalty) for penalty in penalties]
-    explained = _explained_by_brands(brands, factors, len(system.gram))
-    solutions = [system.solve(part, penalty) for part, penalty in zip(explained, penalties)]
-
-    share = F.col("rows") / system.rows
-    brand_weights = [_summed_residual(w) * factor for w, factor in zip(solutions, factors)]
-    brand_terms = brands.select(
-        F.lit("brand"), "brand", F.sqrt(share * (1 - share)), F.array(*brand_weights)
-    )
-    names = [("category", sums.category) for sums in categories]
-    names += [(name, "") for name in (INTERCEPT, *numbers)]
-    other_terms = [
-        (feature, value, 1.0 if feature == INTERCEPT else deviation, weights)
-        for (feature, value), deviation, *weights in zip(names, system.deviations, *solutions)
-    ]
-    return LinearModel(pin(literal_rows(spark, other_terms, LinearModel.SCHEMA).union(brand_terms)))
-
-
-def _fit_iteratively(
-    examples: DataFrame, numbers: Sequence[str], penalties: Sequence[float]
-) -> LinearModel:
-    copies = F.col("copies").cast("double")
-    tallies, rows, squared = examples.agg(F.count("*"), F.sum(copies), F.sum(copies**2)).first()
-    encoder = FeatureEncoder.fit(examples, numbers)
-    # The objective uses population deviations. The encoder uses sample deviations, and MLlib
-    # corrects the label's as if the copies were reliability weights.
-    correction = (rows - 1) / rows * (rows / (rows - squared / rows)) ** 0.5
-    solver = LinearRegression(
-        weightCol="copies", standardization=False, solver="l-bfgs", maxIter=500, tol=1e-10
-    )
-    with encoder.solver_input(examples, tallies) as vectors:
-        fits = [solver.fit(vectors, {solver.regParam: p * correction}) for p in penalties]
-    coefficients = np.array([fit.coefficients.toArray() for fit in fits])
-    return encoder.model_from(coefficients, [fit.intercept for fit in fits])
+        return LinearModel(literal_rows(cells.sparkSession, [intercept], LinearModel.SCHEMA))
+
+    cells = cells.withColumns({"rows": cell_rows(), "start_0": F.lit(0.0)})
+    if not features.label_variance:
+        constant = constant_weights(cells, "rows", features, [features.label_mean] * len(penalties))
+        return constant.as_model(features)
+    strength, start = features.rows / math.sqrt(features.label_variance), 0 * features.variances
+    problems = [Problem(0, penalty * strength, start) for penalty in penalties]
+    return improve_weights(cells, features, problems)[0].as_model(features)

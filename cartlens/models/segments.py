@@ -1,6 +1,5 @@
 """Behaviour segments of shoppers by k-means."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -9,20 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.hashing import DEFAULT_SEED
+from cartlens.models.convergence import report_no_convergence
 from cartlens.operators.sampling import tally
 from cartlens.workspace import pin
 
-_POINTS_PER_TASK = 250_000
+MAX_ITERATIONS = 200
+# The seeded start depends on how the points are dealt out, so that must not follow their number.
+PARTITIONS = 8
+
 _ATTEMPTS = 10
 
 
 def segment_by_counts(
-    rows: DataFrame, counts: Sequence[str], segments: int, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    counts: Sequence[str],
+    segments: int,
+    seed: int = DEFAULT_SEED,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Add a ``segment`` from k-means on ``ln(1 + count)``; 0 is the least active one.
 
     Most shoppers share their counts with many others, so k-means runs on the distinct points,
-    weighted. Their layout is fixed by their values, which makes reruns agree.
+    weighted. Their layout is fixed by their values, which makes reruns agree. A fit that is not
+    done after ``MAX_ITERATIONS`` gives a ``ConvergenceWarning``.
     """
     rows = pin(rows)
     points = pin(tally(rows.select(*counts)))
@@ -32,17 +40,21 @@ def segment_by_counts(
 
     features = array_to_vector(F.array(*[F.log1p(name) for name in counts]))
     laid_out = pin(
-        points.repartition(math.ceil(distinct / _POINTS_PER_TASK), *counts)
+        points.repartition(partitions, *counts)
         .sortWithinPartitions(*counts)
         .withColumn("features", features)
     )
     wanted = min(segments, distinct)
-    learner = KMeans(k=wanted, weightCol="copies", initSteps=3, maxIter=200, tol=1e-3)
+    learner = KMeans(k=wanted, weightCol="copies", initSteps=3, maxIter=MAX_ITERATIONS, tol=1e-3)
     # A centre can lose all its points on the way; another start cures that.
     for attempt in range(_ATTEMPTS):
         model = learner.setSeed(seed + attempt).fit(laid_out)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
+    else:
+        report_no_convergence("the search for a start that fills every segment", _ATTEMPTS)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        report_no_convergence("k-means", MAX_ITERATIONS)
 
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda index: centres[index].sum())

@@ -70,7 +70,7 @@ def purchase_model_charts(scores: DataFrame, results: DataFrame) -> dict[str, Da
     model, *metrics = results.columns
     return {
         "metric_bars": results.unpivot(model, metrics, "metric", "score").drop(model),
-        "roc_curve": evaluation.roc_points(scores),
+        "roc_curve": evaluation.roc_grid(scores),
     }
 
 

@@ -17,12 +17,17 @@ from cartlens.operators.distributions import histogram
 from cartlens.operators.joins import with_group_values
 from cartlens.operators.ordering import running_totals
 from cartlens.operators.sampling import as_tallies, count_copies, mean_of_copies
+from cartlens.sources.literals import literal_rows
 from cartlens.workspace import pin
 
 CLASSES = (0, 1)
 # The bins of the residual histogram, and the share of scores that the scatter chart shows.
 RESIDUAL_BINS = 60
 SCATTER_FRACTION = 0.3
+# The thresholds of the ROC chart lie one in so many apart.
+ROC_STEPS = 1_000
+
+_GRID_COUNTS = "threshold double, positives long, negatives long"
 
 
 def residual() -> Column:
@@ -103,16 +108,30 @@ def _area_under_steps() -> Column:
     return F.try_divide(ordered, F.sum("positives").cast("double") * F.sum("negatives"))
 
 
+def decision_totals(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``positives, negatives, tp, tn, auc``, from which all measures of a classifier follow."""
+    decided = scores.where(F.col("prediction").isin(*CLASSES))
+    steps = _ranked_steps(decided, by, _cell_count(1, 1).alias("tp"), _cell_count(0, 0).alias("tn"))
+    counts = [F.sum(name).alias(name) for name in ("positives", "negatives", "tp", "tn")]
+    return steps.groupBy(*by).agg(*counts, _area_under_steps().alias("auc"))
+
+
+def cells_of_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``confusion_cells`` of the scores behind ``decision_totals``."""
+    cells = "stack(4, 0, 0, tn, 0, 1, negatives - tn, 1, 0, positives - tp, 1, 1, tp)"
+    return totals.selectExpr(*by, f"{cells} as (label, prediction, n)")
+
+
 def classification_quality(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy, class-weighted precision, recall and F1, and the exact area under the ROC curve.
 
     A class measure with a zero denominator counts as 0. ``auc`` is null if a class is absent.
     """
-    decided = scores.where(F.col("prediction").isin(*CLASSES))
-    steps = _ranked_steps(decided, by, _cell_count(1, 1).alias("tp"), _cell_count(0, 0).alias("tn"))
-    counts = [F.sum(name).alias(name) for name in ("positives", "negatives", "tp", "tn")]
-    totals = steps.groupBy(*by).agg(*counts, _area_under_steps().alias("auc"))
+    return quality_of_totals(decision_totals(scores, by), by)
 
+
+def quality_of_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``classification_quality`` of the scores behind ``decision_totals``."""
     positives, negatives, tp, tn = map(F.col, ("positives", "negatives", "tp", "tn"))
     n = positives + negatives
     called_positive, called_negative = tp + negatives - tn, tn + positives - tp
@@ -183,6 +202,22 @@ def roc_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def roc_grid(scores: DataFrame, steps: int = ROC_STEPS) -> DataFrame:
+    """The exact ``threshold, fpr, tpr`` at even thresholds, so at most ``steps + 2`` points.
+
+    Thresholds that change nothing are left out, and the origin's is null, as in ``roc_points``.
+    """
+    coarse = F.floor(F.col("probability") * steps) / steps
+    counts = _with_probability(scores).groupBy(coarse.alias("threshold")).agg(*_class_counts())
+    origin = literal_rows(scores.sparkSession, [(None, 0, 0)], _GRID_COUNTS)
+    so_far, overall = Window.orderBy(F.desc_nulls_first("threshold")), Window.partitionBy()
+    rates = [
+        F.try_divide(F.sum(count).over(so_far), F.sum(count).over(overall)).alias(rate)
+        for rate, count in (("fpr", "negatives"), ("tpr", "positives"))
+    ]
+    return counts.union(origin).select("threshold", *rates).dropna(subset=["fpr", "tpr"])
+
+
 def auc_intervals(scores: DataFrame, by: Sequence[str], level: float) -> DataFrame:
     """``positives, negatives, auc, standard_error, auc_low, auc_high`` (DeLong et al. 1988).
 

@@ -177,7 +177,7 @@ def event_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_purchase_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Test a random forest and boosted trees against the logistic purchase model, on one split."""
+    """Test a random forest and boosted trees against logistic regression, on the same features."""
     folder = output_folder(spark, "compare_purchase_models", output_dir)
     events = EVENT_HISTORY.read(spark, data_dir)
     quality = modelling.compare_with_ensembles(events, f"{folder}/models", TrainingSpec(seed=seed))

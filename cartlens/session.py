@@ -38,6 +38,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.cartlens.broadcastLimitBytes", 32 * 1024 * 1024)
 SMALL_VOCABULARY_ITEMS = Limit("spark.cartlens.smallVocabularyItems", 4_096)
 TREE_ITEMS = Limit("spark.cartlens.treeLimitItems", 5_000_000)
+DIRECT_CATEGORIES = Limit("spark.cartlens.directCategories", 512)
 
 
 def build_session(

@@ -1,9 +1,11 @@
-"""DataFrames from a few Python values."""
+"""DataFrames and columns from a few Python values."""
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,3 +17,12 @@ def literal_rows(
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+
+
+def literal_doubles(values: np.ndarray) -> Column:
+    """Finite numbers as nested arrays, made in one call to the JVM rather than one for each."""
+
+    def written(part: list | float) -> str:
+        return f"array({', '.join(map(written, part))})" if isinstance(part, list) else f"{part}D"
+
+    return F.expr(written(values.tolist()))

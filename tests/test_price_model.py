@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartlens.models import price
 from cartlens.models.encoder import FeatureEncoder
 from cartlens.models.examples import PRICE_NUMBERS, usable_events
-from cartlens.models.ridge import fit_ridge
 from cartlens.plans import modelling
 from cartlens.sources.tables import EVENT_HISTORY
 from tests.exact_models import Design, ridge_predictions, usable_rows
@@ -87,13 +86,18 @@ def test_a_fold_without_training_rows_has_no_error(spark, tmp_path):
     assert_rows(errors, [(1.0, 0, 0, 2, None)])
 
 
-def test_iterative_solver_agrees_with_the_direct_one(spark, awkward_dir):
+def test_many_categories_give_the_same_model_by_another_way(spark, awkward_dir, settings):
     heavy = [event(brand="brand1", price=80.0)] * 900
     events = EVENT_HISTORY.read(spark, awkward_dir).union(frame(spark, "event_history", heavy))
-    examples = price.price_examples(events).withColumn("label", F.col("price"))
-    model = fit_ridge(examples, PRICE_NUMBERS, [30.0], max_direct_categories=2)
+    examples = price.price_examples(events)
+    direct = price.fit_price_model(examples, [30.0, 0.1])
+    settings({"spark.cartlens.directCategories": 2})
+    model = price.fit_price_model(examples, [30.0, 0.1])
     rows = price.predict_price(model, usable_events(events)).toPandas()
-    assert rows.prediction.to_numpy() == pytest.approx(ridge_predictions(rows, rows, 30), abs=1e-3)
+    assert rows.prediction.to_numpy() == pytest.approx(ridge_predictions(rows, rows, 30), abs=1e-6)
+    for term, expected in zip(*(sorted(fit.table.collect()) for fit in (model, direct)), strict=True):
+        assert term[:3] == pytest.approx(expected[:3])
+        assert term.weights == pytest.approx(expected.weights, abs=1e-6)
 
 
 def test_objective_is_that_of_mllib(spark, small_dir):

@@ -3,15 +3,20 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from cartlens.models import ensembles
+from cartlens.models.convergence import ConvergenceWarning
 from cartlens.models.examples import TrainingSpec
-from cartlens.models.purchase import purchase_examples
+from cartlens.models.purchase import fit_purchase_model, predict_purchase, purchase_examples
 from cartlens.operators.sampling import expand_copies
 from cartlens.plans import modelling, streams
 from cartlens.sources.tables import EVENT_HISTORY
+from cartlens.workspace import pin
 from tests.exact_models import Logistic, area_under_curve, usable_rows
-from tests.helpers import read_csv, read_figures
+from tests.helpers import AS_IF_LARGE, frame, read_csv, read_figures
 from tests.shop_data import event, write_tables
 
 TWO_TYPES = ["cart", "purchase"]
@@ -118,6 +123,54 @@ def test_a_class_without_examples_gets_no_chance(spark, tmp_path):
     assert streams.stream_score_purchases(spark, data_dir).first().probability == 1.0
 
 
+def test_brands_never_leave_the_cluster_however_many_they_are(spark, settings, monkeypatch):
+    frames, largest = type(spark.range(0)), []
+    collect = frames.collect
+
+    def counting_collect(rows):
+        largest.append(len(collected := collect(rows)))
+        return collected
+
+    settings(AS_IF_LARGE)
+    monkeypatch.setattr(frames, "collect", counting_collect)
+    examples = pin(
+        spark.range(60_000).selectExpr(
+            "if(id % 3 = 0, 'hot', string(id)) as brand",
+            *("'home' as category", "1D as price", "1 as hour", "1 as day", "1 as month"),
+            *("int(id % 2) as label", "1L as copies"),
+        )
+    )
+    scores = predict_purchase(fit_purchase_model(examples), examples)
+    chances = scores.groupBy(F.col("brand") == "hot", "label").agg(F.avg("probability")).collect()
+    # A brand seen once settles where 1 - sigmoid(weight) = 0.1 * weight, at a weight of 1.6335.
+    assert [row[2] for row in sorted(chances)] == pytest.approx([0.1634, 0.8366, 0.5, 0.5], abs=1e-4)
+    assert max(largest) < 100
+
+
+def test_a_rare_class_does_not_make_the_steps_overshoot(spark, recwarn):
+    history = [event(event_type="cart")] * 5_000 + [event(brand="sure")] * 3
+    examples = pin(purchase_examples(frame(spark, "event_history", history)))
+    model = fit_purchase_model(examples)
+    weight = model.table.where("value = 'sure'").first().weights[0]
+    chance = predict_purchase(model, examples).where("brand = 'sure'").first().probability
+    assert 1 - chance == pytest.approx(0.1 * weight, abs=1e-3)
+    assert not [caught for caught in recwarn if caught.category is ConvergenceWarning]
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("cartlens.models.logistic.MAX_PASSES", 1)
+    with pytest.warns(ConvergenceWarning, match="logistic"):
+        modelling.purchase_model_weights(spark, awkward_dir)
+
+
+def test_a_rate_feature_does_not_hold_its_own_label(spark):
+    history = [event(brand=f"once{n}", event_type=TWO_TYPES[n % 2]) for n in range(200)]
+    examples = TrainingSpec().split(purchase_examples(frame(spark, "event_history", history)))
+    rates = pin(ensembles.purchase_rates(examples))
+    brand_rates = [row.features[0] for row in ensembles.rate_features(examples, rates).collect()]
+    assert brand_rates == pytest.approx([rates.first().overall] * 200)
+
+
 def test_trees_find_what_a_linear_model_cannot(spark, tmp_path):
     rng = random.Random(3)
     hours = [rng.randrange(24) for _ in range(1_500)]
@@ -128,7 +181,7 @@ def test_trees_find_what_a_linear_model_cannot(spark, tmp_path):
     found = modelling.compare_purchase_models(spark, data_dir, str(tmp_path / "out")).toPandas()
     auc = found.set_index("model_name").auc
     assert found.n.nunique() == 1
-    assert auc["logistic_regression"] < 0.65
+    assert max(auc["logistic_regression"], auc["one_hot_logistic_regression"]) < 0.65
     assert min(auc["random_forest"], auc["gradient_boosted_trees"]) > 0.95
 
 
@@ -141,7 +194,9 @@ def test_model_charts_agree_with_the_metrics(spark, awkward_dir, tmp_path):
         return read_csv(spark, tmp_path / "results" / name)
 
     fpr, tpr = zip(*sorted((float(p["fpr"]), float(p["tpr"])) for p in chart("roc_curve")))
-    assert np.trapezoid(tpr, fpr) == pytest.approx(metrics["AUC-ROC"])
+    exact = pd.read_parquet(tmp_path / "models/roc_points").sort_values(["fpr", "tpr"])
+    assert np.trapezoid(exact.tpr, exact.fpr) == pytest.approx(metrics["AUC-ROC"])
+    assert {(0, 0), (1, 1)} < set(zip(fpr, tpr)) < set(zip(exact.fpr, exact.tpr))
     assert all(float(bar["score"]) == metrics[bar["metric"]] for bar in chart("metric_bars"))
     tested = read_figures(spark, tmp_path / "results/regression_report")["rows", "test"]
     assert sum(int(line["n"]) for line in chart("residual_histogram")) == tested

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from cartlens.models.convergence import ConvergenceWarning
 from cartlens.plans import shop
 from tests.helpers import assert_rows, rows_of
 from tests.shop_data import event, write_tables
@@ -32,3 +34,9 @@ def test_few_points_each_get_a_segment(spark, tmp_path):
     history = [event(user_id=str(user)) for user in range(1, 4) for _ in range(user)]
     found = shop.segment_shoppers(spark, write_tables(tmp_path, event_history=history))
     assert_rows(found, [("1", 0, 0, 1, 0), ("2", 0, 0, 2, 1), ("3", 0, 0, 3, 2)])
+
+
+def test_running_out_of_iterations_is_reported(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("cartlens.models.segments.MAX_ITERATIONS", 1)
+    with pytest.warns(ConvergenceWarning, match="k-means"):
+        shop.segment_shoppers(spark, awkward_dir)
