@@ -77,7 +77,7 @@ def prepare(raw: DataFrame, kept: Column | None = None) -> DataFrame:
 
 
 def fill_from_product(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The events whose nulls in ``columns`` their product's other events can fill, filled.
+    """The incomplete events that become complete with their product's values of ``columns``.
 
     A product's most frequent value is taken; ties go to the lowest. ``filled`` joins the names
     of the columns that got one.
@@ -98,8 +98,8 @@ def fill_from_product(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         raw.where(~is_complete(columns))
         .join(broadcast_if_small(pin(usual)), "product_id")
         .withColumn("filled", F.concat_ws(",", *found))
-        .where(F.col("filled") != "")
         .withColumns({name: F.coalesce(name, f"_{name}") for name in columns})
+        .where(is_complete())
         .select(*raw.columns, "filled")
     )
 
@@ -118,34 +118,45 @@ def with_faults(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reasons", F.concat_ws(",", *named))
 
 
-def cleaning_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per event type, the rows left after each cleaning step, all from one pass.
-
-    The columns are ``raw``, ``distinct``, ``complete`` and ``readable``, and ``null_<column>``
-    for the nulls among the raw rows.
-    """
+def cleaning_counts(raw: DataFrame) -> DataFrame:
+    """Per event type, the ``raw``, ``distinct``, ``complete`` and ``readable`` rows."""
     time, price = parse_clock(F.col("event_time")), parse_price(F.col("price"))
     return (
-        tally(raw.select(*by, *RAW_COLUMNS))
-        .groupBy(*by, "event_type")
+        tally(raw.select(*RAW_COLUMNS))
+        .groupBy("event_type")
         .agg(
             count_copies().alias("raw"),
             F.count("*").alias("distinct"),
             F.count_if(is_complete()).alias("complete"),
             F.count_if(is_complete() & time.isNotNull() & price.isNotNull()).alias("readable"),
-            *[count_copies(F.isnull(name)).alias(f"null_{name}") for name in RAW_COLUMNS],
         )
     )
 
 
 def discard_counts(raw: DataFrame, kept: Column) -> DataFrame:
-    """The ``cleaning_counts`` of the events that are not ``kept``, with a ``kept`` column.
+    """By ``kept`` and event type: ``raw``, ``distinct``, ``complete`` and ``null_<column>``.
 
-    Kept events are blanked, so each task sends just one row for them, whose ``raw`` counts them.
-    Between this and ``prepare``, every event is shuffled once.
+    A discarded event is shuffled as its type, its pattern of nulls and 128 bits of hash, not as
+    text. Kept events are blanked, so each task sends one row for them, whose ``raw`` counts them.
     """
-    blanked = {name: F.when(~F.col("kept"), F.col(name)) for name in RAW_COLUMNS}
-    return cleaning_counts(raw.withColumn("kept", kept).withColumns(blanked), ["kept"])
+    bits = {name: 1 << place for place, name in enumerate(RAW_COLUMNS)}
+    outline = {
+        "event_type": F.col("event_type"),
+        "nulls": F.expr(" + ".join(f"if({name} is null, {bit}, 0)" for name, bit in bits.items())),
+        **{f"hash_{seed}": F.xxhash64(F.lit(seed), *RAW_COLUMNS) for seed in (1, 2)},
+    }
+    blanked = [F.when(~F.col("kept"), value).alias(name) for name, value in outline.items()]
+    nulls = F.col("nulls")
+    return (
+        tally(raw.withColumn("kept", kept).select("kept", *blanked))
+        .groupBy("kept", "event_type")
+        .agg(
+            count_copies().alias("raw"),
+            F.count("*").alias("distinct"),
+            F.count_if(nulls == 0).alias("complete"),
+            *[count_copies(nulls.bitwiseAND(bits[c]) > 0).alias(f"null_{c}") for c in RAW_COLUMNS],
+        )
+    )
 
 
 def reconcile_steps(counts: DataFrame) -> DataFrame:

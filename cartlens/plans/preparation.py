@@ -10,7 +10,13 @@ from cartlens.operators.sampling import in_class_sample, tally
 from cartlens.schemas import VIEW
 from cartlens.sources.formats import PARQUET
 from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
-from cartlens.stages.preparation import Prepared, hand_off_as_csv, separate_faulty, store_prepared
+from cartlens.stages.preparation import (
+    Prepared,
+    RawLog,
+    hand_off_as_csv,
+    separate_faulty,
+    store_prepared,
+)
 from cartlens.stages.workflow import Settings, Workflow
 from cartlens.workspace import output_folder
 
@@ -22,8 +28,8 @@ PRODUCT_ATTRIBUTES = ("category_id", "category_code", "brand")
 
 def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None, *options) -> Prepared:
     folder = output_folder(spark, "prepare_events", output_dir)
-    raw = EVENT_LOG.read(spark, data_dir)
-    return store_prepared(raw, f"{folder}/prepared", f"{folder}/preparation_report", *options)
+    log = RawLog(spark, *EVENT_LOG.locate(spark, data_dir))
+    return store_prepared(log, f"{folder}/prepared", f"{folder}/preparation_report", *options)
 
 
 def prepare_events(
@@ -74,11 +80,11 @@ def quarantine_bad_events(
 ) -> DataFrame:
     """Set aside, with reasons, the raw events that preparation would drop or leave incomplete.
 
-    Stores ``accepted`` and ``quarantine`` and returns the latter.
+    Stores ``accepted`` and ``quarantine`` and returns the latter. A CSV log also gives
+    ``malformed_lines``.
     """
     folder = output_folder(spark, "quarantine_bad_events", output_dir)
-    raw = EVENT_LOG.read(spark, data_dir)
-    return separate_faulty(raw, f"{folder}/accepted", f"{folder}/quarantine")
+    return separate_faulty(RawLog(spark, *EVENT_LOG.locate(spark, data_dir)), folder)
 
 
 def recover_incomplete_events(spark: SparkSession, data_dir: str) -> DataFrame:

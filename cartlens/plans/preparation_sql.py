@@ -85,5 +85,5 @@ RECOVERED_EVENTS = f"""
 select {RAW_FIELDS}, filled
 from (select * replace ({_FILLED_VALUES}), concat_ws(',', {_FILLED_NAMES}) as filled
       from event_log {_JOIN_USUAL_VALUES})
-where filled <> ''
+where filled <> '' and {COMPLETE}
 """

@@ -18,7 +18,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
         self._path = self._hadoop.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,6 +28,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def count_entries(self, pattern: str = "*") -> int:
         """How many entries of the folder have a name that matches a glob pattern."""
         return len(self._system.listStatus(self._path, self._hadoop.GlobFilter(pattern)))
@@ -61,14 +65,23 @@ class Location:
         self.write_bytes(text.encode())
 
 
+def _claim_note(spark: SparkSession, path: str) -> Location:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return Location(spark, posixpath.join(parent, "_claimed", name))
+
+
+def is_claimed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has been reserved for this library's output."""
+    return _claim_note(spark, path).exists()
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Reserve a free ``path`` for output, or confirm that an earlier run has reserved it.
 
     Only claimed paths are ever written over, so a wrong output folder cannot cost anyone a table.
     The note stands beside the path, where it outlives a write that stops halfway.
     """
-    parent, name = posixpath.split(path.rstrip("/"))
-    note, target = Location(spark, posixpath.join(parent, "_claimed", name)), Location(spark, path)
+    note, target = _claim_note(spark, path), Location(spark, path)
     if note.exists():
         return
     if target.exists() and (not target.is_folder() or target.count_entries()):

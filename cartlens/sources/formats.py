@@ -89,8 +89,8 @@ def write_folder(
 
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:
-    """Save a result table as CSV, in as few files as its size allows, each of them sorted."""
-    return write_folder(rows.hint("rebalance").sortWithinPartitions(*rows.columns), path, CSV)
+    """Save a result table as CSV, in as few files as its size allows, sorted across all."""
+    return write_folder(rows.orderBy(*rows.columns), path, CSV)
 
 
 def write_reports(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

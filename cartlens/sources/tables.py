@@ -4,17 +4,30 @@ from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartlens import schemas
-from cartlens.sources.files import Location
-from cartlens.sources.formats import DELIVERED_CSV, EXACT_CSV, FORMATS, PARQUET, read_folder
+from cartlens.sources.files import Location, is_claimed
+from cartlens.sources.formats import CSV, DELIVERED_CSV, EXACT_CSV, FORMATS, PARQUET, write_folder
+
+_RETIRED = "_RETIRED"
+_LINE = "line_text"
+# Spark counts a line's fields only if it parses them all.
+_KEEP_MALFORMED = {"columnNameOfCorruptRecord": _LINE, "columnPruning": "false"}
+
+Reader = DataFrameReader | DataStreamReader
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table kept as the file or folder ``<name>.parquet``, ``<name>.orc`` or ``<name>.csv``."""
+    """A table kept as the file or folder ``<name>.parquet``, ``<name>.orc`` or ``<name>.csv``.
+
+    A folder may be partitioned, by declared columns or others, or hold plain folders of any depth.
+    Readers see the declared columns and no more.
+    """
 
     name: str
     schema: StructType
@@ -24,9 +37,17 @@ class Table:
         """Where a data folder keeps the table in the given format."""
         return f"{data_dir}/{self.name}.{fmt}"
 
+    def _formats_in(self, spark: SparkSession, data_dir: str) -> list[str]:
+        def is_current(table: Location) -> bool:
+            if table.is_folder():
+                return not Location(spark, f"{table.path}/{_RETIRED}").exists()
+            return table.exists()
+
+        return [fmt for fmt in FORMATS if is_current(Location(spark, self.path_in(data_dir, fmt)))]
+
     def locate(self, spark: SparkSession, data_dir: str) -> tuple[str, str]:
         """The table's path and format."""
-        found = [fmt for fmt in FORMATS if Location(spark, self.path_in(data_dir, fmt)).exists()]
+        found = self._formats_in(spark, data_dir)
         if not found:
             raise FileNotFoundError(f"{data_dir} has no {self.name} table ({', '.join(FORMATS)})")
         if len(found) > 1:
@@ -39,7 +60,48 @@ class Table:
 
     def read_path(self, spark: SparkSession, path: str, fmt: str = PARQUET) -> DataFrame:
         """Rows of this table's layout from any location."""
-        return read_folder(spark, path, self.schema, fmt, self.csv_options)
+        return self.load(spark, spark.read, path, fmt)
+
+    def has_unchecked_lines(self, fmt: str) -> bool:
+        """Whether the table, in this format, comes from elsewhere and may have malformed lines."""
+        return fmt == CSV and self.csv_options == DELIVERED_CSV
+
+    def _scan(self, spark: SparkSession, reader: Reader, path: str, fmt: str) -> DataFrame:
+        # Spark either reads partition folders as columns or looks into folders of any name.
+        place = Location(spark, path)
+        nested = place.is_folder() and not place.count_entries("*=*")
+        schema, options = self.schema, dict(self.csv_options) if fmt == CSV else {}
+        if self.has_unchecked_lines(fmt):
+            schema = StructType([*schema, StructField(_LINE, StringType())])
+            options |= _KEEP_MALFORMED
+        return reader.load(path, fmt, schema, recursiveFileLookup=nested, **options)
+
+    def load(self, spark: SparkSession, reader: Reader, path: str, fmt: str) -> DataFrame:
+        """The rows that a batch or stream ``reader`` finds. A malformed line is no row."""
+        rows = self._scan(spark, reader, path, fmt)
+        if self.has_unchecked_lines(fmt):
+            rows = rows.where(~self._is_malformed())
+        return rows.select(*self.schema.names)
+
+    def _is_malformed(self) -> Column:
+        # Spark refuses a scan that reads the malformed lines but none of the fields.
+        return F.isnotnull(_LINE) & (F.length(F.concat_ws(",", *self.schema.names, _LINE)) > 0)
+
+    def malformed_lines(self, spark: SparkSession, path: str) -> DataFrame:
+        """``file_name, line_text`` of the delivered CSV lines with too few or too many fields."""
+        lines = self._scan(spark, spark.read, path, CSV).where(self._is_malformed())
+        return lines.select("_metadata.file_name", _LINE)
+
+    def replace(self, rows: DataFrame, data_dir: str, fmt: str = PARQUET) -> DataFrame:
+        """Store ``rows`` as the table, and retire an earlier version in any other format.
+
+        A retired version stays on disk, with a marker that makes readers pass it by.
+        """
+        spark, stored = rows.sparkSession, write_folder(rows, self.path_in(data_dir, fmt), fmt)
+        for other in set(self._formats_in(spark, data_dir)) - {fmt}:
+            if is_claimed(spark, path := self.path_in(data_dir, other)):
+                Location(spark, f"{path}/{_RETIRED}").write_text()
+        return stored
 
 
 EVENT_LOG = Table("event_log", schemas.RAW_EVENTS, DELIVERED_CSV)
@@ -51,6 +113,14 @@ PURCHASE_SCORES = Table("purchase_scores", schemas.PURCHASE_SCORES, EXACT_CSV)
 TABLES = (EVENT_LOG, FEED_LINES, EVENT_HISTORY, EVENT_BATCH, PRICE_SCORES, PURCHASE_SCORES)
 
 
+def table_named(name: str) -> Table:
+    """The one of ``TABLES`` that has this name."""
+    for table in TABLES:
+        if table.name == name:
+            return table
+    raise ValueError(f"{name} is none of {', '.join(table.name for table in TABLES)}")
+
+
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Make each table that the folder holds available to ``spark.sql``; return their names."""
     found = []

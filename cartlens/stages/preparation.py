@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.hashing import DEFAULT_SEED
@@ -12,7 +12,7 @@ from cartlens.operators.profiling import numeric_summary, report_lines, report_l
 from cartlens.operators.sampling import tally
 from cartlens.schemas import RAW_COLUMNS
 from cartlens.sources.formats import CSV, PARQUET, write_folder, write_report
-from cartlens.sources.tables import EVENT_HISTORY
+from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
 from cartlens.workspace import pin, run_together
 
 
@@ -48,26 +48,50 @@ def _report(counts: DataFrame, prepared: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class RawLog:
+    """A file or folder of raw events."""
+
+    spark: SparkSession
+    path: str
+    fmt: str
+
+    def events(self) -> DataFrame:
+        return EVENT_LOG.read_path(self.spark, self.path, self.fmt)
+
+    def quarantine_lines(self, folder: str) -> DataFrame | None:
+        """If the log is CSV, store its lines of other than nine fields as ``malformed_lines``."""
+        if not EVENT_LOG.has_unchecked_lines(self.fmt):
+            return None
+        lines = EVENT_LOG.malformed_lines(self.spark, self.path)
+        return write_folder(lines, f"{folder}/malformed_lines")
+
+
 def store_prepared(
-    raw: DataFrame,
+    log: RawLog,
     data_dir: str,
     report_path: str,
     fmt: str = PARQUET,
     view_fraction: float = cleaning.VIEW_FRACTION,
     seed: int = DEFAULT_SEED,
 ) -> Prepared:
-    """Replace the ``event_history`` table of ``data_dir`` and report on each step.
+    """Replace the ``event_history`` table of ``data_dir``, in any format, and report on each step.
 
     The report has the rows left after each step, the nulls of each raw column, the event types
-    before and after thinning, and a summary of the stored prices.
+    before and after thinning, and a summary of the stored prices. The malformed lines of a CSV log
+    are counted there too, and are kept beside the table.
     """
-    kept, path = cleaning.is_kept(view_fraction, seed), EVENT_HISTORY.path_in(data_dir, fmt)
-    events, counts = run_together(
-        raw.sparkSession,
-        lambda: write_folder(cleaning.prepare(raw, kept), path, fmt),
-        lambda: pin(cleaning.discard_counts(raw, kept).drop("readable")),
+    raw, kept = log.events(), cleaning.is_kept(view_fraction, seed)
+    events, counts, malformed = run_together(
+        log.spark,
+        lambda: EVENT_HISTORY.replace(cleaning.prepare(raw, kept), data_dir, fmt),
+        lambda: pin(cleaning.discard_counts(raw, kept)),
+        lambda: log.quarantine_lines(data_dir),
     )
-    return Prepared(events, write_report(_report(counts, events), report_path))
+    report = _report(counts, events)
+    if malformed is not None:
+        report = report.union(report_lines(malformed, {"rows": {"malformed": F.count("*")}}))
+    return Prepared(events, write_report(report, report_path))
 
 
 def hand_off_as_csv(events: DataFrame, path: str) -> DataFrame:
@@ -79,13 +103,14 @@ def hand_off_as_csv(events: DataFrame, path: str) -> DataFrame:
     return stored
 
 
-def separate_faulty(raw: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+def separate_faulty(log: RawLog, folder: str) -> DataFrame:
     """Store sound events as they are, and each faulty one once with its reasons and copies."""
-    checked = cleaning.with_faults(raw)
+    checked = cleaning.with_faults(log.events())
     sound = F.col("reasons") == ""
-    _, quarantined = run_together(
-        raw.sparkSession,
-        lambda: write_folder(checked.where(sound).drop("reasons"), accepted_path),
-        lambda: write_folder(tally(checked.where(~sound)), quarantine_path),
+    quarantined, *_ = run_together(
+        log.spark,
+        lambda: write_folder(tally(checked.where(~sound)), f"{folder}/quarantine"),
+        lambda: write_folder(checked.where(sound).drop("reasons"), f"{folder}/accepted"),
+        lambda: log.quarantine_lines(folder),
     )
     return quarantined

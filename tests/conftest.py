@@ -7,7 +7,7 @@ import pytest
 
 from cartlens.session import build_session
 from tests import shop_data
-from tests.helpers import changed_settings
+from tests.helpers import changed_settings, physical_plan
 
 # Thousands of small plans make much short-lived garbage and much generated code.
 JVM_OPTIONS = (
@@ -48,6 +48,12 @@ def awkward_dir(tmp_path_factory):
     return shop_data.write_tables(tmp_path_factory.mktemp("awkward"), **shop_data.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def partitioned_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("partitioned")
+    return shop_data.write_partitioned(folder, **shop_data.awkward_tables())
+
+
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)
@@ -63,3 +69,36 @@ def settings(spark):
     """Change session settings for the length of one test."""
     with ExitStack() as changes:
         yield lambda values: changes.enter_context(changed_settings(spark, values))
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """After every checkpoint, lose all that dies with executors: shuffle output and caches."""
+    context, frames = spark.sparkContext._jsc, type(spark.range(0))
+    checkpoint, lost_after = frames.checkpoint, []
+
+    def checkpoint_then_lose(rows):
+        lost_after.append(checkpoint(rows))
+        context.sc().env().mapOutputTracker().removeOutputsOnHost(
+            context.sc().env().blockManager().blockManagerId().host()
+        )
+        for cached in list(context.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        return lost_after[-1]
+
+    monkeypatch.setattr(frames, "checkpoint", checkpoint_then_lose)
+    return lost_after
+
+
+@pytest.fixture
+def pinned_plans(spark, monkeypatch):
+    """The physical plans of all that is checkpointed during a test."""
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def note_then_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", note_then_checkpoint)
+    return plans

@@ -1,8 +1,10 @@
 """Comparing results, running SQL statements and looking at plans."""
 
+import inspect
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -34,6 +36,12 @@ def changed_settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def in_small_batches(job, batch_bytes):
+    """The job, made to take batches of so many bytes if it is a stream."""
+    is_stream = "batch_bytes" in inspect.signature(job).parameters
+    return partial(job, batch_bytes=batch_bytes) if is_stream else job
+
+
 def frame(spark, name, rows):
     """Rows in the layout of one of the shop's tables."""
     return spark.createDataFrame(arrow_table(name, rows), LAYOUTS[name])
@@ -54,11 +62,10 @@ def rows_of(result):
 def run_sql(statement, data_dir):
     """The column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"create view {name} as select * from '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "**/*.parquet" if path.is_dir() else path
+            rows = f"read_parquet('{files}', hive_partitioning = false)"
+            connection.execute(f"create view {path.stem} as select * from {rows}")
         result = connection.sql(statement)
         return list(result.columns), [tuple(map(_plain, row)) for row in result.fetchall()]
 

@@ -112,6 +112,16 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_partitioned(folder, parts=3, **tables):
+    """Deal each table's rows out in turn to ``arrival=N`` folders, which parts many repeats."""
+    for name, rows in tables.items():
+        for part in range(parts):
+            partition = Path(folder) / f"{name}.parquet" / f"arrival={part}"
+            partition.mkdir(parents=True)
+            pq.write_table(arrow_table(name, rows[part::parts]), partition / "part-0.parquet")
+    return str(folder)
+
+
 def add_file(folder, name, rows):
     """Let one more file arrive in a table that is kept as a folder."""
     table = Path(folder) / f"{name}.parquet"

@@ -7,25 +7,6 @@ from tests.helpers import assert_matches_sql
 from tests.statements import STATEMENTS
 
 
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """After every checkpoint, lose all that dies with executors: shuffle output and caches."""
-    context, frames = spark.sparkContext._jsc, type(spark.range(0))
-    checkpoint, lost_after = frames.checkpoint, []
-
-    def checkpoint_then_lose(rows):
-        lost_after.append(checkpoint(rows))
-        context.sc().env().mapOutputTracker().removeOutputsOnHost(
-            context.sc().env().blockManager().blockManagerId().host()
-        )
-        for cached in list(context.getPersistentRDDs().values()):
-            cached.unpersist(True)
-        return lost_after[-1]
-
-    monkeypatch.setattr(frames, "checkpoint", checkpoint_then_lose)
-    return lost_after
-
-
 @pytest.mark.parametrize(
     "job",
     [mining.session_sequences, recommendations.co_purchase_groups, evaluation.roc_curve],

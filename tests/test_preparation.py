@@ -5,8 +5,9 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from cartlens.plans import preparation, streams_sql
+from cartlens.plans import mining, preparation, profiling, streams, streams_sql
 from cartlens.schemas import PREPARED_EVENTS
+from cartlens.sources.tables import EVENT_LOG
 from tests.helpers import assert_rows, read_figures, rows_of, run_sql
 from tests.shop_data import HEADER, csv_line, raw_event, write_tables
 
@@ -65,3 +66,34 @@ def test_accepted_and_quarantined_rows_add_up(spark, tmp_path):
     reasons = "null_field,bad_time,bad_price,other_type,short_path"
     assert_rows(found, [(*worst.values(), reasons, 2)])
     assert_rows(spark.read.parquet(str(tmp_path / "out/accepted")), [raw_event().values()] * 2)
+
+
+def test_the_prepared_table_may_change_its_format(spark, tmp_path):
+    for fmt, name in (("parquet", "rug"), ("csv", "vase"), ("parquet", "pan")):
+        log = [raw_event(), raw_event(category_code=f"home.{name}")]
+        data_dir = write_tables(tmp_path / "data", event_log=log)
+        preparation.prepare_events(spark, data_dir, str(tmp_path), fmt)
+        baskets = mining.session_baskets(spark, str(tmp_path / "prepared"))
+        assert_rows(baskets, [("s1", ("lamp", name), 2)])
+    preview = profiling.preview_events(spark, str(tmp_path / "prepared"), 1, "event_history")
+    assert_rows(preview.select("position", "product_name"), [(1, "lamp")])
+
+
+def test_lines_of_other_than_nine_fields_are_quarantined_and_counted(spark, tmp_path):
+    sound = csv_line(raw_event())
+    # Made up for the test: a comma without quotes, and a line that was cut off.
+    broken = [sound.replace("acme", "acme, inc"), sound[:40]]
+    (tmp_path / "event_log.csv").write_text("\n".join([HEADER, sound, *broken]))
+    report = preparation.preparation_report(spark, str(tmp_path), str(tmp_path / "out"))
+    counts = {row.item: row.value for row in report.where("section = 'rows'").collect()}
+    assert counts == {"malformed": 2, "raw": 1, "distinct": 1, "complete": 1, "prepared": 1}
+    quarantine = spark.read.parquet(str(tmp_path / "out/prepared/malformed_lines"))
+    assert_rows(quarantine, [("event_log.csv", line) for line in broken])
+    assert EVENT_LOG.read(spark, str(tmp_path)).count() == 1
+    assert streams.stream_clean_events(spark, str(tmp_path)).count() == 1
+
+
+def test_only_events_that_become_complete_are_recovered(spark, tmp_path):
+    log = [raw_event(), raw_event(brand=None, user_id="u2"), raw_event(brand=None, user_id=None)]
+    found = preparation.recover_incomplete_events(spark, write_tables(tmp_path, event_log=log))
+    assert_rows(found, [(*raw_event(user_id="u2").values(), "brand")])
