@@ -1,3 +1,3 @@
 """Analytics for web-shop event logs on Spark: cleaning, basket mining, models and chart data."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

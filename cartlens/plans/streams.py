@@ -1,7 +1,8 @@
 """Jobs that run a stream over all of a table's files and return the table it has kept.
 
-With the same ``output_dir`` a job resumes and reads only files that it has not seen. To keep a
-stream running, call the function in ``cartlens.streaming`` with a target that has an interval.
+With the same ``output_dir`` a job resumes and reads only files that it has not seen. A batch takes
+files up to ``batch_bytes``. To keep a stream running, call the function in ``cartlens.streaming``
+with a target that has an interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,65 +18,94 @@ from cartlens.sources.tables import (
     Table,
 )
 from cartlens.streaming import baskets, events, scoring
-from cartlens.streaming.arrivals import table_stream
+from cartlens.streaming.arrivals import BATCH_BYTES, table_stream
 from cartlens.streaming.runner import StreamTarget
 from cartlens.workspace import output_folder, pin
 
+LEARNING_BATCH_BYTES = 256 * 1024**2
+
 
 def _open(
-    spark: SparkSession, table: Table, data_dir: str, output_dir: str | None
+    spark: SparkSession, table: Table, data_dir: str, output_dir: str | None, batch_bytes: int
 ) -> tuple[DataFrame, StreamTarget]:
     folder = output_folder(spark, f"stream_{table.name}", output_dir)
-    return table_stream(spark, table, data_dir, folder), StreamTarget(folder)
+    return table_stream(spark, table, data_dir, folder, batch_bytes), StreamTarget(folder)
 
 
 def stream_clean_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Clean raw events as they arrive: drop repeats and incomplete rows and type the rest."""
-    return events.keep_clean_events(*_open(spark, EVENT_LOG, data_dir, output_dir)).final()
+    stream, target = _open(spark, EVENT_LOG, data_dir, output_dir, batch_bytes)
+    return events.keep_clean_events(stream, target).final()
 
 
 def stream_feed_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Count each delivered file's malformed, incomplete and late lines as they arrive."""
-    return events.keep_feed_audit(*_open(spark, FEED_LINES, data_dir, output_dir)).final()
+    stream, target = _open(spark, FEED_LINES, data_dir, output_dir, batch_bytes)
+    return events.keep_feed_audit(stream, target).final()
 
 
 def stream_hourly_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep hourly event counts and price totals per event type current."""
-    return events.keep_hourly_activity(*_open(spark, EVENT_LOG, data_dir, output_dir)).final()
+    stream, target = _open(spark, EVENT_LOG, data_dir, output_dir, batch_bytes)
+    return events.keep_hourly_activity(stream, target).final()
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the list of carts that no purchase follows within an hour."""
-    return events.keep_abandoned_carts(*_open(spark, EVENT_LOG, data_dir, output_dir)).final()
+    stream, target = _open(spark, EVENT_LOG, data_dir, output_dir, batch_bytes)
+    return events.keep_abandoned_carts(stream, target).final()
 
 
 def stream_session_baskets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each session's purchase basket current from the raw events."""
-    return baskets.keep_session_baskets(*_open(spark, EVENT_LOG, data_dir, output_dir)).final()
+    stream, target = _open(spark, EVENT_LOG, data_dir, output_dir, batch_bytes)
+    return baskets.keep_session_baskets(stream, target).final()
 
 
 def stream_pair_rules(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the rules between two product names current without mining everything again."""
-    return baskets.keep_pair_rules(*_open(spark, EVENT_HISTORY, data_dir, output_dir)).final()
+    stream, target = _open(spark, EVENT_HISTORY, data_dir, output_dir, batch_bytes)
+    return baskets.keep_pair_rules(stream, target).final()
 
 
 def stream_score_purchases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Score arriving carts and purchases with a purchase model that is trained and stored once."""
-    stream, target = _open(spark, EVENT_BATCH, data_dir, output_dir)
+    stream, target = _open(spark, EVENT_BATCH, data_dir, output_dir, batch_bytes)
     model_path = f"{target.folder}/purchase_model"
     ledger = Ledger(spark, f"{target.folder}/_ledger")
     if not ledger.is_finished("model", "from history"):
@@ -86,15 +116,25 @@ def stream_score_purchases(
 
 
 def stream_update_purchase_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = LEARNING_BATCH_BYTES,
 ) -> DataFrame:
-    """Score each arriving batch, then learn from it, so that the purchase model stays fresh."""
-    stream, target = _open(spark, EVENT_BATCH, data_dir, output_dir)
+    """Score each arriving batch, then learn from it, so that the purchase model stays fresh.
+
+    This is the one stream whose result depends on ``batch_bytes``: smaller batches learn sooner.
+    """
+    stream, target = _open(spark, EVENT_BATCH, data_dir, output_dir, batch_bytes)
     return scoring.keep_learning(stream, EVENT_HISTORY.read(spark, data_dir), target).final()
 
 
 def stream_model_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Track each price model's daily error per category as scores arrive."""
-    return scoring.keep_daily_errors(*_open(spark, PRICE_SCORES, data_dir, output_dir)).final()
+    stream, target = _open(spark, PRICE_SCORES, data_dir, output_dir, batch_bytes)
+    return scoring.keep_daily_errors(stream, target).final()

@@ -3,99 +3,178 @@
 Each batch has a folder of its own, ``batch=<n>``, and counts only once a marker file stands in
 it. A finished batch is never touched again; an unfinished one is invisible and is written anew
 by the retry. One job at a time may write to a table; any number may ``read_table`` meanwhile.
+
+The marker lists the *segments*, the folders that make up the table as of its batch, and a note says
+where the last marker is. So nobody lists the table's folder, however old it is. When there are too
+many small segments, the newest are merged into one, along with all older ones that are no larger
+than they are together. Large old segments are therefore rewritten seldom or never.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from cartlens.operators.joins import broadcast_if_small, join_on_values
+from cartlens.operators.joins import broadcast_if_small, join_on_values, union_all
 from cartlens.operators.ordering import top_per_group
 from cartlens.sources.files import Location, claim
 from cartlens.sources.formats import save_rows
 from cartlens.sources.literals import literal_rows
 
+MAX_SEGMENTS = 32
+# An append table gains nothing from merging segments that are as large as this.
+LARGE_SEGMENT_BYTES = 1024**3
+# Upserted rows are stored together and in order by this many hash values of their key.
+KEY_SLOTS = 65_536
+
 _LAYOUT = "_layout.json"
-_CHANGES = "_FINISHED_CHANGES"
-_SNAPSHOT = "_FINISHED_SNAPSHOT"
+_LATEST = "_latest.json"
+_MARKER = "_FINISHED"
+_MERGED = "_merged"
+_SLOT = "key_slot"
+# With more slots wanted than this, few pages could be skipped.
+_MAX_SLOTS_SOUGHT = 4_096
+
+
+class Segment(NamedTuple):
+    """The rows of one batch or, if ``merged``, of several up to that batch."""
+
+    batch: int
+    merged: bool
+    size: int
+
+
+def _read_note(spark: SparkSession, path: str):
+    """The content of a JSON file; None if it is missing or half written."""
+    with suppress(json.JSONDecodeError):
+        return json.loads(Location(spark, path).read_text() or "")
 
 
 class AppendTable:
     """A table whose content is all rows of its finished batches."""
 
-    keys: Sequence[str] = ()
-
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        max_segments: int = MAX_SEGMENTS,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition_by = partition_by
-
-    def _markers(self) -> dict[int, str]:
-        found = Location(self.spark, self.path).find("batch=*/_FINISHED_*")
-        pairs = (path.rpartition("batch=")[2].split("/") for path in found)
-        return {int(batch): marker for batch, marker in pairs}
-
-    def live_batches(self) -> list[int]:
-        """The batches that readers need. Folders of earlier ones are safe to expire."""
-        markers = self._markers()
-        start = max((batch for batch in markers if markers[batch] == _SNAPSHOT), default=0)
-        return sorted(batch for batch in markers if batch >= start)
+        self._max_segments = max_segments
+        self._stored_schema = schema
+        self._layout = {"schema": schema.jsonValue()}
+
+    def _note(self, name: str, content) -> None:
+        Location(self.spark, f"{self.path}/{name}").write_text(json.dumps(content))
+
+    def _head(self) -> tuple[int, list[Segment]]:
+        """The last finished batch, or -1, and the segments as of that batch."""
+        candidates = _read_note(self.spark, f"{self.path}/{_LATEST}")
+        if candidates is None:
+            markers = Location(self.spark, self.path).find(f"batch=*/{_MARKER}*")
+            if not all(marker.endswith(_MARKER) for marker in markers):
+                raise FileExistsError(f"{self.path} was kept by version 0.1; use a new folder")
+            candidates = [int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers]
+        for batch in sorted(candidates, reverse=True):
+            if segments := _read_note(self.spark, f"{self.path}/batch={batch}/{_MARKER}"):
+                return batch, [Segment(*segment) for segment in segments]
+        return -1, []
+
+    def _folder(self, batch: int, merged: bool) -> str:
+        return f"{self._root(merged)}/batch={batch}"
+
+    def _root(self, merged: bool) -> str:
+        return f"{self.path}/{_MERGED}" if merged else self.path
+
+    def live_folders(self) -> set[str]:
+        """The batch folders that readers and the writer need. All others are safe to expire."""
+        last, segments = self._head()
+        needed = [(last, False), *(segment[:2] for segment in segments)] if segments else []
+        return {self._folder(*folder) for folder in needed}
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
-        return max(self._markers(), default=-1) + 1
+        return self._head()[0] + 1
 
     def holds(self, batch: int) -> bool:
         """Whether the batch is finished. Batches are written in rising order."""
         return batch < self.next_batch()
 
-    def _write(self, batch: int, rows: DataFrame, marker: str) -> None:
-        following = self.next_batch()
-        if batch < following:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names)
+
+    def _store(self, rows: DataFrame, batch: int, merged: bool) -> Segment:
+        folder = self._folder(batch, merged)
+        save_rows(self._arranged(rows), folder, partition_by=self._partition_by, mode="overwrite")
+        return Segment(batch, merged, Location(self.spark, folder).size())
+
+    def _mergeable(self, segments: list[Segment]) -> list[Segment]:
+        return [segment for segment in segments if segment.size < LARGE_SEGMENT_BYTES]
+
+    def _merged_rows(self, segments: list[Segment], are_all: bool) -> DataFrame:
+        # A scan packs small files into tasks, and so into larger files, without a shuffle.
+        return self._scan(segments)
+
+    def _compacted(self, segments: list[Segment], batch: int) -> list[Segment]:
+        waiting, chosen = self._mergeable(segments), []
+        if len(waiting) <= self._max_segments:
+            return segments
+        while waiting and (len(chosen) < 2 or waiting[-1].size <= sum(s.size for s in chosen)):
+            chosen.append(waiting.pop())
+        staying = [segment for segment in segments if segment not in chosen]
+        return [*staying, self._store(self._merged_rows(chosen, not staying), batch, True)]
+
+    def _write(self, batch: int, rows: DataFrame, keep_earlier: bool) -> None:
+        last, segments = self._head()
+        if batch <= last:
             return
-        if not following:
+        if not segments:
             claim(self.spark, self.path)
-            layout = {"schema": self.schema.jsonValue(), "keys": list(self.keys)}
-            Location(self.spark, f"{self.path}/{_LAYOUT}").write_text(json.dumps(layout))
-        folder, rows = f"{self.path}/batch={batch}", rows.select(*self.schema.names)
-        save_rows(rows, folder, partition_by=self._partition_by, mode="overwrite")
-        Location(self.spark, f"{folder}/{marker}").write_text()
+            self._note(_LAYOUT, self._layout)
+        self._note(_LATEST, [last, batch])
+        segments = [*(segments if keep_earlier else []), self._store(rows, batch, False)]
+        self._note(f"batch={batch}/{_MARKER}", self._compacted(segments, batch))
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add rows. Offering a finished batch again changes nothing."""
-        self._write(batch, rows, _CHANGES)
+        self._write(batch, rows, keep_earlier=True)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, in one step as far as readers can tell."""
-        self._write(batch, rows, _SNAPSHOT)
+        self._write(batch, rows, keep_earlier=False)
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not batches:
-            return literal_rows(self.spark, [], schema)
-        folders = [f"{self.path}/batch={batch}" for batch in batches]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        schema, scans = StructType([*self._stored_schema, StructField("batch", LongType())]), []
+        for merged in (False, True):
+            if folders := [self._folder(s.batch, merged) for s in segments if s.merged == merged]:
+                reader = self.spark.read.schema(schema).option("basePath", self._root(merged))
+                scans.append(reader.parquet(*folders))
+        return union_all(scans) if scans else literal_rows(self.spark, [], schema)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._scan(self.live_batches()).select(*self.schema.names)
+        return self._scan(self._head()[1]).select(*self.schema.names)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one finished batch wrote."""
-        return self._scan([batch]).select(*self.schema.names)
+        return self._scan([Segment(batch, False, 0)]).select(*self.schema.names)
 
 
 class UpsertTable(AppendTable):
     """A table with one current row per key: the one from the latest batch that wrote the key.
 
-    A batch stores only the rows that it changes. Every ``compact_every`` batches the whole
-    table is stored instead, which limits how many versions a reader has to go through.
+    A batch stores only the rows that it changes. If ``listed`` names an array column, the table
+    reads as one row for each of its elements, and writing an empty array deletes the key. Keys whose
+    name starts with an underscore only tell stored rows apart, and readers do not see them.
     """
 
     def __init__(
@@ -104,35 +183,58 @@ class UpsertTable(AppendTable):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_every: int = 32,
+        listed: str | None = None,
+        max_segments: int = MAX_SEGMENTS,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, (), max_segments)
         self.keys = keys
-        self._compact_every = compact_every
+        self._listed = listed
+        self._stored_schema = StructType([*schema, StructField(_SLOT, IntegerType())])
+        self._layout |= {"keys": list(keys), "listed": listed}
+
+    def _slot(self) -> Column:
+        typed = [F.col(key).cast(self.schema[key].dataType.simpleString()) for key in self.keys]
+        return F.pmod(F.xxhash64(*typed), F.lit(KEY_SLOTS)).cast("int").alias(_SLOT)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        slotted = rows.select(*self.schema.names, self._slot())
+        return slotted.hint("rebalance", _SLOT).sortWithinPartitions(_SLOT)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return top_per_group(versions, self.keys, [F.desc("batch")], 1).select(*self.schema.names)
 
+    def _mergeable(self, segments: list[Segment]) -> list[Segment]:
+        return list(segments)
+
+    def _merged_rows(self, segments: list[Segment], are_all: bool) -> DataFrame:
+        latest = self._latest(self._scan(segments))
+        # A deletion has to be remembered as long as an older segment may hold the key.
+        return latest.where(F.size(self._listed) > 0) if self._listed and are_all else latest
+
     def read(self) -> DataFrame:
-        return self._latest(self._scan(self.live_batches()))
+        hidden = [key for key in self.keys if key.startswith("_")]
+        latest = self._latest(self._scan(self._head()[1])).drop(*hidden)
+        return latest.withColumn(self._listed, F.explode(self._listed)) if self._listed else latest
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys of ``wanted``, which should be pinned or stored."""
-        batches = self.live_batches()
-        versions = self._scan(batches)
-        if batches:
+        """The rows, as last written, for the keys of ``wanted``, which should be pinned or stored.
+
+        The scan is told the keys' slots, so it skips the files and pages that have none of them.
+        """
+        _, segments = self._head()
+        versions = self._scan(segments)
+        if segments:
+            slots = wanted.select(self._slot()).distinct().collect()
+            if len(slots) <= _MAX_SLOTS_SOUGHT:
+                sought = ", ".join(str(slot) for (slot,) in slots)
+                versions = versions.where(f"{_SLOT} in ({sought or -1})")
             keys = broadcast_if_small(wanted.select(*self.keys))
             versions = join_on_values(versions, keys, self.keys, "left_semi")
         return self._latest(versions)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace one row per key."""
-        batches = self.live_batches()
-        if len(batches) < self._compact_every:
-            self.append(batch, rows)
-        else:
-            newest = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
-            self.replace(batch, self._latest(self._scan(batches).unionByName(newest)))
+        self.append(batch, rows)
 
     def merge(
         self, batch: int, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -144,11 +246,10 @@ class UpsertTable(AppendTable):
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a loader or a stream keeps at ``path``."""
-    text = Location(spark, f"{path}/{_LAYOUT}").read_text()
-    if not text:
+    layout = _read_note(spark, f"{path}/{_LAYOUT}")
+    if not layout:
         raise FileNotFoundError(f"no loader or stream keeps a table at {path}")
-    layout = json.loads(text)
     schema = StructType.fromJson(layout["schema"])
-    if layout["keys"]:
-        return UpsertTable(spark, path, schema, layout["keys"]).read()
+    if layout.get("keys"):
+        return UpsertTable(spark, path, schema, layout["keys"], layout.get("listed")).read()
     return AppendTable(spark, path, schema).read()

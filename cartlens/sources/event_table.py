@@ -13,6 +13,9 @@ from cartlens.sources.batch_tables import AppendTable
 
 UNKNOWN_MONTH = "unknown"
 
+# A batch that touches more days than this is compared with all stored keys.
+_MAX_DAYS_SOUGHT = 2_000
+
 
 def _day_of(clock: Column) -> Column:
     # A number, because dates before 1583 change on their way from Python back into a plan.
@@ -49,7 +52,10 @@ class EventTable:
 
     def _stored_keys(self, offered: DataFrame) -> DataFrame:
         day = F.col("event_day")
-        touched = offered.select(day).distinct().select(day, _month_of(day)).collect()
+        touched = offered.select(day).distinct().select(day, _month_of(day))
+        touched = touched.take(_MAX_DAYS_SOUGHT + 1)
+        if len(touched) > _MAX_DAYS_SOUGHT:
+            return self._table.read().select("event_key")
         same_month = F.col("event_month").isin(sorted({row.event_month for row in touched}))
         same_day = day.isNull() | day.isin(sorted({row.event_day for row in touched} - {None}))
         return self._table.read().where(same_month & same_day).select("event_key")

@@ -4,51 +4,52 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.sources.files import Ledger, Location
-from cartlens.sources.formats import CSV, PARQUET, write_folder
+from cartlens.sources.batch_tables import AppendTable
+from cartlens.sources.files import Ledger, Location, listing_fingerprint
+from cartlens.sources.formats import PARQUET
 from cartlens.sources.tables import Table
 
-# A backlog is worked off in at least this many batches, so that a stop does not lose all progress.
-BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+# A batch takes files up to this size, and always at least one. It is what a stop can cost.
+BATCH_BYTES = 4 * 1024**3
 
-_LEAST_ROWS_PER_TASK = 20_000
+_COPIED_FILE_BYTES = 32 * 1024**2
 
 
 def arriving_files(
-    spark: SparkSession, table: Table, folder: str, files_per_batch: int, fmt: str = PARQUET
+    spark: SparkSession, table: Table, folder: str, batch_bytes: int, fmt: str = PARQUET
 ) -> DataFrame:
-    """The rows of the files in ``folder`` and of all that arrive later, in a table's layout."""
-    options = table.csv_options if fmt == CSV else {}
-    reader = spark.readStream.schema(table.schema).format(fmt).options(**options)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
-
-
-def _rows_per_file(rows: DataFrame) -> int:
-    """A size that gives every core a file in each batch, if there is enough to do."""
-    per_batch = rows.count() / BACKLOG_BATCHES
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(per_batch / max(1, min(cores, per_batch // _LEAST_ROWS_PER_TASK)))
-
-
-def _cut_into_files(rows: DataFrame, work_dir: str) -> str:
-    folder = f"{work_dir}/backlog"
-    ledger = Ledger(rows.sparkSession, f"{work_dir}/_ledger")
-    if not ledger.is_finished("backlog", "copied"):
-        write_folder(rows, folder, rows_per_file=_rows_per_file(rows))
-        ledger.mark_finished("backlog", "copied")
-    return folder
-
-
-def table_stream(spark: SparkSession, table: Table, data_dir: str, work_dir: str) -> DataFrame:
-    """All rows of a table as a stream.
+    """The rows of the files at any depth below ``folder``, and of all that arrive later."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return table.load(spark, reader, folder, fmt)
+
+
+def _copy_new_rows(rows: DataFrame, path: str, work_dir: str, file_bytes: int) -> str:
+    """The folder of a copy of the single file at ``path``, brought up to date with its ``rows``."""
+    spark = rows.sparkSession
+    copy = AppendTable(spark, f"{work_dir}/backlog", rows.schema)
+    ledger, version = Ledger(spark, f"{work_dir}/_ledger"), listing_fingerprint(spark, path)
+    if not ledger.is_finished("backlog", version):
+        if batch := copy.next_batch():
+            if not copy.read().exceptAll(rows).isEmpty():
+                raise ValueError(f"{path} has lost rows that {work_dir} took in; use a new folder")
+            rows = rows.exceptAll(copy.read())
+        files = math.ceil(Location(spark, path).size() / file_bytes)
+        copy.append(batch, rows.repartition(files) if files > 1 else rows)
+        ledger.mark_finished("backlog", version)
+    return copy.path
+
+
+def table_stream(
+    spark: SparkSession, table: Table, data_dir: str, work_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """All rows of a table as a stream, in batches of about ``batch_bytes``.
 
     A table that is a folder is read in place, and files added to it later are picked up. Spark
-    cannot stream a single file, so such a table is first copied to ``work_dir`` as it stands.
+    cannot stream a single file, so such a table is copied to ``work_dir``. If the file has gained
+    rows by the next start, they are picked up too; if it has lost any, the start is refused.
     """
     path, fmt = table.locate(spark, data_dir)
     if not Location(spark, path).is_folder():
-        path, fmt = _cut_into_files(table.read_path(spark, path, fmt), work_dir), PARQUET
-    files = Location(spark, path).count_entries("[!_.]*")
-    per_batch = min(max(1, math.ceil(files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
-    return arriving_files(spark, table, path, per_batch, fmt)
+        rows, file_bytes = table.read_path(spark, path, fmt), min(batch_bytes, _COPIED_FILE_BYTES)
+        path, fmt = _copy_new_rows(rows, path, work_dir, file_bytes), PARQUET
+    return arriving_files(spark, table, path, batch_bytes, fmt)

@@ -79,7 +79,8 @@ def _open_carts(raw: DataFrame, wait_seconds: int) -> DataFrame:
             F.min(F.when(F.col("back") == 1, at)).alias("next_purchase"),
         )
         .where(F.size("carts") > 0)
-        .select("user_session", "product_id", "period", F.filter("carts", is_open).alias("open"))
+        .withColumn("carted_at", F.filter("carts", is_open))
+        .select("user_session", "product_id", F.col("period").alias("_period"), "carted_at")
     )
 
 
@@ -88,11 +89,9 @@ def keep_abandoned_carts(
 ) -> LiveTable:
     """Keep the carts that no purchase follows within ``wait_seconds`` in ``abandoned_carts``.
 
-    A cart is listed at once and taken off when its purchase arrives, however late that is.
+    A cart is listed at once and taken off when its purchase arrives, however late that is. The
+    stored table reads as ``user_session, product_id, carted_at``.
     """
-    choice = ["user_session", "product_id"]
+    keys = ["user_session", "product_id", "_period"]
     carts = _open_carts(raw, wait_seconds)
-    periods = upsert_groups(carts, [*choice, "period"], target, "abandoned_carts")
-    return LiveTable(
-        periods.query, lambda: periods.read().select(*choice, F.explode("open").alias("carted_at"))
-    )
+    return upsert_groups(carts, keys, target, "abandoned_carts", listed="carted_at")

@@ -85,10 +85,15 @@ def append_rows(stream: DataFrame, target: StreamTarget, table: str) -> LiveTabl
 
 
 def upsert_groups(
-    aggregate: DataFrame, keys: Sequence[str], target: StreamTarget, table: str
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    target: StreamTarget,
+    table: str,
+    listed: str | None = None,
 ) -> LiveTable:
-    """Keep a streaming aggregation in a table, writing only the groups that each batch changes."""
-    stored = UpsertTable(aggregate.sparkSession, f"{target.folder}/{table}", aggregate.schema, keys)
+    """Keep a streaming aggregation in an ``UpsertTable``, writing only the groups that change."""
+    path = f"{target.folder}/{table}"
+    stored = UpsertTable(aggregate.sparkSession, path, aggregate.schema, keys, listed)
 
     def store(changed: DataFrame, batch: int) -> None:
         if stored.holds(batch):

@@ -1,6 +1,7 @@
 """Loaders, streams and the workflow give the same result however they are interrupted."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,14 @@ from cartlens.stages.workflow import STAGES, Settings, Workflow
 from cartlens.streaming.arrivals import table_stream
 from cartlens.streaming.events import keep_feed_audit
 from cartlens.streaming.runner import StreamTarget
-from tests.helpers import assert_matches_sql, assert_rows, read_csv, rows_of, stored_files
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    in_small_batches,
+    read_csv,
+    rows_of,
+    stored_files,
+)
 from tests.shop_data import (
     add_file,
     awkward_tables,
@@ -68,16 +76,44 @@ def stop_before(monkeypatch):
         (streams.stream_abandoned_carts, ["batch=2"]),
         (streams.stream_session_baskets, ["batch=1"]),
         (streams.stream_pair_rules, ["counts/batch=1", "baskets/batch=1", "pair_rules/batch=2"]),
-        (streams.stream_model_monitor, ["_ledger/backlog", "batch=1"]),
+        (streams.stream_model_monitor, ["batch=1"]),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_stopped_job_resumes(spark, awkward_dir, tmp_path, stop_before, job, markers):
+def test_a_stopped_job_resumes(spark, partitioned_dir, tmp_path, stop_before, job, markers):
+    run = partial(in_small_batches(job, 1), spark, partitioned_dir, str(tmp_path))
     for marker in markers:
         stop_before(marker)
         with pytest.raises((Stop, StreamingQueryException), match=marker):
-            job(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), STATEMENTS[job], awkward_dir)
+            run()
+    assert_matches_sql(run(), STATEMENTS[job], partitioned_dir)
+
+
+def test_a_single_file_may_gain_rows_but_not_lose_them(spark, tmp_path, stop_before):
+    scores, job = awkward_tables()["price_scores"], streams.stream_model_monitor
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
+    for rows in (scores[:300], [*scores, *scores[:10]]):
+        write_tables(data_dir, price_scores=rows)
+        for marker in ("_ledger/backlog", "daily_errors/batch="):
+            stop_before(marker)
+            with pytest.raises((Stop, StreamingQueryException), match=marker):
+                job(spark, data_dir, output)
+        assert_matches_sql(job(spark, data_dir, output), STATEMENTS[job], data_dir)
+    with pytest.raises(ValueError, match="lost rows"):
+        job(spark, write_tables(data_dir, price_scores=scores[1:]), output)
+
+
+def test_a_thousand_small_files_in_nested_folders_take_few_batches(spark, tmp_path):
+    one_row = add_file(tmp_path, "price_scores", awkward_tables()["price_scores"][:1])
+    original, output = Path(one_row, "price_scores.parquet/part-0.parquet"), tmp_path / "out"
+    for number in range(1_000):
+        copy = tmp_path / f"data/price_scores.parquet/{number % 2}/{number % 10}/{number}.parquet"
+        copy.parent.mkdir(parents=True, exist_ok=True)
+        copy.hardlink_to(original)
+    batch_bytes = 500 * original.stat().st_size
+    errors = streams.stream_model_monitor(spark, str(tmp_path / "data"), str(output), batch_bytes)
+    assert errors.first().scored == 1_000
+    assert len(list(output.glob("daily_errors/batch=*"))) == 2
 
 
 @pytest.mark.parametrize(
@@ -105,6 +141,9 @@ def test_a_late_purchase_takes_its_carts_off_the_list(spark, tmp_path):
         arrived = [raw_event(event_type=kind, event_time=time_text(at)) for kind, at in steps]
         data_dir = add_file(tmp_path / "data", "event_log", arrived)
         carts = streams.stream_abandoned_carts(spark, data_dir, str(tmp_path / "out"))
+        stored = read_table(spark, str(tmp_path / "out/abandoned_carts"))
+        assert stored.columns == ["user_session", "product_id", "carted_at"]
+        assert_rows(stored, rows_of(carts))
         return sorted(f"{at} UTC" for _, _, at in rows_of(carts))
 
     assert len(after(*[("cart", at) for at in (99, 100, 3_700, 3_701)])) == 4
@@ -140,7 +179,7 @@ def test_lines_added_to_a_finished_day_are_loaded(spark, tmp_path):
     later = delivery("later.csv", 4, [csv_line(raw_event(brand="z")), "x"])
     add_file(data_dir, "feed_lines", later)
     assert_matches_sql(job(spark, data_dir, str(output)), STATEMENTS[job], data_dir)
-    quarantine = spark.read.parquet(str(output / "quarantine")).drop("batch").distinct()
+    quarantine = read_table(spark, str(output / "quarantine"))
     assert_matches_sql(quarantine, MALFORMED_LINES, data_dir)
 
 
@@ -174,7 +213,8 @@ def test_learning_follows_a_new_brand_and_resumes(spark, tmp_path, stop_before):
     never_bought = [event(brand="other", event_type="cart", hour=hour) for hour in range(24)]
     for _ in range(3):
         add_file(data_dir, "event_batch", [*always_bought, *never_bought, event(price=None)])
-    scores = streams.stream_update_purchase_model(spark, data_dir, str(tmp_path / "unbroken"))
+    learn = partial(streams.stream_update_purchase_model, spark, data_dir, batch_bytes=1)
+    scores = learn(str(tmp_path / "unbroken"))
 
     misses = scores.groupBy("model_version").agg(
         F.count("*"), F.avg(F.abs(F.col("label") - F.col("probability")))
@@ -185,8 +225,8 @@ def test_learning_follows_a_new_brand_and_resumes(spark, tmp_path, stop_before):
 
     stop_before("purchase_model/batch=2")
     with pytest.raises(StreamingQueryException):
-        streams.stream_update_purchase_model(spark, data_dir, str(tmp_path / "stopped"))
-    resumed = streams.stream_update_purchase_model(spark, data_dir, str(tmp_path / "stopped"))
+        learn(str(tmp_path / "stopped"))
+    resumed = learn(str(tmp_path / "stopped"))
     assert_rows(resumed, rows_of(scores))
 
 

@@ -106,16 +106,70 @@ def test_upserts_write_changes_and_compact(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(COUNTS), ["key"], compact_every=3)
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(COUNTS), ["key"], max_segments=3)
     for batch, keys in enumerate([["a", "b", None], ["a", "a"], [None], ["c"], ["a"]]):
         for _ in range(2):
             table.merge(batch, literal_rows(spark, [(key, 1) for key in keys], COUNTS), add_up)
     assert_rows(table.read(), [("a", 4), ("b", 1), ("c", 1), (None, 2)])
     assert_rows(table.read_batch(4), [("a", 4)])
-    assert table.live_batches() == [3, 4]
+    assert table.live_folders() == {f"{tmp_path}/_merged/batch=3", f"{tmp_path}/batch=4"}
     assert_rows(read_table(spark, str(tmp_path)), rows_of(table.read()))
 
 
+def _numbered_rows(spark, count):
+    return spark.range(count).selectExpr("string(id) as key", "id as n")
+
+
+def test_small_batches_leave_a_large_segment_alone(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(COUNTS), ["key"], max_segments=2)
+    table.upsert(0, _numbered_rows(spark, 20_000))
+    for batch in (1, 2, 3):
+        table.upsert(batch, literal_rows(spark, [("7", -batch)], COUNTS))
+    assert f"{tmp_path}/batch=0" in table.live_folders()
+    assert_rows(table.read().where("key in ('7', '8')"), [("7", -3), ("8", 8)])
+
+
+def test_reading_a_few_keys_skips_the_files_of_the_others(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(COUNTS), ["key"])
+    table.upsert(0, _numbered_rows(spark, 400_000))
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = table.read_keys(literal_rows(spark, [("7",)], "key string"))
+    assert found.collect() == [("7", 7)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "EqualTo(key_slot" in scan.metadata().apply("PushedFilters")
+    assert scan.metrics().apply("numOutputRows").value() < 400_000 / 7
+
+
+def test_an_old_table_costs_no_more_listing_than_a_young_one(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), StructType.fromDDL(COUNTS), ["n"], max_segments=3)
+    for batch in range(10):
+        table.append(batch, literal_rows(spark, [(str(batch), batch % 2)], COUNTS))
+        monkeypatch.setattr(Location, "find", lambda *_: pytest.fail("the table was listed"))
+        assert len(table.live_folders()) <= 4
+    assert_rows(table.read(), [(str(batch), batch % 2) for batch in range(10)])
+    assert len(table.read().inputFiles()) < 10
+
+    monkeypatch.undo()
+    Location(spark, f"{tmp_path}/_latest.json").write_text("[8, ")
+    assert table.next_batch() == 10
+
+
+def test_an_emptied_list_deletes_its_key(spark, tmp_path):
+    lists = "key string, n array<int>"
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(lists), ["key"], "n", 2)
+    for batch, rows in enumerate([[("a", [1]), ("b", [2, 3])], [("a", [])], [("c", [4])]]):
+        table.upsert(batch, literal_rows(spark, rows, lists))
+    assert_rows(read_table(spark, str(tmp_path)), [("b", 2), ("b", 3), ("c", 4)])
+    assert spark.read.parquet(f"{tmp_path}/_merged/batch=2").count() == 2
+
+
+def test_a_declared_column_may_name_the_partitions(spark, tmp_path):
+    events = frame(spark, "event_history", [event(), event(event_type="cart", year=None)])
+    events.write.parquet(str(tmp_path / "event_history.parquet"), partitionBy=["event_type", "year"])
+    assert_rows(EVENT_HISTORY.read(spark, str(tmp_path)), rows_of(events))
+
+
 def test_a_replayed_insert_returns_the_same_new_events(spark, tmp_path):
     first = frame(spark, "event_log", [raw_event(), raw_event(brand=None)])
     second = frame(spark, "event_log", [raw_event(brand=None), *[raw_event(brand="")] * 2])

@@ -4,14 +4,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import AS_IF_LARGE, assert_matches_sql, changed_settings
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, changed_settings, in_small_batches
 from tests.statements import STATEMENTS
 
-# The fixture that holds the tables, and the session settings to read them with.
+# The fixture that holds the tables, the session settings, and the size of a stream's batches.
 SCENES = {
-    "shop data": ("medium_dir", {}),
-    "awkward rows as if large": ("awkward_dir", AS_IF_LARGE),
-    "empty tables": ("empty_dir", {}),
+    "shop data": ("medium_dir", {}, 200_000),
+    "awkward rows in partitions, as if large": ("partitioned_dir", AS_IF_LARGE, 1),
+    "empty tables": ("empty_dir", {}, 200_000),
 }
 JOBS_AT_ONCE = 4
 
@@ -24,13 +24,14 @@ def scene(request):
 @pytest.fixture(scope="module")
 def comparisons(request, spark, scene):
     """The comparison of each selected job. Small jobs mostly plan, so a few run side by side."""
-    fixture, settings = SCENES[scene]
+    fixture, settings, batch_bytes = SCENES[scene]
     data_dir = request.getfixturevalue(fixture)
     selected = request.session.items
     cases = [test.callspec.params for test in selected if test.module is request.module]
 
     def compare(job):
-        return assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+        result = in_small_batches(job, batch_bytes)(spark, data_dir)
+        return assert_matches_sql(result, STATEMENTS[job], data_dir)
 
     with changed_settings(spark, settings), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         jobs = [case["job"] for case in cases if case["scene"] == scene]
