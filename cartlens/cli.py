@@ -9,6 +9,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.operators.itemsets import MINING_SETTINGS
 from cartlens.plans import (
     evaluation,
     ingestion,
@@ -60,7 +61,8 @@ def _option(text: str) -> tuple[str, object]:
 
 
 def _option_names(job: Callable[..., DataFrame]) -> list[str]:
-    return list(inspect.signature(job).parameters)[2:]
+    parameters = inspect.getfullargspec(job)
+    return [*parameters.args[2:], *(MINING_SETTINGS if parameters.varkw == "mining" else ())]
 
 
 def _session() -> SparkSession:
@@ -102,6 +104,9 @@ def _read_table(arguments: argparse.Namespace) -> None:
 def _run_workflow(arguments: argparse.Namespace) -> None:
     given = {field.name for field in fields(Settings)} & vars(arguments).keys()
     settings = Settings(**{name: getattr(arguments, name) for name in given})
+    if unknown := dict(arguments.mining).keys() - MINING_SETTINGS:
+        raise SystemExit(f"mining has no setting {', '.join(sorted(unknown))}")
+    settings = settings.with_mining(**dict(arguments.mining))
     stages = Workflow(_session(), arguments.input_path, arguments.output_dir, settings).run()
     print(f"stages run: {', '.join(stages) or 'none'}; results in {arguments.output_dir}/results")
 
@@ -136,6 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     whole.set_defaults(command=_run_workflow)
     whole.add_argument("input_path", help="a file or folder of raw events")
     whole.add_argument("output_dir", help="give the same folder again to resume")
+    whole.add_argument(
+        "mining", nargs="*", type=_option, metavar="NAME=VALUE", help=", ".join(MINING_SETTINGS)
+    )
     whole.add_argument("--input-format", choices=FORMATS, default=CSV)
     whole.add_argument("--prepared-format", choices=FORMATS, default=PARQUET)
     whole.add_argument("--view-fraction", type=float, default=Settings.view_fraction)

@@ -1,6 +1,7 @@
 """The tables behind the charts, computed from all rows and ready for any plotting tool."""
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from cartlens.operators import evaluation
 from cartlens.operators.distributions import box_plot, histogram
 from cartlens.operators.itemsets import count_by_size
 from cartlens.operators.joins import union_all
+from cartlens.operators.ordering import number_rows, top_rows
 from cartlens.operators.rules import best_rules, rule_report
-from cartlens.operators.sampling import expand_copies, sample_tallies, tally
-from cartlens.workspace import pin
+from cartlens.operators.sampling import expand_copies, sample_tallies
+from cartlens.workspace import pin, run_together
 
 # The bins of the price histogram, the bars of a top list and the bars of a rule chart.
 PRICE_BINS = 10
@@ -21,24 +23,31 @@ BARS = 5
 RULE_BARS = 15
 
 
-def _top_bars(events: DataFrame, column: str) -> DataFrame:
-    counts = events.where(F.col(column).isNotNull()).groupBy(column).count()
-    return counts.orderBy(F.desc("count"), column).limit(BARS)
-
-
 def event_charts(events: DataFrame) -> dict[str, DataFrame]:
-    """The five overview charts. Each table's first column names its bars, bins or boxes."""
-    tallies = pin(tally(events.select("category", "price")))
-    priced = tallies.where(is_finite(F.col("price")))
-    has_category = F.col("category").isNotNull()
+    """The five overview charts, from one scan. Bars have a ``position`` by falling count."""
+    groups = [["category", "price"], ["brand"], ["product_name"]]
+    # A column is null in the tallies of the other groups, and no chart shows nulls.
+    tallies = pin(events.groupingSets(groups, *chain(*groups)).agg(F.count("*").alias("copies")))
+    priced = tallies.where(is_finite(F.col("price"))).select("category", "price", "copies")
+
+    def bars(column: str, limit: int | None = None) -> DataFrame:
+        counts = tallies.dropna(subset=column).groupBy(column).agg(F.sum("copies").alias("count"))
+        order = [F.desc("count"), column]
+        ranked = top_rows(counts, order, limit) if limit else number_rows(counts, [], order)
+        return ranked.select("position", column, "count")
+
+    bins, categories, boxes = run_together(
+        events.sparkSession,
+        lambda: histogram(priced, "price", PRICE_BINS),
+        lambda: bars("category"),
+        lambda: box_plot(priced.dropna(subset="category"), "price", ["category"]),
+    )
     return {
-        "price_hist": histogram(priced, "price", PRICE_BINS).toDF("bin", "low", "high", "count"),
-        "category_bar": tallies.where(has_category)
-        .groupBy("category")
-        .agg(F.sum("copies").alias("count")),
-        "category_price": box_plot(priced.where(has_category), "price", ["category"]),
-        "brand_bar": _top_bars(events, "brand"),
-        "product_bar": _top_bars(events, "product_name"),
+        "price_hist": bins.toDF("bin", "low", "high", "count"),
+        "category_bar": categories,
+        "category_price": boxes,
+        "brand_bar": bars("brand", BARS),
+        "product_bar": bars("product_name", BARS),
     }
 
 
@@ -46,7 +55,7 @@ def chart_lines(charts: Mapping[str, DataFrame]) -> DataFrame:
     """Several charts in one table of ``chart, item, measure, value``."""
 
     def lines(name: str, chart: DataFrame) -> DataFrame:
-        item, *measures = chart.columns
+        item, *measures = chart.drop("position").columns
         return chart.select(
             F.lit(name).alias("chart"),
             F.col(item).cast("string").alias("item"),

@@ -4,14 +4,20 @@ An itemset table has the sorted ``items``, the number ``freq`` of baskets that h
 the number of ``baskets`` that were mined. It lists every subset of its itemsets too.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import least_count
-from cartlens.operators.baskets import BasketSpec, Support, basket_entries, mining_baskets
+from cartlens.operators.baskets import (
+    BasketSpec,
+    Support,
+    basket_entries,
+    mining_baskets,
+    selected_events,
+)
 from cartlens.operators.chains import frequent_sets
 from cartlens.operators.joins import union_all
 from cartlens.operators.ordering import top_rows
@@ -25,6 +31,9 @@ ITEM_SEPARATOR = " | "
 # The lists of leading itemsets: name, itemset size (None for any) and length.
 LEADING_LISTS = (("all", None, 20), ("singles", 1, 15), ("pairs", 2, 15), ("triples", 3, 10))
 
+_BASKET_FIELDS = {"item": "item", "event_type": "event_type", "min_basket_size": "min_size"}
+MINING_SETTINGS = (*_BASKET_FIELDS, "min_support", "min_confidence")
+
 
 @dataclass(frozen=True)
 class MiningSpec:
@@ -34,6 +43,12 @@ class MiningSpec:
     min_support: float = 0.01
     min_confidence: float = 0.3
 
+    def changed(self, **settings) -> "MiningSpec":
+        """This choice with any of the ``MINING_SETTINGS`` replaced."""
+        given = settings.keys() & _BASKET_FIELDS
+        of_basket = {_BASKET_FIELDS[name]: settings.pop(name) for name in given}
+        return replace(self, basket=replace(self.basket, **of_basket), **settings)
+
 
 PRODUCT_MINING = MiningSpec()
 # There are few categories, so lower thresholds still give a short list. Both levels are mined
@@ -45,10 +60,11 @@ ALL_EVENT_MINING = MiningSpec(BasketSpec(event_type=None))
 
 @dataclass(frozen=True)
 class Mined:
-    """A pinned itemset table, and the number of baskets, which is known even if it is empty."""
+    """A pinned itemset table, and the numbers of baskets and of events of the chosen type."""
 
     itemsets: DataFrame
     baskets: int
+    events: int
 
 
 def mine_itemsets(events: DataFrame, spec: MiningSpec = PRODUCT_MINING) -> Mined:
@@ -59,12 +75,12 @@ def mine_itemsets(events: DataFrame, spec: MiningSpec = PRODUCT_MINING) -> Mined
     grown by aggregation over the distinct baskets instead.
     """
     support, entries = Support(spec.min_support), basket_entries(events, spec.basket)
-    mentions = entries.groupBy("item").count()
+    mentions = selected_events(events, spec.basket).groupBy(spec.basket.item).count()
     vocabulary, size = mentions.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     baskets = mining_baskets(entries, spec.basket.min_size, support, vocabulary=vocabulary)
     if size > TREE_ITEMS.of(events):
         tallies = pin(tally(baskets))
-        return Mined(frequent_sets(tallies, support), tallies.agg(count_copies()).first()[0])
+        return Mined(frequent_sets(tallies, support), tallies.agg(count_copies()).first()[0], size)
 
     baskets = pin(baskets)
     total = baskets.count()
@@ -75,7 +91,7 @@ def mine_itemsets(events: DataFrame, spec: MiningSpec = PRODUCT_MINING) -> Mined
     itemsets = found.select(
         F.sort_array("items").alias("items"), "freq", F.lit(total).cast("long").alias("baskets")
     )
-    return Mined(pin(itemsets), total)
+    return Mined(pin(itemsets), total, size)
 
 
 def itemset_report(itemsets: DataFrame) -> DataFrame:

@@ -3,8 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from cartlens.session import BROADCAST_BYTES
 from cartlens.workspace import pin
@@ -12,6 +21,8 @@ from cartlens.workspace import pin
 # A key is hot if more than one row in so many has it. There are fewer hot keys than this.
 HOT_KEY_RATIO = 10_000
 
+_WORD_BYTES = 8
+
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that none of the columns of ``rows`` has."""
@@ -21,10 +32,24 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _bytes_of(name: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in a row. Most values need not be looked into."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"{_WORD_BYTES} + zeroifnull(octet_length({name}))"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"{_WORD_BYTES} * (3 + zeroifnull(array_size({name})))"
+    if isinstance(kind, (ArrayType, MapType)):
+        return f"{_WORD_BYTES} + zeroifnull(octet_length(to_json({name})))"
+    if isinstance(kind, StructType):
+        parts = (_bytes_of(f"{name}.`{part.name}`", part.dataType) for part in kind)
+        return " + ".join([str(_WORD_BYTES), *parts])
+    return str(_WORD_BYTES)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a pinned or stored table against ``spark.cartlens.broadcastLimitBytes``."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.of(lookup)
+    size = f"zeroifnull(sum({_bytes_of('measured', lookup.schema)}))"
+    return lookup.alias("measured").selectExpr(size).first()[0] <= BROADCAST_BYTES.of(lookup)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -35,7 +60,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, uses: Column | str) -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, uses: str) -> DataFrame:
     """A left join with a pinned ``lookup`` of one row per ``key`` that never shuffles a hot key.
 
     ``uses`` is in proportion to the number of ``rows`` that have a lookup row's key. If the lookup
@@ -45,8 +70,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, uses: Column | str) ->
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
-    uses = F.col(uses) if isinstance(uses, str) else uses
-    hot = pin(lookup.where(uses > lookup.agg(F.sum(uses) / HOT_KEY_RATIO).scalar()))
+    hot = pin(lookup.where(F.col(uses) > lookup.agg(F.sum(uses) / HOT_KEY_RATIO).scalar()))
     mark = spare_name(rows, "hot_key")
     marks = F.broadcast(hot.select(F.xxhash64(key).alias(mark)).distinct())
     marked = rows.join(marks, F.xxhash64(key) == F.col(mark), "left")

@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import finite_or_null
-from cartlens.operators.joins import with_group_values
+from cartlens.operators.joins import union_all, with_group_values
 from cartlens.operators.ordering import number_rows, top_per_group, top_rows
 from cartlens.operators.sampling import tally
 from cartlens.sources.literals import literal_rows
 from cartlens.workspace import pin
 
+# What the exploration of prepared events counts, ranks and summarises.
+IDENTIFIERS = ("user_id", "user_session", "product_id", "brand", "category")
+RANKED_COLUMNS = ("category", "brand")
+NUMBERS = ("price", "hour", "day", "month")
+LEADING_VALUES = 10
+
 
 def _line(section: Column | str, item: Column | str, value: Column) -> Column:
     return F.struct(
@@ -114,15 +120,32 @@ def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
     return spellings.join(usual, "_folded").where(F.col(column) != F.col("usual")).drop("_folded")
 
 
-def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, distinct_values``, with null counting as one value."""
-    found = (
-        _cells(rows, columns)
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count("*").alias("distinct_values"))
+def exploration_report(events: DataFrame) -> DataFrame:
+    """Report lines on prepared events: size, distinct and leading values, and numeric summaries.
+
+    Null counts as a value. One scan reads the text columns and one the numbers.
+    """
+    column, listed = F.col("column_name"), ("event_type", *RANKED_COLUMNS)
+    counts = pin(
+        value_counts(events, ["event_type", *IDENTIFIERS])
+        .groupBy(column, F.when(column.isin(*listed), F.col("value")).alias("value"))
+        .agg(F.count("*").alias("count"), F.sum("frequency").alias("frequency"))
+    )
+
+    def total(measure: str, name: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(column == name, F.col(measure))))
+
+    rows, types = total("frequency", "event_type"), counts.where(column == "event_type")
+    distinct = {name: total("count", name) for name in IDENTIFIERS}
+    leading = leading_values(counts.where(column.isin(*RANKED_COLUMNS)), LEADING_VALUES)
+    return union_all(
+        [
+            report_lines(counts, {"rows": {"all": rows}, "distinct": distinct}),
+            report_list(types, column, "value", "frequency"),
+            report_list(leading, column, "value", "frequency"),
+            numeric_summary(events, NUMBERS),
+        ]
     )
-    return _for_every_column(found, columns, ["distinct_values"])
 
 
 def distribution_drift(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:

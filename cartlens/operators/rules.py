@@ -98,9 +98,12 @@ def best_rules(rules: DataFrame, measure: str, count: int) -> DataFrame:
     return leading.select("position", *REPORT_COLUMNS, label.alias("rule_label"))
 
 
-def rank_by_lift(rules: DataFrame, lift_above: float = STRONG_LIFT) -> DataFrame:
-    """All rules with a lift above the threshold, numbered by falling lift in ``position``."""
-    keyed, order = _ranking(rules.where(ratio_above(*_lift_fraction(), lift_above)), "lift")
+def strong_only(
+    rules: DataFrame, lift_above: float = STRONG_LIFT, min_confidence: float = STRONG_CONFIDENCE
+) -> DataFrame:
+    """All rules that meet both thresholds, numbered by falling lift in ``position``."""
+    strong = ratio_above(*_lift_fraction(), lift_above) & _is_confident(min_confidence)
+    keyed, order = _ranking(rules.where(strong), "lift")
     return number_rows(keyed, [], order).select(*REPORT_COLUMNS, F.col("position").cast("int"))
 
 

@@ -1,13 +1,17 @@
-"""Jobs that find what shoppers buy, or look at, together."""
+"""Jobs that find what shoppers buy, or look at, together.
+
+All of them take the same ``mining`` settings, so one choice can drive every report: ``item`` (any
+text column), ``event_type`` (None for all events), ``min_basket_size``, ``min_support`` and
+``min_confidence``. Their descriptions speak of the defaults.
+"""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import baskets, itemsets, rules
-from cartlens.operators.baskets import BasketSpec, Support
+from cartlens.operators.baskets import Support
 from cartlens.operators.chains import frequent_sequences, frequent_sets
 from cartlens.operators.charts import RULE_BARS
 from cartlens.operators.itemsets import (
@@ -25,129 +29,129 @@ from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY, EVENT_LOG
 from cartlens.stages.mining import LIST_LENGTH, mine_and_export
 from cartlens.workspace import output_folder, pin
 
-PURCHASED_NAMES = PRODUCT_MINING.basket
 # In a small group 1 % is a single basket, and every subset of that basket would be a pattern.
-SMALL_GROUP_SUPPORT = Support(share=0.01, count=3)
+MIN_GROUP_BASKETS = 3
 SEQUENCE_SEPARATOR = " > "
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.basket_entries(EVENT_HISTORY.read(spark, data_dir), PURCHASED_NAMES)
+def _entries(spark: SparkSession, data_dir: str, spec: MiningSpec) -> DataFrame:
+    return baskets.basket_entries(EVENT_HISTORY.read(spark, data_dir), spec.basket)
 
 
-def _sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.basket_sizes(_entries(spark, data_dir), PURCHASED_NAMES.min_size)
+def _sizes(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
+    spec = PRODUCT_MINING.changed(**mining)
+    return baskets.basket_sizes(_entries(spark, data_dir, spec), spec.basket.min_size)
 
 
-def _itemsets(spark: SparkSession, data_dir: str, spec: MiningSpec = PRODUCT_MINING) -> DataFrame:
-    return itemsets.mine_itemsets(EVENT_HISTORY.read(spark, data_dir), spec).itemsets
+def _itemsets(
+    spark: SparkSession, data_dir: str, spec: MiningSpec = PRODUCT_MINING, **mining
+) -> DataFrame:
+    events = EVENT_HISTORY.read(spark, data_dir)
+    return itemsets.mine_itemsets(events, spec.changed(**mining)).itemsets
 
 
-def _rules(spark: SparkSession, data_dir: str, spec: MiningSpec = PRODUCT_MINING) -> DataFrame:
+def _rules(
+    spark: SparkSession, data_dir: str, spec: MiningSpec = PRODUCT_MINING, **mining
+) -> DataFrame:
+    spec = spec.changed(**mining)
     return rules.derive_rules(_itemsets(spark, data_dir, spec), spec.min_confidence)
 
 
-def session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_baskets(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """List the product names bought in each session that bought at least two."""
-    return baskets.build_baskets(_entries(spark, data_dir), PURCHASED_NAMES.min_size)
+    spec = PRODUCT_MINING.changed(**mining)
+    return baskets.build_baskets(_entries(spark, data_dir, spec), spec.basket.min_size)
 
 
-def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_size_distribution(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Count the purchase baskets of each size."""
-    return baskets.size_distribution(_sizes(spark, data_dir))
+    return baskets.size_distribution(_sizes(spark, data_dir, **mining))
 
 
-def basket_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_size_stats(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Give the smallest, largest, mean and median size of the purchase baskets."""
-    return baskets.size_statistics(_sizes(spark, data_dir))
+    return baskets.size_statistics(_sizes(spark, data_dir, **mining))
 
 
 def mine_product_rules(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    item: str = PURCHASED_NAMES.item,
-    event_type: str | None = PURCHASED_NAMES.event_type,
-    min_basket_size: int = PURCHASED_NAMES.min_size,
-    min_support: float = PRODUCT_MINING.min_support,
-    min_confidence: float = PRODUCT_MINING.min_confidence,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **mining
 ) -> DataFrame:
-    """Mine rules between product names bought in one session, and export itemsets and rules.
-
-    ``item`` may be any text column, and an ``event_type`` of None takes all events.
-    """
-    spec = MiningSpec(BasketSpec(item, event_type, min_basket_size), min_support, min_confidence)
+    """Mine rules between product names bought in one session, and export itemsets and rules."""
+    spec = PRODUCT_MINING.changed(**mining)
     folder = output_folder(spark, "mine_product_rules", output_dir)
     found = mine_and_export(EVENT_HISTORY.read(spark, data_dir), spec, folder, "product")
     return rules.rule_report(found.rules)
 
 
 def mine_category_rules(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **mining
 ) -> DataFrame:
     """Mine and export the coarser rules between categories bought in one session."""
     folder = output_folder(spark, "mine_category_rules", output_dir)
-    events = EVENT_HISTORY.read(spark, data_dir)
-    return rules.rule_report(mine_and_export(events, CATEGORY_MINING, folder, "category").rules)
+    events, spec = EVENT_HISTORY.read(spark, data_dir), CATEGORY_MINING.changed(**mining)
+    return rules.rule_report(mine_and_export(events, spec, folder, "category").rules)
 
 
-def cart_brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_brand_rules(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Mine rules between brands put in the cart in one session."""
-    return rules.rule_report(_rules(spark, data_dir, CART_BRAND_MINING))
+    return rules.rule_report(_rules(spark, data_dir, CART_BRAND_MINING, **mining))
 
 
 def frequent_product_itemsets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **mining
 ) -> DataFrame:
     """Export every set of product names that at least 1 % of the baskets hold."""
     folder = output_folder(spark, "frequent_product_itemsets", output_dir)
-    report = itemsets.itemset_report(_itemsets(spark, data_dir))
+    report = itemsets.itemset_report(_itemsets(spark, data_dir, **mining))
     return write_report(report, f"{folder}/product_itemsets")
 
 
-def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_itemsets(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """List every set of categories that at least 0.5 % of the category baskets hold."""
-    return itemsets.itemset_report(_itemsets(spark, data_dir, CATEGORY_MINING))
+    return itemsets.itemset_report(_itemsets(spark, data_dir, CATEGORY_MINING, **mining))
 
 
-def all_event_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_event_itemsets(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """List the sets of product names that sessions often meet together, through any event."""
-    return itemsets.itemset_report(_itemsets(spark, data_dir, ALL_EVENT_MINING))
+    return itemsets.itemset_report(_itemsets(spark, data_dir, ALL_EVENT_MINING, **mining))
 
 
-def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def maximal_itemsets(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """List the largest bundles: frequent itemsets that no further product name can join."""
-    return itemsets.itemset_report(itemsets.maximal_only(_itemsets(spark, data_dir)))
+    return itemsets.itemset_report(itemsets.maximal_only(_itemsets(spark, data_dir, **mining)))
 
 
-def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_itemsets(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """List the frequent itemsets that lose baskets with any further name; they imply the rest."""
-    return itemsets.itemset_report(itemsets.closed_only(_itemsets(spark, data_dir)))
+    return itemsets.itemset_report(itemsets.closed_only(_itemsets(spark, data_dir, **mining)))
 
 
-def top_itemsets_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_itemsets_by_size(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """List the most frequent itemsets overall and among single names, pairs and triples."""
-    return itemsets.leading_lists(_itemsets(spark, data_dir))
+    return itemsets.leading_lists(_itemsets(spark, data_dir, **mining))
 
 
-def itemset_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemset_size_distribution(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Count the frequent itemsets of each size."""
-    return itemsets.count_by_size(_itemsets(spark, data_dir))
+    return itemsets.count_by_size(_itemsets(spark, data_dir, **mining))
 
 
-def monthly_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_itemsets(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Mine each month's purchases on their own, to see which combinations come and go."""
-    month = ("year", "month")
-    entries = baskets.basket_entries(EVENT_HISTORY.read(spark, data_dir), PURCHASED_NAMES, month)
-    monthly = baskets.mining_baskets(entries, PURCHASED_NAMES.min_size, SMALL_GROUP_SUPPORT, month)
-    return itemsets.itemset_report(frequent_sets(pin(tally(monthly)), SMALL_GROUP_SUPPORT, month))
+    month, spec = ("year", "month"), PRODUCT_MINING.changed(**mining)
+    support = Support(spec.min_support, MIN_GROUP_BASKETS)
+    entries = baskets.basket_entries(EVENT_HISTORY.read(spark, data_dir), spec.basket, month)
+    monthly = baskets.mining_baskets(entries, spec.basket.min_size, support, month)
+    return itemsets.itemset_report(frequent_sets(pin(tally(monthly)), support, month))
 
 
-def session_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_sequences(
+    spark: SparkSession, data_dir: str, min_support: float = PRODUCT_MINING.min_support
+) -> DataFrame:
     """Find the frequent orders in which sessions first look at product names."""
     views = first_views(EVENT_LOG.read(spark, data_dir))
     return (
-        frequent_sequences(views, SMALL_GROUP_SUPPORT)
+        frequent_sequences(views, Support(min_support, MIN_GROUP_BASKETS))
         .where(F.size("items") > 1)
         .select(
             F.array_join("items", SEQUENCE_SEPARATOR).alias("sequence_str"),
@@ -159,29 +163,27 @@ def session_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strong_rules(
-    spark: SparkSession,
-    data_dir: str,
-    lift_above: float = rules.STRONG_LIFT,
-    min_confidence: float = rules.STRONG_CONFIDENCE,
+    spark: SparkSession, data_dir: str, lift_above: float = rules.STRONG_LIFT, **mining
 ) -> DataFrame:
     """Rank the product rules worth acting on: lift above 1 and confidence of 40 % or more."""
-    confident = rules.derive_rules(_itemsets(spark, data_dir), min_confidence)
-    return rules.rank_by_lift(confident, lift_above)
+    spec = PRODUCT_MINING.changed(min_confidence=rules.STRONG_CONFIDENCE).changed(**mining)
+    return rules.strong_only(_rules(spark, data_dir, spec), lift_above, spec.min_confidence)
 
 
-def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def productive_rules(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Keep the product rules that predict better than every shorter form of themselves."""
-    return rules.productive_only(_itemsets(spark, data_dir), PRODUCT_MINING.min_confidence)
+    spec = PRODUCT_MINING.changed(**mining)
+    return rules.productive_only(_itemsets(spark, data_dir, spec), spec.min_confidence)
 
 
-def rule_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_significance(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Show how far each product rule is from chance: leverage, conviction and chi-square."""
-    return rules.significance_report(_rules(spark, data_dir))
+    return rules.significance_report(_rules(spark, data_dir, **mining))
 
 
-def top_rules_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rules_chart(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """List the leading product rules by lift and by confidence, labelled for the bar charts."""
-    found = pin(_rules(spark, data_dir))
+    found = pin(_rules(spark, data_dir, **mining))
     leading = union_all(
         rules.best_rules(found, measure, LIST_LENGTH).select(F.lit(measure).alias("ranked_by"), "*")
         for measure in ("lift", "confidence")
@@ -189,9 +191,9 @@ def top_rules_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return leading.withColumn("in_chart", F.col("position") <= RULE_BARS)
 
 
-def rule_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_metric_summary(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Summarise confidence, lift and support over all product rules."""
-    return rules.summarise_rules(_rules(spark, data_dir))
+    return rules.summarise_rules(_rules(spark, data_dir, **mining))
 
 
 def rule_threshold_grid(
@@ -199,15 +201,17 @@ def rule_threshold_grid(
     data_dir: str,
     supports: Sequence[float] = (0.005, 0.01, 0.02, 0.05),
     confidences: Sequence[float] = (0.2, 0.3, 0.4),
+    **mining,
 ) -> DataFrame:
     """Show how many itemsets and rules each choice of support and confidence would give."""
-    found = _itemsets(spark, data_dir, replace(PRODUCT_MINING, min_support=min(supports)))
+    found = _itemsets(spark, data_dir, **mining | {"min_support": min(supports)})
     return rules.threshold_grid(found, supports, confidences)
 
 
-def validate_rules_on_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_rules_on_new_month(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Check how each rule mined on history fares in the baskets of the following month."""
-    found = _itemsets(spark, data_dir)
-    entries = baskets.basket_entries(EVENT_BATCH.read(spark, data_dir), PURCHASED_NAMES)
-    recounted = rules.recount_itemsets(found, entries, PURCHASED_NAMES.min_size)
-    return rules.retest_rules(found, recounted, PRODUCT_MINING.min_confidence)
+    spec = PRODUCT_MINING.changed(**mining)
+    found = _itemsets(spark, data_dir, spec)
+    entries = baskets.basket_entries(EVENT_BATCH.read(spark, data_dir), spec.basket)
+    recounted = rules.recount_itemsets(found, entries, spec.basket.min_size)
+    return rules.retest_rules(found, recounted, spec.min_confidence)

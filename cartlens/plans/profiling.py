@@ -1,46 +1,30 @@
 """Jobs that describe the tables, exactly or by estimate."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartlens.functions.hashing import DEFAULT_SEED
+from cartlens.functions.hashing import DEFAULT_SEED, uniform_draw
 from cartlens.operators import profiling, sketches
 from cartlens.operators.charts import chart_lines, event_charts
-from cartlens.operators.joins import union_all
 from cartlens.sources.formats import write_folder, write_reports
-from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY, EVENT_LOG
+from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY, EVENT_LOG, table_named
 from cartlens.workspace import output_folder
 
-IDENTIFIERS = ("user_id", "user_session", "product_id", "brand", "category")
-NUMBERS = ("price", "hour", "day", "month")
-LEADING_VALUES = 10
 
-
-def preview_events(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """Show the first rows of the raw log in a fixed order, whatever its size and layout."""
-    return profiling.preview(EVENT_LOG.read(spark, data_dir), count)
+def preview_events(
+    spark: SparkSession, data_dir: str, count: int = 20, table: str = EVENT_LOG.name
+) -> DataFrame:
+    """Show the first rows of the raw log, or of another table, in an order that never changes."""
+    return profiling.preview(table_named(table).read(spark, data_dir), count)
 
 
-def profile_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the raw log's size, columns and missing values before any cleaning."""
-    return profiling.column_profile(EVENT_LOG.read(spark, data_dir))
+def profile_raw_log(spark: SparkSession, data_dir: str, table: str = EVENT_LOG.name) -> DataFrame:
+    """Report the size, columns and missing values of the raw log, or of another table."""
+    return profiling.column_profile(table_named(table).read(spark, data_dir))
 
 
 def profile_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the hand-off table's size, distinct counts, leading values and numeric summaries."""
-    events = EVENT_HISTORY.read(spark, data_dir)
-    distinct = profiling.distinct_counts(events, IDENTIFIERS)
-    counts = profiling.value_counts(events, ["category", "brand"])
-    leading = profiling.leading_values(counts, LEADING_VALUES)
-    return union_all(
-        [
-            profiling.report_lines(events.groupBy().count(), {"rows": {"all": F.col("count")}}),
-            profiling.report_list(distinct, "distinct", "column_name", "distinct_values"),
-            profiling.report_list(events.groupBy("event_type").count(), "event_type", "event_type"),
-            profiling.report_list(leading, F.col("column_name"), "value", "frequency"),
-            profiling.numeric_summary(events, NUMBERS),
-        ]
-    )
+    return profiling.exploration_report(EVENT_HISTORY.read(spark, data_dir))
 
 
 def event_chart_tables(
@@ -56,9 +40,11 @@ def chart_event_sample(
 ) -> DataFrame:
     """Draw 1 % of the prepared events while reading them, for plots that no chart table covers.
 
-    Equal events are drawn one by one. A rerun picks the same rows if Spark cuts the files alike.
+    The draw follows an event's content, so any file layout gives the same rows, and equal events
+    are drawn together.
     """
-    return EVENT_HISTORY.read(spark, data_dir).sample(float(fraction), seed)
+    events = EVENT_HISTORY.read(spark, data_dir)
+    return events.where(uniform_draw(events.columns, seed) < fraction)
 
 
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +61,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numbers of users, sessions, products, brands and categories in one scan."""
-    return sketches.estimate_distinct(EVENT_HISTORY.read(spark, data_dir), IDENTIFIERS)
+    return sketches.estimate_distinct(EVENT_HISTORY.read(spark, data_dir), profiling.IDENTIFIERS)
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.models import factors
 from cartlens.operators import co_purchase
 from cartlens.operators.baskets import BasketSpec, basket_entries
-from cartlens.operators.itemsets import PRODUCT_MINING, mine_itemsets
+from cartlens.operators.itemsets import PRODUCT_MINING, MiningSpec, mine_itemsets
 from cartlens.operators.rules import suggest_items, suggestion_outcomes
 from cartlens.schemas import CART
 from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY
@@ -18,22 +18,24 @@ def _purchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_entries(EVENT_HISTORY.read(spark, data_dir), BasketSpec("product_id"))
 
 
-def _cart_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    mined = mine_itemsets(EVENT_HISTORY.read(spark, data_dir), PRODUCT_MINING)
-    carts = basket_entries(EVENT_BATCH.read(spark, data_dir), BasketSpec(event_type=CART))
-    return suggest_items(carts, mined.itemsets, PRODUCT_MINING.min_confidence)
+def _cart_suggestions(spark: SparkSession, data_dir: str, spec: MiningSpec) -> DataFrame:
+    mined = mine_itemsets(EVENT_HISTORY.read(spark, data_dir), spec)
+    carts = basket_entries(EVENT_BATCH.read(spark, data_dir), BasketSpec(spec.basket.item, CART))
+    return suggest_items(carts, mined.itemsets, spec.min_confidence)
 
 
-def recommend_from_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_from_rules(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Suggest further product names for the new month's carts, from rules mined on history."""
-    return _cart_suggestions(spark, data_dir).withColumnRenamed("item", "product_name")
+    spec = PRODUCT_MINING.changed(**mining)
+    return _cart_suggestions(spark, data_dir, spec).withColumnRenamed("item", spec.basket.item)
 
 
-def suggestion_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggestion_hit_rates(spark: SparkSession, data_dir: str, **mining) -> DataFrame:
     """Check, per product name, how often a cart's session went on to buy what rules suggested."""
-    purchases = basket_entries(EVENT_BATCH.read(spark, data_dir), PRODUCT_MINING.basket)
-    outcomes = suggestion_outcomes(_cart_suggestions(spark, data_dir), purchases)
-    return outcomes.withColumnRenamed("item", "product_name")
+    spec = PRODUCT_MINING.changed(**mining)
+    purchases = basket_entries(EVENT_BATCH.read(spark, data_dir), spec.basket)
+    outcomes = suggestion_outcomes(_cart_suggestions(spark, data_dir, spec), purchases)
+    return outcomes.withColumnRenamed("item", spec.basket.item)
 
 
 def bought_together_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.baskets import selected_events
-from cartlens.operators.itemsets import MiningSpec, itemset_report, mine_itemsets, most_frequent
+from cartlens.operators import baskets, itemsets, rules
+from cartlens.operators.charts import rule_charts
+from cartlens.operators.itemsets import MiningSpec
 from cartlens.operators.profiling import report_lines
-from cartlens.operators.rules import best_rules, derive_rules, rule_report
 from cartlens.sources.formats import write_reports
 from cartlens.workspace import pin
 
@@ -30,21 +30,41 @@ def mine_and_export(events: DataFrame, spec: MiningSpec, results_dir: str, name:
     frequent itemsets and the rules of highest lift. ``_mining_report`` counts the events of the
     chosen type, the baskets, the itemsets and the rules.
     """
-    mined = mine_itemsets(events, spec)
-    rules = pin(derive_rules(mined.itemsets, spec.min_confidence))
+    mined = itemsets.mine_itemsets(events, spec)
+    found = pin(rules.derive_rules(mined.itemsets, spec.min_confidence))
     counts = {
-        "events": F.col("count"),
+        "events": F.lit(mined.events),
         "baskets": F.lit(mined.baskets),
         "itemsets": mined.itemsets.groupBy().count().scalar(),
-        "rules": rules.groupBy().count().scalar(),
+        "rules": F.col("count"),
     }
-    chosen = selected_events(events, spec.basket).groupBy().count()
     tables = {
-        f"{name}_itemsets": itemset_report(mined.itemsets),
-        f"{name}_rules": rule_report(rules),
-        f"{name}_top_itemsets": most_frequent(mined.itemsets, LIST_LENGTH),
-        f"{name}_top_rules": best_rules(rules, "lift", LIST_LENGTH),
-        f"{name}_mining_report": report_lines(chosen, {"counts": counts}),
+        f"{name}_itemsets": itemsets.itemset_report(mined.itemsets),
+        f"{name}_rules": rules.rule_report(found),
+        f"{name}_top_itemsets": itemsets.most_frequent(mined.itemsets, LIST_LENGTH),
+        f"{name}_top_rules": rules.best_rules(found, "lift", LIST_LENGTH),
+        f"{name}_mining_report": report_lines(found.groupBy().count(), {"counts": counts}),
     }
     write_reports(tables, results_dir)
-    return Findings(mined.itemsets, rules)
+    return Findings(mined.itemsets, found)
+
+
+def report_on_baskets(events: DataFrame, spec: baskets.BasketSpec, results_dir: str) -> None:
+    """Store ``basket_sizes`` and ``basket_size_stats``."""
+    sizes = baskets.basket_sizes(baskets.basket_entries(events, spec), spec.min_size)
+    sizes = pin(sizes.select("basket_size"))
+    tables = {
+        "basket_sizes": baskets.size_distribution(sizes),
+        "basket_size_stats": baskets.size_statistics(sizes),
+    }
+    write_reports(tables, results_dir)
+
+
+def report_on_findings(found: Findings, results_dir: str) -> None:
+    """Store the rule charts, ``top_itemsets_by_size``, ``rule_summary`` and ``strong_rules``."""
+    tables = {
+        "top_itemsets_by_size": itemsets.leading_lists(found.itemsets),
+        "rule_summary": rules.summarise_rules(found.rules),
+        "strong_rules": rules.strong_only(found.rules).select("position", *rules.REPORT_COLUMNS),
+    }
+    write_reports(tables | rule_charts(found.itemsets, found.rules), results_dir)

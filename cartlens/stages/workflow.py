@@ -6,30 +6,32 @@ ones included, so a finished run has replaced all results of the one before.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.functions.hashing import DEFAULT_SEED
 from cartlens.models.examples import PENALTY, TrainingSpec
-from cartlens.operators.charts import event_charts, rule_charts
+from cartlens.operators.charts import event_charts
 from cartlens.operators.cleaning import VIEW_FRACTION
 from cartlens.operators.itemsets import CATEGORY_MINING, PRODUCT_MINING, MiningSpec
+from cartlens.operators.profiling import exploration_report
 from cartlens.operators.sampling import TRAIN_SHARE
 from cartlens.sources.files import Ledger, listing_fingerprint
 from cartlens.sources.formats import CSV, PARQUET, read_folder, write_reports
-from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
-from cartlens.stages.mining import mine_and_export
+from cartlens.sources.tables import EVENT_HISTORY
+from cartlens.stages.mining import mine_and_export, report_on_baskets, report_on_findings
 from cartlens.stages.modelling import report_on_models
-from cartlens.stages.preparation import store_prepared
+from cartlens.stages.preparation import RawLog, store_prepared
 from cartlens.workspace import run_concurrently, run_together
 
 logger = logging.getLogger(__name__)
 
 PREPARE = "prepare"
 # The later stages read only the prepared table, so they run side by side.
-STAGES = (PREPARE, "models", "rules", "charts")
+STAGES = (PREPARE, "models", "rules", "charts", "profile")
 
+_SHARED_MINING_SETTINGS = ("event_type", "min_basket_size")
 _ITEMSET_EXPORT = "items_str string, freq long, support double, itemset_size int"
 
 
@@ -46,6 +48,15 @@ class Settings:
     product_mining: MiningSpec = PRODUCT_MINING
     category_mining: MiningSpec = CATEGORY_MINING
 
+    def with_mining(self, **settings) -> "Settings":
+        """Change product mining. Category mining follows its event type and least basket size."""
+        shared = {name: settings[name] for name in _SHARED_MINING_SETTINGS if name in settings}
+        return replace(
+            self,
+            product_mining=self.product_mining.changed(**settings),
+            category_mining=self.category_mining.changed(**shared),
+        )
+
     def of_stage(self, name: str) -> tuple:
         """The settings that a stage's output depends on. Those of preparation concern all."""
         own = {
@@ -106,6 +117,7 @@ class Workflow:
             "models": self._train_models,
             "rules": self._mine_rules,
             "charts": self._chart_events,
+            "profile": self._profile_events,
         }
         logger.info("stage %s started", name)
         stages[name]()
@@ -120,7 +132,7 @@ class Workflow:
     def _prepare(self) -> None:
         settings = self._settings
         store_prepared(
-            EVENT_LOG.read_path(self._spark, self._input_path, settings.input_format),
+            RawLog(self._spark, self._input_path, settings.input_format),
             self._prepared_dir,
             f"{self._results_dir}/preparation_report",
             settings.prepared_format,
@@ -138,12 +150,18 @@ class Workflow:
 
         def for_products() -> None:
             found = mine_and_export(events, self._settings.product_mining, results_dir, "product")
-            write_reports(rule_charts(found.itemsets, found.rules), results_dir)
+            report_on_findings(found, results_dir)
 
         def for_categories() -> None:
             mine_and_export(events, self._settings.category_mining, results_dir, "category")
 
-        run_together(self._spark, for_products, for_categories)
+        def for_baskets() -> None:
+            report_on_baskets(events, self._settings.product_mining.basket, results_dir)
+
+        run_together(self._spark, for_products, for_categories, for_baskets)
 
     def _chart_events(self) -> None:
         write_reports(event_charts(self._prepared()), self._results_dir)
+
+    def _profile_events(self) -> None:
+        write_reports({"event_profile": exploration_report(self._prepared())}, self._results_dir)

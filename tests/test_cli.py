@@ -3,7 +3,8 @@
 import pytest
 
 from cartlens.cli import all_jobs, main
-from tests.helpers import read_csv, read_figures
+from cartlens.sources.formats import read_folder
+from tests.helpers import assert_rows, read_csv, read_figures, rows_of
 from tests.shop_data import HEADER, awkward_tables, csv_line, raw_event, write_tables
 
 
@@ -11,7 +12,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines[::2]] == list(all_jobs())
-    assert "preview_events [count=]" in lines
+    assert "preview_events [count=] [table=]" in lines
     assert all(line.endswith(".") for line in lines[1::2])
 
 
@@ -48,7 +49,8 @@ def test_a_kept_table_can_be_read_afterwards(spark, tmp_path, capsys):
 def test_workflow_goes_from_csv_to_results(spark, tmp_path, capsys):
     events, log = awkward_tables()["event_log"], tmp_path / "events.csv"
     log.write_text("\n".join([HEADER, *map(csv_line, events)]), encoding="utf-8")
-    command = ["workflow", str(log), str(tmp_path / "out"), "--view-fraction=1", "--train-share=.5"]
+    command = ["workflow", str(log), str(tmp_path / "out"), "item=brand", "event_type=cart"]
+    command += ["--view-fraction=1", "--train-share=.5"]
     main(command)
     main(command)
     first, second = capsys.readouterr().out.splitlines()
@@ -60,5 +62,24 @@ def test_workflow_goes_from_csv_to_results(spark, tmp_path, capsys):
     training = read_figures(spark, tmp_path / "out/results/regression_report")
     assert training["rows", "train"] == pytest.approx(training["rows", "test"], rel=0.15)
 
+    def report(name):
+        return read_csv(spark, tmp_path / "out/results" / name)
+
+    brands = {"item": "brand", "event_type": "cart"}
+    for name, job, mining in [
+        ("event_profile", "profile_event_history", {}),
+        ("basket_sizes", "basket_size_distribution", brands),
+        ("top_itemsets_by_size", "top_itemsets_by_size", brands),
+        ("rule_summary", "rule_metric_summary", brands),
+        ("strong_rules", "strong_rules", brands),
+    ]:
+        alone = all_jobs()[job](spark, str(tmp_path / "out/prepared"), **mining)
+        layout = alone.select(*report(name)[0]).schema
+        stored = read_folder(spark, str(tmp_path / "out/results" / name), layout, "csv")
+        assert_rows(stored.select(*alone.columns), rows_of(alone))
+    for name in ("category_bar", "brand_bar"):
+        heights = [int(bar["count"]) for bar in report(name)]
+        assert heights == sorted(heights, reverse=True)
+
     main(["sql", str(tmp_path / "out/prepared"), "select count(*) from event_history"])
     assert f"{cleaning['rows', 'prepared']:.0f}|" in capsys.readouterr().out

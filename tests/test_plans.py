@@ -4,13 +4,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.operators import cleaning
-from cartlens.operators.joins import broadcast_if_small
+from cartlens.operators.charts import chart_lines, event_charts
+from cartlens.operators.joins import broadcast_if_small, look_up
+from cartlens.operators.profiling import exploration_report
 from cartlens.plans import evaluation, mining, preparation, profiling, shop
 from cartlens.sources.event_table import EventTable
-from cartlens.sources.tables import EVENT_LOG
-from tests.helpers import frame, physical_plan
+from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
+from tests.helpers import AS_IF_LARGE, assert_rows, frame, physical_plan
 from tests.shop_data import raw_event
 
 MOST_SHUFFLES = {
@@ -39,6 +42,25 @@ def test_one_scan_few_shuffles_and_no_python(spark, small_dir, job):
     assert not re.search("Python|Join|Cartesian", plan)
 
 
+@pytest.mark.parametrize(
+    "report, scans",
+    [(exploration_report, 2), (lambda events: chart_lines(event_charts(events)), 1)],
+    ids=["profile", "charts"],
+)
+def test_reports_share_their_scans(spark, small_dir, pinned_plans, report, scans):
+    result = report(EVENT_HISTORY.read(spark, small_dir))
+    assert "".join([*pinned_plans, physical_plan(result)]).count("FileScan") == scans
+
+
+def test_a_large_lookup_leaves_hot_and_null_keys_where_they_are(spark, settings):
+    settings(AS_IF_LARGE | {"spark.cartlens.broadcastLimitBytes": "1000"})
+    rows = spark.range(60_000, numPartitions=8).selectExpr("decode(id % 3, 0, 0, 1, id) as key")
+    lookup = rows.dropna().groupBy("key").count()
+    found = look_up(rows, lookup, "key", "count")
+    assert_rows(found.groupBy("count").count(), [(None, 20_000), (1, 20_000), (20_000, 20_000)])
+    assert max(n for _, n in found.groupBy(F.spark_partition_id()).count().collect()) <= 5_000
+
+
 def test_views_are_thinned_before_the_only_shuffle(spark, small_dir):
     plan = physical_plan(cleaning.prepare(EVENT_LOG.read(spark, small_dir)))
     after_shuffle, before_shuffle = plan.split("Exchange")
