@@ -25,9 +25,10 @@ from cartlens.operators.joins import spare_name
 # The weights of the pooled covariance and of the overall variances in each class's covariance.
 POOLING = 0.1
 SHRINKAGE = 0.1
+# Added to every overall variance, for the statistics that no example varies in.
+VARIANCE_FLOOR = 1e-4
 MIN_SCORE = 0.5
 
-_MIN_VARIANCE = 1e-4
 _UPPER = np.triu_indices(len(STATISTICS))
 
 
@@ -103,7 +104,7 @@ class QualityModel:
         share = good.examples / (good.examples + bad.examples)
         pooled = share * good.covariance + (1 - share) * bad.covariance
         between = share * (1 - share) * np.square(good.mean - bad.mean)
-        overall = np.diag(pooled.diagonal() + between + _MIN_VARIANCE)
+        overall = np.diag(pooled.diagonal() + between + VARIANCE_FLOOR)
 
         def regularised(own: Gaussian) -> Gaussian:
             blend = (1 - pooling) * own.covariance + pooling * pooled
