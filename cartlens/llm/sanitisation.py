@@ -36,7 +36,7 @@ from cartlens.llm.identifiers import (
 )
 from cartlens.llm.spans import replace_spans
 from cartlens.llm.workers import summarise_slices, whole_text, with_fields
-from cartlens.operators.joins import fits_broadcast, look_up, spare_name
+from cartlens.operators.joins import look_up, spare_name
 from cartlens.workspace import pin
 
 # An identifier that shows only once its neighbour is masked, and the two fates of a term.
@@ -118,12 +118,11 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return pin(found.groupBy(*found.columns).agg(F.count("*").alias("copies")))
 
 
-def _term_documents(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``term, with_term`` over all texts, for the pinned terms ``wanted`` at least."""
+def _term_documents(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each ``term`` of the ``pairs``: their number, and that of all texts ``with_term``."""
     counts = summarise_slices(texts, _count_documents, "term string, documents long", "text")
-    if fits_broadcast(wanted):
-        counts = counts.join(F.broadcast(wanted), "term", "left_semi")
-    return pin(counts.groupBy("term").agg(F.sum("documents").alias("with_term")))
+    totals = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    return pin(totals.join(pairs.groupBy("term").agg(F.count("*").alias("pairs")), "term"))
 
 
 def _revealing_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -136,8 +135,8 @@ def _revealing_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         .where(F.col("texts") >= policy.min_texts)
     )
     entities = pin(mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    terms = _term_documents(texts, pin(pairs.select("term").distinct()))
-    pairs = look_up(look_up(pairs, entities, "entity", "with_entity"), terms, "term", "with_term")
+    terms = _term_documents(texts, pairs)
+    pairs = look_up(look_up(pairs, entities, "entity", "with_entity"), terms, "term", "pairs")
 
     content = F.log(texts.count() / F.col("with_entity"))
     mutual = content + F.log(F.col("with_both") / F.col("with_term"))
