@@ -1,9 +1,9 @@
 """Near-duplicate texts by SimHash, with Golay-code keys to find the close fingerprints.
 
-The texts are read once and never shuffled. Equal fingerprints collapse to one. The distinct ones
-are joined on their fuzzy keys (see ``structures.golay``), which miss no close pair, and every
-candidate is verified by its bit distance. A key that very many fingerprints share is joined in
-tiles of bounded size, and a task passes on only a spanning forest of the links that it finds.
+Finding the groups reads the texts once and never shuffles them. Equal fingerprints collapse to one.
+The distinct ones are joined on their fuzzy keys (see ``structures.golay``), which miss no close
+pair, and every candidate is verified by its bit distance. A key that very many fingerprints share
+is joined in tiles of bounded size, and a task passes on only a spanning forest of its links.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from cartlens.llm.components import group_linked_nodes
 from cartlens.llm.structures.forest import Forest
 from cartlens.llm.structures.golay import MAX_DISTANCE, fuzzy_keys
 from cartlens.llm.workers import ship_package, with_fields
-from cartlens.operators.joins import look_up, spare_name
+from cartlens.operators.joins import look_up
 from cartlens.session import Limit
 from cartlens.workspace import pin
 
@@ -189,7 +189,8 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each component of ``near_duplicate_groups``.
 
     It is the row with the smallest id, null being the largest. Among equal ids the content
-    decides, the same way in every run.
+    decides, the same way in every run. The texts are shuffled, once and evenly, only if the list of
+    rows to drop is too long to broadcast.
     """
     grouped = _grouped_rows(docs, doc_id, text, shingle_words, max_distance)
     exceptions = pin(

@@ -4,6 +4,8 @@ import heapq
 import json
 import os
 import re
+from array import array
+from collections.abc import Iterable
 from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -176,7 +178,7 @@ class Vocabulary:
         settle(active, rows)
 
         for word in np.flatnonzero(sizes > LONG_WORD_BYTES):
-            merged = self._merge_long(ids[starts[word] : offsets[word + 1]].tolist())
+            merged = self._merge_long(ids[starts[word] : offsets[word + 1]])
             settle(np.array([word]), np.array([merged]))
         for token, number in self.special.items():
             settle(np.flatnonzero(pc.equal(words, token.encode())), np.array([[number]]))
@@ -186,27 +188,29 @@ class Vocabulary:
     def _rank_of(self) -> dict[tuple[int, int], int]:
         return {divmod(pair, 1 << 32): rank for rank, pair in enumerate(self._pairs.tolist())}
 
-    def _merge_long(self, ids: list[int | None]) -> list[int]:
-        # A doubly linked list; the spare last place is the neighbour of both ends.
-        ids.append(None)
-        before, after = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), 0]
+    def _merge_long(self, bytewise: np.ndarray) -> list[int]:
+        # A doubly linked list, in which -1 is no token; the spare last place borders on both ends.
+        ids, size = array("i", np.append(bytewise, np.int32(-1)).tobytes()), len(bytewise) + 1
+        before, after = array("i", range(-1, size - 1)), array("i", range(1, size + 1))
+        after[-1], queue = 0, []
 
         def rank_at(place: int) -> int | None:
             return self._rank_of.get((ids[place], ids[after[place]]))
 
-        queue = [(rank, p) for p in range(len(ids)) if (rank := rank_at(p)) is not None]
-        heapq.heapify(queue)
+        def offer(places: Iterable[int]) -> None:
+            for place in places:
+                if (rank := rank_at(place)) is not None:
+                    heapq.heappush(queue, rank * size + place)
+
+        offer(range(size))
         while queue:
-            rank, place = heapq.heappop(queue)
-            if rank_at(place) != rank:
-                continue
-            gone = after[place]
-            ids[place], ids[gone] = int(self._merged[rank]), None
-            after[place], before[after[gone]] = after[gone], place
-            for neighbour in (before[place], place):
-                if (rank := rank_at(neighbour)) is not None:
-                    heapq.heappush(queue, (rank, neighbour))
-        return [number for number in ids if number is not None]
+            rank, place = divmod(heapq.heappop(queue), size)
+            if rank_at(place) == rank:
+                gone = after[place]
+                ids[place], ids[gone] = self._merged[rank], -1
+                after[place], before[after[gone]] = after[gone], place
+                offer((before[place], place))
+        return [number for number in ids if number >= 0]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list. Unknown and null ids are skipped; broken UTF-8 gives U+FFFD."""

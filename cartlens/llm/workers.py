@@ -22,7 +22,8 @@ import cartlens
 from cartlens.llm.arrays import offsets_of
 from cartlens.operators.joins import spare_name
 from cartlens.session import Limit
-from cartlens.sources.files import Location
+from cartlens.sources.files import Location, scratch_folder
+from cartlens.sources.formats import write_folder
 from cartlens.workspace import new_shared_path, pin
 
 # The text that a worker holds in its working arrays at once. A longer text is a slice by itself.
@@ -125,6 +126,15 @@ def _share(spark: SparkSession, block: pa.Table) -> str:
     return posixpath.basename(path)
 
 
+def _blocks(rows: DataFrame, count: int) -> Iterator[pa.Table]:
+    """The rows by their ``digest`` modulo ``count``. Each block is read from its own files."""
+    numbered = rows.withColumn("block", F.pmod("digest", F.lit(count))).repartition("block")
+    with scratch_folder(rows.sparkSession) as folder:
+        staged = write_folder(numbered, f"{folder}/blocks", partition_by=["block"])
+        for number in range(count):
+            yield staged.where(F.col("block") == number).drop("block").toArrow()
+
+
 @dataclass(frozen=True)
 class MappedTable:
     """A read-only table that workers map into memory, so that one copy serves a whole executor.
@@ -150,7 +160,7 @@ class MappedTable:
         rows = pin(rows.withColumn("digest", digest))
         total = rows.agg(F.sum(size + _ROW_OVERHEAD_BYTES)).first()[0] or 0
         count = math.ceil(total / BLOCK_BYTES.of(rows))
-        blocks = (rows.where(F.pmod("digest", F.lit(count)) == n).toArrow() for n in range(count))
+        blocks = _blocks(rows, count) if count > 1 else [rows.toArrow()]
         return cls(tuple(_share(rows.sparkSession, block.sort_by("digest")) for block in blocks))
 
     def blocks(self) -> Iterator[pa.RecordBatch]:

@@ -80,7 +80,8 @@ def vector_links(vectors, labels, min_cosine=0.98):
 
 def vector_groups(ids, vectors, labels, min_cosine=0.98):
     links = vector_links(vectors, labels, min_cosine)
-    leaders = [smallest_id(ids, group) for group in components(len(ids), lambda a, b: b in links[a])]
+    groups = components(len(ids), lambda a, b: b in links[a])
+    leaders = [smallest_id(ids, group) for group in groups]
     return [
         (vec_id, len(linked), leader, vec_id is not None and vec_id == leader)
         for vec_id, linked, leader in zip(ids, links, leaders)

@@ -11,7 +11,7 @@ from cartlens.llm.document_statistics import STATISTICS, document_statistics
 from cartlens.llm.quality import VARIANCE_FLOOR, QualityModel, drop_low_quality
 from cartlens.sources.literals import literal_rows
 from tests.helpers import assert_rows, rows_of
-from tests.llm.corpus_data import ODD_TEXTS, documents, read_columns, write_corpus
+from tests.llm.corpus_data import AS_IF_LARGE, ODD_TEXTS, documents, read_columns, write_corpus
 
 EXAMPLES = "statistics array<double>, quality int"
 
@@ -24,7 +24,8 @@ def test_held_out_documents_get_their_label(spark, corpus_dir):
     ids, *_ = read_columns(corpus_dir, "documents")
     result = jobs.quality_scores(spark, corpus_dir)
     sound = "score between 0 and 1 and predicted = int(score >= 0.5)"
-    assert_rows(result.selectExpr("doc_id", "held_out", sound), [(n, _held_out(n), True) for n in ids])
+    shape = result.selectExpr("doc_id", "held_out", sound)
+    assert_rows(shape, [(n, _held_out(n), True) for n in ids])
 
     labels = zip(*read_columns(corpus_dir, "labels"))
     tested = {(n, label) for n, label in labels if _held_out(n) and n in ids and label in (0, 1)}
@@ -38,6 +39,14 @@ def test_labels_of_held_out_documents_are_not_learnt(spark, tmp_path):
     assert {(row.score, row.predicted) for row in found.collect()} == {(0.5, 1)}
 
 
+def test_many_labels_give_the_same_model_by_another_way(spark, awkward_corpus_dir, settings):
+    by_broadcast = jobs.fit_quality_model(spark, awkward_corpus_dir)
+    settings(AS_IF_LARGE)
+    for label, found in jobs.fit_quality_model(spark, awkward_corpus_dir).classes.items():
+        assert found.examples == by_broadcast.classes[label].examples
+        assert found.covariance == pytest.approx(by_broadcast.classes[label].covariance)
+
+
 def test_scores_are_the_posterior_of_the_shrunken_gaussians(spark):
     rng, width = np.random.default_rng(3), len(STATISTICS)
     classes = [rng.normal(0.2, 1.3, (40, width)), rng.normal(size=(90, width))]
@@ -74,4 +83,5 @@ def test_statistics_are_finite_and_do_not_depend_on_neighbouring_texts():
 
     worked = dict(zip(STATISTICS, np.sin(together[-2]) ** 2))
     of_words = {"repeated_word": 4, "repeated_pair": 2, "stutter": 3, "top_word": 5}
-    assert {name: worked[f"{name}_share"] * (7 + 10) for name in of_words} == pytest.approx(of_words)
+    counts = {name: worked[f"{name}_share"] * (7 + 10) for name in of_words}
+    assert counts == pytest.approx(of_words)

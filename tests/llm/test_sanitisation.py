@@ -17,7 +17,7 @@ from tests.helpers import assert_rows, changed_settings
 from tests.llm.brute_force import IDENTIFIER_RULES, identifier_report, rule_spans
 from tests.llm.corpus_data import AS_IF_LARGE, CARD, documents, prose, read_columns
 
-PIECES = [*"@.+- ()aé1", "x.y", "0", "255", "256", "0001", "1.2.3", "4111", "111111111111", "+15550"]
+PIECES = [*"@.+- ()aé1", "x.y", "0", "255", "256", "0001", "1.2.3", "4111", "1" * 12, "+15550"]
 
 # The surname occurs beside the address alone, its first letters also elsewhere. The village and
 # its first letters occur nowhere else. "wrote" and "near" are everywhere.
@@ -59,7 +59,10 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark, session
                     "kow* near [REMOVED] wrote [EMAIL]" + " and so on" * 5 + ", said kow*.",
                     "email:28:41,generalised:0:9,generalised:98:107,removed:15:21",
                 ),
-                ("[EMAIL] wrote: kow*, near [REMOVED]", "email:0:13,generalised:21:30,removed:37:43"),
+                (
+                    "[EMAIL] wrote: kow*, near [REMOVED]",
+                    "email:0:13,generalised:21:30,removed:37:43",
+                ),
                 *[(text, "") for text in [*BYSTANDERS, None]],
             ],
         )

@@ -28,7 +28,8 @@ def test_ties_repeats_and_odd_rules(spark):
         (None, "", "", None, "ask"),
     ]
     compiled = UrlRules.compile(literal_rows(spark, rules, RULE_SCHEMA))
-    pages = literal_rows(spark, [(url, 1, 2) for url, *_ in expected], "url string, host int, rule int")
+    urls = literal_rows(spark, [row[:1] for row in expected], "url string")
+    pages = urls.selectExpr("url", "1 as host", "2 as rule")
     assert_rows(judge_urls(pages, compiled, default="ask"), expected)
 
 
