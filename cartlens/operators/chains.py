@@ -5,8 +5,9 @@ chains are sequences; with the items themselves as places they are itemsets. Cha
 item per pass, and only frequent ones grow on (prefix projection, Pei et al. 2001). Every pass is
 an aggregation, so nothing has to fit in one task's memory.
 
-What is left of a basket after a chain is its ``rest``, a list of steps. A step is an ``item`` and
-its ``ties``, the number of following steps that share its place.
+What is left of a basket after a chain is its ``rest``. An item that seldom follows a chain seldom
+follows any longer one, so a rest is cut down to the chain's frequent followers before it is stored.
+Even a very wide basket therefore leaves short rests. Items travel as 64-bit codes.
 """
 
 import math
@@ -16,40 +17,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.baskets import Support, mining_baskets
-from cartlens.operators.joins import broadcast_if_small, union_all, with_group_values
+from cartlens.operators.joins import look_up, union_all, with_group_values
 from cartlens.operators.sampling import tally
 from cartlens.workspace import pin
 
 _PAIRS_PER_TASK = 5_000_000
 
 
-def _step(item: Column, ties: Column) -> Column:
-    return F.struct(item.alias("item"), ties.cast("int").alias("ties"))
+class _Codes:
+    """A hash under which no two items of some baskets are equal, and the way back from it."""
+
+    def __init__(self, baskets: DataFrame, items: Column):
+        self._items = pin(baskets.select(F.explode(items).alias("item")).distinct())
+        self._seed = 0
+        while not self._items.groupBy(self.of("item")).count().where("count > 1").isEmpty():
+            self._seed += 1
+
+    def of(self, item: Column | str) -> Column:
+        return F.xxhash64(F.lit(self._seed), item)
+
+    def named(self, patterns: DataFrame) -> DataFrame:
+        """The patterns with ``items`` in place of their ``chain``."""
+        steps = patterns.select("*", F.posexplode("chain").alias("index", "code"))
+        return (
+            steps.join(self._items.withColumn("code", self.of("item")), "code")
+            .groupBy(*patterns.columns)
+            .agg(F.sort_array(F.collect_list(F.struct("index", "item")))["item"].alias("items"))
+        )
 
 
 def _extend(chains: DataFrame) -> DataFrame:
-    """Lengthen each chain by each step of its ``rest``, keeping what lies after that step.
+    """Lengthen each chain by each item of its ``rest``, keeping what lies after that item.
 
-    ``open`` tells whether anything does, so that a filter need not copy the rest to find out.
+    ``tied``, if the chains have it, lists the items that share their place with another.
     """
-    start = F.col("index") + F.col("step.ties") + 2
-    steps = chains.drop("index", "step").select("*", F.posexplode("rest").alias("index", "step"))
-    return steps.withColumn("open", start <= F.size("rest")).withColumns(
-        {
-            "items": F.concat("items", F.array("step.item")),
-            "rest": F.slice("rest", start, F.size("rest")),
-        }
-    )
+    steps = chains.select("*", F.posexplode("rest").alias("index", "step"))
+    rest = F.slice("rest", F.col("index") + 2, F.size("rest"))
+    if "tied" in chains.columns:
+        place = F.get("tied.at", F.array_position("tied.code", F.col("step")).cast("int") - 1)
+        steps = steps.withColumn("place", F.explode(F.array(place)))
+        peers = F.filter("tied", lambda other: other["at"] == F.col("place"))["code"]
+        rest = F.when(F.isnull("place"), rest).otherwise(F.array_except(rest, peers))
+    return steps.withColumns({"chain": F.concat("chain", F.array("step")), "rest": rest})
 
 
-def _first_steps(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+def _first_steps(tallies: DataFrame, starts: DataFrame) -> DataFrame:
     """The chains of one item, laid out so that tasks have about equally many pairs to count.
 
     Spark sizes tasks by bytes, but a basket costs time by the square of its length. If that
     matters, a long basket goes to several tasks, and a salt gives each its part of the steps.
     """
-    totals = pin(tallies.groupBy(*by).agg(F.sum("copies").alias("baskets")))
-    starts = with_group_values(tallies, totals, by).withColumn("items", F.slice("rest.item", 1, 0))
     work = F.size("rest") ** 2 / 2 / _PAIRS_PER_TASK
     tasks = math.ceil(tallies.agg(F.sum(work)).first()[0] or 0)
     if tasks <= 2 * tallies.rdd.getNumPartitions():
@@ -63,25 +80,34 @@ def _first_steps(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     return _extend(pin(salted)).where(F.pmod("index", "salts") == F.col("salt"))
 
 
-def _grow(tallies: DataFrame, support: Support, by: Sequence[str]) -> DataFrame:
-    longer, levels = _first_steps(tallies, by), []
+def _grow(tallies: DataFrame, codes: _Codes, support: Support, by: Sequence[str]) -> DataFrame:
+    totals = pin(tallies.groupBy(*by).agg(F.sum("copies").alias("baskets")))
+    chains = with_group_values(tallies, totals, by).withColumn("chain", F.slice("rest", 1, 0))
+    family = F.struct(*by, "chain").alias("family")
+    state, levels = chains.drop("copies").columns, []
     while True:
         frequent = pin(
-            longer.groupBy(*by, "items", "baskets")
+            chains.withColumn("next", F.explode("rest"))
+            .groupBy(*by, "baskets", "chain", "next")
             .agg(F.sum("copies").alias("freq"))
             .where(support.is_met(F.col("freq"), F.col("baskets")))
         )
-        levels.append(frequent)
-        if frequent.isEmpty():
-            return union_all(levels).select(*by, "items", "freq", "baskets")
-        chains = longer.where("open").join(
-            broadcast_if_small(frequent), [*by, "items"], "left_semi"
+        levels.append(frequent.withColumn("chain", F.concat("chain", F.array("next"))))
+        followers = F.collect_list("next").alias("followers"), F.max("freq").alias("freq")
+        families = pin(frequent.groupBy(family).agg(*followers).where(F.size("followers") > 1))
+        if families.isEmpty():
+            return pin(codes.named(union_all(levels)).select(*by, "items", "freq", "baskets"))
+        # Nearly every single item goes on, so the baskets are not worth storing a second time.
+        if len(levels) == 1:
+            chains = _first_steps(tallies, chains)
+            continue
+        going_on = look_up(chains.select("*", family), families, "family", "freq")
+        # Behind a generator the rest is cut once; a plain column is cut again by the filter.
+        cut = going_on.where(F.isnotnull("followers")).withColumn(
+            "rest", F.explode(F.array(F.array_intersect("rest", "followers")))
         )
-        # Nearly every single item goes on, so their rests are cheaper to make again than to store.
-        if len(levels) > 1:
-            alike = chains.groupBy(*by, "baskets", "items", "rest")
-            chains = pin(alike.agg(F.sum("copies").alias("copies")))
-        longer = _extend(chains)
+        alike = cut.where(F.size("rest") > 1).groupBy(*state)
+        chains = _extend(pin(alike.agg(F.sum("copies").alias("copies"))))
 
 
 def frequent_sets(tallies: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:
@@ -89,8 +115,9 @@ def frequent_sets(tallies: DataFrame, support: Support, by: Sequence[str] = ())
 
     Each group has its own number of baskets and so its own threshold; all share the same passes.
     """
-    steps = F.transform("items", lambda item: _step(item, F.lit(0)))
-    return _grow(tallies.select(*by, steps.alias("rest"), "copies"), support, by)
+    codes = _Codes(tallies, F.col("items"))
+    rest = F.transform("items", lambda item: codes.of(item)).alias("rest")
+    return _grow(tallies.select(*by, rest, "copies"), codes, support, by)
 
 
 def frequent_sequences(entries: DataFrame, support: Support, min_size: int = 2) -> DataFrame:
@@ -99,14 +126,22 @@ def frequent_sequences(entries: DataFrame, support: Support, min_size: int = 2)
     ``entries`` has one row of ``user_session, item, at`` for each item of a session.
     """
 
-    def with_ties(seen: Column, index: Column) -> Column:
-        last_index = F.size("items") - F.array_position("backwards", seen["at"])
-        return _step(seen["item"], last_index - index)
+    def placed(seen: Column) -> Column:
+        first = F.array_position("times", seen["at"])
+        return F.struct(seen["item"].alias("item"), first.alias("at"))
+
+    def is_tied(step: Column) -> Column:
+        return F.get("steps", step["at"].cast("int"))["at"] == step["at"]
+
+    def coded(step: Column) -> Column:
+        return F.struct(codes.of(step["item"]).alias("code"), step["at"].alias("at"))
 
     timed = entries.withColumn("seen", F.struct("at", "item"))
-    steps = (
-        mining_baskets(timed, min_size, support, collect="seen")
-        .withColumn("backwards", F.reverse("items.at"))
-        .select(F.transform("items", with_ties).alias("rest"))
-    )
-    return _grow(pin(tally(steps)), support, ())
+    baskets = mining_baskets(timed, min_size, support, collect="seen")
+    # Sessions with the same order are one row, whatever their clock times.
+    in_order = baskets.withColumn("times", F.explode(F.array("items.at")))
+    tallies = pin(tally(in_order.select(F.transform("items", placed).alias("steps"))))
+    codes = _Codes(tallies, F.col("steps.item"))
+    rest = F.transform("steps", coded)["code"].alias("rest")
+    tied = F.transform(F.filter("steps", is_tied), coded).alias("tied")
+    return _grow(tallies.select(rest, tied, "copies"), codes, support, ())

@@ -3,7 +3,8 @@
 A guest session can hold most of the catalog, so listing the pairs of every basket is out of the
 question. Baskets are split at a width that keeps both sides short:
 
-* A *narrow* basket gives each of its items fewer partners than that width. These are counted.
+* A *narrow* basket gives each of its items fewer partners than that width. These are counted,
+  and a pair that has met once and cannot share a wide basket is dropped there and then.
 * *Wide* baskets are few. Each item carries the list of those it is in, and the wide baskets that
   two items share are read off their lists.
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import ratio_sort_key
 from cartlens.operators.baskets import basket_sizes, build_baskets
-from cartlens.operators.joins import broadcast_if_small, with_group_values
+from cartlens.operators.joins import broadcast_if_small, look_up, with_group_values
 from cartlens.operators.ordering import top_per_group, top_rows
 from cartlens.workspace import pin
 
@@ -53,10 +54,26 @@ def _count_and_split(sizes: DataFrame, narrow_width: int) -> tuple[int, int, int
         width *= 2
 
 
-def _narrow_pairs(baskets: DataFrame) -> DataFrame:
-    later_items = F.slice("items", F.col("index") + 2, F.col("basket_size"))
-    return baskets.select("*", F.posexplode("items").alias("index", "low")).select(
-        "low", F.explode(later_items).alias("high"), F.lit(1).alias("narrow")
+def _narrow_pairs(entries: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of ``items`` in each narrow basket, and whether they ``may_share`` a wide one.
+
+    An item's signature has a bit for each of its wide baskets, modulo 64.
+    """
+    bits = "aggregate(wide, 0L, (bits, basket) -> bits | shiftleft(1L, basket)) as signature"
+    signed = look_up(entries, items.selectExpr("item", "baskets", bits), "item", "baskets")
+    members = F.sort_array(F.collect_list(F.struct("item", "signature"))).alias("members")
+    return (
+        signed.where(F.isnotnull("baskets"))
+        .groupBy("user_session")
+        .agg(members)
+        .select("members", F.posexplode("members").alias("index", "low"))
+        .withColumn("high", F.explode(F.slice("members", F.col("index") + 2, F.size("members"))))
+        .selectExpr(
+            "low.item as low",
+            "high.item as high",
+            "1 as narrow",
+            "low.signature & high.signature != 0 as may_share",
+        )
     )
 
 
@@ -119,6 +136,7 @@ def _wide_candidates(
             F.least("item", "leader").alias("low"),
             F.greatest("item", "leader").alias("high"),
             F.lit(0).alias("narrow"),
+            F.lit(True).alias("may_share"),
         )
     )
 
@@ -137,23 +155,25 @@ def _partner_candidates(
     ranked = top_rows(sizes.where(F.col("basket_size") > width), widest_first, wide_count)
     wide = broadcast_if_small(pin(ranked.withColumnRenamed("position", "basket")))
     of_narrow = entries.join(wide, "user_session", "left_anti")
-    narrow = pin(build_baskets(of_narrow, MIN_BASKET_SIZE).drop("user_session"))
+    narrow = pin(build_baskets(of_narrow, MIN_BASKET_SIZE))
     in_wide = entries.join(wide, "user_session").select("item", "basket").distinct()
-    in_narrow = narrow.select(F.explode("items").alias("item"))
+    in_narrow = narrow.select("user_session", F.explode("items").alias("item"))
     items = pin(
         in_wide.unionByName(in_narrow, allowMissingColumns=True)
         .groupBy("item")
         .agg(F.count("*").alias("baskets"), F.sort_array(F.collect_list("basket")).alias("wide"))
+        .where(F.col("baskets") >= MIN_TOGETHER)
     )
 
-    proposed = _narrow_pairs(narrow)
+    proposed = _narrow_pairs(in_narrow, items)
     if wide_count >= MIN_TOGETHER:
         proposed = proposed.unionByName(_wide_candidates(items, wide, preference, places))
     lookup = broadcast_if_small(items)
     shared_wide = F.size(F.array_intersect("low_wide", "high_wide"))
     pairs = (
         proposed.groupBy("low", "high")
-        .agg(F.sum("narrow").alias("narrow"))
+        .agg(F.sum("narrow").alias("narrow"), F.bool_or("may_share").alias("may_share"))
+        .where((F.col("narrow") >= MIN_TOGETHER) | F.col("may_share"))
         .join(lookup.toDF("low", "low_baskets", "low_wide"), "low")
         .join(lookup.toDF("high", "high_baskets", "high_wide"), "high")
         .withColumn("together", F.col("narrow") + shared_wide)

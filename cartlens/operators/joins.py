@@ -71,6 +71,8 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, uses: str) -> DataFram
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
     hot = pin(lookup.where(F.col(uses) > lookup.agg(F.sum(uses) / HOT_KEY_RATIO).scalar()))
+    if not rows.schema[key].nullable and hot.isEmpty():
+        return rows.join(lookup, key, "left")
     mark = spare_name(rows, "hot_key")
     marks = F.broadcast(hot.select(F.xxhash64(key).alias(mark)).distinct())
     marked = rows.join(marks, F.xxhash64(key) == F.col(mark), "left")

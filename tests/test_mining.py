@@ -91,6 +91,23 @@ def test_chains_of_sorted_items_are_the_frequent_itemsets(spark, small_dir, monk
     assert_rows(frequent_sets(baskets, Support(0.01)), rows_of(mine_itemsets(events).itemsets))
 
 
+def test_monthly_itemsets_of_wide_baskets_equal_a_search_of_all_sets(spark, tmp_path):
+    rng, catalog = random.Random(4), [f"p{number:03}" for number in range(900)]
+    baskets = [set(rng.sample(catalog, width)) for width in [70] * 30 + [700] + [2] * 369]
+
+    def frequent(chosen, holders):
+        for item in {item for basket in holders for item in basket if [item] > chosen[-1:]}:
+            if len(left := [basket for basket in holders if item in basket]) >= 4:
+                items = [*chosen, item]
+                yield 2025, 3, " | ".join(items), len(left), len(left) / 400, len(items)
+                yield from frequent(items, left)
+
+    expected = list(frequent([], baskets))
+    assert max(row[-1] for row in expected) > 2
+    data_dir = write_tables(tmp_path, event_history=purchases(baskets))
+    assert_rows(mining.monthly_itemsets(spark, data_dir), expected)
+
+
 def test_names_first_seen_in_the_same_second_have_no_order(spark, tmp_path):
     seen = [("first", 0), *[(f"tied{n}", 5) for n in range(30)], ("first", 9)]
     log = [
@@ -149,7 +166,7 @@ def test_groups_follow_long_chains(spark):
     assert_rows(groups, [*[(name, "000", 300) for name in names], ("x", "x", 2), ("y", "x", 2)])
 
 
-def test_pair_rules_stay_exact_when_baskets_turn_wide(spark, awkward_dir, tmp_path):
-    events = table_stream(spark, EVENT_HISTORY, awkward_dir, str(tmp_path))
+def test_pair_rules_stay_exact_when_baskets_turn_wide(spark, partitioned_dir, tmp_path):
+    events = table_stream(spark, EVENT_HISTORY, partitioned_dir, str(tmp_path), batch_bytes=1)
     rules = keep_pair_rules(events, StreamTarget(str(tmp_path)), narrow_width=2).final()
-    assert assert_matches_sql(rules, streams_sql.PAIR_RULES, awkward_dir)
+    assert assert_matches_sql(rules, streams_sql.PAIR_RULES, partitioned_dir)
