@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.hashing import DEFAULT_SEED
-from cartlens.operators.joins import broadcast_if_small, union_all
-from cartlens.operators.ordering import number_rows
+from cartlens.operators.joins import broadcast_if_small, look_up, union_all
+from cartlens.operators.ordering import number_rows, running_totals
 from cartlens.schemas import CART, PURCHASE, VIEW
 from cartlens.workspace import pin, run_concurrently
 
@@ -27,9 +28,17 @@ EVENT_INTEREST = {VIEW: 1.0, CART: 3.0, PURCHASE: 5.0}
 FIRST_BLOCK = 2_048
 LARGEST_BLOCK = 131_072
 
-_INTERACTIONS_PER_TASK = 1_000_000
+# MLlib numbers shoppers and products with 32 bits.
+MAX_NUMBERS = 2**31 - 1
+
+# MLlib keeps a buffer for each pair of blocks, so their number must not outgrow the data.
+_INTERACTIONS_PER_BLOCK_PAIR = 10_000
+_MIN_BLOCKS = 4
+# Scores are single precision; their bound leaves this much room for rounding.
+_ROUNDING = 1 + 1e-5
 _SCORES_AT_ONCE = 4_000_000
-_CHOICES = "array<struct<score: float, product_id: string>>"
+# The score is negated, so that plain sorting puts the best first and breaks ties by the lowest id.
+_CHOICES = "array<struct<cost: float, product_id: string>>"
 
 
 @dataclass(frozen=True)
@@ -54,9 +63,71 @@ def interactions_of(events: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(interactions: DataFrame, key: str, number: str) -> DataFrame:
-    positions = number_rows(interactions.select(key).distinct(), [], [key])
-    return pin(positions.select(key, F.col("position").alias(number)))
+class _Side:
+    """The shoppers or the products, numbered for MLlib.
+
+    One with more interactions than a block should hold takes several numbers, its *shards*, which
+    fall into different blocks. Those beyond ``MAX_NUMBERS`` take part in no block at all.
+    """
+
+    def __init__(self, interactions: DataFrame, key: str, number: str, block_size: int):
+        self.key, self.number = key, number
+        sizes = interactions.groupBy(key).agg(F.count("*").alias("uses"))
+        sharded = sizes.withColumn("shards", F.ceil(F.col("uses") / block_size))
+        placed = running_totals(sharded, [], [key], ["shards"])
+        self._members = pin(placed.withColumnRenamed("shards_running", "last").drop("shards_total"))
+
+    def numbered(self, interactions: DataFrame) -> DataFrame:
+        """Add this side's ``number``, and ``<number>_whole`` if that stands for all of a member."""
+        number = F.col("last") - F.pmod(F.xxhash64("user_id", "product_id"), F.col("shards"))
+        rows = look_up(interactions, self._members, self.key, "uses")
+        return rows.select(
+            *interactions.columns,
+            F.when(number <= MAX_NUMBERS, number).alias(self.number),
+            self._is_whole().alias(f"{self.number}_whole"),
+        )
+
+    def _is_whole(self) -> Column:
+        return (F.col("shards") == 1) & (F.col("last") <= MAX_NUMBERS)
+
+    def has_broken_members(self) -> bool:
+        return not self._members.where(~self._is_whole()).isEmpty()
+
+    def whole_factors(self, learnt: DataFrame) -> DataFrame:
+        members = self._members.where(self._is_whole())
+        return members.join(learnt.toDF("last", "features"), "last").select(self.key, "features")
+
+
+def _fold_in(
+    ratings: DataFrame, key: str, others: DataFrame, rank: int, emphasis: float, penalty: float
+) -> DataFrame:
+    """The best factor for each ``key``, given the factors of the ``others``: one step of ALS.
+
+    Its equations are sums, which every task adds up for its own share of a key's ratings.
+    """
+
+    def products(weight: str) -> Column:
+        places = map(sorted, np.ndindex(rank, rank))
+        terms = (f"sum({weight} * features[{i}] * features[{j}])" for i, j in places)
+        return F.expr(f"array({', '.join(terms)})")
+
+    @F.arrow_udf("array<float>")
+    def solve(matrices: pa.Array, sides: pa.Array, counts: pa.Array) -> pa.Array:
+        ridges = penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
+        left = matrices.flatten().to_numpy().reshape(-1, rank, rank) + ridges
+        factors = np.linalg.solve(left, sides.flatten().to_numpy().reshape(-1, rank, 1))
+        return pa.array(list(factors[..., 0].astype("float32")))
+
+    confidence = f"{emphasis}D * interest"
+    sides = F.array(*[F.expr(f"sum((1 + {confidence}) * features[{i}])") for i in range(rank)])
+    sums = (
+        ratings.join(others, others.columns[0])
+        .groupBy(key)
+        .agg(products(confidence).alias("own"), sides.alias("sides"), F.count("*").alias("n"))
+        .withColumn("of_all", others.agg(products("1D")).scalar())
+    )
+    matrices = F.zip_with("own", "of_all", lambda own, of_all: own + of_all)
+    return pin(sums.select(key, solve(matrices, "sides", "n").alias("features")))
 
 
 def learn_factors(
@@ -66,22 +137,27 @@ def learn_factors(
     penalty: float = 1.5,
     iterations: int = 8,
     seed: int = DEFAULT_SEED,
+    blocks: int | None = None,
 ) -> Factors:
     """Factorise pinned ``interactions_of`` some events.
 
-    ``emphasis`` is the weight that a unit of interest adds to a pair of shopper and product.
+    ``emphasis`` is the weight that a unit of interest adds to a pair of shopper and product. A
+    best seller or guest user is learnt in shards, and then gets the one factor that best fits all
+    its interactions; so does whoever is beyond MLlib's numbers. The seeded start depends on the
+    ``blocks`` of each side, which by default grow with the root of the interactions.
     """
     count = interactions.count()
     if not count:
         none = interactions.withColumn("features", F.array().cast("array<float>"))
         return Factors(none.select("user_id", "features"), none.select("product_id", "features"))
 
-    shoppers = _numbered(interactions, "user_id", "user")
-    products = _numbered(interactions, "product_id", "item")
-    ratings = interactions.join(broadcast_if_small(products), "product_id").join(
-        broadcast_if_small(shoppers), "user_id"
+    blocks = blocks or max(_MIN_BLOCKS, math.isqrt(count // _INTERACTIONS_PER_BLOCK_PAIR))
+    shoppers, products = run_concurrently(
+        interactions.sparkSession,
+        lambda names: _Side(interactions, *names, math.ceil(count / blocks)),
+        [("user_id", "user"), ("product_id", "item")],
     )
-    blocks = max(4, math.ceil(count / _INTERACTIONS_PER_TASK))
+    ratings = shoppers.numbered(products.numbered(interactions))
     model = ALS(
         ratingCol="interest",
         implicitPrefs=True,
@@ -92,10 +168,18 @@ def learn_factors(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(ratings)
+    ).fit(ratings.dropna(subset=["user", "item"]))
+
+    def factors_of(side: _Side, own: DataFrame, others: DataFrame) -> DataFrame:
+        whole = side.whole_factors(own)
+        if not side.has_broken_members():
+            return whole
+        broken = ratings.where(~F.col(f"{side.number}_whole"))
+        return whole.union(_fold_in(broken, side.key, others, rank, emphasis, penalty))
+
     return Factors(
-        shoppers.join(model.userFactors.toDF("user", "features"), "user").drop("user"),
-        products.join(model.itemFactors.toDF("item", "features"), "item").drop("item"),
+        factors_of(shoppers, model.userFactors, model.itemFactors.toDF("item", "features")),
+        factors_of(products, model.itemFactors, model.userFactors.toDF("user", "features")),
     )
 
 
@@ -114,27 +198,31 @@ def _length() -> Column:
     return F.sqrt(squares).alias("length")
 
 
-def _best_of_block(block: DataFrame, count: int) -> Column:
+def _shared_block(block: DataFrame) -> Broadcast:
+    """The ids and factors of at most ``LARGEST_BLOCK`` products by id, and each offset's place."""
+    by_id = block.select("offset", "product_id", "features").toArrow().sort_by("product_id")
+    matrix = np.array(by_id["features"].to_pylist(), "float32").T
+    content = by_id["product_id"].combine_chunks(), matrix, np.argsort(by_id["offset"].to_numpy())
+    return block.sparkSession.sparkContext.broadcast(content)
+
+
+def _best_of_block(shared: Broadcast, count: int) -> Column:
     """Each shopper's best products of a block, leaving out those at the ``owned`` offsets."""
-    ordered = block.select("offset", "product_id", "features").toArrow().sort_by("offset")
-    matrix = np.array(ordered["features"].to_pylist(), "float32").T
-    shared = block.sparkSession.sparkContext.broadcast(
-        (ordered["product_id"].combine_chunks(), matrix)
-    )
-    step = max(1, _SCORES_AT_ONCE // len(ordered))
-    taken = min(count, len(ordered))
+    size = len(shared.value[0])
+    step, taken = max(1, _SCORES_AT_ONCE // size), min(count, size)
 
     def best_for(features: pa.Array, owned: pa.Array) -> pa.Array:
-        names, products = shared.value
-        scores = features.flatten().to_numpy().reshape(len(features), -1) @ products
-        scores[owned.value_parent_indices().to_numpy(), owned.flatten().to_numpy()] = -np.inf
-        best = np.argpartition(scores, -taken, axis=1)[:, -taken:]
-        scores = np.take_along_axis(scores, best, axis=1)
-        unbought = scores > -np.inf
+        names, products, places = shared.value
+        costs = -features.flatten().to_numpy().reshape(len(features), -1) @ products
+        costs[owned.value_parent_indices().to_numpy(), places[owned.flatten().to_numpy()]] = np.inf
+        last = np.partition(costs, taken - 1, axis=1)[:, [taken - 1]]
+        better, tied = costs < last, costs == last
+        room = taken - better.sum(axis=1, keepdims=True)
+        best = (better | tied & (tied.cumsum(axis=1, dtype="int32") <= room)) & (costs < np.inf)
         choices = pa.StructArray.from_arrays(
-            [scores[unbought], names.take(best[unbought])], ["score", "product_id"]
+            [costs[best], names.take(best.nonzero()[1])], ["cost", "product_id"]
         )
-        return pa.ListArray.from_arrays(np.append(0, unbought.sum(axis=1).cumsum()), choices)
+        return pa.ListArray.from_arrays(np.append(0, best.sum(axis=1).cumsum()), choices)
 
     @F.arrow_udf(_CHOICES)
     def choose(features: pa.Array, owned: pa.Array) -> pa.Array:
@@ -147,7 +235,10 @@ def _best_of_block(block: DataFrame, count: int) -> Column:
 def recommend_unbought(
     factors: Factors, interactions: DataFrame, count: int, first_block: int = FIRST_BLOCK
 ) -> DataFrame:
-    """``user_id, position, product_id, score``: each shopper's best products not yet bought."""
+    """``user_id, position, product_id, score``: each shopper's best products not yet bought.
+
+    Equal scores go by the lowest product id.
+    """
     longest_first = [F.desc("length"), "product_id"]
     products = pin(number_rows(factors.products.select("*", _length()), [], longest_first))
     bought = interactions.where("bought").select("user_id", "product_id")
@@ -158,18 +249,20 @@ def recommend_unbought(
         ahead = products.withColumn("offset", F.col("position") - start - 1)
         block = ahead.where(F.col("offset").between(0, size - 1))
         owned = (
-            bought.join(F.broadcast(block.select("product_id", "offset")), "product_id")
+            bought.join(broadcast_if_small(block.select("product_id", "offset")), "product_id")
             .groupBy("user_id")
             .agg(F.collect_list("offset").alias("owned"))
         )
-        merged = F.sort_array(F.concat("best", _best_of_block(block, count)), asc=False)
+        shared = _shared_block(block)
+        merged = F.sort_array(F.concat("best", _best_of_block(shared, count)))
         scored = pin(
             waiting.join(owned, "user_id", "left")
             .withColumn("best", F.slice(merged, 1, count))
             .drop("owned")
         )
+        shared.destroy()
         next_length = ahead.where(F.col("offset") == size).select("length").scalar()
-        could_enter = F.get("best", count - 1)["score"] < F.col("length") * next_length
+        could_enter = -F.get("best", count - 1)["cost"] <= F.col("length") * next_length * _ROUNDING
         goes_on = F.coalesce(could_enter, F.size("best") < count)
         finished.append(scored.where(~goes_on))
         waiting = scored.where(goes_on)
@@ -180,7 +273,7 @@ def recommend_unbought(
         "user_id",
         (F.col("pos") + 1).alias("position"),
         "col.product_id",
-        F.col("col.score").cast("double").alias("score"),
+        (0 - F.col("col.cost").cast("double")).alias("score"),
     )
 
 

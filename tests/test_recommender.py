@@ -5,28 +5,30 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
-from cartlens.models.factors import Factors, recommend_unbought
+from cartlens.models.factors import Factors, learn_factors, recommend_unbought
 from cartlens.plans import recommendations
 from cartlens.sources.literals import literal_rows
 from tests.shop_data import event, write_tables
 
 
-@pytest.mark.parametrize("first_block", [3, 1_000])
-def test_pruned_search_equals_scoring_every_product(spark, first_block):
+@pytest.mark.parametrize("first_block, decimals", [(3, 9), (1_000, 9), (3, 0)])
+def test_pruned_search_equals_scoring_every_product(spark, first_block, decimals):
     rng = np.random.default_rng(5)
     shoppers = rng.normal(size=(40, 4)).astype("float32")
     products = (rng.normal(size=(90, 4)) * rng.pareto(1.5, size=(90, 1))).astype("float32")
+    shoppers, products = shoppers.round(decimals), products.round(decimals)
     bought = rng.random((40, 90)) < 0.1
     bought[0], bought[1, 2:] = True, True
 
     def table(key, factors):
-        rows = [(str(number), factor.tolist()) for number, factor in enumerate(factors)]
+        rows = [(f"{number:02}", factor.tolist()) for number, factor in enumerate(factors)]
         return literal_rows(spark, rows, f"{key} string, features array<float>")
 
     interactions = literal_rows(
         spark,
-        [(str(user), str(product), bool(flag)) for (user, product), flag in np.ndenumerate(bought)],
+        [(f"{u:02}", f"{p:02}", bool(flag)) for (u, p), flag in np.ndenumerate(bought)],
         "user_id string, product_id string, bought boolean",
     )
     factors = Factors(table("user_id", shoppers), table("product_id", products))
@@ -34,15 +36,36 @@ def test_pruned_search_equals_scoring_every_product(spark, first_block):
 
     scores = shoppers @ products.T
     expected = [
-        (str(user), position, str(product))
+        (f"{user:02}", position, f"{product:02}")
         for user in range(len(shoppers))
         for position, product in enumerate(
-            [p for p in np.argsort(-scores[user]) if not bought[user, p]][:5], start=1
+            [p for p in np.argsort(-scores[user], stable=True) if not bought[user, p]][:5], start=1
         )
     ]
     assert sorted(row[:3] for row in found) == sorted(expected)
 
 
+def test_a_best_seller_is_learnt_in_shards_and_nobody_is_left_out(spark, monkeypatch):
+    pairs = [(u, p) for u in range(60) for p in ("best", f"a{u % 5}", f"b{u % 7}")]
+    rows = [(f"{user:02}", product, 1.0) for user, product in pairs]
+    interactions = literal_rows(spark, rows, "user_id string, product_id string, interest double")
+    fit, learnt_from = ALS.fit, []
+
+    def noting_fit(learner, ratings):
+        learnt_from.append(Counter(row.item for row in ratings.collect()))
+        return fit(learner, ratings)
+
+    monkeypatch.setattr(ALS, "fit", noting_fit)
+    factors = learn_factors(interactions, rank=3, iterations=2, blocks=9)
+    assert learnt_from[0].total() == len(rows) and max(learnt_from[0].values()) < 30
+    tastes = np.array([row.features for row in factors.shoppers.collect()])
+    best_fit = np.linalg.solve(5 * tastes.T @ tastes + 1.5 * 60 * np.eye(3), 5 * tastes.sum(axis=0))
+    assert dict(factors.products.collect())["best"] == pytest.approx(best_fit, abs=1e-5)
+
+    monkeypatch.setattr("cartlens.models.factors.MAX_NUMBERS", 40)
+    assert learn_factors(interactions, rank=3, iterations=1).shoppers.dropna().count() == 60
+
+
 def test_held_out_purchases_are_recommended(spark, tmp_path):
     rng = random.Random(11)
     history, held_out = [event(user_id=None), event(product_id=None, user_id="0")], {}
@@ -80,11 +103,10 @@ def test_factors_beat_best_sellers_on_the_new_month(spark, tmp_path):
     found = recommendations.evaluate_recommender(spark, data_dir).toPandas().set_index("method")
 
     buyers = Counter(product for products in owned.values() for product in products)
-    surely = possibly = 0
+    ranking, hits = sorted(buyers, key=lambda product: (-buyers[product], product)), 0
     for purchase in batch[1::4]:
-        rivals = [n for product, n in buyers.items() if product not in owned[purchase["user_id"]]]
-        surely += sum(n >= buyers[purchase["product_id"]] for n in rivals) <= 10
-        possibly += sum(n > buyers[purchase["product_id"]] for n in rivals) < 10
+        offers = [product for product in ranking if product not in owned[purchase["user_id"]]]
+        hits += purchase["product_id"] in offers[:10]
     assert list(found.shoppers) == list(found.purchases) == [160, 160]
-    assert surely <= found.hits["best_sellers"] <= possibly < 80
+    assert found.hits["best_sellers"] == hits < 80
     assert found.recall["factors"] > 0.8
