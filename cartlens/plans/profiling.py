@@ -66,7 +66,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each category's price quartiles without sorting the prices."""
-    events = EVENT_HISTORY.read(spark, data_dir).where(F.col("category").isNotNull())
+    events = EVENT_HISTORY.read(spark, data_dir).dropna(subset="category")
     return sketches.estimate_quartiles(events, "price", ["category"])
 
 

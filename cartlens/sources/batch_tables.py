@@ -173,8 +173,8 @@ class UpsertTable(AppendTable):
     """A table with one current row per key: the one from the latest batch that wrote the key.
 
     A batch stores only the rows that it changes. If ``listed`` names an array column, the table
-    reads as one row for each of its elements, and writing an empty array deletes the key. Keys whose
-    name starts with an underscore only tell stored rows apart, and readers do not see them.
+    reads as one row for each of its elements, and writing an empty array deletes the key. Keys
+    whose name starts with an underscore only tell stored rows apart, and readers do not see them.
     """
 
     def __init__(

@@ -95,7 +95,8 @@ def test_many_categories_give_the_same_model_by_another_way(spark, awkward_dir,
     model = price.fit_price_model(examples, [30.0, 0.1])
     rows = price.predict_price(model, usable_events(events)).toPandas()
     assert rows.prediction.to_numpy() == pytest.approx(ridge_predictions(rows, rows, 30), abs=1e-6)
-    for term, expected in zip(*(sorted(fit.table.collect()) for fit in (model, direct)), strict=True):
+    tables = [sorted(fit.table.collect()) for fit in (model, direct)]
+    for term, expected in zip(*tables, strict=True):
         assert term[:3] == pytest.approx(expected[:3])
         assert term.weights == pytest.approx(expected.weights, abs=1e-6)
 

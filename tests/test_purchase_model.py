@@ -143,7 +143,8 @@ def test_brands_never_leave_the_cluster_however_many_they_are(spark, settings, m
     scores = predict_purchase(fit_purchase_model(examples), examples)
     chances = scores.groupBy(F.col("brand") == "hot", "label").agg(F.avg("probability")).collect()
     # A brand seen once settles where 1 - sigmoid(weight) = 0.1 * weight, at a weight of 1.6335.
-    assert [row[2] for row in sorted(chances)] == pytest.approx([0.1634, 0.8366, 0.5, 0.5], abs=1e-4)
+    expected = [0.1634, 0.8366, 0.5, 0.5]
+    assert [chance for *_, chance in sorted(chances)] == pytest.approx(expected, abs=1e-4)
     assert max(largest) < 100
 
 

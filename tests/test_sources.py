@@ -166,7 +166,7 @@ def test_an_emptied_list_deletes_its_key(spark, tmp_path):
 
 def test_a_declared_column_may_name_the_partitions(spark, tmp_path):
     events = frame(spark, "event_history", [event(), event(event_type="cart", year=None)])
-    events.write.parquet(str(tmp_path / "event_history.parquet"), partitionBy=["event_type", "year"])
+    events.write.partitionBy("event_type", "year").parquet(f"{tmp_path}/event_history.parquet")
     assert_rows(EVENT_HISTORY.read(spark, str(tmp_path)), rows_of(events))
 
 
