@@ -4,18 +4,22 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import is_finite
 from cartlens.functions.parsing import utc_date
 from cartlens.operators.cleaning import timed_events
 from cartlens.operators.distributions import QUARTILES
+from cartlens.sources.literals import literal_doubles
 
 # 2**15 HyperLogLog registers give a standard error of 0.6 %.
 HLL_PRECISION = 15
 # Quantiles are right to within one in this many places.
 QUANTILE_ACCURACY = 10_000
+# Keeping so many values of a sketch adds an error of one in twice as many places.
+QUANTILE_MARKS = 1_000
 # Summaries of a whole table are first merged in this many groups, so no task merges them all.
 MERGE_GROUPS = 256
 
@@ -53,16 +57,33 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def estimate_quartiles(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Exact count and extremes, and estimated quartiles, of each group's finite values."""
-    estimates = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
+    """Exact count and extremes, and estimated quartiles, of each group's finite values.
+
+    Each merge group's sketch is boiled down to evenly spaced marks, which stand for equal parts of
+    its values. Only those meet, so a hot group does not gather the sketches of all tasks.
+    """
+    shares = literal_doubles((np.arange(QUANTILE_MARKS) + 0.5) / QUANTILE_MARKS)
+    parts = _merge_groups(rows.where(is_finite(F.col(value))), *by).agg(
+        F.count("*").alias("weight"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("marks"),
+    )
+    group = Window.partitionBy(*by)
+    reached = F.sum("weight").over(group.orderBy("mark")) / F.sum("weight").over(group)
+    marks = parts.select(*by, "weight", "low", "high", F.explode("marks").alias("mark"))
+    estimates = [
+        F.min(F.when(F.col("reached") >= share, F.col("mark"))).alias(name)
+        for name, share in QUARTILES.items()
+    ]
     return (
-        rows.where(is_finite(F.col(value)))
+        marks.withColumn("reached", reached)
         .groupBy(*by)
         .agg(
-            F.count("*").alias("n"),
-            F.min(value).alias(f"min_{value}"),
-            *[estimates[index].alias(name) for index, name in enumerate(QUARTILES)],
-            F.max(value).alias(f"max_{value}"),
+            F.call_function("div", F.sum("weight"), F.lit(QUANTILE_MARKS)).alias("n"),
+            F.min("low").alias(f"min_{value}"),
+            *estimates,
+            F.max("high").alias(f"max_{value}"),
         )
     )
 

@@ -107,7 +107,8 @@ def test_three_class_model_matches_the_exact_model(spark, any_dir):
     assert chances == pytest.approx(exact.chances(rows), abs=2e-3)
 
 
-def test_stream_scores_with_the_model_of_history(spark, any_dir):
+def test_stream_scores_with_the_model_of_history(spark, any_dir, awkward_dir, settings):
+    settings(AS_IF_LARGE if any_dir == awkward_dir else {})
     rows = streams.stream_score_purchases(spark, any_dir).toPandas()
     exact = Logistic.fit(usable_rows(any_dir, "event_history", TWO_TYPES))
     assert len(rows) == len(usable_rows(any_dir, "event_batch", TWO_TYPES))

@@ -50,6 +50,14 @@ def test_price_quartiles(spark, any_dir):
             assert estimate in prices[first - 1 : math.floor(share * row.n + slack)]
 
 
+def test_quartiles_merged_from_tasks_of_unequal_size(spark):
+    rows = spark.range(150_000, numPartitions=2).union(spark.range(150_000, 200_000, 1, 17))
+    found = sketches.estimate_quartiles(rows.selectExpr("1 as g", "double(id) as x"), "x", ["g"])
+    _, count, low, *quartiles, high = found.first()
+    assert (count, low, high) == (200_000, 0, 199_999)
+    assert quartiles == pytest.approx([50_000, 100_000, 150_000], abs=200)
+
+
 def test_heavy_hitters(spark, any_dir):
     log = pd.read_parquet(f"{any_dir}/event_log.parquet")
     found = profiling.approx_heavy_hitters(spark, any_dir).toPandas()
