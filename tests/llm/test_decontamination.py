@@ -32,7 +32,9 @@ def test_hits_equal_those_of_sliding_every_window(spark, corpus_dir):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.integers(1, 3), max_size=99), st.lists(st.integers(1, 4), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 4), min_size=1, max_size=4)
+)
 def test_the_index_locates_every_occurrence(text, phrase):
     index, width = FmIndex(np.array(text), 4), len(phrase)
     (low,), (high,) = index.search(np.array(phrase), np.array([width]), np.array([width]))
