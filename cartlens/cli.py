@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +78,14 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
+def _list_jobs(arguments: argparse.Namespace) -> None:
+    for name, job in arguments.jobs.items():
         print(name, *[f"[{option}=]" for option in _option_names(job)])
         print(f"    {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job, options = all_jobs()[arguments.job], dict(arguments.options)
+    job, options = arguments.jobs[arguments.job], dict(arguments.options)
     if unknown := options.keys() - _option_names(job):
         raise SystemExit(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
     _deliver(job(_session(), arguments.data_dir, **options), arguments)
@@ -111,22 +111,32 @@ def _run_workflow(arguments: argparse.Namespace) -> None:
     print(f"stages run: {', '.join(stages) or 'none'}; results in {arguments.output_dir}/results")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("cartlens", description="Analytics for web-shop event logs.")
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
-
+def _output_options() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--save", metavar="PATH", help="store the result in a new folder")
     output.add_argument("--format", choices=FORMATS, default=PARQUET, help="the format of --save")
+    return output
+
 
-    job = commands.add_parser("run", parents=[output], help="run one job")
+def add_job_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable[..., DataFrame]]):
+    """Give ``parser`` the commands ``list`` and ``run`` for ``jobs``; return its commands."""
+    parser.set_defaults(jobs=jobs)
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
+
+    job = commands.add_parser("run", parents=[_output_options()], help="run one job")
     job.set_defaults(command=_run_job)
-    job.add_argument("job", choices=all_jobs(), metavar="JOB")
+    job.add_argument("job", choices=jobs, metavar="JOB")
     job.add_argument("data_dir", help="the folder that holds the tables")
     job.add_argument(
         "options", nargs="*", type=_option, metavar="NAME=VALUE", help="arguments of the job"
     )
+    return commands
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("cartlens", description="Analytics for web-shop event logs.")
+    commands, output = add_job_commands(parser, all_jobs()), _output_options()
 
     sql = commands.add_parser("sql", parents=[output], help="query the tables with Spark SQL")
     sql.set_defaults(command=_run_sql)
