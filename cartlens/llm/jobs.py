@@ -177,3 +177,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= quality.MIN_SCORE).cast("int").alias("predicted"),
     )
+
+
+JOBS = (
+    simhash_near_duplicates,
+    embedding_near_duplicates,
+    token_counts,
+    url_verdicts,
+    document_languages,
+    benchmark_contamination,
+    secret_findings,
+    personal_data,
+    bpe_round_trip,
+    quality_scores,
+)

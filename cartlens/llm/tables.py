@@ -9,9 +9,12 @@ class CorpusTable(NamedTuple):
     name: str
     columns: tuple[str, ...]
 
+    def path_in(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows, without any further columns that the files or their folders have."""
-        return spark.read.parquet(f"{data_dir}/{self.name}.parquet").select(*self.columns)
+        return spark.read.parquet(self.path_in(data_dir)).select(*self.columns)
 
 
 DOCUMENTS = CorpusTable("documents", ("doc_id", "text", "lang", "source", "n_chars"))
