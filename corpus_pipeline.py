@@ -9,6 +9,7 @@ is given no rows returns none.
 """
 
 import argparse
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from cartlens.llm.quality import drop_low_quality
 from cartlens.llm.sanitisation import sanitise_texts
 from cartlens.llm.simhash import drop_near_duplicates
 from cartlens.llm.structures.byte_bpe import load_vocabulary
-from cartlens.llm.tables import BENCHMARK, DOCUMENTS
+from cartlens.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from cartlens.operators.joins import spare_name
 from cartlens.session import build_session
+from cartlens.sources.files import Ledger, listing_fingerprint
 from cartlens.sources.formats import write_folder
 from cartlens.workspace import output_folder
 
@@ -83,11 +85,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the folder's documents through all stages, storing each one's result under its name."""
+    """Take the folder's documents through all stages, storing each one's result under its name.
+
+    With the same ``output_dir`` and unchanged tables, it carries on after the finished stages.
+    """
     folder = output_folder(spark, "corpus_pipeline", output_dir)
+    tables = (DOCUMENTS, LABELS, BENCHMARK)
+    version = " ".join(listing_fingerprint(spark, table.path_in(sf_dir)) for table in tables)
+    ledger, names = Ledger(spark, f"{folder}/_ledger"), [name for name, _ in STAGES]
+    unfinished = list(dropwhile(lambda name: ledger.is_finished(name, version), names))
+    for name in unfinished:
+        ledger.mark_pending(name)
+
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_folder(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if name in unfinished:
+            docs = write_folder(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            ledger.mark_finished(name, version)
+        else:
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
