@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cartlens.llm.__main__ import main
 from cartlens.llm.tables import DOCUMENTS
 from cartlens.llm.workers import with_fields
-from tests.helpers import assert_rows, physical_plan, rows_of
+from tests.helpers import assert_rows, physical_plan, rows_of, stored_files
 from tests.llm import brute_force
 from tests.llm.corpus_data import documents, read_columns, with_clashing_columns
 
@@ -57,8 +58,20 @@ def test_every_stage_takes_effect_although_executors_are_lost(
     )
 
 
-def test_no_documents_give_no_rows(spark, empty_corpus_dir):
-    assert corpus_pipeline.run(spark, empty_corpus_dir).isEmpty()
+def test_a_stopped_run_resumes_and_no_documents_give_no_rows(
+    spark, empty_corpus_dir, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as broken, pytest.raises(KeyError, match="TOKENIZER_DIR"):
+        broken.delenv("TOKENIZER_DIR")
+        corpus_pipeline.run(spark, empty_corpus_dir, str(tmp_path))
+    finished = stored_files(tmp_path)
+    assert corpus_pipeline.run(spark, empty_corpus_dir, str(tmp_path)).isEmpty()
+    assert len(finished) == 4 and finished.items() < stored_files(tmp_path).items()
+
+
+def test_the_command_line_runs_a_job_with_options(spark, small_dir, tmp_path):
+    main(["run", "token_counts", small_dir, "limit=0", f"--save={tmp_path}/counts"])
+    assert pd.read_parquet(tmp_path / "counts").over_limit.all()
 
 
 @pytest.mark.parametrize("name", STAGES)
