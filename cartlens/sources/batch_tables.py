@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -78,7 +79,10 @@ class AppendTable:
 
     def _head(self) -> tuple[int, list[Segment]]:
         """The last finished batch, or -1, and the segments as of that batch."""
-        candidates = _read_note(self.spark, f"{self.path}/{_LATEST}")
+        candidates = None
+        # The writer may be replacing the note just now. Listing is slower, but always right.
+        with suppress(Py4JJavaError):
+            candidates = _read_note(self.spark, f"{self.path}/{_LATEST}")
         if candidates is None:
             markers = Location(self.spark, self.path).find(f"batch=*/{_MARKER}*")
             if not all(marker.endswith(_MARKER) for marker in markers):

@@ -12,29 +12,31 @@ from cartlens.sources.tables import Table
 # A batch takes files up to this size, and always at least one. It is what a stop can cost.
 BATCH_BYTES = 4 * 1024**3
 
-_COPIED_FILE_BYTES = 32 * 1024**2
-
 
 def arriving_files(
     spark: SparkSession, table: Table, folder: str, batch_bytes: int, fmt: str = PARQUET
 ) -> DataFrame:
-    """The rows of the files at any depth below ``folder``, and of all that arrive later."""
+    """The rows of the files at any depth below ``folder``, and of all that arrive later.
+
+    If a declared column names the partitions, one of them must exist when the stream starts.
+    """
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return table.load(spark, reader, folder, fmt)
 
 
-def _copy_new_rows(rows: DataFrame, path: str, work_dir: str, file_bytes: int) -> str:
+def _copy_new_rows(rows: DataFrame, path: str, work_dir: str, batch_bytes: int) -> str:
     """The folder of a copy of the single file at ``path``, brought up to date with its ``rows``."""
     spark = rows.sparkSession
     copy = AppendTable(spark, f"{work_dir}/backlog", rows.schema)
     ledger, version = Ledger(spark, f"{work_dir}/_ledger"), listing_fingerprint(spark, path)
     if not ledger.is_finished("backlog", version):
+        batches = math.ceil(Location(spark, path).size() / batch_bytes)
+        too_coarse = rows.rdd.getNumPartitions() < batches
         if batch := copy.next_batch():
             if not copy.read().exceptAll(rows).isEmpty():
                 raise ValueError(f"{path} has lost rows that {work_dir} took in; use a new folder")
             rows = rows.exceptAll(copy.read())
-        files = math.ceil(Location(spark, path).size() / file_bytes)
-        copy.append(batch, rows.repartition(files) if files > 1 else rows)
+        copy.append(batch, rows.repartition(batches) if too_coarse else rows)
         ledger.mark_finished("backlog", version)
     return copy.path
 
@@ -50,6 +52,6 @@ def table_stream(
     """
     path, fmt = table.locate(spark, data_dir)
     if not Location(spark, path).is_folder():
-        rows, file_bytes = table.read_path(spark, path, fmt), min(batch_bytes, _COPIED_FILE_BYTES)
-        path, fmt = _copy_new_rows(rows, path, work_dir, file_bytes), PARQUET
+        rows = table.read_path(spark, path, fmt)
+        path, fmt = _copy_new_rows(rows, path, work_dir, batch_bytes), PARQUET
     return arriving_files(spark, table, path, batch_bytes, fmt)
