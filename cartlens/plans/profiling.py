@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.functions.hashing import DEFAULT_SEED, uniform_draw
+from cartlens.functions.hashing import DEFAULT_SEED
 from cartlens.operators import profiling, sketches
 from cartlens.operators.charts import chart_lines, event_charts
+from cartlens.operators.sampling import expand_copies, sample_tallies, tally
 from cartlens.sources.formats import write_folder, write_reports
 from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY, EVENT_LOG, table_named
-from cartlens.workspace import output_folder
+from cartlens.workspace import output_folder, pin
 
 
 def preview_events(
@@ -38,13 +39,13 @@ def event_chart_tables(
 def chart_event_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw 1 % of the prepared events while reading them, for plots that no chart table covers.
+    """Draw 1 % of the prepared events, for plots that no chart table covers.
 
-    The draw follows an event's content, so any file layout gives the same rows, and equal events
-    are drawn together.
+    The draw follows an event's content, so any file layout gives the same rows. Equal events are
+    counted first, which takes a shuffle, so that the sample has its share of them too.
     """
-    events = EVENT_HISTORY.read(spark, data_dir)
-    return events.where(uniform_draw(events.columns, seed) < fraction)
+    events = tally(EVENT_HISTORY.read(spark, data_dir))
+    return expand_copies(pin(sample_tallies(events, fraction, seed)))
 
 
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
