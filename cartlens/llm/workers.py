@@ -5,8 +5,9 @@ import math
 import posixpath
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from pathlib import Path
 
 import numpy as np
@@ -26,11 +27,12 @@ from cartlens.sources.files import Location, scratch_folder
 from cartlens.sources.formats import write_folder
 from cartlens.workspace import new_shared_path, pin
 
-# The text that a worker holds in its working arrays at once. A longer text is a slice by itself.
+# The text that a worker holds in its working arrays at once. No text is ever cut for it.
 SLICE_BYTES = Limit("spark.cartlens.textSliceBytes", 2 * 1024 * 1024)
 # The size of one file of a mapped table, which is all that is ever collected at once.
 BLOCK_BYTES = Limit("spark.cartlens.mappedBlockBytes", 16 * 1024 * 1024)
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD_BYTES = 16
 _shipped_to = weakref.WeakSet()
 
@@ -59,22 +61,39 @@ def whole_text(text: Column | str) -> Column:
 
 
 def slices(columns: Sequence[pa.Array], limit: int) -> Iterator[list[pa.Array]]:
-    """Runs of rows in which the first column has at most ``limit`` bytes or list elements."""
+    """Runs of rows that end as soon as the first column has ``limit`` bytes or list elements."""
     measure = pc.list_value_length if pa.types.is_nested(columns[0].type) else pc.binary_length
     offsets = offsets_of(measure(columns[0]).fill_null(0).to_numpy())
     start = 0
     while start < len(columns[0]):
-        end = max(start + 1, np.searchsorted(offsets, offsets[start] + limit, "right") - 1)
+        end = max(start + 1, np.searchsorted(offsets, offsets[start] + limit))
         yield [column[start:end] for column in columns]
         start = end
 
 
-def _record_batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
-    arrays = [
-        column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-        for column, field in zip(columns, layout, strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(arrays, schema=layout)
+def _by_slices(rows: DataFrame, kernel: Kernel, schema: StructType) -> Callable:
+    """A function that runs ``kernel`` over the column lists of one task of ``rows``.
+
+    Spark would send text in batches of 64 MiB, of which the JVM and the worker each hold several
+    copies. Unless the session has chosen a size, it is set to that of a slice.
+    """
+    spark, layout, limit = rows.sparkSession, to_arrow_schema(schema), SLICE_BYTES.of(rows)
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, max(limit, SLICE_BYTES.default))
+
+    def typed(column: Sequence, field: pa.Field) -> pa.Array:
+        is_arrow = isinstance(column, pa.Array)
+        return column.cast(field.type) if is_arrow else pa.array(column, field.type)
+
+    def evaluate(batches: Iterable[Sequence[pa.Array]]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for columns in slices(batch, limit):
+                arrays = starmap(typed, zip(kernel(*columns), layout, strict=True))
+                yield pa.RecordBatch.from_arrays(list(arrays), schema=layout)
+        pa.default_memory_pool().release_unused()
+
+    return evaluate
 
 
 def with_fields(rows: DataFrame, kernel: Kernel, fields: str, *inputs: Column | str) -> DataFrame:
@@ -83,15 +102,13 @@ def with_fields(rows: DataFrame, kernel: Kernel, fields: str, *inputs: Column |
     An input given by name is read as ``whole_text``. Only the inputs travel to Python, and columns
     that have a field's name are replaced.
     """
-    ship_package(rows.sparkSession)
     schema = StructType.fromDDL(fields)
-    layout, limit = to_arrow_schema(schema), SLICE_BYTES.of(rows)
+    by_slices = _by_slices(rows, kernel, schema)
 
     @F.arrow_udf(schema)
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for columns in slices(batch.flatten(), limit):
-                yield _record_batch(kernel(*columns), layout).to_struct_array()
+        for computed in by_slices(batch.flatten() for batch in batches):
+            yield computed.to_struct_array()
 
     result = spare_name(rows, "computed_fields")
     values = F.struct(*[whole_text(one) if isinstance(one, str) else one for one in inputs])
@@ -103,14 +120,11 @@ def with_fields(rows: DataFrame, kernel: Kernel, fields: str, *inputs: Column |
 
 def summarise_slices(rows: DataFrame, kernel: Kernel, fields: str, text: str) -> DataFrame:
     """The rows that ``kernel`` makes of each slice of ``text``, such as partial counts."""
-    ship_package(rows.sparkSession)
     schema = StructType.fromDDL(fields)
-    layout, limit = to_arrow_schema(schema), SLICE_BYTES.of(rows)
+    by_slices = _by_slices(rows, kernel, schema)
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in slices(batch.columns, limit):
-                yield _record_batch(kernel(*columns), layout)
+        return by_slices(batch.columns for batch in batches)
 
     return rows.select(whole_text(text).alias("text")).mapInArrow(evaluate, schema)
 
