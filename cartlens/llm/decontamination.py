@@ -46,7 +46,7 @@ _FOLDED_BYTES = bytes(
     byte if byte > 0x7F or chr(byte) in string.ascii_letters + string.digits else BLANK
     for byte in range(256)
 ).lower()
-_SEPARATOR, _ABSENT, _FIRST_WORD = 1, 2, 3
+_ABSENT, _SEPARATOR, _FIRST_WORD = range(3)
 _ITEM_BYTES_AT_ONCE = 1024 * 1024
 
 
@@ -90,6 +90,10 @@ class _Shard:
         windows = (counts - widths + 1) * (counts > 0)
         owners = np.repeat(np.arange(len(items)), windows)
         ends = ranges(offsets_of(counts)[:-1] + widths, windows)
+        # Most windows have a word that the shard lacks, and need not be looked for.
+        lacking = offsets_of(symbols == _ABSENT)
+        possible = lacking[ends] == lacking[ends - widths[owners]]
+        owners, ends = owners[possible], ends[possible]
         low, high = self._index.search(symbols, ends, widths[owners])
 
         # Windows with the same words are located once, however many items have them.
@@ -167,7 +171,7 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text"
     A word is hit if it lies in an occurrence of a window. ``item_ids`` names the items with such
     windows, sorted as strings, and each span covers one run of hit words, in code points.
 
-    Null and empty texts have no words, and a text longer than a shard is a shard by itself. Rows
+    Null and empty texts have no words, and no text is ever divided between two shards. Rows
     are judged one by one, so repeats and empty tables stay as they are; an empty benchmark hits
     nothing. Other columns pass through, unless they have the name of a result.
     """
