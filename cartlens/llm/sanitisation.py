@@ -59,13 +59,14 @@ class DisclosurePolicy:
     """When a term counts as giving an entity away.
 
     It must stand within ``window_words`` of the entity in at least ``min_texts`` different texts,
-    since one sighting, however often it is copied, says nothing of a rare word. And it must
-    disclose at least the share ``threshold`` of the entity's information content.
+    and disclose at least the share ``threshold`` of the entity's information content. One text is
+    enough by default: whoever can search the original documents for a rare word finds the entity.
+    Ask for more to touch only the terms that are habitually tied to it.
     """
 
     threshold: float = 0.8
     window_words: int = 8
-    min_texts: int = 2
+    min_texts: int = 1
 
 
 def _stem(term: str) -> str | None:
@@ -209,10 +210,10 @@ def find_personal_data(
     ``[PHONE]``, and overlapping ones go together. A term that reaches the policy's threshold, ties
     included, is treated throughout each text in which it stands near the entity.
 
-    A text without an identifier never changes, and null stays null. Repeated rows count as
-    documents but not as further evidence. An entity that is in every document carries no
-    information, so no term discloses it. No rows give no rows. Other columns pass through, unless
-    they have the name of a result.
+    A text without an identifier never changes, and null stays null. Repeated rows count as several
+    documents but as one text. An entity that is in every document carries no information, so no
+    term discloses it. No rows give no rows. Other columns pass through, unless they have the name
+    of a result.
     """
     return _with_spans(docs, text, policy, "pii_spans", "sanitised_text")
 

@@ -76,8 +76,10 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
         assert sanitised.where("text like '%Qyzmir%'").count() == left
 
 
-def test_copies_are_no_evidence_and_masking_leaves_no_identifier(spark):
+@pytest.mark.parametrize("min_texts, name", [(1, "[REMOVED] [REMOVED]"), (2, "Zed Unique")])
+def test_copies_are_one_text_and_masking_leaves_no_identifier(spark, min_texts, name):
     copied, filler = "Zed Unique, 10.1.2.3", prose(random.Random(1), 20)
-    texts = [copied, copied, filler, f"192.0.2.7 {CARD}", "+1 192.0.2.100"]
-    expected = ["Zed Unique, [IP]"] * 2 + [filler, "[IP] [REMOVED]", "[PHONE]"]
-    assert_rows(sanitise_texts(documents(spark, texts)), enumerate(expected))
+    docs = documents(spark, [copied, copied, filler, f"192.0.2.7 {CARD}", "+1 192.0.2.100"])
+    expected = [f"{name}, [IP]"] * 2 + [filler, "[IP] [REMOVED]", "[PHONE]"]
+    policy = DisclosurePolicy(min_texts=min_texts)
+    assert_rows(sanitise_texts(docs, policy=policy), enumerate(expected))
