@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.arrays import offsets_of, ranges
@@ -29,17 +29,18 @@ from cartlens.llm.structures.cover_tree import (
 )
 from cartlens.llm.structures.forest import Forest
 from cartlens.llm.workers import ship_package, with_fields
-from cartlens.operators.joins import look_up, union_all
+from cartlens.operators.joins import broadcast_if_small, look_up, union_all
+from cartlens.operators.ordering import running_totals
 from cartlens.session import Limit
 from cartlens.workspace import pin
 
 MIN_COSINE = 0.98
 
-# The most points in one cover tree. A task holds two trees at a time.
+# The most points in one cover tree, and the size of a band of trees. A task holds two bands.
 CELL_POINTS = Limit("spark.cartlens.coverTreePoints", 4_096)
+BAND_BYTES = Limit("spark.cartlens.coverTreeBandBytes", 8 * 1024 * 1024)
 
 _MAX_CHILD_CELLS = 256
-_TRAVERSALS_PER_LANE = 32
 # Points that are equally near to several centres are shared out among them.
 _TIE_BONUS = 1e-9
 
@@ -168,6 +169,23 @@ def _build_tree(points: pa.Table) -> pa.Table:
     return pa.table({"cell": points["cell"][:1], "tree": [tree.to_bytes()]})
 
 
+def _tiles(pairs: DataFrame, trees: DataFrame) -> DataFrame:
+    """``left_band, right_band, cell, partners``: the trees that each tile needs, and what for.
+
+    Neighbouring cells form bands of bounded size, and all pairs between two bands are one tile. A
+    tree then travels once for each band that it may link with, rather than once for each cell.
+    """
+    sizes = trees.select("cell", F.length("tree").alias("bytes"))
+    band = F.floor(F.col("bytes_running") / BAND_BYTES.of(trees))
+    bands = running_totals(sizes, [], ["cell"], ["bytes"]).select("cell", band)
+    for side in ("left", "right"):
+        pairs = pairs.join(bands.toDF(side, f"{side}_band"), side)
+    partners = F.collect_set(F.when(F.col("cell") == F.col("left"), F.col("right")))
+    needs = pairs.withColumn("cell", F.explode(F.array("left", "right")))
+    tiles = needs.groupBy("left_band", "right_band", "cell").agg(partners.alias("partners"))
+    return broadcast_if_small(pin(tiles))
+
+
 def _traverse(points: DataFrame, min_cosine: float, visit: Traversal, *names: str) -> DataFrame:
     """The long columns ``names`` that ``visit`` makes of each pair of trees that may hold links."""
     if not 0 < min_cosine <= 1:
@@ -177,23 +195,18 @@ def _traverse(points: DataFrame, min_cosine: float, visit: Traversal, *names: st
     trees = pin(cells.groupBy("cell").applyInArrow(_build_tree, "cell string, tree binary"))
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for *both, same in zip(*batch.columns):
-                left, right = (CoverTree.from_bytes(tree.as_py()) for tree in both)
-                for columns in visit(left, right, same.as_py(), min_cosine):
+        tile = {
+            row["cell"]: (CoverTree.from_bytes(row["tree"]), row["partners"])
+            for batch in batches
+            for row in batch.to_pylist()
+        }
+        for cell, (tree, partners) in tile.items():
+            for partner in partners:
+                for columns in visit(tree, tile[partner][0], cell == partner, min_cosine):
                     yield pa.record_batch(columns, list(names))
 
-    # A cell with many partners meets them in several lanes, and so in several tasks.
-    place = F.row_number().over(Window.partitionBy("right").orderBy("left"))
-    pairs = pairs.withColumn("lane", F.floor(place / _TRAVERSALS_PER_LANE))
-    lanes = pairs.select("right", "lane").distinct().join(trees.toDF("right", "tree"), "right")
-    lane_key = F.struct("right", "lane").alias("lane")
-    visitors = pairs.join(trees.toDF("left", "visitor"), "left").select(
-        lane_key, "visitor", (F.col("left") == F.col("right")).alias("same")
-    )
-    meetings = visitors.join(lanes.select(lane_key, "tree").hint("merge"), "lane")
-    schema = ", ".join(f"{name} long" for name in names)
-    return meetings.select("visitor", "tree", "same").mapInArrow(traverse, schema)
+    tiles = _tiles(pairs, trees).join(trees, "cell").groupBy("left_band", "right_band")
+    return tiles.applyInArrow(traverse, ", ".join(f"{name} long" for name in names))
 
 
 def _count_and_span(
