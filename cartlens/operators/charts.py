@@ -67,7 +67,8 @@ def chart_lines(charts: Mapping[str, DataFrame]) -> DataFrame:
 
 def price_model_charts(tallies: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
     """Actual against predicted price for a sample of tallied scores, and all their errors."""
-    sample = expand_copies(sample_tallies(tallies, evaluation.SCATTER_FRACTION, seed))
+    drawn = sample_tallies(tallies, evaluation.SCATTER_FRACTION, seed, ignoring=["prediction"])
+    sample = expand_copies(drawn)
     return {
         "actual_vs_predicted": evaluation.scatter_points(sample.select("label", "prediction")),
         "residual_histogram": evaluation.residual_bins(tallies),

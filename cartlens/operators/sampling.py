@@ -1,6 +1,6 @@
 """Repeatable samples and splits, and the tallies of equal rows that they work on."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +76,14 @@ def _copies_drawn(tallies: DataFrame, share: float, seed: int) -> Column:
     return F.floor(F.col("copies") * share + uniform_draw(tallies.drop("copies").columns, seed))
 
 
-def sample_tallies(tallies: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep every copy of each row with probability ``fraction``."""
-    drawn = tallies.withColumn("copies", _copies_drawn(tallies, fraction, seed))
+def sample_tallies(
+    tallies: DataFrame, fraction: float, seed: int = DEFAULT_SEED, ignoring: Sequence[str] = ()
+) -> DataFrame:
+    """Keep every copy of each row with probability ``fraction``.
+
+    The draw should be ``ignoring`` computed columns, whose last digits may vary from run to run.
+    """
+    drawn = tallies.withColumn("copies", _copies_drawn(tallies.drop(*ignoring), fraction, seed))
     return drawn.where(F.col("copies") > 0)
 
 

@@ -23,4 +23,4 @@ def test_partitions_change_nothing(spark, awkward_dir, partitioned_dir, name):
         return [result.columns, *sorted(rows_of(result), key=_rounded)]
 
     on_one_file, on_partitions = run_concurrently(spark, run, [awkward_dir, partitioned_dir])
-    assert on_partitions == [pytest.approx(row, abs=1e-6) for row in on_one_file]
+    assert on_partitions == [pytest.approx(row, abs=1e-6, nan_ok=True) for row in on_one_file]
