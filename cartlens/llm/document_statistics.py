@@ -11,8 +11,8 @@ STATISTICS = (
     "log_characters",
     "log_word_length",
     "log_words_per_line",
-    "capital_share",
     "digit_share",
+    "capital_share",
     "punctuation_share",
     "symbol_share",
     "repeated_word_share",
@@ -69,7 +69,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     rows, first, second = rows[1:][adjacent], ids[:-1][adjacent], ids[1:][adjacent]
     rows_of_pairs, _, _ = count_pairs(rows, first.astype(np.int64) * len(vocabulary) + second)
 
-    of_characters = [counts[kind] for kind in (_CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL)]
+    of_characters = [counts[kind] for kind in (_CAPITAL, _PUNCTUATION, _SYMBOL)]
     of_words = [
         words - per_text(rows_of_distinct),
         per_text(rows) - per_text(rows_of_pairs),
@@ -82,6 +82,8 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
             np.log(characters),
             np.log(characters / words),
             np.log(words / (counts[_LINE_END] + 1)),
+            # Most prose has no digit at all, so under a root one phone number would look extreme.
+            counts[_DIGIT] / characters,
             *[_share(count, characters) for count in of_characters],
             *[_share(count, words) for count in of_words],
         ]
