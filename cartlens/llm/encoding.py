@@ -14,8 +14,11 @@ from cartlens.llm.arrays import list_array
 from cartlens.llm.structures.byte_bpe import LONG_WORD_BYTES, Vocabulary
 from cartlens.llm.structures.transducer import compile_transducer, transduce
 from cartlens.llm.workers import MappedTable, summarise_slices, with_fields
+from cartlens.workspace import pin
 
 LEXICON_WORDS = 50_000
+# A pre-token that is rarer than one in so many is not worth a place. No more are ever ranked.
+MAX_RARITY = 1_000_000
 
 
 def build_lexicon(
@@ -28,16 +31,16 @@ def build_lexicon(
         pre_tokens = shared.value.split(texts)
         return [pre_tokens.words, np.bincount(pre_tokens.places)]
 
-    frequent = (
+    counts = pin(
         summarise_slices(docs, kernel, "word binary, uses long", text)
         .where(F.length("word") <= LONG_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
         .where(F.col("uses") > 1)
-        .orderBy(F.desc("uses"), "word")
-        .limit(words)
     )
-    chosen = frequent.toArrow()["word"].combine_chunks()
+    frequent = counts.where(F.col("uses") >= counts.agg(F.sum("uses") / MAX_RARITY).scalar())
+    leading = frequent.orderBy(F.desc("uses"), "word").limit(words)
+    chosen = leading.toArrow()["word"].combine_chunks()
     arcs = compile_transducer(chosen, vocabulary.merge(chosen))
     return MappedTable.of_block(docs.sparkSession, arcs)
 
