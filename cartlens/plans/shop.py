@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.models.examples import PENALTY
 from cartlens.models.segments import segment_by_counts
-from cartlens.operators import sales, shoppers
+from cartlens.operators import buyers, sales, shoppers
 from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
 
 
@@ -46,6 +46,13 @@ def segment_shoppers(spark: SparkSession, data_dir: str, segments: int = 5) -> D
     return segment_by_counts(activity, list(shoppers.TYPE_COUNTS), segments)
 
 
+def score_buyer_value(
+    spark: SparkSession, data_dir: str, levels: int = buyers.SCORE_LEVELS
+) -> DataFrame:
+    """Score buyers from 1 to 5 on recency, frequency and spend, to find the best and the lapsed."""
+    return buyers.score_buyers(EVENT_LOG.read(spark, data_dir), levels)
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report purchases, buyers and revenue by year, month and category, with subtotals."""
     return sales.revenue_by_period(EVENT_HISTORY.read(spark, data_dir))

@@ -132,3 +132,21 @@ select product_id, valid_from,
        highest as price
 from changes
 """
+
+BUYER_SCORES = f"""
+with {READ_DISTINCT_LOG},
+buyers as (
+    select user_id, max(clock)::date as last_date, count(distinct user_session) as orders,
+           case when count(try_cast(price as decimal(38, 18))) = count(*)
+                then sum(try_cast(price as decimal(38, 18))) end as exact,
+           coalesce(exact::varchar::double, sum(amount)) as spend
+    from log
+    where event_type = 'purchase' and user_id is not null and user_session is not null
+      and clock is not null and amount is not null
+    group by user_id)
+select user_id, (max(last_date) over () - last_date)::int as recency_days, orders, spend,
+       (1 + 5 * (rank() over (order by last_date) - 1) // count(*) over ())::int as recency_score,
+       (1 + 5 * (rank() over (order by orders) - 1) // count(*) over ())::int as frequency_score,
+       (1 + 5 * (rank() over (order by spend, exact) - 1) // count(*) over ())::int as spend_score
+from buyers
+"""

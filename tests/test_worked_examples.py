@@ -183,3 +183,23 @@ def test_significance_of_a_two_by_two_table(run):
             ("c", "a", 0.2, 0.5, 0.625, -0.12, 0.4, 1.875),
         ],
     )
+
+
+def test_buyers_with_equal_values_score_alike_and_spend_is_exact(run):
+    def bought(user, seconds, price, session="s1"):
+        return logged(seconds, "purchase", user_id=user, price=price, user_session=session)
+
+    log = [bought("a", 0, "0.10"), bought("a", MIDNIGHT - 1, "0.20", "s2")]
+    log += [bought("b", 1, "0.3")] * 2 + [bought("b", MIDNIGHT, "12,50", "s2")]
+    log += [bought("c", MIDNIGHT, "-4"), bought("d", MIDNIGHT + 2 * 86_400, "9")]
+    log += [bought("e", 2, "1" + "0" * 30), bought("f", 3, "5", None)]
+    assert_rows(
+        run(shop.score_buyer_value, event_log=log),
+        [
+            ("a", 3, 2, 0.3, 1, 5, 2),
+            ("b", 3, 1, 0.3, 1, 1, 2),
+            ("c", 2, 1, -4.0, 4, 1, 1),
+            ("d", 0, 1, 9.0, 5, 1, 4),
+            ("e", 3, 1, 1e30, 1, 1, 5),
+        ],
+    )
