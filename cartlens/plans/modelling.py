@@ -1,12 +1,13 @@
-"""Jobs that prepare features and train, test and apply the price and purchase models."""
+"""Jobs that prepare features and train, test and apply the price, purchase and cart models."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.hashing import DEFAULT_SEED
-from cartlens.models import price, purchase
+from cartlens.models import conversion, price, purchase
 from cartlens.models.encoder import FeatureEncoder
 from cartlens.models.examples import (
     EVENT_NUMBERS,
@@ -19,6 +20,7 @@ from cartlens.models.examples import (
 )
 from cartlens.models.linear import LinearModel
 from cartlens.operators import profiling
+from cartlens.operators.carts import CONVERSION_SECONDS, cart_outcomes
 from cartlens.operators.sampling import (
     TRAIN_SHARE,
     expand_copies,
@@ -29,7 +31,7 @@ from cartlens.operators.sampling import (
 )
 from cartlens.schemas import EVENT_TYPES
 from cartlens.sources.formats import write_folder, write_report
-from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY
+from cartlens.sources.tables import EVENT_BATCH, EVENT_HISTORY, EVENT_LOG
 from cartlens.stages import modelling
 from cartlens.workspace import output_folder, pin
 
@@ -166,6 +168,26 @@ def backtest_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase.backtest_by_quarter(EVENT_HISTORY.read(spark, data_dir))
 
 
+def predict_cart_conversion(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_date: date | str = "2025-02-01",
+    within_seconds: int = CONVERSION_SECONDS,
+    penalty: float = PENALTY,
+) -> DataFrame:
+    """Give each cart event its chance of a purchase within the hour, from what was known by then.
+
+    The model knows the brand and the shopper's earlier views, carts and purchases. It learns from
+    the carts before the UTC day ``split_date``; its stored metrics describe the later ones.
+    """
+    folder = output_folder(spark, "predict_cart_conversion", output_dir)
+    first_test_day = date.fromisoformat(str(split_date))
+    carts = cart_outcomes(EVENT_LOG.read(spark, data_dir), within_seconds)
+    carts = pin(conversion.split_by_date(carts, first_test_day))
+    return modelling.try_conversion_model(carts, folder, penalty)
+
+
 def event_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each event of the new month its chances of being a view, a cart and a purchase."""
     model = purchase.fit_event_type_model(EVENT_HISTORY.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the feature jobs in ``modelling`` return, in DuckDB SQL."""
 
-from cartlens.plans.common_sql import USABLE
+from cartlens.plans.common_sql import COMPLETE, READ_DISTINCT_LOG, USABLE
 
 LABEL_INDEXES = f"""
 select column_name, value, count(*) as frequency,
@@ -33,3 +33,23 @@ left join (select * from slots where column_name = 'brand') b on b.value = brand
 left join (select * from slots where column_name = 'category') c on c.value = category
 where {USABLE}
 """
+
+# What ``predict_cart_conversion`` knows of each cart before it splits and fits.
+CART_OUTCOMES = f"""
+with {READ_DISTINCT_LOG},
+used as (select * from log where {COMPLETE} and clock is not null)
+select user_id, user_session, product_id, brand, clock as carted_at,
+       (select count(*) from used where event_type = 'view' and user_id = cart.user_id
+                                    and product_id = cart.product_id and clock < cart.clock)
+       as product_views,
+       (select count(*) from used where event_type = 'cart' and user_id = cart.user_id
+                                    and product_id = cart.product_id and clock < cart.clock)
+       as product_carts,
+       (select count(*) from used where event_type = 'purchase' and user_id = cart.user_id
+                                    and clock < cart.clock) as user_purchases,
+       (exists (select 1 from used
+                where event_type = 'purchase' and user_session = cart.user_session
+                  and product_id = cart.product_id
+                  and clock between cart.clock and cart.clock + interval 1 hour))::int as label
+from used cart where event_type = 'cart'
+"""

@@ -60,8 +60,8 @@ class Logistic:
     deviations: np.ndarray
 
     @classmethod
-    def fit(cls, train, classes=2, penalty=0.1):
-        design = Design.of(train, ALL_NUMBERS)
+    def fit(cls, train, classes=2, penalty=0.1, numbers=ALL_NUMBERS):
+        design = Design.of(train, numbers)
         full = design.matrix(train)
         free = _free_columns(full)
         x, truth = full[:, free], np.eye(classes)[train.label.to_numpy()]
