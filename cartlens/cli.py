@@ -18,6 +18,7 @@ from cartlens.plans import (
     preparation,
     profiling,
     recommendations,
+    reports,
     shop,
     streams,
 )
@@ -35,6 +36,7 @@ JOB_MODULES = (
     recommendations,
     modelling,
     evaluation,
+    reports,
     shop,
     streams,
 )

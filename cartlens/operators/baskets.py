@@ -34,6 +34,10 @@ class BasketSpec:
     min_size: int = 2
     also_required: tuple[str, ...] = ()
 
+    def is_entry(self) -> Column:
+        """True for an event that has all it takes to put an item in a basket."""
+        return is_complete(("user_session", self.item, *self.also_required))
+
 
 @dataclass(frozen=True)
 class Support:
@@ -62,8 +66,7 @@ def basket_entries(events: DataFrame, spec: BasketSpec, by: Sequence[str] = ())
 
     With ``by`` columns, a session has one basket for each of their non-null values.
     """
-    required = (*by, "user_session", spec.item, *spec.also_required)
-    complete = selected_events(events, spec).where(is_complete(required))
+    complete = selected_events(events, spec).where(is_complete(by) & spec.is_entry())
     return complete.select(*by, "user_session", F.col(spec.item).alias("item"))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.hashing import DEFAULT_SEED
@@ -84,11 +84,20 @@ def purchase_model_charts(scores: DataFrame, results: DataFrame) -> dict[str, Da
     }
 
 
+def size_bars(counts: DataFrame) -> DataFrame:
+    """Counts by size, the first column, with a ``position`` by rising size.
+
+    Sets with ``n`` members in all have fewer than ``sqrt(2 n)`` sizes, which one task can number.
+    """
+    position = F.row_number().over(Window.orderBy(counts.columns[0]))
+    return counts.select(position.alias("position"), "*")
+
+
 def rule_charts(itemsets: DataFrame, rules: DataFrame) -> dict[str, DataFrame]:
     """All rules as points, the leading rules by lift and confidence, and itemsets by size."""
     return {
         "rule_scatter": rule_report(rules),
         "rule_lift_bar": best_rules(rules, "lift", RULE_BARS),
         "rule_confidence_bar": best_rules(rules, "confidence", RULE_BARS),
-        "itemset_size_bar": count_by_size(itemsets),
+        "itemset_size_bar": size_bars(count_by_size(itemsets)),
     }

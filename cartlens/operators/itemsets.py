@@ -49,6 +49,12 @@ class MiningSpec:
         of_basket = {_BASKET_FIELDS[name]: settings.pop(name) for name in given}
         return replace(self, basket=replace(self.basket, **of_basket), **settings)
 
+    def on_events_of(self, other: "MiningSpec") -> "MiningSpec":
+        """This item and these thresholds, for the events and least basket size of ``other``."""
+        required = (other.basket.item, *other.basket.also_required)
+        basket = replace(other.basket, item=self.basket.item, also_required=required)
+        return replace(self, basket=basket)
+
 
 PRODUCT_MINING = MiningSpec()
 # There are few categories, so lower thresholds still give a short list. Both levels are mined
@@ -60,11 +66,15 @@ ALL_EVENT_MINING = MiningSpec(BasketSpec(event_type=None))
 
 @dataclass(frozen=True)
 class Mined:
-    """A pinned itemset table, and the numbers of baskets and of events of the chosen type."""
+    """A pinned itemset table, and how much went into it.
+
+    Of the ``events`` of the chosen type, the ``entries`` are those that have a session and an item.
+    """
 
     itemsets: DataFrame
     baskets: int
     events: int
+    entries: int
 
 
 def mine_itemsets(events: DataFrame, spec: MiningSpec = PRODUCT_MINING) -> Mined:
@@ -75,12 +85,18 @@ def mine_itemsets(events: DataFrame, spec: MiningSpec = PRODUCT_MINING) -> Mined
     grown by aggregation over the distinct baskets instead.
     """
     support, entries = Support(spec.min_support), basket_entries(events, spec.basket)
-    mentions = selected_events(events, spec.basket).groupBy(spec.basket.item).count()
-    vocabulary, size = mentions.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    mentions = (
+        selected_events(events, spec.basket)
+        .groupBy(spec.basket.item)
+        .agg(F.count("*").alias("_events"), F.count_if(spec.basket.is_entry()).alias("_entries"))
+    )
+    sums = [F.zeroifnull(F.sum(name)) for name in ("_events", "_entries")]
+    vocabulary, selected, size = mentions.agg(F.count("*"), *sums).first()
     baskets = mining_baskets(entries, spec.basket.min_size, support, vocabulary=vocabulary)
     if size > TREE_ITEMS.of(events):
         tallies = pin(tally(baskets))
-        return Mined(frequent_sets(tallies, support), tallies.agg(count_copies()).first()[0], size)
+        total = tallies.agg(count_copies()).first()[0]
+        return Mined(frequent_sets(tallies, support), total, selected, size)
 
     baskets = pin(baskets)
     total = baskets.count()
@@ -91,7 +107,7 @@ def mine_itemsets(events: DataFrame, spec: MiningSpec = PRODUCT_MINING) -> Mined
     itemsets = found.select(
         F.sort_array("items").alias("items"), "freq", F.lit(total).cast("long").alias("baskets")
     )
-    return Mined(pin(itemsets), total, size)
+    return Mined(pin(itemsets), total, selected, size)
 
 
 def itemset_report(itemsets: DataFrame) -> DataFrame:

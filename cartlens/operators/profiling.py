@@ -50,6 +50,13 @@ def preview(rows: DataFrame, count: int = 20) -> DataFrame:
     return top_rows(rows, order, count).select("position", *rows.columns)
 
 
+def column_types(rows: DataFrame) -> DataFrame:
+    """Position, name and type of every column. No row is read."""
+    lines = [(position, *column) for position, column in enumerate(rows.dtypes, start=1)]
+    layout = "position int, column_name string, data_type string"
+    return literal_rows(rows.sparkSession, lines, layout)
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Position, name, type, row count and null count of every column."""
     lines = [

@@ -6,6 +6,7 @@ A rule's consequent is always one item.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from cartlens.workspace import pin
 # How exports and chart labels write a rule.
 ANTECEDENT_SEPARATOR = " + "
 RULE_ARROW = "  →  "
+PLAIN_ARROW = " > "
 REPORT_COLUMNS = ("antecedent_str", "consequent_str", "support", "confidence", "lift")
 
 # A rule is worth acting on with a lift above 1 and a confidence of at least 40 %.
@@ -70,6 +72,17 @@ def _is_confident(min_confidence: float) -> Column:
     return ratio_at_least(F.col("freq"), F.col("antecedent_freq"), min_confidence)
 
 
+@dataclass(frozen=True)
+class Strength:
+    """The lift that a strong rule exceeds, and the confidence that it reaches."""
+
+    lift_above: float = STRONG_LIFT
+    min_confidence: float = STRONG_CONFIDENCE
+
+    def is_met(self) -> Column:
+        return ratio_above(*_lift_fraction(), self.lift_above) & _is_confident(self.min_confidence)
+
+
 def derive_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """The rule table of an itemset table."""
     return _all_rules(itemsets).where(_is_confident(min_confidence))
@@ -91,19 +104,33 @@ def _ranking(rules: DataFrame, measure: str) -> tuple[DataFrame, list[Column | s
     return keyed, [F.desc("_measure"), "antecedent_str", "consequent_str"]
 
 
+def rule_label(arrow: str = RULE_ARROW) -> Column:
+    """Both sides of a rule in one text."""
+    return F.concat("antecedent_str", F.lit(arrow), "consequent_str")
+
+
 def best_rules(rules: DataFrame, measure: str, count: int) -> DataFrame:
     """The leading rules by 'lift' or 'confidence', with ``position`` and a ``rule_label``."""
-    label = F.concat("antecedent_str", F.lit(RULE_ARROW), "consequent_str")
     leading = top_rows(*_ranking(rules, measure), count)
-    return leading.select("position", *REPORT_COLUMNS, label.alias("rule_label"))
+    return leading.select("position", *REPORT_COLUMNS, rule_label().alias("rule_label"))
+
+
+def ranked_labels(rules: DataFrame, measure: str, count: int | None = None) -> DataFrame:
+    """``position, label`` and 'lift' or 'confidence' of all rules, or of the leading ``count``.
+
+    Labels read ``a + b > c``, and the lower one wins a tie.
+    """
+    keyed, (falling, *_) = _ranking(rules, measure)
+    keyed, order = keyed.withColumn("label", rule_label(PLAIN_ARROW)), [falling, "label"]
+    ranked = number_rows(keyed, [], order) if count is None else top_rows(keyed, order, count)
+    return ranked.select(F.col("position").cast("int"), "label", measure)
 
 
 def strong_only(
     rules: DataFrame, lift_above: float = STRONG_LIFT, min_confidence: float = STRONG_CONFIDENCE
 ) -> DataFrame:
     """All rules that meet both thresholds, numbered by falling lift in ``position``."""
-    strong = ratio_above(*_lift_fraction(), lift_above) & _is_confident(min_confidence)
-    keyed, order = _ranking(rules.where(strong), "lift")
+    keyed, order = _ranking(rules.where(Strength(lift_above, min_confidence).is_met()), "lift")
     return number_rows(keyed, [], order).select(*REPORT_COLUMNS, F.col("position").cast("int"))
 
 

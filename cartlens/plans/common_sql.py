@@ -81,3 +81,17 @@ itemsets as (select items, count(*) as freq, (select n from total) as n from hel
 
 ITEMSET_REPORT = """array_to_string(items, ' | ') as items_str, freq, freq / n as support,
        len(items)::int as itemset_size"""
+
+
+def confident_rules(min_confidence: str) -> str:
+    """The ``rules`` of ``itemsets``, with their measures and the counts behind them."""
+    return f"""
+splits as (select *, list_filter(items, lambda item: item <> consequent) as antecedent
+           from (select *, unnest(items) as consequent from itemsets where len(items) > 1)),
+rules as (
+    select splits.*, a.freq as antecedent_freq, c.freq as consequent_freq,
+           array_to_string(antecedent, ' + ') as antecedent_str, consequent as consequent_str,
+           splits.freq / splits.n as support, splits.freq / a.freq as confidence,
+           splits.freq * splits.n / (a.freq * c.freq) as lift
+    from splits join itemsets a on a.items = antecedent join itemsets c on c.items = [consequent]
+    where splits.freq >= {min_confidence} * a.freq)"""

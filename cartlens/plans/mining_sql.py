@@ -1,27 +1,19 @@
 """What the jobs in ``mining`` return, in DuckDB SQL."""
 
-from cartlens.plans.common_sql import ITEMSET_REPORT, READ_LOG, basket_members, frequent_itemsets
-
-
-def _rules(min_confidence: str) -> str:
-    return f"""
-splits as (select *, list_filter(items, lambda item: item <> consequent) as antecedent
-           from (select *, unnest(items) as consequent from itemsets where len(items) > 1)),
-rules as (
-    select splits.*, a.freq as antecedent_freq, c.freq as consequent_freq,
-           array_to_string(antecedent, ' + ') as antecedent_str, consequent as consequent_str,
-           splits.freq / splits.n as support, splits.freq / a.freq as confidence,
-           splits.freq * splits.n / (a.freq * c.freq) as lift
-    from splits join itemsets a on a.items = antecedent join itemsets c on c.items = [consequent]
-    where splits.freq >= {min_confidence} * a.freq)"""
-
+from cartlens.plans.common_sql import (
+    ITEMSET_REPORT,
+    READ_LOG,
+    basket_members,
+    confident_rules,
+    frequent_itemsets,
+)
 
 _RULE_REPORT = "antecedent_str, consequent_str, support, confidence, lift"
 _NAMED_PURCHASE = "event_type = 'purchase' and product_name is not null"
 _CATEGORY_MEMBERS = basket_members("category", _NAMED_PURCHASE)
 _WITH_CATEGORY_ITEMSETS = f"with recursive {_CATEGORY_MEMBERS}, {frequent_itemsets('0.005')}"
 _WITH_PRODUCT_ITEMSETS = f"with recursive {basket_members()}, {frequent_itemsets('0.01')}"
-WITH_PRODUCT_RULES = f"{_WITH_PRODUCT_ITEMSETS}, {_rules('0.3')}"
+WITH_PRODUCT_RULES = f"{_WITH_PRODUCT_ITEMSETS}, {confident_rules('0.3')}"
 
 SESSION_BASKETS = f"""
 with {basket_members()}
@@ -42,11 +34,14 @@ select {ITEMSET_REPORT} from itemsets
 
 PRODUCT_RULES = f"{WITH_PRODUCT_RULES} select {_RULE_REPORT} from rules"
 
-CATEGORY_RULES = f"{_WITH_CATEGORY_ITEMSETS}, {_rules('0.2')} select {_RULE_REPORT} from rules"
+CATEGORY_RULES = f"""
+{_WITH_CATEGORY_ITEMSETS}, {confident_rules("0.2")}
+select {_RULE_REPORT} from rules
+"""
 
 CART_BRAND_RULES = f"""
 with recursive {basket_members("brand", "event_type = 'cart'")}, {frequent_itemsets("0.01")},
-{_rules("0.3")}
+{confident_rules("0.3")}
 select {_RULE_REPORT} from rules
 """
 
@@ -117,14 +112,14 @@ from followed where len(items) > 1 group by items, n
 """
 
 STRONG_RULES = f"""
-{_WITH_PRODUCT_ITEMSETS}, {_rules("0.4")}
+{_WITH_PRODUCT_ITEMSETS}, {confident_rules("0.4")}
 select {_RULE_REPORT},
        (row_number() over (order by lift desc, antecedent_str, consequent_str))::int as position
 from rules where freq * n > antecedent_freq * consequent_freq
 """
 
 PRODUCTIVE_RULES = f"""
-{_WITH_PRODUCT_ITEMSETS}, {_rules("0")}
+{_WITH_PRODUCT_ITEMSETS}, {confident_rules("0")}
 select {_RULE_REPORT},
        confidence - greatest(
            consequent_freq / n,
@@ -170,7 +165,7 @@ from rules
 """
 
 THRESHOLD_GRID = f"""
-with recursive {basket_members()}, {frequent_itemsets("0.005")}, {_rules("0")},
+with recursive {basket_members()}, {frequent_itemsets("0.005")}, {confident_rules("0")},
 grid as (select *, unnest([0.2, 0.3, 0.4]) as c
          from (select unnest([0.005, 0.01, 0.02, 0.05]) as s))
 select s::double as min_support, c::double as min_confidence,

@@ -100,3 +100,8 @@ def write_reports(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Dat
         spark, lambda name: write_report(tables[name], f"{folder}/{name}"), tables
     )
     return dict(zip(tables, stored))
+
+
+def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that ``write_reports`` saved, as text under the names of its header."""
+    return spark.read.options(**EXACT_CSV).csv(f"{folder}/{name}")

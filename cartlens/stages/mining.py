@@ -1,4 +1,4 @@
-"""Mining one kind of basket and exporting its itemsets and rules."""
+"""Mining baskets, and storing their itemsets and rules with the reports on them."""
 
 from dataclasses import dataclass
 
@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators import baskets, itemsets, rules
-from cartlens.operators.charts import rule_charts
-from cartlens.operators.itemsets import MiningSpec
+from cartlens.operators.charts import rule_charts, size_bars
+from cartlens.operators.itemsets import Mined, MiningSpec
 from cartlens.operators.profiling import report_lines
 from cartlens.sources.formats import write_reports
-from cartlens.workspace import pin
+from cartlens.workspace import pin, run_together
 
 LIST_LENGTH = 20
 
 
 @dataclass(frozen=True)
-class Findings:
-    """A pinned itemset table and the pinned rule table derived from it."""
+class Findings(Mined):
+    """What was mined, and the pinned rule table derived from it."""
 
-    itemsets: DataFrame
     rules: DataFrame
 
 
+@dataclass(frozen=True)
+class Study:
+    """The findings for an item and for its categories, the strong rules and the basket sizes."""
+
+    found: Findings
+    of_categories: Findings
+    strong_rules: DataFrame
+    basket_sizes: DataFrame
+
+
 def mine_and_export(events: DataFrame, spec: MiningSpec, results_dir: str, name: str) -> Findings:
     """Mine the baskets of ``spec`` and store five CSV tables whose names start with ``name``.
 
@@ -46,25 +55,68 @@ def mine_and_export(events: DataFrame, spec: MiningSpec, results_dir: str, name:
         f"{name}_mining_report": report_lines(found.groupBy().count(), {"counts": counts}),
     }
     write_reports(tables, results_dir)
-    return Findings(mined.itemsets, found)
+    return Findings(**vars(mined), rules=found)
 
 
-def report_on_baskets(events: DataFrame, spec: baskets.BasketSpec, results_dir: str) -> None:
-    """Store ``basket_sizes`` and ``basket_size_stats``."""
+def _report_on_baskets(events: DataFrame, spec: baskets.BasketSpec, results_dir: str) -> DataFrame:
     sizes = baskets.basket_sizes(baskets.basket_entries(events, spec), spec.min_size)
     sizes = pin(sizes.select("basket_size"))
     tables = {
-        "basket_sizes": baskets.size_distribution(sizes),
+        "basket_sizes": size_bars(baskets.size_distribution(sizes)),
         "basket_size_stats": baskets.size_statistics(sizes),
     }
-    write_reports(tables, results_dir)
+    return write_reports(tables, results_dir)["basket_sizes"]
 
 
-def report_on_findings(found: Findings, results_dir: str) -> None:
-    """Store the rule charts, ``top_itemsets_by_size``, ``rule_summary`` and ``strong_rules``."""
+def _report_on_findings(found: Findings, strength: rules.Strength, results_dir: str) -> None:
+    strong = rules.strong_only(found.rules, strength.lift_above, strength.min_confidence)
     tables = {
         "top_itemsets_by_size": itemsets.leading_lists(found.itemsets),
         "rule_summary": rules.summarise_rules(found.rules),
-        "strong_rules": rules.strong_only(found.rules).select("position", *rules.REPORT_COLUMNS),
+        "strong_rules": strong.select("position", *rules.REPORT_COLUMNS),
     }
     write_reports(tables | rule_charts(found.itemsets, found.rules), results_dir)
+
+
+def _counts(study: Study) -> DataFrame:
+    found = study.found
+    counts = {
+        "events_of_type": F.lit(found.events),
+        "filtered_events": F.lit(found.entries),
+        "baskets": F.lit(found.baskets),
+        "itemsets": found.itemsets.groupBy().count().scalar(),
+        "rules": found.rules.groupBy().count().scalar(),
+        "strong_rules": F.col("count"),
+        "category_baskets": F.lit(study.of_categories.baskets),
+    }
+    return report_lines(study.strong_rules.groupBy().count(), {"counts": counts})
+
+
+def mine_and_report(
+    events: DataFrame,
+    spec: MiningSpec,
+    category_spec: MiningSpec,
+    results_dir: str,
+    strength: rules.Strength = rules.Strength(),
+) -> Study:
+    """Mine items and categories once each, and store every report on them as CSV.
+
+    Beside the ``product_`` and ``category_`` tables of ``mine_and_export`` these are the rule
+    charts, ``basket_sizes``, ``basket_size_stats``, ``top_itemsets_by_size``, ``rule_summary``,
+    ``strong_rules`` and ``mining_counts``. The strong rules are chosen among the mined ones.
+    """
+
+    def for_items() -> Findings:
+        found = mine_and_export(events, spec, results_dir, "product")
+        _report_on_findings(found, strength, results_dir)
+        return found
+
+    found, of_categories, sizes = run_together(
+        events.sparkSession,
+        for_items,
+        lambda: mine_and_export(events, category_spec, results_dir, "category"),
+        lambda: _report_on_baskets(events, spec.basket, results_dir),
+    )
+    study = Study(found, of_categories, found.rules.where(strength.is_met()), sizes)
+    write_reports({"mining_counts": _counts(study)}, results_dir)
+    return study

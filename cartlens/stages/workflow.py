@@ -15,15 +15,15 @@ from cartlens.models.examples import PENALTY, TrainingSpec
 from cartlens.operators.charts import event_charts
 from cartlens.operators.cleaning import VIEW_FRACTION
 from cartlens.operators.itemsets import CATEGORY_MINING, PRODUCT_MINING, MiningSpec
-from cartlens.operators.profiling import exploration_report
+from cartlens.operators.profiling import column_types, exploration_report, preview
 from cartlens.operators.sampling import TRAIN_SHARE
 from cartlens.sources.files import Ledger, listing_fingerprint
 from cartlens.sources.formats import CSV, PARQUET, read_folder, write_reports
 from cartlens.sources.tables import EVENT_HISTORY
-from cartlens.stages.mining import mine_and_export, report_on_baskets, report_on_findings
+from cartlens.stages.mining import mine_and_report
 from cartlens.stages.modelling import report_on_models
 from cartlens.stages.preparation import RawLog, store_prepared
-from cartlens.workspace import run_concurrently, run_together
+from cartlens.workspace import run_concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +31,6 @@ PREPARE = "prepare"
 # The later stages read only the prepared table, so they run side by side.
 STAGES = (PREPARE, "models", "rules", "charts", "profile")
 
-_SHARED_MINING_SETTINGS = ("event_type", "min_basket_size")
 _ITEMSET_EXPORT = "items_str string, freq long, support double, itemset_size int"
 
 
@@ -49,13 +48,10 @@ class Settings:
     category_mining: MiningSpec = CATEGORY_MINING
 
     def with_mining(self, **settings) -> "Settings":
-        """Change product mining. Category mining follows its event type and least basket size."""
-        shared = {name: settings[name] for name in _SHARED_MINING_SETTINGS if name in settings}
-        return replace(
-            self,
-            product_mining=self.product_mining.changed(**settings),
-            category_mining=self.category_mining.changed(**shared),
-        )
+        """Change product mining. Categories are mined from the same events."""
+        products = self.product_mining.changed(**settings)
+        categories = self.category_mining.on_events_of(products)
+        return replace(self, product_mining=products, category_mining=categories)
 
     def of_stage(self, name: str) -> tuple:
         """The settings that a stage's output depends on. Those of preparation concern all."""
@@ -77,7 +73,7 @@ class Workflow:
         self._input_path = input_path
         self._output_dir = output_dir
         self._prepared_dir = f"{output_dir}/prepared"
-        self._results_dir = f"{output_dir}/results"
+        self.results_dir = f"{output_dir}/results"
         self._settings = settings
         self._ledger = Ledger(spark, f"{output_dir}/_ledger")
         self._input_version = listing_fingerprint(spark, input_path)
@@ -105,7 +101,7 @@ class Workflow:
         """The exported frequent itemsets of a finished run."""
         if "rules" in self.unfinished():
             raise RuntimeError(f"{self._output_dir} has no finished rules for this input")
-        path = f"{self._results_dir}/product_itemsets"
+        path = f"{self.results_dir}/product_itemsets"
         return read_folder(self._spark, path, _ITEMSET_EXPORT, CSV)
 
     def _version(self, name: str) -> str:
@@ -134,7 +130,7 @@ class Workflow:
         store_prepared(
             RawLog(self._spark, self._input_path, settings.input_format),
             self._prepared_dir,
-            f"{self._results_dir}/preparation_report",
+            f"{self.results_dir}/preparation_report",
             settings.prepared_format,
             settings.view_fraction,
             settings.seed,
@@ -143,25 +139,20 @@ class Workflow:
     def _train_models(self) -> None:
         settings = self._settings
         spec = TrainingSpec(settings.penalty, settings.train_share, settings.seed)
-        report_on_models(self._prepared(), self._results_dir, f"{self._output_dir}/models", spec)
+        report_on_models(self._prepared(), self.results_dir, f"{self._output_dir}/models", spec)
 
     def _mine_rules(self) -> None:
-        events, results_dir = self._prepared(), self._results_dir
-
-        def for_products() -> None:
-            found = mine_and_export(events, self._settings.product_mining, results_dir, "product")
-            report_on_findings(found, results_dir)
-
-        def for_categories() -> None:
-            mine_and_export(events, self._settings.category_mining, results_dir, "category")
-
-        def for_baskets() -> None:
-            report_on_baskets(events, self._settings.product_mining.basket, results_dir)
-
-        run_together(self._spark, for_products, for_categories, for_baskets)
+        specs = self._settings.product_mining, self._settings.category_mining
+        mine_and_report(self._prepared(), *specs, self.results_dir)
 
     def _chart_events(self) -> None:
-        write_reports(event_charts(self._prepared()), self._results_dir)
+        write_reports(event_charts(self._prepared()), self.results_dir)
 
     def _profile_events(self) -> None:
-        write_reports({"event_profile": exploration_report(self._prepared())}, self._results_dir)
+        events = self._prepared()
+        tables = {
+            "event_schema": column_types(events),
+            "event_preview": preview(events),
+            "event_profile": exploration_report(events),
+        }
+        write_reports(tables, self.results_dir)

@@ -15,6 +15,8 @@ from cartlens.plans import (
     profiling_sql,
     recommendations,
     recommendations_sql,
+    reports,
+    reports_sql,
     shop,
     shop_sql,
     streams,
@@ -74,12 +76,15 @@ STATEMENTS = {
     recommendations.suggestion_hit_rates: recommendations_sql.SUGGESTION_OUTCOMES,
     recommendations.bought_together_products: recommendations_sql.BOUGHT_TOGETHER,
     recommendations.co_purchase_groups: recommendations_sql.PRODUCT_FAMILIES,
+    reports.publish_full_report: reports_sql.FULL_REPORT_HEADLINES,
+    reports.mining_report: reports_sql.CART_BRAND_HEADLINES,
     shop.session_summary: shop_sql.SESSION_SUMMARY,
     shop.visits_by_inactivity: shop_sql.VISITS,
     shop.conversion_funnel: shop_sql.CONVERSION_FUNNEL,
     shop.cart_abandonment: shop_sql.CART_ABANDONMENT,
     shop.weekday_hour_activity: shop_sql.WEEKDAY_HOUR_ACTIVITY,
     shop.cohort_retention: shop_sql.COHORT_RETENTION,
+    shop.score_buyer_value: shop_sql.BUYER_SCORES,
     shop.revenue_rollup: shop_sql.REVENUE_ROLLUP,
     shop.top_brands_per_category: shop_sql.LEADING_BRANDS,
     shop.price_outliers: shop_sql.PRICE_OUTLIERS,

@@ -3,6 +3,7 @@
 import pytest
 
 from cartlens.cli import all_jobs, main
+from cartlens.operators.charts import size_bars
 from cartlens.sources.formats import read_folder
 from tests.helpers import assert_rows, read_csv, read_figures, rows_of
 from tests.shop_data import HEADER, awkward_tables, csv_line, raw_event, write_tables
@@ -74,6 +75,7 @@ def test_workflow_goes_from_csv_to_results(spark, tmp_path, capsys):
         ("strong_rules", "strong_rules", brands),
     ]:
         alone = all_jobs()[job](spark, str(tmp_path / "out/prepared"), **mining)
+        alone = size_bars(alone) if name == "basket_sizes" else alone
         layout = alone.select(*report(name)[0]).schema
         stored = read_folder(spark, str(tmp_path / "out/results" / name), layout, "csv")
         assert_rows(stored.select(*alone.columns), rows_of(alone))
