@@ -47,12 +47,18 @@ _TIE_BONUS = 1e-9
 Traversal = Callable[[CoverTree, CoverTree, bool, float], Iterator[list[np.ndarray]]]
 
 
+def _vector_type(rows: DataFrame, column: str) -> str:
+    """Single precision travels as it is, at half the size. Tasks widen it, which is exact."""
+    ((_, given),) = rows.select(column).dtypes
+    return given if given == "array<float>" else "array<double>"
+
+
 def _keyed_rows(vectors: DataFrame, vec_id: str, embedding: str, label: str | None) -> DataFrame:
     """``vec_id, cell, vector`` and a 128-bit ``digest`` of the last two, null if it cannot link."""
     group = F.col(label) if label else F.lit(0)
     rows = vectors.select(
         F.col(vec_id).alias("vec_id"),
-        F.col(embedding).cast("array<double>").alias("vector"),
+        F.col(embedding).cast(_vector_type(vectors, embedding)).alias("vector"),
         F.when(group.isNotNull(), F.to_json(F.struct(group, F.size(embedding)))).alias("cell"),
     )
     # NaN counts as greater than infinity.
@@ -116,12 +122,13 @@ def _split(members: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
         F.col("centre").alias("vector"),
         "child",
     )
+    vector = _vector_type(members, "vector")
     moved = pin(
         members.groupBy("cell", "block")
         .cogroup(for_each_block.groupBy("parent", "part"))
         .applyInArrow(
             _to_nearest_centre,
-            "cell string, node long, copies long, vector array<double>, distance double",
+            f"cell string, node long, copies long, vector {vector}, distance double",
         )
     )
     radii = moved.groupBy(F.col("cell").alias("child")).agg(F.max("distance").alias("radius"))

@@ -30,7 +30,8 @@ def distance_at(cosine: float) -> float:
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each row times a power of two, which is exact, such that its squares stay in range."""
+    """Each row as doubles, times an exact power of two that keeps its squares in range."""
+    vectors = np.asarray(vectors, np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -40,6 +41,12 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """64-bit numbers in 32 bits, unless that would change any of them."""
+    narrow = values.astype(f"{values.dtype.kind}4")
+    return narrow if np.array_equal(narrow, values) else values
+
+
 def _net(points: np.ndarray, radius: float) -> np.ndarray:
     """For each point a centre within ``radius``. The centres are further apart than that."""
     centres = np.full(len(points), -1)
@@ -96,13 +103,16 @@ class CoverTree:
         return cls(names[order], weights[order], _rescaled(vectors)[order], *shape)
 
     def to_bytes(self) -> bytes:
+        """A compact form that ``from_bytes`` reads back without loss."""
+        arrays = {field.name: _narrowed(getattr(self, field.name)) for field in fields(self)}
         content = io.BytesIO()
-        np.savez(content, **{field.name: getattr(self, field.name) for field in fields(self)})
+        np.savez(content, **arrays)
         return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "CoverTree":
-        return cls(**np.load(io.BytesIO(content)))
+        arrays = np.load(io.BytesIO(content)).items()
+        return cls(**{name: values.astype(f"{values.dtype.kind}8") for name, values in arrays})
 
     @cached_property
     def centres(self) -> np.ndarray:

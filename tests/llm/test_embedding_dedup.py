@@ -74,3 +74,25 @@ def test_pairs_include_a_tie_and_extreme_lengths(spark):
     vectors += [[0, 1e-300, 0, 0], [1.0, 0, 0, 0]]
     pairs = similar_pairs(literal_rows(spark, enumerate(vectors), VECTORS), label=None)
     assert_rows(pairs, [(0, 1), (3, 4)])
+
+
+def test_a_stored_tree_is_exact_and_smaller_for_single_precision():
+    doubles = np.random.default_rng(1).normal(size=(200, 64))
+    singles, extreme = doubles.astype(np.float32), doubles.astype(np.float32)
+    extreme[0, :2] = 3e38, 1e-44
+    sizes = []
+    for vectors in (doubles, singles, extreme):
+        tree = CoverTree.build(np.arange(200) << 33, np.ones(200, int), vectors)
+        restored = CoverTree.from_bytes(tree.to_bytes())
+        for name, values in vars(restored).items():
+            np.testing.assert_array_equal(values, getattr(tree, name), strict=True)
+        sizes.append(len(tree.to_bytes()))
+    assert sizes[1] < 0.6 * sizes[0]
+
+
+def test_single_precision_is_compared_in_double_precision(spark, settings):
+    settings({"spark.cartlens.coverTreePoints": 2})
+    just_below = [49.0, -9, -3, float(np.nextafter(np.float32(-3), np.float32(-4)))]
+    vectors = enumerate([[1.0, 0, 0, 0], [49.0, 9, 3, 3], just_below])
+    rows = literal_rows(spark, vectors, "vec_id long, embedding array<float>")
+    assert_rows(similar_pairs(rows, label=None), [(0, 1)])
