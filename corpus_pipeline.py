@@ -9,7 +9,7 @@ is given no rows returns none.
 """
 
 import argparse
-from itertools import dropwhile
+from itertools import count, dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,12 @@ from cartlens.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from cartlens.operators.joins import spare_name
 from cartlens.session import build_session
 from cartlens.sources.files import Ledger, listing_fingerprint
-from cartlens.sources.formats import write_folder
+from cartlens.sources.formats import write_folder, write_report
+from cartlens.sources.literals import literal_rows
 from cartlens.workspace import output_folder
 
+_REPORT_SCHEMA = "position int, stage string, rows_in long, rows_out long"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, scores below one half.
@@ -87,7 +90,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the folder's documents through all stages, storing each one's result under its name.
 
-    With the same ``output_dir`` and unchanged tables, it carries on after the finished stages.
+    The CSV table ``stage_report`` tells how many rows each stage took and kept. With the same
+    ``output_dir`` and unchanged tables, a run carries on after the finished stages.
     """
     folder = output_folder(spark, "corpus_pipeline", output_dir)
     tables = (DOCUMENTS, LABELS, BENCHMARK)
@@ -98,12 +102,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         ledger.mark_pending(name)
 
     docs = DOCUMENTS.read(spark, sf_dir)
+    sizes = [docs.count()]
     for name, stage in STAGES:
         if name in unfinished:
             docs = write_folder(stage(spark, docs, sf_dir), f"{folder}/{name}")
             ledger.mark_finished(name, version)
         else:
             docs = spark.read.parquet(f"{folder}/{name}")
+        sizes.append(docs.count())
+    report = literal_rows(spark, zip(count(1), names, sizes, sizes[1:]), _REPORT_SCHEMA)
+    write_report(report, f"{folder}/stage_report")
     return docs
 
 

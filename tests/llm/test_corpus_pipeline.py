@@ -11,7 +11,7 @@ import corpus_pipeline
 from cartlens.llm.__main__ import main
 from cartlens.llm.tables import DOCUMENTS
 from cartlens.llm.workers import with_fields
-from tests.helpers import assert_rows, physical_plan, rows_of, stored_files
+from tests.helpers import assert_rows, physical_plan, read_csv, rows_of, stored_files
 from tests.llm import brute_force
 from tests.llm.corpus_data import documents, read_columns, with_clashing_columns
 
@@ -29,6 +29,9 @@ def test_every_stage_takes_effect_although_executors_are_lost(
     raw = list(zip(*read_columns(awkward_corpus_dir, "documents")))
     good, distinct, clean, masked, _ = (_stored(tmp_path / name) for name in STAGES)
     assert losses
+    sizes = [str(len(rows)) for rows in (raw, good, distinct, clean, masked, masked)]
+    report = sorted(tuple(line.values()) for line in read_csv(spark, tmp_path / "stage_report"))
+    assert report == list(zip("12345", STAGES, sizes, sizes[1:]))
 
     labels = pd.read_parquet(f"{awkward_corpus_dir}/labels.parquet").dropna()
     kept = labels.doc_id.isin([row[0] for row in good])
