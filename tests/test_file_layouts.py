@@ -16,11 +16,15 @@ def _rounded(row):
     return [f"{value + 0.0:.4e}" if isinstance(value, float) else repr(value) for value in row]
 
 
+def _about(value):
+    return pytest.approx(value, abs=1e-6, nan_ok=True) if isinstance(value, float) else value
+
+
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
 def test_partitions_change_nothing(spark, awkward_dir, partitioned_dir, name):
     def run(data_dir):
         result = all_jobs()[name](spark, data_dir).where(COMPARABLE.get(name, "true"))
-        return [result.columns, *sorted(rows_of(result), key=_rounded)]
+        return [tuple(result.columns), *sorted(rows_of(result), key=_rounded)]
 
     on_one_file, on_partitions = run_concurrently(spark, run, [awkward_dir, partitioned_dir])
-    assert on_partitions == [pytest.approx(row, abs=1e-6, nan_ok=True) for row in on_one_file]
+    assert on_partitions == [tuple(map(_about, row)) for row in on_one_file]
