@@ -9,15 +9,15 @@ of it: 0 if the two are unrelated, and 1 if the term occurs nowhere but beside t
 probabilities are shares of all documents of the corpus. A term that discloses too much is
 generalised to its first letters, or removed if even those disclose too much.
 
-Co-occurrence means standing within a few words, so the pairs grow with the number of identifiers
-and never with the square of a text. Only texts that may hold an identifier can ever be shuffled.
+Co-occurrence means standing anywhere in the same document. Two exact short cuts keep the pairs few.
+A term shares at most the entity's ``n`` documents out of ``N``, so it cannot reach the threshold if
+it is in more than ``n * (N / n) ** (1 - threshold)``, the entity's *reach*. And entities that stand
+in the very same texts, as in an address list, are disclosed by the same terms, so one stands for
+them all. Only texts that may hold an identifier can ever be shuffled.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,14 +58,13 @@ _fold = Folding(str.isalnum)
 class DisclosurePolicy:
     """When a term counts as giving an entity away.
 
-    It must stand within ``window_words`` of the entity in at least ``min_texts`` different texts,
+    It must share at least ``min_texts`` different texts with the entity, at whatever distance,
     and disclose at least the share ``threshold`` of the entity's information content. One text is
     enough by default: whoever can search the original documents for a rare word finds the entity.
     Ask for more to touch only the terms that are habitually tied to it.
     """
 
     threshold: float = 0.8
-    window_words: int = 8
     min_texts: int = 1
 
 
@@ -74,23 +73,16 @@ def _stem(term: str) -> str | None:
     return term[:_STEM_LETTERS] + _WILDCARD if len(term) > _STEM_LETTERS else None
 
 
-def _contexts(text: str, folded: str, window_words: int) -> list[tuple[bytes, list[str]]]:
-    """A digest of each entity of a text, with the terms and stems in and around its mentions."""
-    spans = find_identifiers(text)
-    words = list(_TERM.finditer(folded)) if spans else []
-    near = defaultdict(set)
-    for span in spans:
-        first = bisect_right(words, span.start, key=re.Match.end) - window_words
-        last = bisect_left(words, span.end, key=re.Match.start) + window_words
-        terms = [word[0] for word in words[max(0, first) : last]]
-        entity = xxhash.xxh128_digest(canonical_form(text, span).encode())
-        near[entity].update(terms, filter(None, map(_stem, terms)))
-    return [(entity, sorted(terms)) for entity, terms in near.items()]
+def _context(text: str, folded: str) -> tuple[list[bytes], list[str]]:
+    """A digest of each entity of a text and, if it has any, all its distinct terms and stems."""
+    forms = {canonical_form(text, span) for span in find_identifiers(text)}
+    terms = set(_TERM.findall(folded)) if forms else set()
+    stems = set(filter(None, map(_stem, terms)))
+    return sorted(xxhash.xxh128_digest(form.encode()) for form in forms), sorted(terms | stems)
 
 
-def _find_contexts(texts: pa.Array, window_words: int) -> list:
-    pairs = zip(texts.to_pylist(), _fold(texts).to_pylist())
-    return [[_contexts(text, folded, window_words) for text, folded in pairs]]
+def _find_contexts(texts: pa.Array) -> list:
+    return list(zip(*map(_context, texts.to_pylist(), _fold(texts).to_pylist())))
 
 
 def _count_documents(texts: pa.Array) -> list:
@@ -110,36 +102,66 @@ def _text_key(text: str) -> Column:
     return F.when(F.col(text).contains("@") | F.col(text).rlike(NUMBER_HINT), F.xxhash64(text))
 
 
-def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """``text_key, entity, terms, copies`` for each entity of each distinct text."""
+def _contexts(texts: DataFrame) -> DataFrame:
+    """``text_key, entities, terms, copies`` for each distinct text that has an entity."""
     suspects = texts.withColumn("text_key", _text_key("text")).dropna(subset="text_key")
-    kernel = partial(_find_contexts, window_words=policy.window_words)
-    fields = "contexts array<struct<entity: binary, terms: array<string>>>"
-    found = with_fields(suspects, kernel, fields, "text").select("text_key", F.inline("contexts"))
-    return pin(found.groupBy(*found.columns).agg(F.count("*").alias("copies")))
+    fields = "entities array<binary>, terms array<string>"
+    found = with_fields(suspects, _find_contexts, fields, "text").where(F.size("entities") > 0)
+    return pin(found.groupBy("text_key", "entities", "terms").agg(F.count("*").alias("copies")))
+
+
+def _mentions(contexts: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """``text_key, entity, with_entity, reach``. Entities that have the same texts count as one."""
+    mentions = contexts.select("text_key", "copies", F.explode("entities").alias("entity"))
+    # Like an entity, a set of texts is known by a digest of 128 bits.
+    text_set = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "text_key")) for half in range(2)])
+    entities = pin(
+        mentions.groupBy("entity").agg(
+            F.sum("copies").alias("with_entity"), text_set.alias("text_set")
+        )
+    )
+    with_entity = F.col("with_entity")
+    # Rounding up keeps the terms that lie exactly on the bound.
+    reach = F.ceil(with_entity * (total / with_entity) ** (1 - policy.threshold))
+    return pin(
+        look_up(mentions, entities, "entity", "with_entity")
+        .select("text_key", F.col("text_set").alias("entity"), with_entity, reach.alias("reach"))
+        .distinct()
+    )
 
 
-def _term_documents(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each ``term`` of the ``pairs``: their number, and that of all texts ``with_term``."""
+def _term_documents(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """For each ``term`` of the ``contexts``: their number, and that of all texts ``with_term``."""
     counts = summarise_slices(texts, _count_documents, "term string, documents long", "text")
     totals = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
-    return pin(totals.join(pairs.groupBy("term").agg(F.count("*").alias("pairs")), "term"))
+    terms = contexts.select(F.explode("terms").alias("term"))
+    return pin(totals.join(terms.groupBy("term").agg(F.count("*").alias("contexts")), "term"))
+
+
+def _sightings(texts: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each entity of each distinct text, with every term of that text that is within its reach."""
+    contexts = _contexts(texts)
+    mentions = _mentions(contexts, total, policy)
+    widest = mentions.groupBy("text_key").agg(F.max("reach").alias("widest"))
+    terms = contexts.join(widest, "text_key").select(
+        "text_key", "copies", "widest", F.explode("terms").alias("term")
+    )
+    counted = look_up(terms, _term_documents(texts, contexts), "term", "contexts")
+    rare = pin(counted.where(F.col("with_term") <= F.col("widest")).drop("widest"))
+    return rare.join(mentions, "text_key").where(F.col("with_term") <= F.col("reach"))
 
 
 def _revealing_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """``text_key, copies, terms``: the terms and stems that give away an entity of each text."""
-    mentions = _mentions(texts, policy)
-    sightings = mentions.select("text_key", "copies", "entity", F.explode("terms").alias("term"))
-    pairs = pin(
-        sightings.groupBy("entity", "term")
+    total = texts.count()
+    sightings = _sightings(texts, total, policy)
+    pairs = (
+        sightings.groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
-    entities = pin(mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    terms = _term_documents(texts, pairs)
-    pairs = look_up(look_up(pairs, entities, "entity", "with_entity"), terms, "term", "pairs")
 
-    content = F.log(texts.count() / F.col("with_entity"))
+    content = F.log(total / F.col("with_entity"))
     mutual = content + F.log(F.col("with_both") / F.col("with_term"))
     discloses = F.try_divide(mutual, content) >= policy.threshold
     pair = F.struct("entity", "term").alias("pair")
@@ -208,7 +230,7 @@ def find_personal_data(
     A span has a ``kind``, ``start`` and ``end`` in code points; they are sorted by the order of
     ``SPAN_KINDS`` and then by start. Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` and
     ``[PHONE]``, and overlapping ones go together. A term that reaches the policy's threshold, ties
-    included, is treated throughout each text in which it stands near the entity.
+    included, is treated throughout each text that holds the entity, however far apart they stand.
 
     A text without an identifier never changes, and null stays null. Repeated rows count as several
     documents but as one text. An entity that is in every document carries no information, so no

@@ -4,6 +4,7 @@ import math
 import random
 import re
 import time
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -83,3 +84,65 @@ def test_copies_are_one_text_and_masking_leaves_no_identifier(spark, min_texts,
     expected = [f"{name}, [IP]"] * 2 + [filler, "[IP] [REMOVED]", "[PHONE]"]
     policy = DisclosurePolicy(min_texts=min_texts)
     assert_rows(sanitise_texts(docs, policy=policy), enumerate(expected))
+
+
+@pytest.mark.parametrize("gaps", [(20_000,), (0, 9), (0, 30, 60, 90)], ids=str)
+def test_a_name_goes_however_far_it_stands_from_the_address(spark, gaps):
+    letters = [f"Kowalczyk{' so' * gap} k@example.org" for gap in gaps]
+    expected = [f"kow*{' so' * gap} [EMAIL]" for gap in gaps]
+    sanitised = sanitise_texts(documents(spark, letters + BYSTANDERS))
+    assert_rows(sanitised, enumerate(expected + BYSTANDERS))
+
+
+def sanitised_by_all_pairs(texts, policy):
+    """Score every pair, in texts of lower-case words and e-mail addresses between blanks."""
+    holders = defaultdict(set)
+    for row, text in enumerate(texts):
+        terms = re.findall(r"\w+", text)
+        stems = [f"{term[:3]}*" for term in terms if len(term) > 3]
+        for item in [*terms, *stems, *text.split()]:
+            holders[item].add(row)
+
+    def discloses(term, entity):
+        both = holders[term] & holders[entity]
+        content = math.log(len(texts) / len(holders[entity]))
+        share = (content + math.log(len(both) / len(holders[term]))) / content
+        return share >= policy.threshold and len({texts[row] for row in both}) >= policy.min_texts
+
+    def treated(word, entities):
+        if word in entities:
+            return "[EMAIL]"
+        for form in [word, f"{word[:3]}*"] if len(word) > 3 else [word]:
+            if not any(discloses(form, entity) for entity in entities):
+                return form
+        return "[REMOVED]"
+
+    for words in map(str.split, texts):
+        entities = {word for word in words if "@" in word}
+        yield " ".join(treated(word, entities) for word in words)
+
+
+@pytest.mark.parametrize(
+    "session, policy",
+    [
+        ({}, DisclosurePolicy()),
+        ({}, DisclosurePolicy(threshold=1.0)),
+        (AS_IF_LARGE, DisclosurePolicy(threshold=0.5, min_texts=2)),
+    ],
+    ids=["default", "on the bound", "as if large"],
+)
+def test_the_result_equals_that_of_scoring_every_pair(spark, session, policy):
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 6))) for _ in range(900)]
+    weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+    texts = []
+    for _ in range(150):
+        words = rng.choices(vocabulary, weights, k=rng.randint(1, 70))
+        for person in (int(rng.expovariate(0.12)) for _ in range(rng.choice([0, 0, 1, 1, 3]))):
+            words += [f"p{person}@example.org", f"p{person}@example.net"]
+            words += [f"{person}name"] * rng.randint(0, 2)
+        texts.append(" ".join(rng.sample(words, len(words))))
+    texts += texts[:15]
+    with changed_settings(spark, session):
+        sanitised = sanitise_texts(documents(spark, texts), policy=policy)
+        assert_rows(sanitised, enumerate(sanitised_by_all_pairs(texts, policy)))
