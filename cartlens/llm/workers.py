@@ -3,6 +3,7 @@
 import io
 import math
 import posixpath
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +25,12 @@ import cartlens
 from cartlens.llm.arrays import offsets_of
 from cartlens.operators.joins import spare_name
 from cartlens.session import Limit
-from cartlens.sources.files import Location, scratch_folder
-from cartlens.sources.formats import write_folder
+from cartlens.sources.files import Location
 from cartlens.workspace import new_shared_path, pin
 
 # The text that a worker holds in its working arrays at once. No text is ever cut for it.
 SLICE_BYTES = Limit("spark.cartlens.textSliceBytes", 2 * 1024 * 1024)
-# The size of one file of a mapped table, which is all that is ever collected at once.
+# The size of one file of a mapped table, which is all that a task sorts or unpacks at once.
 BLOCK_BYTES = Limit("spark.cartlens.mappedBlockBytes", 16 * 1024 * 1024)
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -129,35 +130,57 @@ def summarise_slices(rows: DataFrame, kernel: Kernel, fields: str, text: str) ->
     return rows.select(whole_text(text).alias("text")).mapInArrow(evaluate, schema)
 
 
-def _share(spark: SparkSession, block: pa.Table) -> str:
+def _arrow_file(block: pa.Table) -> bytes:
     content = pa.BufferOutputStream()
     with pa.ipc.new_file(content, block.schema) as writer:
         columns = [column.combine_chunks() for column in block.columns]
         writer.write_batch(pa.record_batch(columns, schema=block.schema))
+    return content.getvalue().to_pybytes()
+
+
+def _share(spark: SparkSession, block: pa.Table) -> str:
     path = f"{new_shared_path(spark, 'block')}.arrow"
-    Location(spark, path).write_bytes(content.getvalue().to_pybytes())
+    Location(spark, path).write_bytes(_arrow_file(block))
     spark.sparkContext.addFile(path)
     return posixpath.basename(path)
 
 
-def _blocks(rows: DataFrame, count: int) -> Iterator[pa.Table]:
-    """The rows by their ``digest`` modulo ``count``. Each block is read from its own files."""
-    numbered = rows.withColumn("block", F.pmod("digest", F.lit(count))).repartition("block")
-    with scratch_folder(rows.sparkSession) as folder:
-        staged = write_folder(numbered, f"{folder}/blocks", partition_by=["block"])
-        for number in range(count):
-            yield staged.where(F.col("block") == number).drop("block").toArrow()
+def _share_blocks(rows: DataFrame, count: int) -> tuple[str | None, ...]:
+    """Let one task sort and write the rows of each ``digest`` modulo ``count``; name the files."""
+    spark, number = rows.sparkSession, F.pmod("digest", F.lit(count)).cast("int")
+    folder = new_shared_path(spark, "blocks")
+    blocks = rows.repartitionById(count, number).sortWithinPartitions("digest")
+    blocks.write.option("maxRecordsPerFile", 0).parquet(folder, compression="snappy")
+    names = [None] * count
+    for name in map(posixpath.basename, Location(spark, folder).find("part-*.parquet")):
+        spark.sparkContext.addFile(f"{folder}/{name}")
+        # Spark calls a file part-<partition>-<id of the write>.
+        names[int(name.split("-")[1])] = name
+    return tuple(names)
+
+
+def _mapped(name: str) -> pa.RecordBatch:
+    """In a task: map a block. The first task of an executor to need a Parquet one unpacks it."""
+    fetched = Path(SparkFiles.get(name))
+    unpacked = fetched.with_suffix(".arrow")
+    if not unpacked.exists():
+        # Other workers must never map a file that is half written.
+        draft = fetched.with_suffix(f".{uuid.uuid4().hex}")
+        with pq.ParquetFile(fetched) as stored:
+            draft.write_bytes(_arrow_file(stored.read(use_threads=False)))
+        draft.replace(unpacked)
+    return pa.ipc.open_file(pa.memory_map(str(unpacked))).get_batch(0)
 
 
 @dataclass(frozen=True)
 class MappedTable:
     """A read-only table that workers map into memory, so that one copy serves a whole executor.
 
-    Its blocks are Arrow files in the shared folder. Spark fetches them to each executor, also to
-    one that replaces a lost one.
+    Its blocks are files in the shared folder. Spark fetches them to each executor, also to one that
+    replaces a lost one. The first block always has a file; a later one has none if it is empty.
     """
 
-    files: tuple[str, ...]
+    files: tuple[str | None, ...]
 
     @classmethod
     def of_block(cls, spark: SparkSession, block: pa.Table) -> "MappedTable":
@@ -173,11 +196,9 @@ class MappedTable:
         """
         rows = pin(rows.withColumn("digest", digest))
         total = rows.agg(F.sum(size + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        count = math.ceil(total / BLOCK_BYTES.of(rows))
-        blocks = _blocks(rows, count) if count > 1 else [rows.toArrow()]
-        return cls(tuple(_share(rows.sparkSession, block.sort_by("digest")) for block in blocks))
+        return cls(_share_blocks(rows, max(1, math.ceil(total / BLOCK_BYTES.of(rows)))))
 
     def blocks(self) -> Iterator[pa.RecordBatch]:
         """In a task: the blocks in order. Only the pages that are touched are read."""
         for name in self.files:
-            yield pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+            yield _mapped(name) if name else _mapped(self.files[0]).slice(0, 0)

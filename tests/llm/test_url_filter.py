@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm import jobs, jobs_sql
 from cartlens.llm.url_filter import RULE_SCHEMA, DigestArray, UrlRules, judge_urls
-from cartlens.llm.workers import MappedTable
+from cartlens.llm.workers import BLOCK_BYTES, MappedTable
 from cartlens.sources.literals import literal_rows
 from tests.helpers import assert_matches_sql, assert_rows, physical_plan
 
@@ -43,6 +43,18 @@ def test_a_long_list_is_mapped_in_several_blocks(spark, settings):
     assert_rows(verdicts, [(0, "block", 20_000), (1, "allow", 20_000)])
 
 
+@pytest.mark.parametrize("block_bytes", [20, 2**24], ids=["mostly empty blocks", "one block"])
+def test_tasks_write_the_blocks_and_no_rule_is_collected(spark, settings, monkeypatch, block_bytes):
+    settings({BLOCK_BYTES.setting: block_bytes, "spark.sql.files.maxRecordsPerFile": 1})
+    rules = spark.range(0, 10, 2).selectExpr("'block' verdict", "id || '.org' host", "'/' path")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rules), "toArrow", lambda _: pytest.fail("the rules were collected"))
+        compiled = UrlRules.compile(rules)
+    pages = spark.range(10).selectExpr("id", "'http://www.' || id || '.org/' as url")
+    verdicts = judge_urls(pages, compiled).select("id", "verdict")
+    assert_rows(verdicts, enumerate(["block", "allow"] * 5))
+
+
 def test_strings_with_the_same_digest_are_told_apart(spark):
     wanted, absent = spark.range(1).select(*[F.xxhash64(F.lit(k)) for k in ("b", "z")]).first()
     block = {"digest": [wanted] * 3 + [absent], "key": list("abcd"), "value": [1, 2, 3, 4]}
