@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartlens.functions.hashing import DEFAULT_SEED
 from cartlens.operators.joins import broadcast_if_small, look_up, union_all
@@ -37,6 +37,8 @@ _MIN_BLOCKS = 4
 # Scores are single precision; their bound leaves this much room for rounding.
 _ROUNDING = 1 + 1e-5
 _SCORES_AT_ONCE = 4_000_000
+# Each group of shoppers gets its own copy of a block, so a full group is as large as any block.
+_SHOPPERS_PER_GROUP = LARGEST_BLOCK
 # The score is negated, so that plain sorting puts the best first and breaks ties by the lowest id.
 _CHOICES = "array<struct<cost: float, product_id: string>>"
 
@@ -198,21 +200,15 @@ def _length() -> Column:
     return F.sqrt(squares).alias("length")
 
 
-def _shared_block(block: DataFrame) -> Broadcast:
-    """The ids and factors of at most ``LARGEST_BLOCK`` products by id, and each offset's place."""
-    by_id = block.select("offset", "product_id", "features").toArrow().sort_by("product_id")
-    matrix = np.array(by_id["features"].to_pylist(), "float32").T
-    content = by_id["product_id"].combine_chunks(), matrix, np.argsort(by_id["offset"].to_numpy())
-    return block.sparkSession.sparkContext.broadcast(content)
-
-
-def _best_of_block(shared: Broadcast, count: int) -> Column:
+def _best_of_block(shoppers: pa.Table, block: pa.Table, count: int) -> pa.Array:
     """Each shopper's best products of a block, leaving out those at the ``owned`` offsets."""
-    size = len(shared.value[0])
-    step, taken = max(1, _SCORES_AT_ONCE // size), min(count, size)
+    by_id = block.sort_by("product_id")
+    names, places = by_id["product_id"].combine_chunks(), np.argsort(by_id["offset"].to_numpy())
+    values = by_id["features"].combine_chunks().flatten().to_numpy()
+    products = values.astype("float32").reshape(len(block), -1).T
+    step, taken = max(1, _SCORES_AT_ONCE // len(block)), min(count, len(block))
 
     def best_for(features: pa.Array, owned: pa.Array) -> pa.Array:
-        names, products, places = shared.value
         costs = -features.flatten().to_numpy().reshape(len(features), -1) @ products
         costs[owned.value_parent_indices().to_numpy(), places[owned.flatten().to_numpy()]] = np.inf
         last = np.partition(costs, taken - 1, axis=1)[:, [taken - 1]]
@@ -224,12 +220,31 @@ def _best_of_block(shared: Broadcast, count: int) -> Column:
         )
         return pa.ListArray.from_arrays(np.append(0, best.sum(axis=1).cumsum()), choices)
 
-    @F.arrow_udf(_CHOICES)
-    def choose(features: pa.Array, owned: pa.Array) -> pa.Array:
-        pieces = [slice(start, start + step) for start in range(0, len(features), step)]
-        return pa.concat_arrays([best_for(features[piece], owned[piece]) for piece in pieces])
+    pieces = shoppers.to_batches(step)
+    return pa.concat_arrays([best_for(piece["features"], piece["owned"]) for piece in pieces])
 
-    return choose("features", F.coalesce("owned", F.array()))
+
+def _meet_block(shoppers: DataFrame, block: DataFrame, count: int, groups: int) -> DataFrame:
+    """Merge a block into the shoppers' ``best``, in one task for each hashed group of them."""
+    schema = shoppers.drop("owned").withColumn("found", F.col("best")).schema.toNullable()
+    layout = to_arrow_schema(schema)
+
+    def choose(group: pa.Table, products: pa.Table) -> pa.Table:
+        if not len(group):
+            return layout.empty_table()
+        found = _best_of_block(group, products, count)
+        return group.append_column("found", found).select(layout.names).cast(layout)
+
+    dealt = shoppers.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("int"))
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")
+    # A block lies in few partitions. Spreading it first shares the copying among the tasks.
+    spread = block.select("offset", "product_id", "features").repartition(groups)
+    left, right = (
+        rows.repartitionById(groups, "group").groupBy("group")
+        for rows in (dealt, spread.select("*", everywhere))
+    )
+    best = F.slice(F.sort_array(F.concat("best", "found")), 1, count)
+    return left.cogroup(right).applyInArrow(choose, schema).withColumn("best", best).drop("found")
 
 
 def recommend_unbought(
@@ -245,7 +260,8 @@ def recommend_unbought(
     waiting = factors.shoppers.select("*", _length(), F.array().cast(_CHOICES).alias("best"))
     finished = []
     start, size, total = 0, first_block, products.count()
-    while start < total and not (finished and waiting.isEmpty()):
+    cores = products.sparkSession.sparkContext.defaultParallelism
+    while start < total and (remaining := waiting.count()):
         ahead = products.withColumn("offset", F.col("position") - start - 1)
         block = ahead.where(F.col("offset").between(0, size - 1))
         owned = (
@@ -253,14 +269,8 @@ def recommend_unbought(
             .groupBy("user_id")
             .agg(F.collect_list("offset").alias("owned"))
         )
-        shared = _shared_block(block)
-        merged = F.sort_array(F.concat("best", _best_of_block(shared, count)))
-        scored = pin(
-            waiting.join(owned, "user_id", "left")
-            .withColumn("best", F.slice(merged, 1, count))
-            .drop("owned")
-        )
-        shared.destroy()
+        groups = max(min(cores, remaining), math.ceil(remaining / _SHOPPERS_PER_GROUP))
+        scored = pin(_meet_block(waiting.join(owned, "user_id", "left"), block, count, groups))
         next_length = ahead.where(F.col("offset") == size).select("length").scalar()
         could_enter = -F.get("best", count - 1)["cost"] <= F.col("length") * next_length * _ROUNDING
         goes_on = F.coalesce(could_enter, F.size("best") < count)

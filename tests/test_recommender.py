@@ -45,6 +45,18 @@ def test_pruned_search_equals_scoring_every_product(spark, first_block, decimals
     assert sorted(row[:3] for row in found) == sorted(expected)
 
 
+def test_equally_long_factors_are_all_tried_and_never_collected(spark, monkeypatch):
+    def table(key, numbers):
+        rows = [(f"{n:02}", [float(np.cos(n / 5)), float(np.sin(n / 5))]) for n in numbers]
+        return literal_rows(spark, rows, f"{key} string, features array<float>")
+
+    factors = Factors(table("user_id", [0, 15, 27]), table("product_id", range(28)))
+    bought = spark.sql("select '27' as user_id, '27' as product_id, true as bought")
+    monkeypatch.setattr(type(bought), "toArrow", lambda _: pytest.fail("factors were collected"))
+    found = recommend_unbought(factors, bought, 1, first_block=6).select("user_id", "product_id")
+    assert dict(found.collect()) == {"00": "00", "15": "15", "27": "26"}
+
+
 def test_a_best_seller_is_learnt_in_shards_and_nobody_is_left_out(spark, monkeypatch):
     pairs = [(u, p) for u in range(60) for p in ("best", f"a{u % 5}", f"b{u % 7}")]
     rows = [(f"{user:02}", product, 1.0) for user, product in pairs]
