run_all_stages: read the events for mining once

Symptom: The rules stage scanned the whole prepared table five times, though it uses only four columns of the purchases.
Evidence: Item counts and baskets for products and for categories, and the basket sizes, each read all 869,088 prepared rows: 4.3 million of the 16.3 million rows read for a log of 2.4 million.
Fix: Checkpoint the chosen events' needed columns once and run all five passes on that, in publish_full_report and mining_report too. Without an event filter no copy is made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1123 -> 1102 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.46 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3189 -> 3056 s, shuffle 14.57 -> 14.57 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 12.87 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1420 -> 1182 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.45 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -34,9 +34,14 @@ class BasketSpec:
     min_size: int = 2
     also_required: tuple[str, ...] = ()
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        """The columns in which an event must have a value."""
+        return "user_session", self.item, *self.also_required
+
     def is_entry(self) -> Column:
         """True for an event that has all it takes to put an item in a basket."""
-        return is_complete(("user_session", self.item, *self.also_required))
+        return is_complete(self.required)
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,19 @@ def selected_events(events: DataFrame, spec: BasketSpec) -> DataFrame:
     return events.where(F.col("event_type") == spec.event_type)
 
 
+def pin_selection(events: DataFrame, specs: Sequence[BasketSpec]) -> DataFrame:
+    """The rows and columns that any of the ``specs`` needs, read once for many passes.
+
+    If all types of event count, a copy would be as long as the table, so none is made.
+    """
+    types = {spec.event_type for spec in specs}
+    if None in types:
+        return events
+    needed = {name.lower() for spec in specs for name in ("event_type", *spec.required)}
+    columns = [name for name in events.columns if name.lower() in needed]
+    return pin(events.where(F.col("event_type").isin(*types)).select(*columns))
+
+
 def basket_entries(events: DataFrame, spec: BasketSpec, by: Sequence[str] = ()) -> DataFrame:
     """One ``user_session, item`` row for each event that puts an item in a basket.
 

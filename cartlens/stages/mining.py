@@ -105,6 +105,7 @@ def mine_and_report(
     charts, ``basket_sizes``, ``basket_size_stats``, ``top_itemsets_by_size``, ``rule_summary``,
     ``strong_rules`` and ``mining_counts``. The strong rules are chosen among the mined ones.
     """
+    events = baskets.pin_selection(events, [spec.basket, category_spec.basket])
 
     def for_items() -> Findings:
         found = mine_and_export(events, spec, results_dir, "product")

@@ -1,8 +1,12 @@
 """Whole report folders: what they hold, and that every table follows the settings."""
 
+import pytest
+
+from cartlens.operators.itemsets import CART_BRAND_MINING
 from cartlens.plans.reports import mining_report, publish_full_report
 from cartlens.schemas import PREPARED_COLUMNS
-from tests.helpers import AS_IF_LARGE, assert_rows, read_csv, read_figures
+from cartlens.stages.mining import mine_and_report
+from tests.helpers import AS_IF_LARGE, assert_rows, frame, read_csv, read_figures
 from tests.shop_data import event, raw_event, write_tables
 
 MINING_TABLES = """
@@ -71,6 +75,32 @@ def test_all_sections_follow_the_settings_and_ties_go_by_label(spark, tmp_path):
         assert len(labels) == 9 and labels[:3] == ["A + B > C", "A + C > B", "A > B"]
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE], ids=["small", "as if large"])
+def test_all_mining_passes_share_one_scan(spark, tmp_path, settings, pinned_plans, limits):
+    settings(limits | {"spark.sql.maxMetadataStringLength": "1000"})
+    mining_report(spark, write_tables(tmp_path, event_history=carts("ab", "ac")))
+    (scan,) = [line for plan in pinned_plans for line in plan.splitlines() if "FileScan" in line]
+    assert "EqualTo(event_type,cart)" in scan
+    assert "struct<event_type:string,brand:string,user_session:string,category:string>" in scan
+
+
+@pytest.mark.parametrize(
+    "category_type, counts", [("cart", (1, 7, 5)), ("view", (1, 2, 2)), (None, (1, 10, 8))]
+)
+def test_each_level_counts_its_own_repeated_and_incomplete_events(
+    spark, tmp_path, category_type, counts
+):
+    first, second = carts("ab")
+    gaps = [{"user_session": None}, {"brand": None}, {"category": None}, {"event_type": None}]
+    history = [first, first, second, {**first, "brand": ""}, *[first | gap for gap in gaps]]
+    events = frame(spark, "event_history", history + carts("xy", event_type="view"))
+    coarse = CART_BRAND_MINING.changed(item="Category", event_type=category_type)
+    study = mine_and_report(events, CART_BRAND_MINING, coarse, str(tmp_path))
+    for found, expected in ((study.found, (1, 7, 5)), (study.of_categories, counts)):
+        assert (found.baskets, found.events, found.entries) == expected
+    assert_rows(study.basket_sizes, [(1, 3, 1)])
+
+
 def test_the_published_folder_keeps_its_order_across_files(spark, tmp_path, settings):
     settings(AS_IF_LARGE)
     log = [
