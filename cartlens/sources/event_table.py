merge_late_events: shuffle the starting log once

Symptom: Merging 0.05 GB of log and deliveries wrote and read 766 MB of shuffle.
Evidence: Storing the starting log moved every row twice, each time with a digest that does not compress: 329 MB to remove repeats and 315 MB to regroup by day.
Fix: Remove repeats by one sort on month, day and the raw fields, make the digest after the shuffle and write in that order. Repeats are still cut down before the shuffle, nothing is broadcast, and later batches are stored as before.
Effect: at 1 GB of input CPU 878 -> 962 s, shuffle 7.71 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.80 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 4069 -> 4105 s, shuffle 46.87 -> 23.19 GB, spill 14.25 -> 7.29 GB, read 4.73 -> 4.77 GB, longest task 54 -> 42 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 883 -> 826 s, shuffle 7.71 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.80 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.hashing import content_key
 from cartlens.functions.parsing import parse_clock
 from cartlens.operators.cleaning import with_clock
+from cartlens.operators.ordering import top_per_group
 from cartlens.schemas import RAW_COLUMNS
 from cartlens.sources.batch_tables import AppendTable
 
@@ -32,6 +33,21 @@ def event_month() -> Column:
     return _month_of(_day_of(parse_clock(F.col("event_time"))))
 
 
+def _event_key() -> Column:
+    return content_key(RAW_COLUMNS).alias("event_key")
+
+
+def _distinct_raw_events(indexed: DataFrame) -> DataFrame:
+    """Each raw event once, with key, day and month. Every partition is in order of month and day.
+
+    Unlike ``distinct``, the window finds repeats by the sort that writing needs anyway, so no task
+    holds its rows twice. Keys do not compress, so they are made after the shuffle.
+    """
+    dated = indexed.select(_month_of(F.col("event_day")), "event_day", *RAW_COLUMNS)
+    firsts = top_per_group(dated, dated.columns, ["event_day"], 1)
+    return firsts.select(_event_key(), *RAW_COLUMNS, "event_day", "event_month")
+
+
 class EventTable:
     """Stores chosen ``columns`` of each distinct raw event, partitioned by event month.
 
@@ -47,8 +63,11 @@ class EventTable:
         self._table = AppendTable(events.sparkSession, path, schema, ["event_month"])
 
     def _indexed(self, events: DataFrame) -> DataFrame:
-        key = content_key(RAW_COLUMNS).alias("event_key")
-        return with_clock(events).select(key, *self._columns, _day_of(F.col("clock")))
+        return with_clock(events).select(_event_key(), *self._columns, _day_of(F.col("clock")))
+
+    def _is_first_raw_load(self) -> bool:
+        """Whether there are no stored keys to meet, and repeats are alike in all ``columns``."""
+        return tuple(map(str, self._columns)) == RAW_COLUMNS and not self._table.next_batch()
 
     def _stored_keys(self, offered: DataFrame) -> DataFrame:
         day = F.col("event_day")
@@ -66,6 +85,8 @@ class EventTable:
         Among repeats within ``events``, the one that is lowest in ``columns`` is kept.
         """
         offered = self._indexed(events)
+        if self._is_first_raw_load():
+            return _distinct_raw_events(offered)
         values = F.struct(*offered.drop("event_key").columns)
         firsts = offered.groupBy("event_key").agg(F.min(values).alias("values"))
         if self._table.next_batch():
@@ -74,10 +95,11 @@ class EventTable:
 
     def append(self, missing: DataFrame, batch: int | None = None) -> None:
         """Store rows of ``missing``. Files are only added, and only to months that gain rows."""
-        dated = missing.select("*", _month_of(F.col("event_day")))
+        if "event_month" not in missing.columns:
+            missing = missing.select("*", _month_of(F.col("event_day")))
         self._table.append(
             self._table.next_batch() if batch is None else batch,
-            dated.sortWithinPartitions("event_month", "event_day"),
+            missing.sortWithinPartitions("event_month", "event_day"),
         )
 
     def insert_missing(self, events: DataFrame, batch: int | None = None) -> DataFrame:
@@ -88,7 +110,11 @@ class EventTable:
         """
         batch = self._table.next_batch() if batch is None else batch
         if not self._table.holds(batch):
-            self.append(self.missing(events).hint("rebalance", "event_day"), batch)
+            missing = self.missing(events)
+            # A whole log already fills its tasks evenly, and is not worth a second shuffle.
+            if not self._is_first_raw_load():
+                missing = missing.hint("rebalance", "event_day")
+            self.append(missing, batch)
         return self._table.read_batch(batch).drop("event_key", "event_day")
 
     def read(self) -> DataFrame:

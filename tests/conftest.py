@@ -4,6 +4,7 @@ import os
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartlens.session import build_session
 from tests import shop_data
@@ -102,3 +103,16 @@ def pinned_plans(spark, monkeypatch):
 
     monkeypatch.setattr(frames, "checkpoint", note_then_checkpoint)
     return plans
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all tables that are saved during a test, by path."""
+    save, plans = DataFrameWriter.save, {}
+
+    def note_then_save(writer, path, *arguments, **options):
+        plans[path] = physical_plan(writer._df)
+        save(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_then_save)
+    return plans

@@ -10,7 +10,7 @@ from cartlens.operators import cleaning
 from cartlens.operators.charts import chart_lines, event_charts
 from cartlens.operators.joins import broadcast_if_small, look_up
 from cartlens.operators.profiling import exploration_report
-from cartlens.plans import evaluation, mining, preparation, profiling, shop
+from cartlens.plans import evaluation, ingestion, mining, preparation, profiling, shop
 from cartlens.sources.event_table import EventTable
 from cartlens.sources.tables import EVENT_HISTORY, EVENT_LOG
 from tests.helpers import AS_IF_LARGE, assert_rows, frame, physical_plan
@@ -89,3 +89,11 @@ def test_a_batch_is_compared_with_the_stored_keys_of_its_own_days(spark, setting
     assert re.search(r"PartitionFilters: \[[^]]*2025-03", scan)
     assert f"EqualTo(event_day,{(date(2025, 3, 2) - date(1970, 1, 1)).days})" in scan
     assert "ReadSchema: struct<event_key:binary,event_day:int>" in scan
+
+
+def test_a_merge_shuffles_the_log_once_and_without_keys(spark, small_dir, tmp_path, written_plans):
+    ingestion.merge_late_events(spark, small_dir, str(tmp_path))
+    after_shuffle, before_shuffle = written_plans[f"{tmp_path}/events/batch=0"].split("Exchange")
+    assert "sha2" in after_shuffle and "sha2" not in before_shuffle
+    assert re.search("WindowGroupLimit.*Partial", before_shuffle)
+    assert after_shuffle.count("Sort [") == 1

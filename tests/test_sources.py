@@ -180,6 +180,19 @@ def test_a_replayed_insert_returns_the_same_new_events(spark, tmp_path):
     assert_rows(table.read().select("brand"), [("acme",), (None,), ("",)])
 
 
+def test_the_first_load_stores_what_a_later_batch_would(spark, tmp_path):
+    blank = dict.fromkeys(raw_event())
+    times = [raw_event(event_time=time) for time in (None, "", "never", "2025-01-10 08:00:00")]
+    distinct = [blank, *times, *[raw_event(brand=brand) for brand in (None, "", "a", "A", "a ")]]
+    events = frame(spark, "event_log", distinct * 3)
+    first, later = (EventTable(str(tmp_path / name), events) for name in ("first", "later"))
+    assert later.insert_missing(frame(spark, "event_log", [])).isEmpty()
+    for table in (first, later):
+        assert [table.insert_missing(events).count() for _ in range(2)] == [len(distinct), 0]
+    stored, expected = (read_table(spark, str(tmp_path / name)) for name in ("first", "later"))
+    assert_rows(stored, rows_of(expected))
+
+
 @pytest.mark.parametrize("day", ["0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31", "never"])
 def test_repeats_are_found_on_any_day_of_the_calendar(spark, tmp_path, day):
     events = frame(spark, "event_log", [raw_event(event_time=f"{day} 00:00:00")])
