publish_full_report: profile the prepared table once

Symptom: The event type counts and the price summary were computed twice, for the preparation report and again for the profile.
Evidence: The preparation report made two scans of its own over the 869,088 prepared rows, 1.7 million of the 12.8 million rows read, for figures that the profile holds too.
Fix: Make the profile right after the table is stored and take both reports from it, in run_all_stages too. A restart that skips preparation computes the profile by itself, and prepare_events still computes only the two sections that it needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1417 -> 1104 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.46 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3535 -> 2981 s, shuffle 14.57 -> 14.57 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 12.87 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1261 -> 1136 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,5 +1,6 @@
 """Storing prepared events, with a report of what preparation did to the log."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,26 @@ from cartlens.workspace import pin, run_together
 
 @dataclass(frozen=True)
 class Prepared:
-    """The stored hand-off table and the stored report on it."""
+    """The stored hand-off table, the stored report on it and its pinned profile."""
 
     events: DataFrame
     report: DataFrame
+    profile: DataFrame
 
 
-def _report(counts: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Put the ``discard_counts`` and the stored rows together; the latter passed every step."""
-    steps = ("distinct", "complete", "prepared")
-    stored = prepared.groupBy("event_type").agg(*[F.count("*").alias(step) for step in steps])
-    parts = pin(
+def _types_and_prices(events: DataFrame) -> DataFrame:
+    """The two sections of an ``exploration_report`` that the report on preparation needs."""
+    types = report_list(events.groupBy("event_type").count(), "event_type", "event_type")
+    return types.union(numeric_summary(events, ["price"]))
+
+
+def _report(counts: DataFrame, profile: DataFrame) -> DataFrame:
+    """Combine the ``discard_counts`` with the profile of the rows that passed every step."""
+    steps, section = ("distinct", "complete", "prepared"), F.col("section")
+    stored = profile.where(section == "event_type").select(
+        F.col("item").alias("event_type"), *[F.col("value").alias(step) for step in steps]
+    )
+    parts = (
         counts.where(~F.col("kept"))
         .unionByName(counts.where("kept").select("raw"), allowMissingColumns=True)
         .unionByName(stored, allowMissingColumns=True)
@@ -43,7 +53,7 @@ def _report(counts: DataFrame, prepared: DataFrame) -> DataFrame:
             report_lines(parts, totals),
             report_list(before, "before_thinning", "event_type"),
             report_list(parts.where("prepared > 0"), "after_thinning", "event_type", "prepared"),
-            numeric_summary(prepared, ["price"]),
+            profile.where(section == "price"),
         ]
     )
 
@@ -74,12 +84,16 @@ def store_prepared(
     fmt: str = PARQUET,
     view_fraction: float = cleaning.VIEW_FRACTION,
     seed: int = DEFAULT_SEED,
+    describe: Callable[[DataFrame], DataFrame] = _types_and_prices,
 ) -> Prepared:
     """Replace the ``event_history`` table of ``data_dir``, in any format, and report on each step.
 
     The report has the rows left after each step, the nulls of each raw column, the event types
     before and after thinning, and a summary of the stored prices. The malformed lines of a CSV log
     are counted there too, and are kept beside the table.
+
+    ``describe`` makes the stored table's profile, from which the report takes its event types and
+    prices. A caller that wants the whole ``exploration_report`` passes that, and saves two scans.
     """
     raw, kept = log.events(), cleaning.is_kept(view_fraction, seed)
     events, counts, malformed = run_together(
@@ -88,10 +102,11 @@ def store_prepared(
         lambda: pin(cleaning.discard_counts(raw, kept)),
         lambda: log.quarantine_lines(data_dir),
     )
-    report = _report(counts, events)
+    profile = pin(describe(events))
+    report = _report(counts, profile)
     if malformed is not None:
         report = report.union(report_lines(malformed, {"rows": {"malformed": F.count("*")}}))
-    return Prepared(events, write_report(report, report_path))
+    return Prepared(events, write_report(report, report_path), profile)
 
 
 def hand_off_as_csv(events: DataFrame, path: str) -> DataFrame:

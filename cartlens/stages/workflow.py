@@ -77,6 +77,7 @@ class Workflow:
         self._settings = settings
         self._ledger = Ledger(spark, f"{output_dir}/_ledger")
         self._input_version = listing_fingerprint(spark, input_path)
+        self._profile: DataFrame | None = None
 
     def unfinished(self) -> list[str]:
         """The stages that have not been completed for these input files and settings."""
@@ -127,14 +128,16 @@ class Workflow:
 
     def _prepare(self) -> None:
         settings = self._settings
-        store_prepared(
+        prepared = store_prepared(
             RawLog(self._spark, self._input_path, settings.input_format),
             self._prepared_dir,
             f"{self.results_dir}/preparation_report",
             settings.prepared_format,
             settings.view_fraction,
             settings.seed,
+            describe=exploration_report,
         )
+        self._profile = prepared.profile
 
     def _train_models(self) -> None:
         settings = self._settings
@@ -150,9 +153,11 @@ class Workflow:
 
     def _profile_events(self) -> None:
         events = self._prepared()
+        # Preparation has made the profile already, unless a restart skipped that stage.
+        profile = exploration_report(events) if self._profile is None else self._profile
         tables = {
             "event_schema": column_types(events),
             "event_preview": preview(events),
-            "event_profile": exploration_report(events),
+            "event_profile": profile,
         }
         write_reports(tables, self.results_dir)

@@ -3,8 +3,10 @@
 import pytest
 
 from cartlens.operators.itemsets import CART_BRAND_MINING
+from cartlens.plans.preparation import preparation_report
 from cartlens.plans.reports import mining_report, publish_full_report
 from cartlens.schemas import PREPARED_COLUMNS
+from cartlens.sources.files import Ledger
 from cartlens.stages.mining import mine_and_report
 from tests.helpers import AS_IF_LARGE, assert_rows, frame, read_csv, read_figures
 from tests.shop_data import event, raw_event, write_tables
@@ -124,3 +126,35 @@ def test_the_published_folder_keeps_its_order_across_files(spark, tmp_path, sett
     columns = [line.split(",")[1] for line in lines_in_file_order(results / "event_schema")]
     assert columns == list(PREPARED_COLUMNS)
     assert len(read_csv(spark, results / "event_preview")) == 20
+
+
+def test_the_prepared_table_is_profiled_once(spark, tmp_path, pinned_plans, written_plans):
+    publish_full_report(spark, write_tables(tmp_path, event_log=[raw_event()]))
+    plans = "\n".join([*pinned_plans, *written_plans.values()])
+    # Two each for the log, the profile and the models; one each for mining, charts and preview.
+    assert plans.count("FileScan parquet") == 9
+
+
+def test_preparation_report_and_profile_agree_also_after_a_restart(spark, tmp_path):
+    # Made up for the test: a repeat, an unreadable price, an empty type and incomplete rows.
+    log = [raw_event(price="1"), raw_event(price="1"), raw_event(price="n/a")]
+    log += [raw_event(event_type="", price="3"), raw_event(event_type=None), raw_event(brand=None)]
+    data_dir, output = write_tables(tmp_path / "data", event_log=log), tmp_path / "out"
+    publish_full_report(spark, data_dir, str(output))
+    report = read_figures(spark, output / "results/preparation_report")
+    profile = read_figures(spark, output / "results/event_profile")
+
+    expected = {
+        "rows": {"raw": 6, "distinct": 5, "complete": 3, "prepared": 3},
+        "price": {"count": 2, "mean": 2, "stddev": pytest.approx(2**0.5), "min": 1, "max": 3},
+        "after_thinning": {"purchase": 2},
+    }
+    for section, figures in expected.items():
+        assert {item: report[section, item] for item in figures} == figures
+    assert {item: profile["price", item] for item in expected["price"]} == expected["price"]
+    preparation_report(spark, data_dir, str(tmp_path / "alone"))
+    assert read_figures(spark, tmp_path / "alone/preparation_report") == report
+
+    Ledger(spark, str(output / "_ledger")).mark_pending("profile")
+    publish_full_report(spark, data_dir, str(output))
+    assert read_figures(spark, output / "results/event_profile") == profile
